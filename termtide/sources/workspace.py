@@ -1,0 +1,84 @@
+"""Working storage that outlives any executor: the folder named by ``spark.checkpoint.dir``."""
+
+from __future__ import annotations
+
+import atexit
+import shutil
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+_CHECKPOINT_DIR = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The cluster's checkpoint folder. Only a local session may do without one being set."""
+    folder = spark.conf.get(_CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {_CHECKPOINT_DIR} to a folder that all executors share")
+    own_folder = tempfile.mkdtemp(prefix="termtide-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    spark.sparkContext.setCheckpointDir(own_folder)
+    return spark.sparkContext.getCheckpointDir()
+
+
+def fresh_folder(spark: SparkSession, purpose: str) -> str:
+    """The URI of a folder in working storage that nothing has used yet."""
+    return qualified(spark, f"{shared_folder(spark)}/termtide-{purpose}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A fresh folder that is removed if the block succeeds, and kept for recovery if it fails."""
+    folder = fresh_folder(spark, purpose)
+    yield folder
+    filesystem, path = _open(spark, folder)
+    filesystem.delete(path, True)
+
+
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute rows once and read them back from working storage, which cuts their lineage."""
+    spark = rows.sparkSession
+    folder = folder or fresh_folder(spark, "rows")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows for several actions. Their lineage stays, so a lost block is computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """A path with the scheme and authority of the file system on which Spark would look for it."""
+    filesystem, path = _open(spark, location)
+    return filesystem.makeQualified(path).toString()
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly inside a folder; none if it is missing."""
+    filesystem, path = _open(spark, folder)
+    if not filesystem.exists(path):
+        return []
+    return [status.getPath().getName() for status in filesystem.listStatus(path)]
+
+
+def touch(spark: SparkSession, location: str) -> None:
+    """Create an empty marker file. It is an error if the path is taken."""
+    filesystem, path = _open(spark, location)
+    filesystem.create(path, False).close()
+
+
+def _open(spark: SparkSession, location: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
