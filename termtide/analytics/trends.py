@@ -19,6 +19,7 @@ from termtide.operators.reshape import (
     Fields,
     aggregate_fan_out,
     aggregate_per_term,
+    fan_out,
     per_term,
     record,
 )
@@ -149,29 +150,27 @@ def lagged_correlations(
 
     The Pearson ``correlation`` is null where either side is constant.
     """
-    shares = F.struct(*terms.columns)
-    shifted = with_week_number(series).withColumns(
-        {f"_lag{i}": F.first(shares).over(weeks_between(-lag, -lag)) for i, lag in enumerate(lags)}
-    )
     own = terms.demoted.column
 
-    def moments(rival: Term, index: int) -> Fields:
-        other = f"_lag{index}.{rival.column}"
+    def shifted(lag: int) -> Fields:
+        earlier = F.first(F.struct(*terms.columns)).over(weeks_between(-lag, -lag))
+        return {"lag_weeks": F.lit(lag).cast("long"), "_earlier": earlier}
+
+    def moments(rival: Term) -> Fields:
+        other = f"_earlier.{rival.column}"
+        # Spark's own `corr` raises an error on a constant side in ANSI mode.
+        spread = F.sqrt(F.regr_sxx(own, other) * F.regr_syy(own, other))
         return {
             "other_term": F.lit(rival.label),
-            "lag_weeks": F.lit(lags[index]),
             "pairs": F.regr_count(own, other),
-            "_sxy": F.regr_sxy(own, other),
-            "_sxx": F.regr_sxx(own, other),
-            "_syy": F.regr_syy(own, other),
+            "correlation": F.try_divide(F.regr_sxy(own, other), spread),
         }
 
-    variants = [moments(rival, index) for rival in terms.rivals for index in range(len(lags))]
-    paired = aggregate_fan_out(shifted, ["country"], variants).where(F.col("pairs") >= min_pairs)
-    # Spark's own `corr` raises an error on a constant side in ANSI mode.
-    correlation = snap_to_zero(F.expr("try_divide(_sxy, sqrt(_sxx * _syy))"))
-    lag = F.col("lag_weeks").cast("long")
-    return paired.select("country", "other_term", lag, "pairs", correlation.alias("correlation"))
+    pairs = fan_out(with_week_number(series), ["country", own], map(shifted, lags))
+    paired = aggregate_fan_out(pairs, ["country", "lag_weeks"], map(moments, terms.rivals))
+    correlation = snap_to_zero(F.col("correlation")).alias("correlation")
+    enough = paired.where(F.col("pairs") >= min_pairs)
+    return enough.select("country", "other_term", "lag_weeks", "pairs", correlation)
 
 
 def fill_gaps(series: DataFrame, terms: Terms = DEFAULT_TERMS) -> DataFrame:

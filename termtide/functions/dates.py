@@ -35,11 +35,13 @@ class DateRange:
         """Those of ``days`` that lie in the range."""
         return [day for day in days if self.start <= day < self.end]
 
-    def whole_weeks(self) -> DateRange:
-        """The part of the range that complete weeks cover; it may be empty."""
-        first = self.start + timedelta(days=-self.start.isoweekday() % 7)
-        last = self.end - timedelta(days=self.end.isoweekday() % 7)
-        return DateRange(first, max(first, last))
+
+def sunday_on_or_after(day: date) -> date:
+    return day + timedelta(days=-day.isoweekday() % 7)
+
+
+def sunday_on_or_before(day: date) -> date:
+    return day - timedelta(days=day.isoweekday() % 7)
 
 
 def parse_date(text: Column) -> Column:

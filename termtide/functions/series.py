@@ -27,6 +27,19 @@ def weeks_between(first: int, last: int) -> WindowSpec:
     return in_week_order().rangeBetween(first, last)
 
 
+def sum_between(value: Column, first: int, last: int) -> Column:
+    """The sum of a small integer over :func:`weeks_between`; 0 if there are no such weeks.
+
+    Spark adds up a sliding frame anew for every row. The difference of two running sums takes
+    constant time per row, however many weeks it spans.
+    """
+
+    def up_to(week: int) -> Column:
+        return F.coalesce(F.sum(value).over(weeks_between(ALL_EARLIER, week)), F.lit(0))
+
+    return up_to(last) if first == ALL_EARLIER else up_to(last) - up_to(first - 1)
+
+
 def week_before(value: Column | str) -> Column:
     """The value in the previous calendar week; null if that week is missing."""
     return _adjacent(value, -1)

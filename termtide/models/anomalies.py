@@ -45,7 +45,8 @@ def score_weeks(
 
     The score is the greatest deviation of any term, in units of the region's noise. That term is
     named with its share and ``expected_share``; all four are null for a region with fewer than
-    ``min_weeks`` sound weeks. The verdict is the first of these that applies:
+    ``min_weeks`` sound weeks. A faulty pull gets ``threshold`` on top, so sorting by score brings
+    up both kinds of trouble. The verdict is the first of these that applies:
 
     * ``low_volume``: all shares are 0, as they often are in this region.
     * ``faulty_pull``: a share is null or impossible, or rounding cannot explain the total.
@@ -75,7 +76,9 @@ def score_weeks(
         .when(F.col("_worst.score") >= threshold, "local_incident")
         .otherwise("normal")
     )
-    return weeks.select("country", "start_date", verdict.alias("verdict"), "_worst.*")
+    judged = weeks.select("country", "start_date", verdict.alias("verdict"), "_worst.*")
+    raised = F.when(F.col("verdict") == "faulty_pull", F.zeroifnull("score") + threshold)
+    return judged.withColumn("score", raised.otherwise(F.col("score")))
 
 
 def _is_sound(terms: Terms) -> Column:

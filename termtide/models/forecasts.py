@@ -1,39 +1,29 @@
 """Looking one week ahead: each term's share, and the chance of a new leader.
 
-Both models are linear in a few features of a region's past, so no prediction can see its own week.
-MLlib fits them on all cases before a cut-off date, and the fitted weights are applied to the later
-cases as a plain column expression.
+Both models are linear in a few features of a region's past, so no prediction can see the week that
+it is about. They are fitted on all cases before a cut-off date and applied to the later ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termtide.functions.series import (
     ALL_EARLIER,
+    sum_between,
     week_after,
     week_before,
-    weeks_between,
     with_week_number,
 )
 from termtide.functions.shares import leader, sorted_shares
 from termtide.model import DEFAULT_TERMS, Term, Terms
+from termtide.models.regression import fit_linear, fit_logistic
 from termtide.operators.reshape import Fields, per_term
 from termtide.sources.workspace import materialize
 
-# With fewer training cases of a kind, fitted weights would be noise and fixed ones are used.
-_MIN_CASES = 50
-
-_SHARE_FEATURES = ("_last_week", "_last_month", "_long_run")
-_CHANGE_FEATURES = ("_rarity", "_usual_lead", "_present_lead")
-
 
 def forecast_shares(series: DataFrame, cutoff: date, terms: Terms = DEFAULT_TERMS) -> DataFrame:
     """Each share from ``cutoff`` on with its forecast, where it and the share before are known.
@@ -41,31 +31,17 @@ def forecast_shares(series: DataFrame, cutoff: date, terms: Terms = DEFAULT_TERM
     The forecast starts from the mean of the last thirteen weeks. The model learns how far to move
     it towards last week's share, the last four weeks' mean and the mean of the whole past.
     """
-
-    def case(term: Term) -> Fields:
-        share = _percentage(term.column)
-        return {
-            "actual_share": term.column,
-            "previous_share": f"_before.{term.column}",
-            "_level": F.avg(share).over(weeks_between(-13, -1)),
-            "_last_month": F.avg(share).over(weeks_between(-4, -1)),
-            "_long_run": F.avg(share).over(weeks_between(ALL_EARLIER, -1)),
-        }
-
-    weeks = with_week_number(series).withColumn("_before", week_before(F.struct(*terms.columns)))
-    cases = materialize(
-        per_term(weeks, ["country", "start_date"], terms, case)
-        .where("actual_share IS NOT NULL AND previous_share IS NOT NULL")
-        .withColumn("_last_week", _percentage("previous_share"))
-    ).withColumns({name: F.expr(f"{name} - _level") for name in _SHARE_FEATURES})
-
-    forecast = F.col("_level")
-    training = _training_set(cases, cutoff, _SHARE_FEATURES, _percentage("actual_share") - forecast)
-    if training.limit(_MIN_CASES).count() == _MIN_CASES:
-        model = LinearRegression(solver="normal", regParam=1e-3).fit(training)
-        forecast += _linear(_SHARE_FEATURES, model.coefficients, model.intercept)
-
-    tested = cases.where(F.col("start_date") >= cutoff).withColumn("_forecast", forecast)
+    features = {
+        "_last_week": _percentage("previous_share") - F.col("_level"),
+        "_last_month": F.expr("_month_mean - _level"),
+        "_long_run": F.expr("_overall_mean - _level"),
+    }
+    cases = materialize(_share_cases(series, terms)).withColumns(features)
+    is_training = F.col("start_date") < cutoff
+    training = cases.where(is_training).withColumn("_share", _percentage("actual_share"))
+    forecast = fit_linear(training, "_share", list(features), offset="_level", ridge=100)
+
+    tested = cases.where(~is_training).withColumn("_forecast", forecast)
     return tested.select(
         "country",
         "search_term",
@@ -81,65 +57,71 @@ def predict_leader_changes(
 ) -> DataFrame:
     """Each week from ``cutoff`` on that has a next week, with the chance that its leader changes.
 
-    The model weighs how rarely the leader has led in the last thirteen weeks, and its lead over the
-    best other term, on average and at present, measured against the region's weekly noise.
+    The model starts from how rarely the leader has led in the last thirteen weeks. It also weighs
+    the lead over the best other term, on average and at present, against the region's noise.
     """
     cases = materialize(_leader_cases(series, terms))
-    training = _training_set(cases, cutoff, _CHANGE_FEATURES, F.col("changed").cast("double"))
-    changes, stays = training.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
+    is_training = F.col("start_date") < cutoff
+    features = ["_rarity", "_usual_lead", "_present_lead"]
+    chance = fit_logistic(cases.where(is_training), "changed", features, offset="_rarity", ridge=1)
+    return cases.where(~is_training).select(
+        "country", "start_date", "leader", "changed", chance.alias("change_probability")
+    )
 
-    log_odds = F.col("_rarity")
-    if min(changes, stays) >= _MIN_CASES:
-        model = LogisticRegression(regParam=1e-4, tol=1e-4).fit(training)
-        log_odds = _linear(_CHANGE_FEATURES, model.coefficients, model.intercept)
 
-    chance = (1 / (1 + F.exp(-log_odds))).alias("change_probability")
-    tested = cases.where(F.col("start_date") >= cutoff)
-    return tested.select("country", "start_date", "leader", "changed", chance)
+def _share_cases(series: DataFrame, terms: Terms) -> DataFrame:
+    def case(term: Term) -> Fields:
+        share, known = _percentage(term.column), F.isnotnull(term.column).cast("int")
+
+        def mean_since(first: int) -> Column:
+            return F.try_divide(sum_between(share, first, -1), sum_between(known, first, -1))
+
+        return {
+            "actual_share": term.column,
+            "previous_share": f"_before.{term.column}",
+            "_level": mean_since(-13),
+            "_month_mean": mean_since(-4),
+            "_overall_mean": mean_since(ALL_EARLIER),
+        }
+
+    weeks = with_week_number(series).withColumn("_before", week_before(F.struct(*terms.columns)))
+    cases = per_term(weeks, ["country", "start_date"], terms, case)
+    return cases.where("actual_share IS NOT NULL AND previous_share IS NOT NULL")
 
 
 def _leader_cases(series: DataFrame, terms: Terms) -> DataFrame:
-    recent = weeks_between(-12, 0)
     weeks = with_week_number(series).withColumn("leader", leader(terms))
-    weeks = weeks.withColumns({column: _percentage(column) for column in terms.columns})
-
+    weeks = weeks.withColumns({c: F.zeroifnull(_percentage(c)) for c in terms.columns})
     leads = {term: F.col("leader") == term.label for term in terms}
-    means = {term: F.avg(term.column).over(recent) for term in terms}
+
+    def recently(value: Column) -> Column:
+        return sum_between(value, -12, 0)
+
+    count = recently(F.lit(1))
+    means = {term: recently(F.col(term.column)) / count for term in terms}
     own_mean = F.coalesce(*[F.when(leads[term], means[term]) for term in terms])
     other_mean = F.array_max(F.array(*[F.when(~leads[term], means[term]) for term in terms]))
-    weeks_led = F.coalesce(*[F.when(lead, F.count_if(lead).over(recent)) for lead in leads.values()])
-    variance = F.coalesce(*[F.when(leads[t], F.var_pop(t.column).over(recent)) for t in terms])
-
-    def against_noise(lead: Column) -> Column:
-        # The arc tangent keeps a runaway lead from outweighing everything else.
-        return F.coalesce(F.atan(lead / F.sqrt(4 * (variance + 1))), F.lit(0.0))
+    weeks_led = F.coalesce(*[F.when(lead, recently(lead.cast("int"))) for lead in leads.values()])
 
+    squares = F.expr(" + ".join(f"`{column}` * `{column}`" for column in terms.columns))
+    variance = recently(squares) / count - sum(F.pow(mean, 2) for mean in means.values())
     shares = sorted_shares(terms)
     cases = weeks.select(
         "country",
         "start_date",
         "leader",
         (week_after("leader") != F.col("leader")).alias("changed"),
-        F.log((F.count("*").over(recent) - weeks_led + 0.5) / weeks_led).alias("_rarity"),
-        against_noise(own_mean - other_mean).alias("_usual_lead"),
-        against_noise(F.get(shares, 0) - F.get(shares, 1)).alias("_present_lead"),
+        F.log((count - weeks_led + 0.5) / weeks_led).alias("_rarity"),
+        (own_mean - other_mean).alias("_usual_lead"),
+        (F.get(shares, 0) - F.get(shares, 1)).alias("_present_lead"),
+        F.sqrt(variance + len(terms)).alias("_noise"),
     )
-    return cases.where("changed IS NOT NULL")
+    # The arc tangent keeps a runaway lead from outweighing everything else.
+    scaled = {c: F.expr(f"zeroifnull(atan({c} / _noise))") for c in ("_usual_lead", "_present_lead")}
+    return cases.where("changed IS NOT NULL").withColumns(scaled).drop("_noise")
 
 
 def _percentage(column: str) -> Column:
     """A value held to 0..100, so that one impossible share cannot drag a mean or a fit along."""
     value = f"`{column}`"
-    return F.expr(f"CASE WHEN {value} < 0 THEN 0D WHEN {value} > 100 THEN 100D ELSE {value} END")
-
-
-def _training_set(
-    cases: DataFrame, cutoff: date, features: Sequence[str], label: Column
-) -> DataFrame:
-    vector = array_to_vector(F.array(*features)).alias("features")
-    return cases.where(F.col("start_date") < cutoff).select(vector, label.alias("label"))
-
-
-def _linear(features: Sequence[str], weights: Iterable[float], intercept: float) -> Column:
-    parts = (F.col(name) * float(weight) for name, weight in zip(features, weights))
-    return sum(parts, F.lit(intercept))
+    return F.expr(f"CASE WHEN {value} < 0 THEN 0 WHEN {value} > 100 THEN 100 ELSE {value} END")

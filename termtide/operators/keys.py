@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from termtide.model import DEFAULT_TERMS, RANK_GROUP, STAGING_SCHEMA, Term, Term
 from termtide.operators.pulls import newest_pulls
 from termtide.operators.reshape import Fields, as_country, per_term
 
+_MAX_SLOTS = 36
+
 
 def key_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each distinct key with its ``row_count``."""
@@ -22,6 +25,48 @@ def duplicate_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return key_counts(rows, key).where("row_count > 1")
 
 
+def count_duplicates(
+    rows: DataFrame, key: Sequence[str], usual: Mapping[str, Sequence[str | int]]
+) -> DataFrame:
+    """One row: the ``row_count`` and the number of ``duplicate_keys``.
+
+    ``usual`` lists the values that some key columns mostly take. Keys that differ only in those
+    are counted side by side in one row, which shrinks the shuffle by the number of terms. Any other
+    key keeps a row of its own, so the counts are exact whatever the values are.
+    """
+    folded = [column for column in key if column in usual]
+    slots = math.prod(len(usual[column]) for column in folded)
+    if slots > _MAX_SLOTS:
+        folded, slots = [], 1
+
+    slot = F.lit(0)
+    for column in folded:
+        position = F.array_position(F.array(*map(F.lit, usual[column])), F.col(column))
+        slot = slot * len(usual[column]) + F.nullif(position, F.lit(0)) - 1
+    group = [F.when(F.isnull("_slot"), F.col(c)) if c in folded else c for c in key]
+    counters = {f"_{number}": number for number in [*range(slots), "null"]}
+    counts = [F.expr(f"count_if(_slot <=> {number}) AS {name}") for name, number in counters.items()]
+    side_by_side = rows.withColumn("_slot", slot).groupBy(*group).agg(*counts)
+    return side_by_side.selectExpr(
+        f"coalesce(sum({' + '.join(counters)}), 0) AS row_count",
+        f"coalesce(sum({' + '.join(f'int({name} > 1)' for name in counters)}), 0) AS duplicate_keys",
+    )
+
+
+def differing_dates(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The values of ``start_date`` at which two tables do not hold the same keys equally often.
+
+    Each date is reduced on the map side to sums of hashes of its keys, so no row is shuffled. A
+    difference goes unseen only if four independent 32-bit sums all cancel.
+    """
+    signed = [side.select(*key, F.lit(sign).alias("_sign")) for side, sign in ((left, 1), (right, -1))]
+    hashes = [f"xxhash64({seed}, {', '.join(key)})" for seed in (1, 2)]
+    parts = [f"shiftright(shiftleft({whole}, {skip}), 32)" for whole in hashes for skip in (0, 32)]
+    cancels = " AND ".join(f"try_sum(_sign * {part}) <=> 0" for part in parts)
+    dates = signed[0].union(signed[1]).groupBy("start_date").agg(F.expr(cancels).alias("_same"))
+    return dates.where("NOT _same").drop("_same")
+
+
 def absent_rows(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key ``stored`` lacks. Values are not compared, and a null matches nothing.
 

@@ -27,14 +27,14 @@ def fan_out(rows: DataFrame, keep: Sequence[str], variants: Iterable[Fields]) ->
 
     The fields may hold window functions; these run before the rows multiply.
     """
-    return rows.select(*keep, _pack(variants)).select(*keep, F.inline("_variants"))
+    return rows.select(*keep, _pack(variants)).select(*keep, _unpack())
 
 
 def aggregate_fan_out(
     rows: DataFrame, group: Sequence[str], variants: Iterable[Fields]
 ) -> DataFrame:
     """A row per group and variant. The fields are aggregates, all computed in one pass."""
-    return rows.groupBy(*group).agg(_pack(variants)).select(*group, F.inline("_variants"))
+    return rows.groupBy(*group).agg(_pack(variants)).select(*group, _unpack())
 
 
 def per_term(
@@ -75,3 +75,8 @@ def _labelled(terms: Terms, fields: Callable[[Term], Fields]) -> list[Fields]:
 
 def _pack(variants: Iterable[Fields]) -> Column:
     return F.array(*[record(fields) for fields in variants]).alias("_variants")
+
+
+def _unpack() -> Column:
+    # The array is never empty. For a plain `inline`, Spark would build it twice to find that out.
+    return F.inline_outer("_variants")

@@ -6,29 +6,20 @@ through its journal, so a stop at any point loses no key and the job can simply
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termtide.functions.dates import DateRange
-from termtide.functions.shares import rank_in_row
-from termtide.model import (
-    DEFAULT_TERMS,
-    FINAL_SCHEMA,
-    RANK_GROUP,
-    RAW_KEY,
-    STAGING_KEY,
-    STAGING_SCHEMA,
-    Term,
-    Terms,
-)
+from termtide.model import FINAL_SCHEMA, RANK_GROUP, RAW_KEY, STAGING_KEY, STAGING_SCHEMA, Terms
 from termtide.operators.keys import match_staging
-from termtide.operators.pulls import daily_pulls, first_pulls, newest_pull, newest_pulls
+from termtide.operators.pulls import first_pulls, newest_pull, newest_pulls
 from termtide.operators.ranking import rank_pulls, rank_terms
-from termtide.operators.reshape import Fields, as_country, per_term, record, unpivot_terms
+from termtide.operators.reshape import unpivot_terms
+from termtide.operators.versions import rank_versions
 from termtide.quality.checks import run_duplicate_checks
 from termtide.session import partitioned_io
 from termtide.sources.tables import Table
-from termtide.sources.warehouse import HISTORY_SCHEMA, Warehouse
+from termtide.sources.warehouse import Warehouse
 from termtide.sources.workspace import materialize
 
 
@@ -69,21 +60,16 @@ def merge_revisions(warehouse: Warehouse) -> DataFrame:
     """
     terms, staging = warehouse.terms, warehouse.staging.ensure()
     with partitioned_io(warehouse.spark):
-        pulls = newest_pulls(warehouse.raw.ensure().read(), terms)
-        pulled = materialize(match_staging(pulls, staging.read(), terms))
-        action = F.when(F.col("stored_rows") == 0, "inserted").when(F.col("differs"), "updated")
-        replacing = pulled.select(*STAGING_SCHEMA.names, action.otherwise("unchanged"))
-        # Both sides of this join are plain scans, so Spark can split a much-repeated stored key.
-        kept = staging.read().join(pulled, list(STAGING_KEY), "left_anti")
-        kept = kept.select(*STAGING_SCHEMA.names, F.lit("kept").alias("merge_action"))
-        merged = materialize(rank_terms(materialize(kept).union(replacing), terms))
-
-        changed = staging.partitions_of(pulled.where("differs OR stored_rows != 1"))
+        pulls = materialize(newest_pulls(warehouse.raw.ensure().read(), terms))
+        merged = materialize(_merge(pulls, staging.read(), terms))
+        ranked = materialize(rank_terms(merged.drop("_changes_table"), terms))
+
+        changed = staging.partitions_of(merged.where("_changes_table"))
         if changed:
             staging.rewrite(merged.where(staging.in_partitions(changed)))
         # Final is refreshed in full: after a stop, staging no longer shows which ranks are stale.
-        warehouse.final.ensure().overwrite(merged)
-    return merged.select(*FINAL_SCHEMA.names, "merge_action")
+        warehouse.final.ensure().overwrite(ranked)
+    return ranked.select(*FINAL_SCHEMA.names, "merge_action")
 
 
 def reload_staging(warehouse: Warehouse, dates: DateRange) -> int:
@@ -112,39 +98,22 @@ def replay_final(warehouse: Warehouse) -> DataFrame:
 
 
 def write_history(warehouse: Warehouse) -> int:
-    """Write :func:`rank_versions` of raw to the history table; return the number of versions."""
+    """Write every version of each share and rank to the history table; return their number."""
     versions = rank_versions(warehouse.raw.ensure().read(), warehouse.terms)
     return warehouse.history.ensure().overwrite(versions)
 
 
-def rank_versions(raw: DataFrame, terms: Terms = DEFAULT_TERMS) -> DataFrame:
-    """Every version of each share and rank, valid from one pull day until the next change.
-
-    ``valid_to`` is excluded, and null for the current version. A key has at most one row per day by
-    the time it reaches the window.
-    """
-    days = as_country(daily_pulls(raw, terms)).withColumns(
-        {t.column: record({"share": t.column, "rank": rank_in_row(t, terms)}) for t in terms}
+def _merge(pulls: DataFrame, staging: DataFrame, terms: Terms) -> DataFrame:
+    action = F.when(F.col("stored_rows") == 0, "inserted").when(F.col("differs"), "updated")
+    replacing = match_staging(pulls, staging, terms).select(
+        *STAGING_SCHEMA.names,
+        action.otherwise("unchanged").alias("merge_action"),
+        F.expr("differs OR stored_rows != 1").alias("_changes_table"),
     )
-    by_day = Window.partitionBy(*RANK_GROUP).orderBy("batch_date")
-
-    def changed_on(term: Term):
-        same = F.equal_null(term.column, F.lag(term.column).over(by_day))
-        return F.when(~same, F.col("batch_date"))
-
-    def version(term: Term) -> Fields:
-        since = f"_since_{term.column}"
-        later = by_day.orderBy(F.desc("batch_date")).rowsBetween(Window.unboundedPreceding, -1)
-        return {
-            "search_term_interest": f"{term.column}.share",
-            "rank": f"{term.column}.rank",
-            "valid_from": since,
-            "valid_to": F.min(since).over(later),
-        }
-
-    marked = days.withColumns({f"_since_{term.column}": changed_on(term) for term in terms})
-    versions = per_term(marked, RANK_GROUP, terms, version).where("valid_from IS NOT NULL")
-    return versions.select(*HISTORY_SCHEMA.names)
+    # Both sides of this join are plain scans, so Spark can split a much-repeated stored key.
+    pulled = [staging[ours] == pulls[theirs] for ours, theirs in zip(RANK_GROUP, RAW_KEY)]
+    kept = staging.join(pulls, [*pulled, staging["search_term"].isin(terms.labels)], "left_anti")
+    return replacing.union(kept.select(*STAGING_SCHEMA.names, F.lit("kept"), F.lit(False)))
 
 
 def _deduplicate(table: Table, layer: str, kept: DataFrame, repeated: str) -> DataFrame:

@@ -72,7 +72,7 @@ def extract_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = sandbox.warehouse()
     sandbox.copy("raw_interest", warehouse.raw)
     steps.extract_snapshots(warehouse, sandbox.read("snapshot_rows"))
-    return warehouse.raw.read()
+    return warehouse.raw.read_back()
 
 
 def ingest_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,13 +88,10 @@ def prepare_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     sandbox = Sandbox(spark, data_dir)
     warehouse = sandbox.warehouse_over_raw()
     sandbox.copy("staged_interest", warehouse.staging)
-
-    def staged_by_file() -> DataFrame:
-        return warehouse.staging.read().withColumn("_file", F.col("_metadata.file_path"))
-
-    old_files = materialize(staged_by_file().select("_file", F.lit(True).alias("_old")).distinct())
+    old_files = warehouse.staging.read_with_file().select("file_path").distinct()
+    old_files = materialize(old_files).withColumn("_old", F.lit(True))
     steps.load_staging(warehouse)
-    loaded = staged_by_file().join(old_files, "_file", "left")
+    loaded = warehouse.staging.read_with_file().join(old_files, "file_path", "left")
     return loaded.select(*STAGING_SCHEMA.names, F.isnull("_old").alias("is_new"))
 
 
@@ -104,7 +101,7 @@ def ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, folder = sandbox.warehouse(), sandbox.folder("landing")
     landing.land_files(sandbox.read("snapshot_files"), folder)
     steps.extract_csv_folder(warehouse, folder)
-    return warehouse.raw.read()
+    return warehouse.raw.read_back()
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +145,7 @@ def reload_date_range(
     warehouse = sandbox.warehouse_over_raw()
     sandbox.copy("staged_interest", warehouse.staging)
     maintenance.reload_staging(warehouse, dates)
-    return warehouse.staging.read()
+    return warehouse.staging.read_back()
 
 
 def replay_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,4 +157,4 @@ def rank_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history table: every version of each share and rank, with the days on which it held."""
     warehouse = Sandbox(spark, data_dir).warehouse_over_raw()
     maintenance.write_history(warehouse)
-    return warehouse.history.read()
+    return warehouse.history.read_back()

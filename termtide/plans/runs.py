@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termtide.functions.dates import DateRange
+from termtide.functions.dates import DateRange, sunday_on_or_after, sunday_on_or_before
 from termtide.operators.searches import weekly_counts, window_counts
 from termtide.plans import steps
 from termtide.plans.steps import Extracted
@@ -85,7 +85,7 @@ def check_layers(
     in_scope = F.lit(True) if scope is None else scope.holds("start_date")
     layers = {layer: table.read().where(in_scope) for layer, table in tables.items()}
     with partitioned_io(warehouse.spark):
-        return run_duplicate_checks(strict=strict, **layers)
+        return run_duplicate_checks(warehouse.terms, strict=strict, **layers)
 
 
 def run_weekly(
@@ -104,18 +104,21 @@ def run_weekly(
 def run_backfill(
     warehouse: Warehouse,
     log: DataFrame,
-    since: date = date.min,
-    until: date = date.max,
+    since: date | None = None,
+    until: date | None = None,
     *,
     run_date: date | None = None,
     strict: bool = False,
 ) -> RunReport:
     """Load every whole week between two dates from the search log, for the warehouse's terms.
 
-    The log is read once for all weeks; the tables end up as if each week had had its own run.
+    The log is read once for all weeks; the tables end up as if each week had had its own run. A
+    missing bound leaves that side open.
     """
-    if (since, until) != (date.min, date.max):
-        log = log.where(DateRange(since, until).whole_weeks().holds("searched_at"))
+    if since is not None:
+        log = log.where(F.col("searched_at") >= sunday_on_or_after(since))
+    if until is not None:
+        log = log.where(F.col("searched_at") < sunday_on_or_before(until))
     counts = weekly_counts(log, warehouse.terms)
     return run_load(
         warehouse, lambda: steps.extract_counts(warehouse, counts, run_date), strict=strict

@@ -13,8 +13,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from termtide.functions.dates import DateRange
-from termtide.model import RAW_KEY
-from termtide.operators.keys import absent_rows, unstaged_rows
+from termtide.model import RAW_KEY, STAGING_KEY
+from termtide.operators.keys import absent_rows, differing_dates, unstaged_rows
 from termtide.operators.pulls import newest_pulls
 from termtide.operators.ranking import rank_terms
 from termtide.operators.searches import to_shares
@@ -120,11 +120,16 @@ def load_final(warehouse: Warehouse, scope: DateRange | None = None) -> int:
 def insert_ranks(warehouse: Warehouse, staged: DataFrame, scope: DateRange | None = None) -> int:
     """Rank all given rows and insert those whose key final lacks; return their number.
 
-    Stored ranks never change, so a term that joins a loaded window may repeat one.
+    Stored ranks never change, so a term that joins a loaded window may repeat one. Start dates at
+    which final already holds every key are passed over. A routine run thus scans the whole history
+    but shuffles only its new weeks.
     """
+    final, stored = warehouse.final, _scoped(warehouse.final, scope)
     with partitioned_io(warehouse.spark):
-        ranked = rank_terms(staged, warehouse.terms, absent_from=_scoped(warehouse.final, scope))
-        inserted = warehouse.final.append(ranked)
+        if final.partitions():
+            pending = final.partitions_of(differing_dates(staged, stored, STAGING_KEY))
+            staged, stored = staged.where(final.in_partitions(pending)), final.read(pending)
+        inserted = final.append(rank_terms(staged, warehouse.terms, absent_from=stored))
     logger.info("inserted %d rows into %s", inserted, warehouse.final.name)
     return inserted
 

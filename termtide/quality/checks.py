@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtide.model import DEFAULT_TERMS, RANK_GROUP, RAW_KEY, STAGING_KEY, Terms
-from termtide.operators.keys import key_counts
+from termtide.operators.keys import count_duplicates
 
 logger = logging.getLogger(__name__)
 
@@ -40,25 +40,24 @@ class ChecksFailed(RuntimeError):
         super().__init__(f"repeated keys in {', '.join(failed)}")
 
 
-def duplicate_report(**layers: DataFrame) -> DataFrame:
+def duplicate_report(terms: Terms = DEFAULT_TERMS, **layers: DataFrame) -> DataFrame:
     """A row per given layer (``raw``, ``staging``, ``final``): does any of its keys repeat?
 
     The checks form one job, so they run side by side and none depends on another's outcome.
     """
+    usual = {"search_term": terms.labels, "rank": range(1, len(terms) + 1)}
     reports = [
-        key_counts(rows, CHECKED_KEYS[layer]).agg(
-            F.lit(layer).alias("layer"),
-            F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"),
-            F.count_if(F.col("row_count") > 1).alias("duplicate_keys"),
-        )
+        count_duplicates(rows, CHECKED_KEYS[layer], usual).select(F.lit(layer).alias("layer"), "*")
         for layer, rows in layers.items()
     ]
     return reduce(DataFrame.union, reports).withColumn("passed", F.col("duplicate_keys") == 0)
 
 
-def run_duplicate_checks(*, strict: bool = False, **layers: DataFrame) -> dict[str, CheckResult]:
+def run_duplicate_checks(
+    terms: Terms = DEFAULT_TERMS, *, strict: bool = False, **layers: DataFrame
+) -> dict[str, CheckResult]:
     """Run and log the checks of the given layers. If ``strict``, a failure then raises."""
-    rows = duplicate_report(**layers).collect()
+    rows = duplicate_report(terms, **layers).collect()
     results = {row.layer: CheckResult(**row.asDict()) for row in rows}
     for result in results.values():
         logger.log(logging.INFO if result.passed else logging.WARNING, "%s", result)

@@ -44,7 +44,9 @@ def parse_lines(lines: DataFrame, terms: Terms = DEFAULT_TERMS) -> DataFrame:
 
     width = len(raw_schema(terms))
     well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{width - 1}}}\z")
-    split = judged.withColumn("_fields", F.when(well_formed, _fields(line)))
+    # Spark copies a projected expression into each filter that uses it, but not a generated one,
+    # so exploding a list of one has the line parsed only once.
+    split = judged.withColumn("_fields", F.explode(F.array(F.when(well_formed, _fields(line)))))
 
     text = {name: F.get("_fields", index) for index, name in enumerate(raw_schema(terms).names)}
     typed = split.withColumns(

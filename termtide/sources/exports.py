@@ -20,11 +20,12 @@ from termtide.sources.workspace import child_names, touch
 
 FORMATS = ("csv", "parquet")
 
-# Quotes are doubled and nothing is trimmed. A fixed line separator keeps the reader from
-# rewriting the line breaks inside a name.
+# Quotes are doubled, no other character is special and nothing is trimmed. A fixed line separator
+# keeps the reader from rewriting the line breaks inside a name.
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

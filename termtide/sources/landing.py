@@ -51,7 +51,7 @@ def split_lines(files: DataFrame) -> DataFrame:
     lines = F.split(F.coalesce("file_text", F.lit("")), r"\r?\n")
     split = files.select("file_name", lines.alias("_lines"))
     headed = split.withColumn("first_line", F.get("_lines", 0))
-    exploded = headed.select("file_name", "first_line", F.posexplode("_lines"))
+    exploded = headed.select("file_name", "first_line", F.posexplode_outer("_lines"))
     return exploded.selectExpr("file_name", "first_line", "pos + 1L AS line_no", "col AS line_text")
 
 

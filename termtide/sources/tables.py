@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from termtide.model import DATE
 from termtide.operators.keys import absent_rows
 from termtide.session import overriding, partitioned_io
-from termtide.sources.workspace import cached, scratch_folder
+from termtide.sources.workspace import cached, path_exists, scratch_folder, touch
 
 logger = logging.getLogger(__name__)
 
@@ -78,6 +78,20 @@ class Table:
         rows = self.spark.table(self.name).select(*self.schema.names)
         return rows if partitions is None else rows.where(self.in_partitions(partitions))
 
+    def read_back(self) -> DataFrame:
+        """All rows as they are stored now, for a caller outside the job that wrote them.
+
+        The files are listed here, under the job's settings, and Spark keeps that list.
+        """
+        rows = self.ensure().read()
+        with partitioned_io(self.spark):
+            rows.isEmpty()
+        return rows
+
+    def read_with_file(self, partitions: Collection[PartitionValue] | None = None) -> DataFrame:
+        """Like :meth:`read`, with each row's ``file_path``, which tells one append from another."""
+        return self.read(partitions).withColumn("file_path", F.col("_metadata.file_path"))
+
     def in_partitions(self, partitions: Collection[PartitionValue]) -> Column:
         """A predicate for the rows of the given partitions."""
         if not partitions:
@@ -104,6 +118,24 @@ class Table:
         """Append the rows whose key the table lacks and return their number. Nothing is updated."""
         return self.append(absent_rows(rows, self.read(), key))
 
+    def append_once(self, rows: DataFrame, memo_folder: str) -> int:
+        """Append rows, repeats included, such that calling again with the same memo adds no more.
+
+        The first attempt notes which files the table had. A later one finds in the other files
+        what it need not write again, and so also completes an append that was only half committed.
+        """
+        touched = self.partitions_of(rows) if self.partition_by else None
+        stored = self.read_with_file(touched)
+        noted = f"{memo_folder}/_noted"
+        if path_exists(self.spark, noted):
+            old_files = self.spark.read.schema("file_path string").parquet(memo_folder)
+            written = stored.join(old_files, "file_path", "left_anti").drop("file_path")
+            rows = self._conform(rows, self.schema).exceptAll(written)
+        else:
+            stored.select("file_path").distinct().write.mode("append").parquet(memo_folder)
+            touch(self.spark, noted)
+        return self.append(rows)
+
     def overwrite(self, rows: DataFrame) -> int:
         """Replace all contents by rows that derive from other tables; return their number."""
         with _OVERWRITE_LOCK, self._overwrite_mode("static"):

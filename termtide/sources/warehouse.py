@@ -5,21 +5,18 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from termtide.model import (
-    DATE,
     DEFAULT_TERMS,
     FINAL_SCHEMA,
+    HISTORY_SCHEMA,
     STAGING_SCHEMA,
     Terms,
     raw_schema,
-    schema_of,
 )
 from termtide.sources.csv_snapshots import QUARANTINE_SCHEMA
 from termtide.sources.run_requests import REFUSED_SCHEMA
 from termtide.sources.snapshots import rejected_schema
 from termtide.sources.tables import Table
 
-HISTORY_SCHEMA = schema_of(FINAL_SCHEMA, valid_from=DATE, valid_to=DATE)
-
 
 class Warehouse:
     """The raw, staging and final tables, given by their catalog names, and the terms they hold.

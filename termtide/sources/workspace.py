@@ -65,6 +65,11 @@ def qualified(spark: SparkSession, location: str) -> str:
     return filesystem.makeQualified(path).toString()
 
 
+def path_exists(spark: SparkSession, location: str) -> bool:
+    filesystem, path = _open(spark, location)
+    return filesystem.exists(path)
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it is missing."""
     filesystem, path = _open(spark, folder)

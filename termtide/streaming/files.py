@@ -6,10 +6,9 @@ import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from termtide.session import partitioned_io, preferring
+from termtide.session import overriding, partitioned_io, preferring
 from termtide.sources.datasets import SCHEMAS, dataset_path
 from termtide.sources.tables import Table
 
@@ -44,29 +43,26 @@ def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_landed(spark, f"{literal[:-1]}[{literal[-1]}]", SCHEMAS[name])
 
 
-def start_append(stream: DataFrame, table: Table, checkpoint: str) -> StreamingQuery:
-    """Start appending what is available to a table, exactly once.
-
-    The file sink logs the files of each committed batch, and readers see only those. The table
-    must therefore be written by this stream alone.
-    """
-    table.ensure()
-    writer = _available_now(stream.select(*table.schema.names), checkpoint).format("parquet")
-    if table.partition_by:
-        writer = writer.partitionBy(table.partition_by)
-    return writer.toTable(table.name)
-
-
 def drain(
     stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], checkpoint: str
 ) -> None:
     """Hand each micro-batch of new or changed rows to ``apply_batch``, until none is left."""
+
+    def adaptively(batch: DataFrame, batch_id: int) -> None:
+        # A stream turns adaptive execution off for the sake of its state. The batch's own plan is
+        # fixed by now, and the writes that follow need it back to lay out their files.
+        with overriding(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            apply_batch(batch, batch_id)
+
     spark = stream.sparkSession
-    writer = _available_now(stream, checkpoint).outputMode("update").foreachBatch(apply_batch)
+    writer = stream.writeStream.outputMode("update").foreachBatch(adaptively)
     # The query keeps a copy of the settings that were in force when it started.
     with preferring(spark, _STATE_SETTINGS), partitioned_io(spark):
-        query = writer.start()
-    await_all(query)
+        query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint)
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
 def drain_upserts(
@@ -86,18 +82,4 @@ def drain_upserts(
 
     table.ensure()
     drain(changes, apply_batch, checkpoint)
-    return table.ensure().read()
-
-
-def await_all(*queries: StreamingQuery) -> None:
-    """Wait for queries to finish. If one fails, or the wait is interrupted, all are stopped."""
-    try:
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
-
-
-def _available_now(stream: DataFrame, checkpoint: str) -> DataStreamWriter:
-    return stream.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    return table.read_back()

@@ -75,7 +75,7 @@ class WeekPublisher:
         spark = log.sparkSession
         drain(log, self.apply_batch, checkpoint)
         self.late(spark)
-        return self.published(spark).read()
+        return self._table(spark).read_back()
 
     def published(self, spark: SparkSession) -> Table:
         return self._table(spark).ensure()

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from termtide.functions.shares import all_zero, share_total
 from termtide.model import BIGINT, BOOLEAN, DEFAULT_TERMS, Terms, schema_of
@@ -13,7 +12,7 @@ from termtide.plans.steps import Extracted, log_extract
 from termtide.sources.snapshots import accepted_rows, rejected_rows
 from termtide.sources.tables import Table
 from termtide.sources.warehouse import Warehouse
-from termtide.streaming.files import await_all, drain_upserts, start_append
+from termtide.streaming.files import drain, drain_upserts
 
 _FAULTS = ("unnamed_rows", "duplicate_rows", "all_zero_rows", "bad_total_rows")
 _REPORT_SCHEMA = schema_of(
@@ -33,24 +32,33 @@ def run_available(
 ) -> RunReport:
     """The recurring run on a stream: drain new snapshot rows into raw, then promote and check.
 
-    Promotion waits for the end of the stream. The first write to staging wins, so promoting after
-    each batch would make the result depend on where the batches happened to end.
+    Promotion waits for the end of the stream, and does not happen if the stream fails. The first
+    write to staging wins, so promoting earlier would make the result depend on where the batches
+    happened to end.
     """
+    extracted = drain_into_raw(warehouse, waiting, checkpoint)
+    return run_load(warehouse, lambda: extracted, strict=strict)
 
-    def start(rows: DataFrame, table: Table, name: str) -> StreamingQuery:
-        counted = rows.observe("appended", F.count("*").alias("rows"))
-        return start_append(counted, table, f"{checkpoint}/{name}")
 
-    def extract() -> Extracted:
-        queries = (
-            start(accepted_rows(waiting, warehouse.terms), warehouse.raw, "accepted"),
-            start(rejected_rows(waiting, warehouse.terms), warehouse.rejected, "rejected"),
-        )
-        await_all(*queries)
-        warehouse.rejected.ensure()
-        return log_extract(warehouse, Extracted(*map(_appended_rows, queries)))
+def drain_into_raw(warehouse: Warehouse, waiting: DataFrame, checkpoint: str) -> Extracted:
+    """Append each new snapshot row exactly once: to raw, or to the table of rejected rows.
 
-    return run_load(warehouse, extract, strict=strict)
+    Spark's own file sink would hide every row that it did not write itself. This way raw stays an
+    ordinary table, which batch loads and compaction can work on between two drains.
+    """
+    appended, rejected = [], []
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        def append(table: Table, rows: DataFrame, name: str) -> int:
+            memo_folder = f"{checkpoint}/appends/{batch_id}-{name}"
+            return table.in_session(batch.sparkSession).ensure().append_once(rows, memo_folder)
+
+        appended.append(append(warehouse.raw, accepted_rows(batch, warehouse.terms), "accepted"))
+        rejected.append(append(warehouse.rejected, rejected_rows(batch, warehouse.terms), "rejected"))
+
+    drain(waiting, apply_batch, checkpoint)
+    warehouse.rejected.ensure()
+    return log_extract(warehouse, Extracted(sum(appended), sum(rejected)))
 
 
 def pull_report(rows: DataFrame, terms: Terms = DEFAULT_TERMS) -> DataFrame:
@@ -83,8 +91,3 @@ def monitor_pulls(
     bucket = F.pmod(F.xxhash64("pull_id"), F.lit(_REPORT_BUCKETS))
     report = pull_report(rows, terms).withColumn("pull_bucket", bucket)
     return drain_upserts(report, table, ["pull_id"], checkpoint).drop("pull_bucket")
-
-
-def _appended_rows(query: StreamingQuery) -> int:
-    observed = (progress.observedMetrics for progress in query.recentProgress)
-    return sum(metrics["appended"]["rows"] for metrics in observed if "appended" in metrics)

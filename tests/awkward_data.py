@@ -45,7 +45,7 @@ MANUAL_WINDOWS = [
 ADDED_TERMS = ["free vpn", "vpnx", "VPN", "écoute", "~tilde", "zero day", "😀", "～"]
 TEXTS = [
     *["vpn", "hack", "cyber", "security", "wifi"] * 3,
-    *[" VPN ", "Wifi", "vpn\t", " vpn", "free vpn", "free  vpn", "ÉCOUTE", "écoute"],
+    *[" VPN ", "Wifi", "vpn\t", "\N{NO-BREAK SPACE}vpn", "free vpn", "free  vpn", "ÉCOUTE", "écoute"],
     *["proxy", "", "  ", None, 'a "b"\nc', "y" * 3000],
 ]
 DATE_TEXTS = [
@@ -206,7 +206,7 @@ def _files() -> list[tuple]:
         "header_only.csv": header,
         "blank_first.csv": f"\n{header}\n{good}\n",
         "lower_case.csv": f"{header.lower()}\n{good}\n",
-        "byte_order_mark.csv": f"﻿{header}\n{good}\n",
+        "byte_order_mark.csv": f"\ufeff{header}\n{good}\n",
         "error.csv": "Too many requests.",
     }
     for name in ["../escape.csv", "_hidden.csv", "a b+c%20:*.csv", "packed.csv.gz", "n" * 400]:

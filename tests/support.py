@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import inspect
 import math
 from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date, timedelta
 from pathlib import Path
-from types import ModuleType
 
 import duckdb
 import pyarrow as pa
@@ -91,16 +89,6 @@ def assert_matches_definition(spark: SparkSession, query: Callable, data_dir: st
     assert_same_rows(actual, expected)
 
 
-def queries_of(*modules: ModuleType) -> list[Callable]:
-    """The public functions that the modules define."""
-    return [
-        function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    ]
-
-
 def _exact_fields_first(row: tuple) -> tuple:
     floats = [value for value in row if isinstance(value, float)]
     return repr([value for value in row if not isinstance(value, float)]), floats

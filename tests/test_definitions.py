@@ -4,23 +4,24 @@ from __future__ import annotations
 
 import pytest
 
-from termtide.analytics import queries as analytics
 from termtide.definitions import definition
-from termtide.operators import queries as operators
-from termtide.plans import queries as plans
-from termtide.quality import queries as quality
-from termtide.sources import queries as sources
-from termtide.streaming import queries as streaming
-from tests.support import assert_matches_definition, queries_of
+from termtide.registry import all_queries
+from tests.support import assert_matches_definition
 
-QUERIES = queries_of(operators, sources, plans, quality, analytics, streaming)
+DEFINED = [query for query in all_queries().values() if definition(query)]
+UNDEFINED = [query for query in all_queries().values() if not definition(query)]
 
 
-def test_only_the_estimates_lack_a_definition():
-    undefined = {query.__name__ for query in QUERIES if definition(query) is None}
-    assert undefined == {"approx_searcher_reach", "approx_share_quantiles", "sampled_weekly_shares"}
+def test_only_estimates_and_models_lack_a_definition():
+    others = {query.__name__ for query in UNDEFINED if ".models." not in query.__module__}
+    assert others == {"approx_searcher_reach", "approx_share_quantiles", "sampled_weekly_shares"}
 
 
-@pytest.mark.parametrize("query", list(filter(definition, QUERIES)))
+@pytest.mark.parametrize("query", DEFINED)
 def test_query_matches_its_definition(spark, data_folder, query):
     assert_matches_definition(spark, query, data_folder)
+
+
+@pytest.mark.parametrize("query", UNDEFINED)
+def test_empty_tables_give_no_estimates(spark, empty_folder, query):
+    assert query(spark, empty_folder).collect() == []
