@@ -9,7 +9,7 @@ from termtide.functions.shares import rank_in_row
 from termtide.model import DEFAULT_TERMS, Term, Terms
 from termtide.operators.reshape import Fields, fan_out, per_term, record
 from termtide.operators.searches import rank_counts, weekly_counts
-from termtide.sources.workspace import materialize
+from termtide.workspace import materialize
 
 _ZONE_WEEK = ("scope", "world_zone", "start_date")
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -27,13 +26,18 @@ class DateRange:
         if self.end < self.start:
             raise ValueError(f"the range ends on {self.end}, before it starts on {self.start}")
 
+    def __contains__(self, day: date) -> bool:
+        return self.start <= day < self.end
+
     def holds(self, column: str) -> Column:
         """Whether a date or timestamp column lies in the range; scans can prune on it."""
-        return (F.col(column) >= self.start) & (F.col(column) < self.end)
+        # As SQL text, since PySpark cannot pass a date before the year 1000 as a literal.
+        return F.expr(f"{column} >= DATE '{self.start}' AND {column} < DATE '{self.end}'")
 
-    def select(self, days: Iterable[date]) -> list[date]:
-        """Those of ``days`` that lie in the range."""
-        return [day for day in days if self.start <= day < self.end]
+    def whole_weeks(self) -> DateRange:
+        """The part of the range that consists of calendar weeks. It may be empty."""
+        start = sunday_on_or_after(self.start)
+        return DateRange(start, max(start, sunday_on_or_before(self.end)))
 
 
 def sunday_on_or_after(day: date) -> date:

@@ -128,3 +128,6 @@ STAGING_SCHEMA = schema_of(
 )
 FINAL_SCHEMA = schema_of(STAGING_SCHEMA, rank=BIGINT)
 HISTORY_SCHEMA = schema_of(FINAL_SCHEMA, valid_from=DATE, valid_to=DATE)
+LEDGER_SCHEMA = schema_of(
+    layer=STRING, start_date=DATE, row_count=BIGINT, duplicate_keys=BIGINT, files_digest=STRING
+)

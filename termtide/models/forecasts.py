@@ -22,7 +22,7 @@ from termtide.functions.shares import leader, sorted_shares
 from termtide.model import DEFAULT_TERMS, Term, Terms
 from termtide.models.regression import fit_linear, fit_logistic
 from termtide.operators.reshape import Fields, per_term
-from termtide.sources.workspace import materialize
+from termtide.workspace import materialize
 
 
 def forecast_shares(series: DataFrame, cutoff: date, terms: Terms = DEFAULT_TERMS) -> DataFrame:

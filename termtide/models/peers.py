@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from termtide.model import DEFAULT_TERMS, Terms
 from termtide.models.kernels import Cells, nearest
 from termtide.models.profiles import profile_columns
-from termtide.sources.workspace import materialize
+from termtide.workspace import materialize
 
 # Together these bound the sample from which the cells are cut. Past the greatest depth cells grow,
 # which the search inside a task copes with by cutting its cell further.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from termtide.functions.shares import all_known, share_total
 from termtide.model import DEFAULT_TERMS, Terms
-from termtide.sources.workspace import materialize
+from termtide.workspace import materialize
 
 _ATTEMPTS = 10
 

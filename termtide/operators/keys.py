@@ -3,15 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termtide.model import DEFAULT_TERMS, RANK_GROUP, STAGING_SCHEMA, Term, Terms
-from termtide.operators.pulls import newest_pulls
-from termtide.operators.reshape import Fields, as_country, per_term
-
 _MAX_SLOTS = 36
 
 
@@ -26,9 +23,9 @@ def duplicate_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def count_duplicates(
-    rows: DataFrame, key: Sequence[str], usual: Mapping[str, Sequence[str | int]]
+    rows: DataFrame, key: Sequence[str], per: str, usual: Mapping[str, Sequence[str | int]]
 ) -> DataFrame:
-    """One row: the ``row_count`` and the number of ``duplicate_keys``.
+    """For each value of the key column ``per``, the ``row_count`` and the ``duplicate_keys``.
 
     ``usual`` lists the values that some key columns mostly take. Keys that differ only in those
     are counted side by side in one row, which shrinks the shuffle by the number of terms. Any other
@@ -44,27 +41,35 @@ def count_duplicates(
         position = F.array_position(F.array(*map(F.lit, usual[column])), F.col(column))
         slot = slot * len(usual[column]) + F.nullif(position, F.lit(0)) - 1
     group = [F.when(F.isnull("_slot"), F.col(c)) if c in folded else c for c in key]
-    counters = {f"_{number}": number for number in [*range(slots), "null"]}
-    counts = [F.expr(f"count_if(_slot <=> {number}) AS {name}") for name, number in counters.items()]
-    side_by_side = rows.withColumn("_slot", slot).groupBy(*group).agg(*counts)
-    return side_by_side.selectExpr(
-        f"coalesce(sum({' + '.join(counters)}), 0) AS row_count",
-        f"coalesce(sum({' + '.join(f'int({name} > 1)' for name in counters)}), 0) AS duplicate_keys",
+    counters = {f"_{number}": f"count_if(_slot <=> {number})" for number in [*range(slots), "null"]}
+    side_by_side = (
+        rows.withColumn("_slot", slot)
+        .groupBy(*group)
+        .agg(*[F.expr(f"{count} AS {name}") for name, count in counters.items()])
+    )
+    repeats = [f"int({name} > 1)" for name in counters]
+    return side_by_side.groupBy(per).agg(
+        F.expr(f"sum({' + '.join(counters)}) AS row_count"),
+        F.expr(f"sum({' + '.join(repeats)}) AS duplicate_keys"),
     )
 
 
-def differing_dates(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The values of ``start_date`` at which two tables do not hold the same keys equally often.
+def drop_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per key, of a batch or a stream in which rows with the same key are exact copies.
 
-    Each date is reduced on the map side to sums of hashes of its keys, so no row is shuffled. A
-    difference goes unseen only if four independent 32-bit sums all cancel.
+    Either way copies collapse before the shuffle, so a much-repeated row swamps no task.
     """
-    signed = [side.select(*key, F.lit(sign).alias("_sign")) for side, sign in ((left, 1), (right, -1))]
-    hashes = [f"xxhash64({seed}, {', '.join(key)})" for seed in (1, 2)]
-    parts = [f"shiftright(shiftleft({whole}, {skip}), 32)" for whole in hashes for skip in (0, 32)]
-    cancels = " AND ".join(f"try_sum(_sign * {part}) <=> 0" for part in parts)
-    dates = signed[0].union(signed[1]).groupBy("start_date").agg(F.expr(cancels).alias("_same"))
-    return dates.where("NOT _same").drop("_same")
+    if not rows.isStreaming:
+        # Keyed by all columns this is a hash aggregate; keyed by fewer, Spark would sort.
+        return rows.distinct()
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    # Streaming deduplication has no map-side step of its own.
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(list(key))
 
 
 def absent_rows(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -73,51 +78,3 @@ def absent_rows(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataF
     Stored copies of a key collapse on the map side, in the shuffle that the join needs anyway.
     """
     return rows.join(stored.select(*key).distinct(), list(key), "left_anti").select(*rows.columns)
-
-
-def unstaged_rows(raw: DataFrame, staging: DataFrame, terms: Terms = DEFAULT_TERMS) -> DataFrame:
-    """The long rows of the newest pulls whose keys staging lacks."""
-    matched = match_staging(newest_pulls(raw, terms), staging, terms)
-    return matched.where("stored_rows = 0").select(*STAGING_SCHEMA.names)
-
-
-def match_staging(pulls: DataFrame, staging: DataFrame, terms: Terms = DEFAULT_TERMS) -> DataFrame:
-    """Reshape pulls, one per region and window, to long rows that say what staging holds for them.
-
-    ``stored_rows`` counts the staged rows with the same key, and ``differs`` is whether any of
-    them has another share, null equalling only null.
-
-    Staging is folded to a wide row per region and window first. The join is thus one to one,
-    reuses the partitioning in which the pulls were chosen, and never shuffles long rows.
-    """
-    labels = F.array(*[F.lit(label) for label in terms.labels])
-    listed = staging.where(F.col("search_term").isin(terms.labels))
-    listed = listed.withColumn("_position", F.array_position(labels, F.col("search_term")))
-    summaries = [_summary(term, position) for position, term in enumerate(terms, start=1)]
-    stored = listed.groupBy(*RANK_GROUP).agg(*[part for parts in summaries for part in parts])
-
-    def compare(term: Term) -> Fields:
-        name = term.column
-        agrees = (
-            f"_low_{name} <=> `{name}` AND _high_{name} <=> `{name}`"
-            f" AND _known_{name} IN (0, _rows_{name})"
-        )
-        return {
-            "search_term_interest": name,
-            "stored_rows": F.expr(f"coalesce(_rows_{name}, 0)"),
-            "differs": F.expr(f"coalesce(_rows_{name}, 0) > 0 AND NOT ({agrees})"),
-        }
-
-    joined = as_country(pulls).join(stored, list(RANK_GROUP), "left")
-    long = per_term(joined, RANK_GROUP, terms, compare)
-    return long.select(*STAGING_SCHEMA.names, "stored_rows", "differs")
-
-
-def _summary(term: Term, position: int) -> list[Column]:
-    share = f"IF(_position = {position}, search_term_interest, NULL)"
-    return [
-        F.expr(f"count_if(_position = {position}) AS _rows_{term.column}"),
-        F.expr(f"count({share}) AS _known_{term.column}"),
-        F.expr(f"min({share}) AS _low_{term.column}"),
-        F.expr(f"max({share}) AS _high_{term.column}"),
-    ]

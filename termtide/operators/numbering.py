@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from termtide.sources.workspace import materialize
+from termtide.session import spread
+from termtide.workspace import materialize
 
 ROWS_PER_TASK = 500_000
 
-# This bounds the broadcast list of large groups. Any further group is numbered by the plain
-# window, and holds less than a ten-thousandth of the table.
+# This bounds the list of large groups. Any further group is numbered by the plain window, and
+# holds less than a ten-thousandth of the table.
 _MAX_LARGE_GROUPS = 10_000
 
 # A group of the critical size leaves this many rows in the sample that looks for large groups.
@@ -25,6 +26,7 @@ def number_rows(
     orders: Mapping[str, Sequence[Column]],
     *,
     keep: Callable[[DataFrame], DataFrame] = lambda numbered: numbered,
+    in_ranges: bool = False,
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Number each group's rows 1, 2, 3... once per entry of ``orders`` (column name: sort keys).
@@ -35,30 +37,31 @@ def number_rows(
     give the same numbers.
 
     ``keep`` may filter the numbered rows by their original columns. In a large group it sees all
-    copies of a row as one, so a join inside it meets no hot key.
+    copies of a row as one, so a join inside it meets no hot key. With ``in_ranges``, each task
+    numbers a range of neighbouring groups in order, at the price of one more pass over ``rows``.
     """
     large = _large_groups(rows, group, rows_per_task)
-    if large is None:
-        return keep(_number_by_window(rows, group, orders))
-
-    listed = F.struct(*group) == large["_group"]
-    ordinary = _number_by_window(rows.join(large, listed, "left_anti"), group, orders)
-    runs = rows.join(large, listed, "left_semi").groupBy(*rows.columns)
-    runs = runs.agg(F.count("*").alias("_copies"))
+    in_large_group = F.xxhash64(*group).isin(large)
+    ordinary = rows.where(~in_large_group)
+    if in_ranges:
+        ordinary = ordinary.repartitionByRange(*group)
+    numbered = keep(_number_by_window(ordinary, group, orders))
+    if not large:
+        return numbered
+
+    runs = rows.where(in_large_group).groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
     for name, order in orders.items():
         runs = _number_runs(runs, group, order, name)
-    return keep(ordinary).unionByName(_expand_runs(keep(runs), list(orders), rows_per_task))
+    return numbered.unionByName(_expand_runs(keep(runs), group, list(orders), rows_per_task))
 
 
-def _large_groups(rows: DataFrame, group: Sequence[str], rows_per_task: int) -> DataFrame | None:
+def _large_groups(rows: DataFrame, group: Sequence[str], rows_per_task: int) -> list[int]:
+    """The hashes of the large groups. A small group that shares one merely takes the other way."""
     fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / rows_per_task)
     sample = rows.select(*group).sample(fraction, seed=0)
-    sizes = sample.groupBy(F.struct(*group).alias("_group")).count()
+    sizes = sample.groupBy(F.xxhash64(*group).alias("group_hash")).count()
     largest = sizes.where(F.col("count") > rows_per_task * fraction).orderBy(F.desc("count"))
-    found = largest.limit(_MAX_LARGE_GROUPS).collect()
-    if not found:
-        return None
-    return F.broadcast(rows.sparkSession.createDataFrame(found, sizes.schema).select("_group"))
+    return [row.group_hash for row in largest.take(_MAX_LARGE_GROUPS)]
 
 
 def _number_by_window(
@@ -90,19 +93,20 @@ def _number_runs(
     return sliced.join(offsets, "_part").select(*runs.columns, first.alias(name))
 
 
-def _copies_before(ordered: Window) -> Column:
+def _copies_before(ordered: WindowSpec) -> Column:
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.sum("_copies").over(so_far) - F.col("_copies")
 
 
-def _expand_runs(runs: DataFrame, names: Sequence[str], rows_per_task: int) -> DataFrame:
+def _expand_runs(
+    runs: DataFrame, group: Sequence[str], names: Sequence[str], rows_per_task: int
+) -> DataFrame:
     """Turn runs back into rows, spreading the chunks of a long run over many tasks."""
     chunk_rows = max(1, rows_per_task // 16)
     last = F.col("_copies") - 1
     chunks = runs.withColumn("_chunk", F.explode(F.sequence(F.lit(0), last, F.lit(chunk_rows))))
-    # An explicit count keeps adaptive execution from merging chunks that only look small.
-    tasks = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block = F.floor((F.col(names[0]) + F.col("_chunk")) / chunk_rows)
     copy = F.explode(F.sequence("_chunk", F.least(F.col("_chunk") + chunk_rows - 1, last)))
-    copies = chunks.repartition(tasks, *names, "_chunk").withColumn("_copy", copy)
+    copies = spread(chunks, *group, block).withColumn("_copy", copy)
     numbered = copies.withColumns({name: F.col(name) + F.col("_copy") for name in names})
     return numbered.drop("_copies", "_chunk", "_copy")

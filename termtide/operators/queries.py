@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from termtide.model import STAGING_KEY
-from termtide.operators import keys, pulls, ranking, reshape, searches
+from termtide.operators import keys, matching, pulls, ranking, reshape, searches
 from termtide.sources.datasets import read_dataset
 
 
@@ -27,7 +27,7 @@ def unpivot_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the staging load: the rows that it would insert."""
     raw = read_dataset(spark, data_dir, "raw_interest")
-    return keys.unstaged_rows(raw, read_dataset(spark, data_dir, "staged_interest"))
+    return matching.unstaged_rows(raw, read_dataset(spark, data_dir, "staged_interest"))
 
 
 def rank_terms(spark: SparkSession, data_dir: str) -> DataFrame:

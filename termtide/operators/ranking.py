@@ -42,15 +42,23 @@ def rank_terms(
     terms: Terms = DEFAULT_TERMS,
     *,
     absent_from: DataFrame | None = None,
+    by_date: bool = False,
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Add ``rank`` to long rows, per country and window. Repeats and unlisted terms count too.
 
-    With ``absent_from``, all rows are ranked but only those whose key it lacks are returned.
+    With ``absent_from``, all rows are ranked but only those whose key it lacks are returned. With
+    ``by_date``, the ranking's own shuffle also arranges the rows for a table partitioned by date.
     """
 
     def keep(ranked: DataFrame) -> DataFrame:
         return ranked if absent_from is None else absent_rows(ranked, absent_from, STAGING_KEY)
 
-    orders = {"rank": rank_order(terms)}
-    return number_rows(long, RANK_GROUP, orders, keep=keep, rows_per_task=rows_per_task)
+    return number_rows(
+        long,
+        ("start_date", "country", "end_date") if by_date else RANK_GROUP,
+        {"rank": rank_order(terms)},
+        keep=keep,
+        in_ranges=by_date,
+        rows_per_task=rows_per_task,
+    )

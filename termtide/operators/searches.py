@@ -16,6 +16,7 @@ from termtide.functions.dates import month_number, week_start
 from termtide.functions.shares import rank_in_row, row_total, whole_percent
 from termtide.functions.text import term_position
 from termtide.model import DEFAULT_TERMS, RAW_KEY, WINDOW, Terms
+from termtide.operators.keys import drop_copies
 from termtide.operators.reshape import per_term
 
 
@@ -39,10 +40,7 @@ def tag_searches(
 
 def once_each(searches: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per ``search_id``, with the given columns, on which its deliveries all agree."""
-    narrow = searches.select("search_id", *columns)
-    # A stream's state is smallest when keyed by the id alone. A batch keyed that way would sort,
-    # where keying by all columns lets it use a hash table.
-    return narrow.dropDuplicates(["search_id"]) if narrow.isStreaming else narrow.distinct()
+    return drop_copies(searches.select("search_id", *columns), ["search_id"])
 
 
 def count_terms(searches: DataFrame, group: Sequence[str], terms: Terms) -> DataFrame:

@@ -10,17 +10,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termtide.functions.dates import DateRange
-from termtide.model import FINAL_SCHEMA, RANK_GROUP, RAW_KEY, STAGING_KEY, STAGING_SCHEMA, Terms
-from termtide.operators.keys import match_staging
+from termtide.functions.shares import rank_in_row
+from termtide.model import (
+    FINAL_SCHEMA,
+    RANK_GROUP,
+    RAW_KEY,
+    STAGING_KEY,
+    STAGING_SCHEMA,
+    Term,
+    Terms,
+)
+from termtide.operators.matching import match_staging, stored_rows, stored_share_differs
 from termtide.operators.pulls import first_pulls, newest_pull, newest_pulls
 from termtide.operators.ranking import rank_pulls, rank_terms
-from termtide.operators.reshape import unpivot_terms
+from termtide.operators.reshape import Fields, per_term, unpivot_terms
 from termtide.operators.versions import rank_versions
 from termtide.quality.checks import run_duplicate_checks
 from termtide.session import partitioned_io
 from termtide.sources.tables import Table
 from termtide.sources.warehouse import Warehouse
-from termtide.sources.workspace import materialize
+from termtide.workspace import materialize
 
 
 def compact_raw(warehouse: Warehouse) -> DataFrame:
@@ -57,19 +66,23 @@ def merge_revisions(warehouse: Warehouse) -> DataFrame:
 
     A pulled key replaces all its stored rows, and other stored rows stay. The merged rows are
     returned with their rank and ``merge_action``: inserted, updated, unchanged or kept.
+
+    Most pulled windows hold no other terms and are ranked within their wide row. Only the rest, and
+    the windows without a pull, are shuffled as long rows.
     """
     terms, staging = warehouse.terms, warehouse.staging.ensure()
     with partitioned_io(warehouse.spark):
-        pulls = materialize(newest_pulls(warehouse.raw.ensure().read(), terms))
-        merged = materialize(_merge(pulls, staging.read(), terms))
-        ranked = materialize(rank_terms(merged.drop("_changes_table"), terms))
+        pulls = newest_pulls(warehouse.raw.ensure().read(), terms)
+        matched = materialize(match_staging(pulls, staging.read(), terms))
+        plain = _pulled_rows(staging.arrange(matched.where("unlisted_rows = 0")), terms)
+        mixed = _pulled_rows(matched.where("unlisted_rows > 0"), terms).drop("rank")
+        rest = materialize(mixed.unionByName(_kept_rows(staging.read(), matched, terms)))
+        merged = plain.unionByName(rank_terms(rest, terms, by_date=True))
 
-        changed = staging.partitions_of(merged.where("_changes_table"))
-        if changed:
-            staging.rewrite(merged.where(staging.in_partitions(changed)))
-        # Final is refreshed in full: after a stop, staging no longer shows which ranks are stale.
-        warehouse.final.ensure().overwrite(ranked)
-    return ranked.select(*FINAL_SCHEMA.names, "merge_action")
+    merged = staging.revise(merged, changed="_changes_table", arranged=True)
+    # Final is refreshed in full: after a stop, staging no longer shows which ranks are stale.
+    warehouse.final.ensure().overwrite(merged, arranged=True)
+    return merged.select(*FINAL_SCHEMA.names, "merge_action")
 
 
 def reload_staging(warehouse: Warehouse, dates: DateRange) -> int:
@@ -79,8 +92,9 @@ def reload_staging(warehouse: Warehouse, dates: DateRange) -> int:
     """
     raw, staging = warehouse.raw.ensure(), warehouse.staging.ensure()
     pulls = newest_pulls(raw.read().where(dates.holds("start_date")), warehouse.terms)
-    rows = unpivot_terms(pulls, warehouse.terms)
-    return staging.overwrite_partitions(rows, dates.select(staging.partitions()))
+    rows = unpivot_terms(staging.arrange(pulls), warehouse.terms)
+    stored_dates = [day for day in staging.partitions() if day in dates]
+    return staging.overwrite_partitions(rows, stored_dates, arranged=True)
 
 
 def replay_final(warehouse: Warehouse) -> DataFrame:
@@ -89,11 +103,12 @@ def replay_final(warehouse: Warehouse) -> DataFrame:
     As the first write wins, that is the ranking of each key's first pull: one pass stands in for
     all the runs. The rows are returned with the day on which they were ``loaded_on``.
     """
+    final = warehouse.final.ensure()
     with partitioned_io(warehouse.spark):
         first = first_pulls(warehouse.raw.ensure().read(), warehouse.terms)
-        first = materialize(first.withColumnRenamed("batch_date", "loaded_on"))
+        first = materialize(final.arrange(first.withColumnRenamed("batch_date", "loaded_on")))
     ranked = rank_pulls(first, warehouse.terms, keep=["loaded_on"])
-    warehouse.final.ensure().overwrite(ranked)
+    final.overwrite(ranked, arranged=True)
     return ranked
 
 
@@ -103,25 +118,33 @@ def write_history(warehouse: Warehouse) -> int:
     return warehouse.history.ensure().overwrite(versions)
 
 
-def _merge(pulls: DataFrame, staging: DataFrame, terms: Terms) -> DataFrame:
-    action = F.when(F.col("stored_rows") == 0, "inserted").when(F.col("differs"), "updated")
-    replacing = match_staging(pulls, staging, terms).select(
-        *STAGING_SCHEMA.names,
-        action.otherwise("unchanged").alias("merge_action"),
-        F.expr("differs OR stored_rows != 1").alias("_changes_table"),
-    )
-    # Both sides of this join are plain scans, so Spark can split a much-repeated stored key.
-    pulled = [staging[ours] == pulls[theirs] for ours, theirs in zip(RANK_GROUP, RAW_KEY)]
-    kept = staging.join(pulls, [*pulled, staging["search_term"].isin(terms.labels)], "left_anti")
-    return replacing.union(kept.select(*STAGING_SCHEMA.names, F.lit("kept"), F.lit(False)))
+def _pulled_rows(matched: DataFrame, terms: Terms) -> DataFrame:
+    """Matched pulls as long rows, ranked among the listed terms, with what each does to staging."""
+
+    def replacement(term: Term) -> Fields:
+        stored, differs = stored_rows(term), stored_share_differs(term)
+        action = F.when(stored == 0, "inserted").when(differs, "updated").otherwise("unchanged")
+        return {
+            "search_term_interest": term.column,
+            "rank": rank_in_row(term, terms),
+            "merge_action": action,
+            "_changes_table": differs | (stored != 1),
+        }
+
+    return per_term(matched, RANK_GROUP, terms, replacement)
+
+
+def _kept_rows(staging: DataFrame, matched: DataFrame, terms: Terms) -> DataFrame:
+    """The staged rows that no pull replaces."""
+    same_window = [staging[column] == matched[column] for column in RANK_GROUP]
+    replaced = [*same_window, staging["search_term"].isin(terms.labels)]
+    # Both sides of this join are plain scans, so Spark can split a window with very many rows.
+    kept = staging.join(matched, replaced, "left_anti")
+    return kept.withColumns({"merge_action": F.lit("kept"), "_changes_table": F.lit(False)})
 
 
 def _deduplicate(table: Table, layer: str, kept: DataFrame, repeated: str) -> DataFrame:
     """Rewrite the partitions in which a ``kept`` row was ``repeated``, then check the table."""
-    with partitioned_io(table.spark):
-        kept = materialize(kept)
-        dirty = table.partitions_of(kept.where(repeated))
-        if dirty:
-            table.rewrite(kept.where(table.in_partitions(dirty)))
-        run_duplicate_checks(strict=True, **{layer: table.read()})
+    kept = table.revise(kept, changed=repeated)
+    run_duplicate_checks(strict=True, **{layer: table.read()})
     return kept

@@ -16,7 +16,7 @@ from termtide.model import STAGING_SCHEMA, Terms
 from termtide.plans import maintenance, runs, steps
 from termtide.sources import csv_snapshots, landing
 from termtide.sources.sandbox import Sandbox
-from termtide.sources.workspace import materialize
+from termtide.workspace import materialize
 
 HISTORY = DateRange(date(2020, 1, 1), date(2023, 5, 31))
 RELOADED_DATES = DateRange(date(2023, 1, 1), date(2023, 2, 26))

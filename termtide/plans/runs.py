@@ -11,18 +11,19 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termtide.functions.dates import DateRange, sunday_on_or_after, sunday_on_or_before
+from termtide.functions.dates import DateRange
 from termtide.operators.searches import weekly_counts, window_counts
 from termtide.plans import steps
+from termtide.plans.ledger import Ledger
 from termtide.plans.steps import Extracted
-from termtide.quality.checks import CheckResult, run_duplicate_checks
-from termtide.session import partitioned_io
-from termtide.sources.run_requests import judge_configurations
+from termtide.quality.checks import CheckResult, Finding, find_duplicates, report_checks
+from termtide.session import local_table
+from termtide.sources.run_requests import REQUEST_SCHEMA, judge_configurations
 from termtide.sources.warehouse import Warehouse
-from termtide.sources.workspace import cached
+from termtide.workspace import cached
 
 logger = logging.getLogger(__name__)
 
@@ -54,12 +55,14 @@ def run_load(
     extract: Callable[[], Extracted] = Extracted,
     *,
     scope: DateRange | None = None,
+    full: bool = False,
     strict: bool = False,
 ) -> RunReport:
     """Run ``extract``, promote and check. Without an extract, this finishes a stopped run.
 
-    A ``scope`` of start dates limits promotion and checks to those partitions. Every key holds the
-    start date, so they are exact within it, and a routine run need not read the whole history.
+    The outcome is that of promoting all of raw and checking all three tables. Unless ``full`` is
+    set, the start dates that the ledger shows to be unchanged are not read to get there. A
+    ``scope`` leaves all other start dates to a later run, to take in a long history piece by piece.
     """
     extracted, failure = Extracted(), None
     try:
@@ -68,9 +71,14 @@ def run_load(
         logger.exception("the extract failed; promoting what raw already holds")
         failure = error
 
-    staged = steps.load_staging(warehouse, scope)
-    ranked = steps.load_final(warehouse, scope)
-    checks = check_layers(warehouse, scope=scope, strict=strict and failure is None)
+    ledger = Ledger(warehouse, full=full)
+    due = ledger.is_due() & _in_scope(scope)
+    staged = steps.load_staging(warehouse, due)
+    ranked = steps.load_final(warehouse, due)
+    findings = ledger.settle(_find_duplicates(warehouse, due))
+
+    findings = [found for found in findings if scope is None or found.start_date in scope]
+    checks = report_checks(warehouse.layers, findings, strict=strict and failure is None)
     report = RunReport(extracted, staged, ranked, checks)
     if failure is not None:
         raise ExtractFailed(report) from failure
@@ -80,12 +88,9 @@ def run_load(
 def check_layers(
     warehouse: Warehouse, *, scope: DateRange | None = None, strict: bool = False
 ) -> dict[str, CheckResult]:
-    """Run and log the duplicate checks of raw, staging and final."""
-    tables = {"raw": warehouse.raw, "staging": warehouse.staging, "final": warehouse.final}
-    in_scope = F.lit(True) if scope is None else scope.holds("start_date")
-    layers = {layer: table.read().where(in_scope) for layer, table in tables.items()}
-    with partitioned_io(warehouse.spark):
-        return run_duplicate_checks(warehouse.terms, strict=strict, **layers)
+    """Run and log the duplicate checks of raw, staging and final, without regard to the ledger."""
+    findings = _find_duplicates(warehouse, _in_scope(scope))
+    return report_checks(warehouse.layers, findings, strict=strict)
 
 
 def run_weekly(
@@ -115,13 +120,10 @@ def run_backfill(
     The log is read once for all weeks; the tables end up as if each week had had its own run. A
     missing bound leaves that side open.
     """
-    if since is not None:
-        log = log.where(F.col("searched_at") >= sunday_on_or_after(since))
-    if until is not None:
-        log = log.where(F.col("searched_at") < sunday_on_or_before(until))
-    counts = weekly_counts(log, warehouse.terms)
+    weeks = DateRange(since or date.min, until or date.max).whole_weeks()
+    counts = weekly_counts(log.where(weeks.holds("searched_at")), warehouse.terms)
     return run_load(
-        warehouse, lambda: steps.extract_counts(warehouse, counts, run_date), strict=strict
+        warehouse, lambda: steps.extract_counts(warehouse, counts, weeks, run_date), strict=strict
     )
 
 
@@ -140,20 +142,20 @@ def run_manual(
     Requests without settings belong to the schedule and are passed over.
     """
     if not isinstance(requests, DataFrame):
-        numbered = list(enumerate(requests, start=1))
-        requests = warehouse.spark.createDataFrame(numbered, "run_id long, conf string")
+        requests = local_table(warehouse.spark, enumerate(requests, start=1), REQUEST_SCHEMA)
 
     def extract() -> Extracted:
-        with cached(judge_configurations(requests.select("run_id", "conf"))) as judged:
+        with cached(judge_configurations(requests.select(*REQUEST_SCHEMA.names))) as judged:
             refused = judged.where("status NOT IN ('scheduled', 'manual')")
             rejected = warehouse.refused.ensure().append(refused)
             windows = judged.where("status = 'manual'")
             first, last = windows.agg(F.min("start_date"), F.max("end_date")).first()
             if first is None:
                 return Extracted(0, rejected)
-            asked = log.where(DateRange(first, last).holds("searched_at"))
-            counts = window_counts(asked, windows, warehouse.terms)
-            return Extracted(steps.extract_counts(warehouse, counts, run_date).appended, rejected)
+            days = DateRange(first, last)
+            counts = window_counts(log.where(days.holds("searched_at")), windows, warehouse.terms)
+            loaded = steps.extract_counts(warehouse, counts, days, run_date)
+            return Extracted(loaded.appended, rejected)
 
     report = run_load(warehouse, extract, strict=strict)
     if report.extracted.rejected:
@@ -170,3 +172,12 @@ def run_rebuild(warehouse: Warehouse, *, strict: bool = False) -> RunReport:
     warehouse.final.drop()
     warehouse.staging.drop()
     return run_load(warehouse, strict=strict)
+
+
+def _in_scope(scope: DateRange | None) -> Column:
+    return F.lit(True) if scope is None else scope.holds("start_date")
+
+
+def _find_duplicates(warehouse: Warehouse, dates: Column) -> list[Finding]:
+    layers = {layer: table.read().where(dates) for layer, table in warehouse.layers.items()}
+    return find_duplicates(warehouse.terms, **layers)

@@ -10,19 +10,21 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from termtide.functions.dates import DateRange
-from termtide.model import RAW_KEY, STAGING_KEY
-from termtide.operators.keys import absent_rows, differing_dates, unstaged_rows
+from termtide.model import RAW_KEY
+from termtide.operators.keys import absent_rows
+from termtide.operators.matching import unstaged_rows
 from termtide.operators.pulls import newest_pulls
 from termtide.operators.ranking import rank_terms
 from termtide.operators.searches import to_shares
-from termtide.session import partitioned_io
+from termtide.session import partitioned_io, small_files_io
 from termtide.sources import csv_snapshots, landing, snapshots
 from termtide.sources.tables import Table
 from termtide.sources.warehouse import Warehouse
-from termtide.sources.workspace import cached, materialize
+from termtide.workspace import cached, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -69,8 +71,8 @@ def extract_csv_folder(
 
     Refused files and records go to the warehouse's quarantine table.
     """
-    lines = landing.read_lines(warehouse.spark, folder)
-    with cached(csv_snapshots.parse_lines(lines, warehouse.terms)) as parsed:
+    parsed = csv_snapshots.parse_lines(landing.read_lines(warehouse.spark, folder), warehouse.terms)
+    with small_files_io(warehouse.spark), cached(parsed):
         rejected = quarantine_lines(warehouse, parsed)
         records = snapshots.of_window(csv_snapshots.good_records(parsed), window)
         return log_extract(warehouse, Extracted(warehouse.raw.ensure().append(records), rejected))
@@ -83,14 +85,15 @@ def quarantine_lines(warehouse: Warehouse, parsed: DataFrame) -> int:
 
 
 def extract_counts(
-    warehouse: Warehouse, counts: DataFrame, run_date: date | None = None
+    warehouse: Warehouse, counts: DataFrame, starts: DateRange, run_date: date | None = None
 ) -> Extracted:
-    """Append term counts to raw as shares, stamped with the run's date.
+    """Append term counts, of windows that begin in ``starts``, to raw as the run date's shares.
 
     Regions and windows that raw already holds are skipped, so a restart only fills what is missing.
     """
     stamped = snapshots.stamp_batch(to_shares(counts, warehouse.terms), run_date)
-    return log_extract(warehouse, Extracted(warehouse.raw.ensure().append_absent(stamped, RAW_KEY)))
+    appended = warehouse.raw.ensure().append_absent(stamped, RAW_KEY, starts.holds("start_date"))
+    return log_extract(warehouse, Extracted(appended))
 
 
 def log_extract(warehouse: Warehouse, extracted: Extracted) -> Extracted:
@@ -100,43 +103,45 @@ def log_extract(warehouse: Warehouse, extracted: Extracted) -> Extracted:
     return extracted
 
 
-def load_staging(warehouse: Warehouse, scope: DateRange | None = None) -> int:
+def load_staging(warehouse: Warehouse, due: Column | None = None) -> int:
     """Insert the absent keys of raw's newest pulls into staging; return the number of rows.
 
-    All of raw is read, so what an earlier run left behind is picked up. A ``scope`` of start dates
-    gives that up and reads only those partitions of both tables.
+    All of raw is read, so what an earlier run left behind is picked up. With ``due``, a predicate
+    on ``start_date``, only those partitions of both tables are read.
     """
-    raw, staging = _scoped(warehouse.raw, scope), _scoped(warehouse.staging, scope)
-    inserted = warehouse.staging.append(unstaged_rows(raw, staging, warehouse.terms))
-    logger.info("inserted %d rows into %s", inserted, warehouse.staging.name)
+    staging = warehouse.staging
+    raw, stored = _read(warehouse.raw, due), _read(staging, due)
+    new = unstaged_rows(raw, stored, warehouse.terms, staging.arrange)
+    inserted = staging.append(new, arranged=True)
+    logger.info("inserted %d rows into %s", inserted, staging.name)
     return inserted
 
 
-def load_final(warehouse: Warehouse, scope: DateRange | None = None) -> int:
-    """Rank staging, or a ``scope`` of its start dates, and insert the absent keys into final."""
-    return insert_ranks(warehouse, _scoped(warehouse.staging, scope), scope)
+def load_final(warehouse: Warehouse, due: Column | None = None) -> int:
+    """Rank staging, or its ``due`` start dates, and insert the absent keys into final."""
+    return insert_ranks(warehouse, _read(warehouse.staging, due), due)
 
 
-def insert_ranks(warehouse: Warehouse, staged: DataFrame, scope: DateRange | None = None) -> int:
+def insert_ranks(warehouse: Warehouse, staged: DataFrame, due: Column | None = None) -> int:
     """Rank all given rows and insert those whose key final lacks; return their number.
 
-    Stored ranks never change, so a term that joins a loaded window may repeat one. Start dates at
-    which final already holds every key are passed over. A routine run thus scans the whole history
-    but shuffles only its new weeks.
+    Stored ranks never change, so a term that joins a loaded window may repeat one. Start dates that
+    are new to final need no comparison of keys, and are ranked and written in a single shuffle.
     """
-    final, stored = warehouse.final, _scoped(warehouse.final, scope)
+    final, terms = warehouse.final, warehouse.terms
+    stored = _read(final, due)
+    known_date = F.isnotnull("start_date") & final.in_partitions(final.partitions())
     with partitioned_io(warehouse.spark):
-        if final.partitions():
-            pending = final.partitions_of(differing_dates(staged, stored, STAGING_KEY))
-            staged, stored = staged.where(final.in_partitions(pending)), final.read(pending)
-        inserted = final.append(rank_terms(staged, warehouse.terms, absent_from=stored))
-    logger.info("inserted %d rows into %s", inserted, warehouse.final.name)
+        new_dates = rank_terms(staged.where(~known_date), terms, by_date=True)
+        late_keys = rank_terms(staged.where(known_date), terms, absent_from=stored)
+        inserted = final.append(new_dates.union(final.arrange(late_keys)), arranged=True)
+    logger.info("inserted %d rows into %s", inserted, final.name)
     return inserted
 
 
-def _scoped(table: Table, scope: DateRange | None) -> DataFrame:
+def _read(table: Table, due: Column | None) -> DataFrame:
     rows = table.ensure().read()
-    return rows if scope is None else rows.where(scope.holds("start_date"))
+    return rows if due is None else rows.where(due)
 
 
 def _set_aside_rejected(warehouse: Warehouse, waiting: DataFrame) -> int:

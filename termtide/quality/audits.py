@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termtide.functions.shares import rank_in_row
 from termtide.functions.text import canonical_region, legacy_sort_label
 from termtide.model import DEFAULT_TERMS, RANK_GROUP, STAGING_KEY, WINDOW, Term, Terms
-from termtide.operators.keys import key_counts, match_staging
+from termtide.operators.keys import key_counts
+from termtide.operators.matching import match_staging, stored_rows, stored_share_differs
 from termtide.operators.numbering import ROWS_PER_TASK, number_rows
 from termtide.operators.pulls import first_pull, newest_pull, newest_pulls
 from termtide.operators.ranking import rank_order
@@ -77,18 +80,23 @@ def tie_break_differences(
 
 def reconcile_layers(raw: DataFrame, staging: DataFrame, terms: Terms = DEFAULT_TERMS) -> DataFrame:
     """Per window, the staged keys that match or differ from the newest pulls, or lack a partner."""
-    pulled = match_staging(newest_pulls(raw, terms), staging, terms)
-    pulled = pulled.select(*WINDOW, "stored_rows", "differs")
-    staged = staging.select(*STAGING_KEY).distinct().select(*WINDOW)
-    keys = pulled.unionByName(staged, allowMissingColumns=True)
-
-    on_both_sides, staged_keys = F.col("stored_rows") > 0, F.count_if(F.isnull("stored_rows"))
-    return keys.groupBy(*WINDOW).agg(
-        F.count_if(on_both_sides & ~F.col("differs")).alias("matching_keys"),
-        F.count_if("differs").alias("differing_keys"),
-        F.count_if(~on_both_sides).alias("raw_only_keys"),
-        (staged_keys - F.count_if(on_both_sides)).alias("staging_only_keys"),
-    )
+
+    def keys_where(holds: Callable[[Term], Column]) -> Column:
+        return sum(holds(term).cast("long") for term in terms)
+
+    on_both_sides = keys_where(lambda term: stored_rows(term) > 0)
+    differing = keys_where(stored_share_differs)
+    # Every staged key counts as lacking a partner, and each pull takes back those that it has.
+    counts = {
+        "matching_keys": on_both_sides - differing,
+        "differing_keys": differing,
+        "raw_only_keys": len(terms) - on_both_sides,
+        "staging_only_keys": -on_both_sides,
+    }
+    pulled = match_staging(newest_pulls(raw, terms), staging, terms).withColumns(counts)
+    staged = staging.select(*STAGING_KEY).distinct().withColumn("staging_only_keys", F.lit(1))
+    windows = pulled.unionByName(staged, allowMissingColumns=True).groupBy(*WINDOW)
+    return windows.agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in counts])
 
 
 def revision_drift(raw: DataFrame, terms: Terms = DEFAULT_TERMS) -> DataFrame:

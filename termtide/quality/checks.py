@@ -3,16 +3,28 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import astuple, dataclass
+from datetime import date
 from functools import reduce
+from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termtide.model import DEFAULT_TERMS, RANK_GROUP, RAW_KEY, STAGING_KEY, Terms
+from termtide.model import (
+    BIGINT,
+    BOOLEAN,
+    DEFAULT_TERMS,
+    RANK_GROUP,
+    RAW_KEY,
+    STAGING_KEY,
+    STRING,
+    Terms,
+    schema_of,
+)
 from termtide.operators.keys import count_duplicates
+from termtide.session import local_table, partitioned_io
 
 logger = logging.getLogger(__name__)
 
@@ -20,6 +32,17 @@ logger = logging.getLogger(__name__)
 # passes; `audits.audit_ranks` finds those.
 CHECKED_KEYS = {"raw": RAW_KEY, "staging": STAGING_KEY, "final": (*STAGING_KEY, "rank")}
 
+_RESULT_SCHEMA = schema_of(layer=STRING, row_count=BIGINT, duplicate_keys=BIGINT, passed=BOOLEAN)
+
+
+class Finding(NamedTuple):
+    """What a layer's duplicate check found at one start date."""
+
+    layer: str
+    start_date: date | None
+    row_count: int
+    duplicate_keys: int
+
 
 @dataclass(frozen=True)
 class CheckResult:
@@ -40,35 +63,52 @@ class ChecksFailed(RuntimeError):
         super().__init__(f"repeated keys in {', '.join(failed)}")
 
 
-def duplicate_report(terms: Terms = DEFAULT_TERMS, **layers: DataFrame) -> DataFrame:
-    """A row per given layer (``raw``, ``staging``, ``final``): does any of its keys repeat?
+def duplicates_by_date(terms: Terms = DEFAULT_TERMS, **layers: DataFrame) -> DataFrame:
+    """A :class:`Finding` per given layer (``raw``, ``staging``, ``final``) and start date.
 
     The checks form one job, so they run side by side and none depends on another's outcome.
     """
     usual = {"search_term": terms.labels, "rank": range(1, len(terms) + 1)}
-    reports = [
-        count_duplicates(rows, CHECKED_KEYS[layer], usual).select(F.lit(layer).alias("layer"), "*")
-        for layer, rows in layers.items()
-    ]
-    return reduce(DataFrame.union, reports).withColumn("passed", F.col("duplicate_keys") == 0)
 
+    def check(layer: str, rows: DataFrame) -> DataFrame:
+        counts = count_duplicates(rows, CHECKED_KEYS[layer], "start_date", usual)
+        return counts.withColumn("layer", F.lit(layer)).select(*Finding._fields)
 
-def run_duplicate_checks(
-    terms: Terms = DEFAULT_TERMS, *, strict: bool = False, **layers: DataFrame
+    return reduce(DataFrame.union, [check(layer, rows) for layer, rows in layers.items()])
+
+
+def find_duplicates(terms: Terms = DEFAULT_TERMS, **layers: DataFrame) -> list[Finding]:
+    """Run :func:`duplicates_by_date`. One short row per stored partition comes back."""
+    findings = duplicates_by_date(terms, **layers)
+    with partitioned_io(findings.sparkSession):
+        return [Finding(*row) for row in findings.collect()]
+
+
+def report_checks(
+    layers: Iterable[str], findings: Sequence[Finding], *, strict: bool = False
 ) -> dict[str, CheckResult]:
-    """Run and log the checks of the given layers. If ``strict``, a failure then raises."""
-    rows = duplicate_report(terms, **layers).collect()
-    results = {row.layer: CheckResult(**row.asDict()) for row in rows}
-    for result in results.values():
-        logger.log(logging.INFO if result.passed else logging.WARNING, "%s", result)
+    """Add up and log each layer's findings. If ``strict``, a failure then raises."""
+    results = {}
+    for layer in layers:
+        rows = sum(found.row_count for found in findings if found.layer == layer)
+        repeats = sum(found.duplicate_keys for found in findings if found.layer == layer)
+        results[layer] = CheckResult(layer, rows, repeats, passed=not repeats)
+        logger.log(logging.WARNING if repeats else logging.INFO, "%s", results[layer])
     if strict and not all(result.passed for result in results.values()):
         raise ChecksFailed(results)
     return results
 
 
+def run_duplicate_checks(
+    terms: Terms = DEFAULT_TERMS, *, strict: bool = False, **layers: DataFrame
+) -> dict[str, CheckResult]:
+    """Run and report the checks of the given layers. An empty layer passes."""
+    return report_checks(layers, find_duplicates(terms, **layers), strict=strict)
+
+
 def results_table(spark: SparkSession, results: Mapping[str, CheckResult]) -> DataFrame:
-    """The results of checks that have run, in the shape of :func:`duplicate_report`."""
-    return spark.createDataFrame(pa.Table.from_pylist([asdict(r) for r in results.values()]))
+    """The results of checks that have run, as a table with a row per layer."""
+    return local_table(spark, map(astuple, results.values()), _RESULT_SCHEMA)
 
 
 def repeated_pulls(raw: DataFrame, terms: Terms = DEFAULT_TERMS) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -21,6 +24,20 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("termtide").config(map=merged).getOrCreate()
 
 
+def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
+    """A few rows, such as a report, as a table. Passed as Arrow, they need no Python workers."""
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
+    """Shuffle rows that stand for much more work than their size shows over the session's tasks.
+
+    The explicit number of tasks keeps adaptive execution from merging them again.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+
+
 @contextmanager
 def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside the block, then put the session back as it was."""
@@ -47,7 +64,8 @@ def partitioned_io(spark: SparkSession) -> AbstractContextManager[None]:
     """Settings for tables with hundreds of date partitions, where the cost is per file.
 
     Listing takes a task per core in place of a task per folder, and a small load is still
-    written by all cores in place of being coalesced into one task that opens every file.
+    written by all cores in place of being coalesced into one task that opens every file. The
+    tables compress so well that Spark's usual limit would let it broadcast millions of rows.
     """
     cores = str(spark.sparkContext.defaultParallelism)
     return preferring(
@@ -55,5 +73,11 @@ def partitioned_io(spark: SparkSession) -> AbstractContextManager[None]:
         {
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+            "spark.sql.autoBroadcastJoinThreshold": "1m",
         },
     )
+
+
+def small_files_io(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for a folder of many tiny files: a task takes hundreds of them, not dozens."""
+    return preferring(spark, {"spark.sql.files.openCostInBytes": "256k"})

@@ -20,10 +20,14 @@ REGION_HEADER = "geoName"
 
 _DATES = ("start_date", "end_date", "batch_date")
 
-# Quoted with inner quotes doubled, or free of quotes and commas. The possessive quantifiers keep
-# the match linear and free of recursion on lines of any length.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_SHARE = r"\A(?:-?[0-9]{1,18})?\z"
+# A field is quoted with inner quotes doubled, or free of quotes and commas. The possessive
+# quantifiers keep a match linear and free of recursion on lines of any length.
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_BARE = r'[^",]*+'
+_FIELD = f'(?:"{_INSIDE_QUOTES}"|{_BARE})'
+_FIELD_CONTENT = f'"?((?<="){_INSIDE_QUOTES}|{_BARE})"?,'
+_NUMBER = r"(?:-?[0-9]{1,18})?"
+_SHARE = f'(?:"{_NUMBER}"|{_NUMBER})'
 
 
 def csv_header(terms: Terms = DEFAULT_TERMS) -> str:
@@ -42,26 +46,27 @@ def parse_lines(lines: DataFrame, terms: Terms = DEFAULT_TERMS) -> DataFrame:
     headed = F.col("first_line") == csv_header(terms)
     judged = lines.where(F.when(headed, ~first & (line != "")).otherwise(first))
 
-    width = len(raw_schema(terms))
-    well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{width - 1}}}\z")
     # Spark copies a projected expression into each filter that uses it, but not a generated one,
-    # so exploding a list of one has the line parsed only once.
-    split = judged.withColumn("_fields", F.explode(F.array(F.when(well_formed, _fields(line)))))
-
+    # so exploding a list of one has the line split only once.
+    split = judged.withColumn("_fields", F.explode_outer(F.array(_fields(line))))
     text = {name: F.get("_fields", index) for index, name in enumerate(raw_schema(terms).names)}
     typed = split.withColumns(
         {
-            "geoname": text["geoname"],
+            "geoname": F.replace(text["geoname"], F.lit('""'), F.lit('"')),
             **{column: text[column].try_cast("long") for column in terms.columns},
             **{column: parse_date(text[column]) for column in _DATES},
         }
     )
-    shares = F.slice("_fields", 2, len(terms))
+
+    def has_fields(share: str) -> Column:
+        shares, dates = f"(?:,{share}){{{len(terms)}}}", f"(?:,{_FIELD}){{{len(_DATES)}}}"
+        return line.rlike(rf"\A{_FIELD}{shares}{dates}\z")
+
     reason = (
         F.when(first, "header")
-        .when(F.isnull("_fields"), "fields")
-        .when(F.col("geoname") == "", "region")
-        .when(F.exists(shares, lambda share: ~share.rlike(_SHARE)), "share")
+        .when(~has_fields(_FIELD), "fields")
+        .when(text["geoname"] == "", "region")
+        .when(~has_fields(_SHARE), "share")
         .when(F.expr(" OR ".join(f"{column} IS NULL" for column in _DATES)), "date")
     )
     columns = [*QUARANTINE_SCHEMA.names, *raw_schema(terms).names]
@@ -79,10 +84,6 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
 
 
 def _fields(line: Column) -> Column:
-    """The unquoted fields of a well-formed record."""
-
-    def unquote(field: Column) -> Column:
-        return F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
-
-    matched = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(line.contains('"'), F.transform(matched, unquote)).otherwise(F.split(line, ","))
+    """The fields of a well-formed record, without their outer quotes."""
+    contents = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_CONTENT))
+    return F.when(line.contains('"'), contents).otherwise(F.split(line, ","))

@@ -16,7 +16,7 @@ from termtide.functions.dates import DateRange
 from termtide.model import DEFAULT_TERMS, Terms, raw_schema
 from termtide.sources.csv_snapshots import REGION_HEADER
 from termtide.sources.snapshots import of_window
-from termtide.sources.workspace import child_names, touch
+from termtide.workspace import child_names, touch
 
 FORMATS = ("csv", "parquet")
 

@@ -10,9 +10,11 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from termtide.sources.workspace import qualified
+from termtide.session import spread
+from termtide.workspace import qualified
 
 WHOLE_FILE_BYTES = 16 << 20
+LINES_PER_CHUNK = 2_000
 
 # Names that are safe on every file system and that Spark does not take for hidden files.
 _PLAIN_NAME = r"\A[A-Za-z0-9][A-Za-z0-9._-]{0,200}\.csv\z"
@@ -40,19 +42,18 @@ def land_files(files: DataFrame, folder: str) -> int:
         F.when(name.rlike(_PLAIN_NAME), name).otherwise(digest).alias("file_name"),
         F.coalesce("file_text", F.lit("")).cast("binary").alias("content"),
     )
-    return contents.mapInArrow(write, "files long").agg(F.sum("files")).first()[0] or 0
+    # Creating a file costs far more than moving its text, so all tasks take a share of the files.
+    written = spread(contents, "file_name").mapInArrow(write, "files long")
+    return written.agg(F.sum("files")).first()[0] or 0
 
 
-def split_lines(files: DataFrame) -> DataFrame:
+def split_lines(files: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
     """A row per line of each ``file_text``, split at LF or CRLF. An empty file has one empty line.
 
     The columns are ``file_name``, the file's ``first_line``, ``line_no`` from 1 and ``line_text``.
+    The lines are dealt out to tasks in chunks, so even a single long text is parsed in parallel.
     """
-    lines = F.split(F.coalesce("file_text", F.lit("")), r"\r?\n")
-    split = files.select("file_name", lines.alias("_lines"))
-    headed = split.withColumn("first_line", F.get("_lines", 0))
-    exploded = headed.select("file_name", "first_line", F.posexplode_outer("_lines"))
-    return exploded.selectExpr("file_name", "first_line", "pos + 1L AS line_no", "col AS line_text")
+    return _explode_lines(spread(_chunks(files, lines_per_chunk), "file_name", "_offset"))
 
 
 def read_lines(
@@ -74,12 +75,37 @@ def read_lines(
         names = spark.createDataFrame(pa.table({"file_name": empty}))
         files = files.unionByName(names, allowMissingColumns=True)
 
-    lines = split_lines(files)
+    lines = _explode_lines(_chunks(files, LINES_PER_CHUNK))
     if any(info.size > whole_file_bytes for info in visible):
         lines = lines.unionByName(_read_in_blocks(spark, folder, whole_file_bytes))
     return lines
 
 
+def _chunks(files: DataFrame, lines_per_chunk: int) -> DataFrame:
+    """Each text as lists of lines, with the number of lines before each as its ``_offset``."""
+    text = F.replace(F.coalesce("file_text", F.lit("")), F.lit("\r\n"), F.lit("\n"))
+    split = files.select("file_name", F.split(text, "\n").alias("_lines"))
+
+    def chunk(offset: Column) -> Column:
+        lines = F.slice("_lines", offset + 1, lines_per_chunk)
+        return F.struct(offset.alias("_offset"), lines.alias("_chunk"))
+
+    offsets = F.sequence(F.lit(0), F.size("_lines") - 1, F.lit(lines_per_chunk))
+    chunks = split.select(
+        "file_name",
+        F.get("_lines", 0).alias("first_line"),
+        F.transform(offsets, chunk).alias("_chunks"),
+    )
+    return chunks.select("file_name", "first_line", F.inline_outer("_chunks"))
+
+
+def _explode_lines(chunks: DataFrame) -> DataFrame:
+    lines = chunks.select("file_name", "first_line", "_offset", F.posexplode_outer("_chunk"))
+    return lines.selectExpr(
+        "file_name", "first_line", "1L + _offset + pos AS line_no", "col AS line_text"
+    )
+
+
 def _read_in_blocks(spark: SparkSession, folder: str, above_bytes: int) -> DataFrame:
     """Number the lines within each block, then add the line counts of the blocks before it."""
     large = spark.read.text(folder, lineSep="\n").where(F.col("_metadata.file_size") > above_bytes)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from termtide.sources import exports, run_requests, snapshots
 from termtide.sources.datasets import read_dataset
-from termtide.sources.workspace import fresh_folder
+from termtide.workspace import fresh_folder
 
 
 def stamp_batch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from termtide.functions.dates import format_timeframe, parse_date, week_start
 from termtide.model import BIGINT, STRING, schema_of
 
-REFUSED_SCHEMA = schema_of(run_id=BIGINT, conf=STRING, status=STRING)
+REQUEST_SCHEMA = schema_of(run_id=BIGINT, conf=STRING)
+REFUSED_SCHEMA = schema_of(REQUEST_SCHEMA, status=STRING)
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",

@@ -10,7 +10,7 @@ from termtide.model import DEFAULT_TERMS, Terms
 from termtide.sources.datasets import read_dataset
 from termtide.sources.tables import Table
 from termtide.sources.warehouse import Warehouse
-from termtide.sources.workspace import fresh_folder
+from termtide.workspace import fresh_folder
 
 
 class Sandbox:

@@ -2,13 +2,19 @@
 
 Plain Parquet has no transactions, so a table takes one writer at a time. Within that rule, every
 write here can be repeated after a stop at any point without losing stored rows.
+
+A write first shuffles its rows by partition, which keeps files few and large. A caller that can do
+so more cheaply, say before its rows multiply, passes ``arranged=True``. That only affects the
+layout of the files, never their contents.
 """
 
 from __future__ import annotations
 
 import logging
 import threading
-from collections.abc import Collection, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -19,7 +25,7 @@ from pyspark.sql.types import StructType
 from termtide.model import DATE
 from termtide.operators.keys import absent_rows
 from termtide.session import overriding, partitioned_io
-from termtide.sources.workspace import cached, path_exists, scratch_folder, touch
+from termtide.workspace import cached, fresh_folder, materialize, path_exists, scratch_folder, touch
 
 logger = logging.getLogger(__name__)
 
@@ -56,13 +62,14 @@ class Table:
         """Create the table if it is missing; else bring it up to date with earlier runs.
 
         An existing table keeps its rows and layout. Its file list is read anew, and a
-        :meth:`rewrite` that was stopped midway is completed.
+        :meth:`rewrite` or :meth:`revise` that was stopped midway is completed.
         """
         if self.exists():
             self.spark.catalog.refreshTable(self.name)
             if self._journal.exists():
                 logger.warning("completing an interrupted rewrite of %s", self.name)
-                self._apply_journal()
+                self.overwrite_partitions(self._journal.read())
+                self._journal._run("DROP TABLE")
         else:
             layout = f" PARTITIONED BY ({self.partition_by})" if self.partition_by else ""
             self._run("CREATE TABLE IF NOT EXISTS", f"({self._columns_ddl}) USING parquet{layout}")
@@ -102,21 +109,45 @@ class Table:
         """The stored values of the partition column, from the catalog where it knows them."""
         if not self._is_partitioned():
             return self.partitions_of(self.read())
-        parse = date.fromisoformat if self.schema[self.partition_by].dataType == DATE else int
-        values = (row[0].partition("=")[2] for row in self._run("SHOW PARTITIONS").collect())
-        return {parse(value) for value in values if value != _NULL_PARTITION}
+        listed = self._run("SHOW PARTITIONS").collect()
+        return {self._partition_named(row.partition) for row in listed} - {None}
+
+    def files_by_partition(self) -> dict[PartitionValue, list[str]] | None:
+        """The sorted file names of each partition, from the listing that Spark's scans share.
+
+        It is None unless the table is made of Parquet files in a folder per partition.
+        """
+        if not self._is_partitioned() or self._describe().get("Provider") != "parquet":
+            return None
+        with partitioned_io(self.spark):
+            paths = self.read().inputFiles()
+        files = defaultdict(list)
+        for path in sorted(paths):
+            *_, folder, name = path.split("/")
+            if not folder.startswith(f"{self.partition_by}="):
+                return None
+            files[self._partition_named(folder)].append(name)
+        return {partition: names for partition, names in files.items() if partition is not None}
 
     def partitions_of(self, rows: DataFrame) -> set[PartitionValue]:
         """The partitions into which rows fall. Only these values are collected."""
         return {row[0] for row in rows.select(self.partition_by).dropna().distinct().collect()}
 
-    def append(self, rows: DataFrame) -> int:
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows to their writers: one for a small partition, several for a large one."""
+        return rows.hint("rebalance", *([self.partition_by] if self.partition_by else []))
+
+    def append(self, rows: DataFrame, *, arranged: bool = False) -> int:
         """Append rows under the table's schema, matching columns by name; return their number."""
-        return self._insert(rows, overwrite=False)["rows"]
+        return self._insert(rows, overwrite=False, arranged=arranged)["rows"]
+
+    def append_absent(self, rows: DataFrame, key: Sequence[str], near: Column | None = None) -> int:
+        """Append the rows whose key the table lacks and return their number. Nothing is updated.
 
-    def append_absent(self, rows: DataFrame, key: Sequence[str]) -> int:
-        """Append the rows whose key the table lacks and return their number. Nothing is updated."""
-        return self.append(absent_rows(rows, self.read(), key))
+        ``near`` is a predicate on the key that all given rows meet; it spares reading the rest.
+        """
+        stored = self.read() if near is None else self.read().where(near)
+        return self.append(absent_rows(rows, stored, key))
 
     def append_once(self, rows: DataFrame, memo_folder: str) -> int:
         """Append rows, repeats included, such that calling again with the same memo adds no more.
@@ -136,13 +167,17 @@ class Table:
             touch(self.spark, noted)
         return self.append(rows)
 
-    def overwrite(self, rows: DataFrame) -> int:
+    def overwrite(self, rows: DataFrame, *, arranged: bool = False) -> int:
         """Replace all contents by rows that derive from other tables; return their number."""
         with _OVERWRITE_LOCK, self._overwrite_mode("static"):
-            return self._insert(rows, overwrite=True)["rows"]
+            return self._insert(rows, overwrite=True, arranged=arranged)["rows"]
 
     def overwrite_partitions(
-        self, rows: DataFrame, partitions: Collection[PartitionValue] = ()
+        self,
+        rows: DataFrame,
+        partitions: Collection[PartitionValue] = (),
+        *,
+        arranged: bool = False,
     ) -> int:
         """Replace the partitions into which ``rows`` fall, and empty the other listed ones.
 
@@ -151,7 +186,7 @@ class Table:
         self._require_partitioned()
         filled = F.collect_set(self.partition_by).cast("array<string>").alias("partitions")
         with _OVERWRITE_LOCK, self._overwrite_mode("dynamic"):
-            written = self._insert(rows, filled, overwrite=True)
+            written = self._insert(rows, filled, overwrite=True, arranged=arranged)
         self.drop_partitions([p for p in partitions if str(p) not in written["partitions"]])
         return written["rows"]
 
@@ -168,27 +203,43 @@ class Table:
         is touched. If the run stops after that, the next :meth:`ensure` applies the journal again.
         """
         self._require_partitioned()
-        contents = self._conform(rows, self.schema)
         with scratch_folder(self.spark, "journal") as folder, partitioned_io(self.spark):
-            contents.write.parquet(folder)
-            self.spark.catalog.createTable(self._journal.name, folder, "parquet", self.schema)
-            return self._apply_journal(partitions)
+            saved = materialize(self._conform(rows, self.schema), folder)
+            with self._journaled(folder):
+                return self.overwrite_partitions(saved, partitions)
+
+    def revise(self, rows: DataFrame, changed: str, *, arranged: bool = False) -> DataFrame:
+        """Like :meth:`rewrite`, but only for partitions with a row for which ``changed`` is true.
 
-    def upsert(self, changes: DataFrame, key: Sequence[str], live: Column | None = None) -> None:
+        The rows may have further columns that report on the revision, and are returned as saved.
+        """
+        self._require_partitioned()
+        folder = fresh_folder(self.spark, "revision")
+        with partitioned_io(self.spark):
+            saved = materialize(rows, folder)
+        if dirty := self.partitions_of(saved.where(changed)):
+            with self._journaled(folder):
+                self.overwrite_partitions(saved.where(self.in_partitions(dirty)), arranged=arranged)
+        return saved
+
+    def upsert(
+        self,
+        changes: DataFrame,
+        key: Sequence[str],
+        to_rows: Callable[[DataFrame], DataFrame] = lambda changes: changes,
+    ) -> None:
         """Replace the stored rows of each changed key, rewriting only the partitions concerned.
 
-        A change for which ``live`` is not true deletes its key. A key must stay in one partition.
-        Applying the same changes twice leaves the same table.
+        ``to_rows`` turns each change into its key's new rows, without a shuffle. Giving none
+        deletes the key. A key must stay in one partition. Repeating an upsert changes nothing.
         """
-        live = F.lit(True) if live is None else live
         if not self.partitions():
-            self.append(changes.where(live))
+            self.append(to_rows(self.arrange(changes)), arranged=True)
             return
         with cached(changes):
-            touched = self.partitions_of(changes)
-            if touched:
+            if touched := self.partitions_of(changes):
                 untouched = absent_rows(self.read(touched), changes, key)
-                current = changes.where(live).select(*self.schema.names)
+                current = to_rows(changes).select(*self.schema.names)
                 self.rewrite(untouched.unionByName(current), touched)
 
     @property
@@ -199,16 +250,17 @@ class Table:
     def _columns_ddl(self) -> str:
         return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in self.schema)
 
-    def _apply_journal(self, partitions: Collection[PartitionValue] = ()) -> int:
-        written = self.overwrite_partitions(self._journal.read(), partitions)
+    @contextmanager
+    def _journaled(self, folder: str) -> Iterator[None]:
+        """Register saved rows as the journal, and leave it registered if the block fails."""
+        self.spark.catalog.createTable(self._journal.name, folder, "parquet", self.schema)
+        yield
         self._journal._run("DROP TABLE")
-        return written
 
-    def _insert(self, rows: DataFrame, *metrics: Column, overwrite: bool) -> dict:
+    def _insert(self, rows: DataFrame, *metrics: Column, overwrite: bool, arranged: bool) -> dict:
         # An insert binds by position, and the catalog keeps the partition column last.
         rows = self._conform(rows, self.spark.table(self.name).schema)
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        rows = rows.hint("rebalance", *([self.partition_by] if self.partition_by else []))
+        rows = rows if arranged else self.arrange(rows)
         observation = Observation()
         observed = rows.observe(observation, F.count("*").alias("rows"), *metrics)
         with partitioned_io(rows.sparkSession):
@@ -222,6 +274,15 @@ class Table:
             *[f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in stored]
         )
 
+    def _partition_named(self, folder: str) -> PartitionValue | None:
+        value = folder.partition("=")[2]
+        parse = date.fromisoformat if self.schema[self.partition_by].dataType == DATE else int
+        return None if value == _NULL_PARTITION else parse(value)
+
+    def _describe(self) -> dict[str, str]:
+        described = self._run("DESCRIBE TABLE EXTENDED").collect()
+        return {row.col_name: row.data_type.lower() for row in described}
+
     def _is_partitioned(self) -> bool:
         described = [row.col_name for row in self._run("DESCRIBE TABLE").collect()]
         return described[-2:] == ["# col_name", self.partition_by]
@@ -230,7 +291,7 @@ class Table:
         if not self._is_partitioned():
             raise ValueError(f"{self.name} is not partitioned by {self.partition_by}")
 
-    def _overwrite_mode(self, mode: str):
+    def _overwrite_mode(self, mode: str) -> AbstractContextManager[None]:
         return overriding(self.spark, {"spark.sql.sources.partitionOverwriteMode": mode})
 
     def _run(self, command: str, rest: str = "") -> DataFrame:

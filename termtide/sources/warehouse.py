@@ -8,6 +8,7 @@ from termtide.model import (
     DEFAULT_TERMS,
     FINAL_SCHEMA,
     HISTORY_SCHEMA,
+    LEDGER_SCHEMA,
     STAGING_SCHEMA,
     Terms,
     raw_schema,
@@ -28,6 +29,7 @@ class Warehouse:
     * ``<raw>_quarantine``: CSV files and lines that could not be loaded.
     * ``<raw>_refused``: manual requests with an unusable configuration.
     * ``<final>_history``: every version of each share and rank.
+    * ``<final>_ledger``: the start dates that are fully loaded, and what their checks found.
     """
 
     def __init__(
@@ -40,7 +42,9 @@ class Warehouse:
         self.raw = Table(spark, raw, raw_schema(terms))
         self.staging = Table(spark, staging, STAGING_SCHEMA)
         self.final = Table(spark, final, FINAL_SCHEMA)
+        self.layers = {"raw": self.raw, "staging": self.staging, "final": self.final}
         self.rejected = self.raw.sibling("rejected", rejected_schema(terms))
         self.quarantine = self.raw.sibling("quarantine", QUARANTINE_SCHEMA)
         self.refused = self.raw.sibling("refused", REFUSED_SCHEMA)
         self.history = self.final.sibling("history", HISTORY_SCHEMA, "start_date")
+        self.ledger = self.final.sibling("ledger", LEDGER_SCHEMA)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from termtide.session import overriding, partitioned_io, preferring
@@ -70,15 +70,16 @@ def drain_upserts(
     table: Table,
     key: Sequence[str],
     checkpoint: str,
-    live: Column | None = None,
+    to_rows: Callable[[DataFrame], DataFrame] = lambda changes: changes,
 ) -> DataFrame:
     """Keep a table equal to a streaming aggregate, and return it once the stream is drained.
 
     The aggregate emits whole values, not increments, so a repeated batch changes nothing.
+    ``to_rows`` turns each of them into its key's stored rows, as in :meth:`Table.upsert`.
     """
 
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
-        table.in_session(batch.sparkSession).upsert(batch, key, live)
+        table.in_session(batch.sparkSession).upsert(batch, key, to_rows)
 
     table.ensure()
     drain(changes, apply_batch, checkpoint)

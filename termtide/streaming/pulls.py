@@ -6,6 +6,8 @@ repeated rows matter, and an older pull that comes late replaces nothing.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,7 @@ from termtide.sources.tables import Table
 from termtide.streaming.files import drain_upserts
 
 _RANKING_SCHEMA = schema_of(FINAL_SCHEMA, batch_date=DATE)
+_WEEK = ("country", "start_date")
 
 
 def maintain_latest_ranking(
@@ -35,8 +38,9 @@ def maintain_latest_ranking(
 ) -> DataFrame:
     """Keep a stored ranking of the newest pulls, and return it. A window's rows change together."""
     table = Table(pulls.sparkSession, table_name, _RANKING_SCHEMA)
-    ranking = rank_pulls(newest_pulls(pulls, terms), terms, keep=["batch_date"])
-    return drain_upserts(ranking, table, RANK_GROUP, checkpoint)
+    newest = as_country(newest_pulls(pulls, terms))
+    ranked = partial(rank_pulls, terms=terms, keep=["batch_date"])
+    return drain_upserts(newest, table, RANK_GROUP, checkpoint, ranked)
 
 
 def maintain_lead_alerts(
@@ -54,14 +58,13 @@ def maintain_lead_alerts(
     ]
     pairs = (
         fan_out(as_country(pulls.where(is_week())), ["country"], roles)
-        .groupBy("country", "start_date")
+        .groupBy(*_WEEK)
         .agg(F.max("_own").alias("_own"), F.max("_before").alias("_before"))
         .where("_own IS NOT NULL AND _before IS NOT NULL")
     )
     rank = f"{terms.demoted.column}_rank"
     judged = pairs.select(
-        "country",
-        "start_date",
+        *_WEEK,
         rank_in_row(terms.demoted, terms, "_before").alias("previous_rank"),
         rank_in_row(terms.demoted, terms, "_own").alias(rank),
     ).withColumn("alert", F.expr(f"IF({rank} = 1, 'took_lead', 'lost_lead')"))
@@ -69,6 +72,6 @@ def maintain_lead_alerts(
     schema = schema_of(
         country=STRING, start_date=DATE, alert=STRING, previous_rank=BIGINT, **{rank: BIGINT}
     )
-    stands = F.expr(f"(previous_rank = 1) != ({rank} = 1)")
+    stands = f"(previous_rank = 1) != ({rank} = 1)"
     table = Table(pulls.sparkSession, table_name, schema)
-    return drain_upserts(judged, table, ["country", "start_date"], checkpoint, live=stands)
+    return drain_upserts(judged, table, _WEEK, checkpoint, lambda weeks: weeks.where(stands))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,7 +51,8 @@ def maintain_weekly_ranking(
     """
     counts = as_country(weekly_counts(log, terms, listed_only=True))
     table = Table(log.sparkSession, table_name, _RANKING_SCHEMA)
-    return drain_upserts(rank_counts(counts, RANK_GROUP, terms), table, RANK_GROUP, checkpoint)
+    ranked = partial(rank_counts, keep=RANK_GROUP, terms=terms)
+    return drain_upserts(counts, table, RANK_GROUP, checkpoint, ranked)
 
 
 @dataclass(frozen=True)

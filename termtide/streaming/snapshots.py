@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from termtide.functions.shares import all_zero, share_total
 from termtide.model import BIGINT, BOOLEAN, DEFAULT_TERMS, Terms, schema_of
+from termtide.operators.keys import drop_copies
 from termtide.plans.runs import RunReport, run_load
 from termtide.plans.steps import Extracted, log_extract
 from termtide.sources.snapshots import accepted_rows, rejected_rows
@@ -76,8 +77,8 @@ def pull_report(rows: DataFrame, terms: Terms = DEFAULT_TERMS) -> DataFrame:
         "bad_total_rows": ~silent & (share_total(terms) != 100),
     }
     every = rows.select("pull_id", *[is_so.cast("int").alias(n) for n, is_so in findings.items()])
-    regions = rows.select("pull_id", "geoname").where("geoname IS NOT NULL").distinct()
-    firsts = regions.select("pull_id", F.lit(-1).alias("duplicate_rows"))
+    named = rows.select("pull_id", "geoname").where("geoname IS NOT NULL")
+    firsts = drop_copies(named, named.columns).select("pull_id", F.lit(-1).alias("duplicate_rows"))
     pulls = every.unionByName(firsts, allowMissingColumns=True).groupBy("pull_id")
     counted = pulls.agg(*[F.sum(name).alias(name) for name in findings])
     return counted.withColumn("passed", F.greatest(*_FAULTS) == 0)

@@ -71,6 +71,7 @@ CONFIGURATIONS = [
     '{"start_date": "2023-1-1", "end_date": "2023-1-31", "more": {"end_date": 1}}',
     '{"start_date": "2023-01-04", "end_date": "2023-01-05"}',
     '{"start_date": "1900-01-01", "end_date": "2200-01-01"}',
+    '{"start_date": "0001-01-01", "end_date": "2020-01-01"}',
     '{"start_date": "2010-01-01", "end_date": "2010-02-01"}',
     '{"start_date": "soon", "start_date": "2022-12-30", "end_date": "2023-02-01"}',
     '{"start_date": "2022-12-01", "end_date": "2023-02-01", "end_date": null}',

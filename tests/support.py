@@ -7,6 +7,7 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date, timedelta
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
@@ -45,6 +46,10 @@ def frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str)
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
+def local_path(uri: str) -> Path:
+    return Path(unquote(urlparse(uri).path))
+
+
 def write_data_folder(folder: Path, **tables: Iterable[tuple]) -> str:
     """A data folder with the given tables; the others are empty."""
     for name, schema in SCHEMAS.items():

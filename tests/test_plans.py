@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from termtide.functions.dates import DateRange
-from termtide.operators.keys import unstaged_rows
+from termtide.operators.matching import unstaged_rows
 from termtide.registry import all_queries
 from termtide.session import overriding
 from tests.support import week

@@ -42,7 +42,7 @@ def ranking_of(spark, pulls: list[tuple]) -> list[tuple]:
     return rows_of(rank_pulls(newest_pulls(frame(spark, pulls, "raw_interest"))))
 
 
-def stop(*_arguments):
+def stop(*_arguments, **_options):
     raise OSError("the cluster went away")
 
 

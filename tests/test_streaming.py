@@ -64,8 +64,8 @@ def dying_after(patch: pytest.MonkeyPatch, method: str) -> None:
     """Make a table method do its work and then fail, before the stream can commit the batch."""
     work = getattr(Table, method)
 
-    def die(*arguments):
-        work(*arguments)
+    def die(*arguments, **options):
+        work(*arguments, **options)
         raise OSError("the cluster went away")
 
     patch.setattr(Table, method, die)

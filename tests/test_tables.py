@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from termtide.model import STAGING_KEY, STAGING_SCHEMA
 from termtide.session import overriding, preferring
 from termtide.sources.tables import Table
-from termtide.sources.workspace import materialize, shared_folder
+from termtide.workspace import materialize, shared_folder
 from tests.support import assert_same_rows, frame, sunday, week
 
 ROWS = [("Alpha", "vpn", 10, *week(0)), ("Beta", "vpn", 20, *week(0)), ("Alpha", "vpn", 30, *week(1))]
@@ -82,7 +82,8 @@ def test_upsert_rewrites_only_the_partitions_concerned(spark, table):
 
 
 def test_upsert_can_delete_the_last_row_of_a_partition(spark, table):
-    table.upsert(frame(spark, ROWS[2:], STAGING_SCHEMA), STAGING_KEY, live=F.lit(False))
+    deletions = frame(spark, ROWS[2:], STAGING_SCHEMA)
+    table.upsert(deletions, STAGING_KEY, lambda changes: changes.where("false"))
     assert_same_rows(table.read(), ROWS[:2])
     assert table.partitions() == {sunday(0)}
 
@@ -148,3 +149,26 @@ def test_job_settings_yield_to_the_sessions_own_and_do_not_linger(spark):
     with preferring(spark, {chosen: "3", unset: "5"}):
         assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("8", "5")
     assert spark.conf.get(unset, None) is None
+
+
+def test_a_revision_replaces_only_changed_partitions_and_returns_its_report(table):
+    other_files = table.read([sunday(1)]).inputFiles()
+    is_beta = F.col("country") == "Beta"
+    share = F.when(is_beta, 99).otherwise(F.col("search_term_interest"))
+    revised = table.read().withColumns({"search_term_interest": share, "touched": is_beta})
+    report = table.revise(revised, changed="touched")
+    assert_same_rows(table.read(), [ROWS[0], ("Beta", "vpn", 99, *week(0)), ROWS[2]])
+    assert_same_rows(report.drop("touched"), table.read())
+    assert table.read([sunday(1)]).inputFiles() == other_files
+
+
+def test_a_revision_that_dies_after_removing_partitions_is_completed_later(table, monkeypatch):
+    def die_midway(self, _rows, arranged):
+        self.drop_partitions([sunday(0)])
+        raise OSError("the cluster went away")
+
+    kept = table.read().where("country = 'Alpha'").withColumn("touched", F.lit(True))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Table, "overwrite_partitions", die_midway)
+        table.revise(kept, changed="touched")
+    assert_same_rows(table.ensure().read(), [ROWS[0], ROWS[2]])
