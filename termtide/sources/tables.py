@@ -11,12 +11,14 @@ layout of the files, never their contents.
 from __future__ import annotations
 
 import logging
+import secrets
 import threading
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, replace
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +27,15 @@ from pyspark.sql.types import StructType
 from termtide.model import DATE
 from termtide.operators.keys import absent_rows
 from termtide.session import overriding, partitioned_io
-from termtide.workspace import cached, fresh_folder, materialize, path_exists, scratch_folder, touch
+from termtide.workspace import (
+    cached,
+    count_children,
+    fresh_folder,
+    materialize,
+    path_exists,
+    scratch_folder,
+    touch,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -36,6 +46,14 @@ _OVERWRITE_LOCK = threading.Lock()
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+class _Description(NamedTuple):
+    """How the catalog says that a table is stored, which may differ from how it was declared."""
+
+    is_partitioned: bool
+    is_parquet: bool
+    managed_location: str | None
+
+
 @dataclass(frozen=True)
 class Table:
     """A catalog table with a declared schema, partitioned by one date or integer column or none."""
@@ -61,15 +79,11 @@ class Table:
     def ensure(self) -> Table:
         """Create the table if it is missing; else bring it up to date with earlier runs.
 
-        An existing table keeps its rows and layout. Its file list is read anew, and a
-        :meth:`rewrite` or :meth:`revise` that was stopped midway is completed.
+        An existing table keeps its rows and layout. Its file list is read anew, and whatever a
+        stopped write left behind is put right.
         """
         if self.exists():
-            self.spark.catalog.refreshTable(self.name)
-            if self._journal.exists():
-                logger.warning("completing an interrupted rewrite of %s", self.name)
-                self.overwrite_partitions(self._journal.read())
-                self._journal._run("DROP TABLE")
+            self._recover()
         else:
             layout = f" PARTITIONED BY ({self.partition_by})" if self.partition_by else ""
             self._run("CREATE TABLE IF NOT EXISTS", f"({self._columns_ddl}) USING parquet{layout}")
@@ -107,17 +121,17 @@ class Table:
 
     def partitions(self) -> set[PartitionValue]:
         """The stored values of the partition column, from the catalog where it knows them."""
-        if not self._is_partitioned():
+        if not self._describe().is_partitioned:
             return self.partitions_of(self.read())
-        listed = self._run("SHOW PARTITIONS").collect()
-        return {self._partition_named(row.partition) for row in listed} - {None}
+        return {self._partition_named(folder) for folder in self._known_folders()} - {None}
 
     def files_by_partition(self) -> dict[PartitionValue, list[str]] | None:
         """The sorted file names of each partition, from the listing that Spark's scans share.
 
         It is None unless the table is made of Parquet files in a folder per partition.
         """
-        if not self._is_partitioned() or self._describe().get("Provider") != "parquet":
+        stored = self._describe()
+        if not (stored.is_partitioned and stored.is_parquet):
             return None
         with partitioned_io(self.spark):
             paths = self.read().inputFiles()
@@ -168,7 +182,12 @@ class Table:
         return self.append(rows)
 
     def overwrite(self, rows: DataFrame, *, arranged: bool = False) -> int:
-        """Replace all contents by rows that derive from other tables; return their number."""
+        """Replace all contents by rows that derive from other tables; return their number.
+
+        A partitioned table keeps its old rows until the new ones have all been written.
+        """
+        if self._describe().is_partitioned:
+            return self.overwrite_partitions(rows, self.partitions(), arranged=arranged)
         with _OVERWRITE_LOCK, self._overwrite_mode("static"):
             return self._insert(rows, overwrite=True, arranged=arranged)["rows"]
 
@@ -250,6 +269,23 @@ class Table:
     def _columns_ddl(self) -> str:
         return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in self.schema)
 
+    def _recover(self) -> None:
+        self.spark.catalog.refreshTable(self.name)
+        stored = self._describe()
+        if not stored.is_partitioned:
+            return
+        # A write moves its files into place first and tells the catalog second. Left unregistered,
+        # a folder would be hidden from the next load and then show up beside what that one adds.
+        if stored.managed_location:
+            folders = count_children(self.spark, stored.managed_location, f"{self.partition_by}=*")
+            if folders > len(self._known_folders()):
+                logger.warning("registering what an interrupted write added to %s", self.name)
+                self.spark.catalog.recoverPartitions(self.name)
+        if self._journal.exists():
+            logger.warning("completing an interrupted rewrite of %s", self.name)
+            self.overwrite_partitions(self._journal.read())
+            self._journal._run("DROP TABLE")
+
     @contextmanager
     def _journaled(self, folder: str) -> Iterator[None]:
         """Register saved rows as the journal, and leave it registered if the block fails."""
@@ -263,7 +299,10 @@ class Table:
         rows = rows if arranged else self.arrange(rows)
         observation = Observation()
         observed = rows.observe(observation, F.count("*").alias("rows"), *metrics)
-        with partitioned_io(rows.sparkSession):
+        # Hadoop commits all task output under a job's attempt number, which Spark leaves at 0. With
+        # a number of its own, this write cannot publish what a killed one left there.
+        attempt = {"mapreduce.job.application.attempt.id": str(1 + secrets.randbelow(1 << 30))}
+        with partitioned_io(rows.sparkSession), overriding(rows.sparkSession, attempt):
             observed.write.insertInto(self.name, overwrite=overwrite)
         return observation.get
 
@@ -279,16 +318,22 @@ class Table:
         parse = date.fromisoformat if self.schema[self.partition_by].dataType == DATE else int
         return None if value == _NULL_PARTITION else parse(value)
 
-    def _describe(self) -> dict[str, str]:
-        described = self._run("DESCRIBE TABLE EXTENDED").collect()
-        return {row.col_name: row.data_type.lower() for row in described}
-
-    def _is_partitioned(self) -> bool:
-        described = [row.col_name for row in self._run("DESCRIBE TABLE").collect()]
-        return described[-2:] == ["# col_name", self.partition_by]
+    def _known_folders(self) -> list[str]:
+        return [row.partition for row in self._run("SHOW PARTITIONS").collect()]
+
+    def _describe(self) -> _Description:
+        lines = self._run("DESCRIBE TABLE EXTENDED").collect()
+        facts = {line.col_name: line.data_type for line in lines}
+        outline = "\n".join(line.col_name for line in lines)
+        partitioning = f"# Partition Information\n# col_name\n{self.partition_by}\n\n"
+        return _Description(
+            is_partitioned=partitioning in outline,
+            is_parquet=facts.get("Provider", "").lower() == "parquet",
+            managed_location=facts.get("Location") if facts.get("Type") == "MANAGED" else None,
+        )
 
     def _require_partitioned(self) -> None:
-        if not self._is_partitioned():
+        if not self._describe().is_partitioned:
             raise ValueError(f"{self.name} is not partitioned by {self.partition_by}")
 
     def _overwrite_mode(self, mode: str) -> AbstractContextManager[None]:

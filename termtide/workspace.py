@@ -78,6 +78,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.listStatus(path)]
 
 
+def count_children(spark: SparkSession, folder: str, pattern: str) -> int:
+    """How many names directly inside a folder match a glob pattern; 0 if it is missing."""
+    filesystem, path = _open(spark, folder)
+    matching = spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+    return len(filesystem.listStatus(path, matching)) if filesystem.exists(path) else 0
+
+
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty marker file. It is an error if the path is taken."""
     filesystem, path = _open(spark, location)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,9 +13,13 @@ from termtide.model import STAGING_KEY, STAGING_SCHEMA
 from termtide.session import overriding, preferring
 from termtide.sources.tables import Table
 from termtide.workspace import materialize, shared_folder
-from tests.support import assert_same_rows, frame, sunday, week
+from tests.support import assert_same_rows, frame, local_path, sunday, week
 
-ROWS = [("Alpha", "vpn", 10, *week(0)), ("Beta", "vpn", 20, *week(0)), ("Alpha", "vpn", 30, *week(1))]
+ROWS = [
+    ("Alpha", "vpn", 10, *week(0)),
+    ("Beta", "vpn", 20, *week(0)),
+    ("Alpha", "vpn", 30, *week(1)),
+]
 
 
 @pytest.fixture
@@ -123,6 +128,32 @@ def test_append_once_completes_a_half_committed_append(spark, table, tmp_path, m
     assert_same_rows(table.read(), ROWS * 3)
 
 
+@pytest.mark.parametrize(
+    "leftovers",
+    ["_temporary/0/task_20230101_0001_m_000000", "."],
+    ids=["before the files were moved", "before the catalog knew of them"],
+)
+def test_a_load_that_was_killed_midway_is_repeated_without_duplicates(
+    spark, table, tmp_path, leftovers
+):
+    late = [("Gamma", "vpn", 40, *week(2))]
+    written = tmp_path / "written"
+    frame(spark, late, STAGING_SCHEMA).write.partitionBy("start_date").parquet(str(written))
+    location = local_path(table.read().inputFiles()[0]).parents[1]
+    shutil.copytree(written, location / leftovers, dirs_exist_ok=True)
+
+    table.ensure().append_absent(frame(spark, late, STAGING_SCHEMA), STAGING_KEY)
+    assert_same_rows(table.read(), [*ROWS, *late])
+
+
+def test_an_overwrite_that_fails_leaves_the_old_rows(table):
+    share = F.when(F.col("country") == "Beta", F.raise_error("a bad row")).otherwise(1)
+    doomed = materialize(table.read()).withColumn("search_term_interest", share)
+    with pytest.raises(Exception, match="a bad row"):
+        table.overwrite(doomed, arranged=True)
+    assert_same_rows(table.ensure().read(), ROWS)
+
+
 def test_a_large_partition_is_written_by_several_tasks(spark, warehouse):
     rows = spark.range(0, 40_000, numPartitions=8).select(
         F.sha1(F.col("id").cast("string")), F.lit("vpn"), "id", *map(F.lit, week(0))
