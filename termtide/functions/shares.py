@@ -40,6 +40,13 @@ def all_known(terms: Terms) -> Column:
     return F.expr(" AND ".join(f"{_value(term)} IS NOT NULL" for term in terms))
 
 
+def is_sound(terms: Terms) -> Column:
+    """Whether all shares lie from 0 to 100 and total 100, give or take their rounding."""
+    possible = " AND ".join(f"{_value(term)} BETWEEN 0 AND 100" for term in terms)
+    adds_up = F.abs(row_total(terms) - 100) <= len(terms) // 2
+    return F.when(F.expr(possible), adds_up).otherwise(False)
+
+
 def whole_percent(term: Term, total: str, min_total: int = 1) -> Column:
     """A term's count as a percentage of column ``total``, rounded half up in exact integers.
 

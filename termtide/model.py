@@ -13,6 +13,7 @@ import hashlib
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql.types import (
     BooleanType,
@@ -35,6 +36,10 @@ WINDOW = ("start_date", "end_date")
 RAW_KEY = ("geoname", *WINDOW)
 RANK_GROUP = ("country", *WINDOW)
 STAGING_KEY = ("country", "search_term", *WINDOW)
+SERIES_KEY = ("country", "start_date")
+
+# The day on which the weekly schedule began. Earlier weeks come from the backfill.
+SCHEDULE_START = date(2023, 2, 26)
 
 # One-word columns that can stand beside the share columns; all others hold an underscore.
 _TAKEN_COLUMNS = frozenset({"country", "geoname", "leader", "reason", "scope", "volume"})

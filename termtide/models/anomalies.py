@@ -1,167 +1,208 @@
 """Weeks in which a region departs from its normal mix of terms.
 
-A term's expected share in a region's week is learned from the sound weeks, in four parts:
+A term's expected share in a region's week is learned from the sound weeks. It is the region's
+long-run mix, scaled by three factors:
 
-* the region's long-run mean;
-* the week's worldwide shift, which takes in both global events and global seasons;
+* the week's worldwide factor, which takes in both global events and global seasons;
 * the region's own yearly wave on top of that, such as a southern summer;
-* its local level in the weeks around, which follows drift and lasting changes.
+* its level in the weeks around, which follows drift and lasting changes.
 
-What is left is measured against the region's own noise, since a small region's shares jump about
-far more than a large one's. All of it runs in one partitioning by country.
+A week's shares are then judged as a sample of searches drawn from the expected mix. Pulls do not
+tell how large that sample was, so its size is learned from how much the region's shares scatter.
+A share of 100 is thus no news where a week holds two searches; in a large region ten points are.
+
+Only the worldwide factors cross regions; all else runs in one partitioning by country.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termtide.functions.series import weeks_between, with_week_number
-from termtide.functions.shares import all_zero, share_total
+from termtide.functions.shares import all_zero, is_sound
 from termtide.model import DEFAULT_TERMS, Term, Terms
 from termtide.operators.reshape import record
 
 _WEEKS_PER_YEAR = 365.25 / 7
 _LEVEL_WEEKS = 6
 
-# Imagined regions and weeks without any effect. They keep a shift or a wave that rests on little
-# evidence near zero.
-_PRIOR_REGIONS = 3
-_PRIOR_WEEKS = 26
+# Imagined searches and weeks that went just as expected. They keep a factor that rests on little
+# evidence near 1.
+_PRIOR_SEARCHES = 10
+_PRIOR_WEEKS = 13
 
-# Rounding to whole points alone moves a share by this much, so no region is taken to be quieter.
-_MIN_NOISE_POINTS = 0.5
+# The variance that rounding to whole points adds to a share, in squared points.
+_ROUNDING_VARIANCE = 1 / 12
 
-# A region that reports only zeros in at least this part of its weeks is simply a small one.
+# A week of zeros is no fault in a region with so few searches a week, or with so many such weeks.
+_LOW_VOLUME = 10
 _LOW_VOLUME_RATE = 0.05
 
 
 def score_weeks(
     series: DataFrame, terms: Terms = DEFAULT_TERMS, *, threshold: float = 5, min_weeks: int = 8
 ) -> DataFrame:
-    """Every region's week with a ``score`` and a ``verdict``.
+    """Every region's week with a ``verdict`` and a ``score``.
 
-    The score is the greatest deviation of any term, in units of the region's noise. That term is
-    named with its share and ``expected_share``; all four are null for a region with fewer than
-    ``min_weeks`` sound weeks. A faulty pull gets ``threshold`` on top, so sorting by score brings
-    up both kinds of trouble. The verdict is the first of these that applies:
+    The score is the greatest deviation of any term, on the scale of standard deviations. That term
+    is named with its share and ``expected_share``. A faulty pull gets ``threshold`` on top, so
+    sorting by score brings up every kind of trouble. The verdict is the first that applies:
 
-    * ``low_volume``: all shares are 0, as they often are in this region.
+    * ``low_volume``: all shares are 0, in a region where that is normal. There is no score.
     * ``faulty_pull``: a share is null or impossible, or rounding cannot explain the total.
-    * ``short_history``: there is no score.
-    * ``local_incident``: the score reaches ``threshold``.
-    * ``normal``.
+    * ``short_history``: the region has fewer than ``min_weeks`` sound weeks. There is no score.
+    * ``normal``: the score is below ``threshold``.
+    * ``local_incident``: it may last up to six weeks. A longer change becomes the new normal.
     """
-    weeks = with_week_number(series).withColumns(
-        {"_sound": _is_sound(terms), "_silent": all_zero(terms)}
-    )
-    for add_part in (_long_run_mean, _worldwide_shift, _yearly_wave, _local_level):
-        weeks = add_part(weeks, terms)
-
-    region = Window.partitionBy("country")
-    weeks = _with_noise(weeks, terms).withColumn(
-        "_worst",
-        F.when(
-            F.count_if("_sound").over(region) >= min_weeks,
-            F.array_max(F.array(*map(_deviation, terms))),
-        ),
+    weeks = _long_run_mix(series.withColumn("_sound", is_sound(terms)), terms)
+    weeks = with_week_number(_scale_by_world(weeks, terms))
+    weeks = _scale_by_level(_scale_by_season(weeks, terms), terms)
+    weeks = weeks.withColumns(
+        {
+            "_noise": _noise(terms),
+            "_silent_rate": _in_region(F.avg(all_zero(terms).cast("int"))),
+        }
     )
-    often_silent = F.avg(F.col("_silent").cast("int")).over(region) >= _LOW_VOLUME_RATE
+
+    small = F.expr(f"_noise > 1 / {_LOW_VOLUME} OR _silent_rate >= {_LOW_VOLUME_RATE}")
+    low_volume = all_zero(terms) & small
+    worst = F.array_max(F.array(*map(_deviation, terms)))
+    scored = weeks.withColumn("_worst", F.when(~low_volume & (F.col("_weeks") >= min_weeks), worst))
     verdict = (
-        F.when(F.col("_silent") & often_silent, "low_volume")
+        F.when(low_volume, "low_volume")
         .when(~F.col("_sound"), "faulty_pull")
         .when(F.isnull("_worst"), "short_history")
-        .when(F.col("_worst.score") >= threshold, "local_incident")
-        .otherwise("normal")
+        .when(F.col("_worst.score") < threshold, "normal")
+        .otherwise("local_incident")
     )
-    judged = weeks.select("country", "start_date", verdict.alias("verdict"), "_worst.*")
+    judged = scored.select("country", "start_date", verdict.alias("verdict"), "_worst.*")
     raised = F.when(F.col("verdict") == "faulty_pull", F.zeroifnull("score") + threshold)
     return judged.withColumn("score", raised.otherwise(F.col("score")))
 
 
-def _is_sound(terms: Terms) -> Column:
-    possible = F.expr(" AND ".join(f"`{column}` BETWEEN 0 AND 100" for column in terms.columns))
-    adds_up = F.abs(share_total(terms) - 100) <= len(terms) // 2
-    return F.coalesce(possible & adds_up, F.lit(False))
+def _long_run_mix(weeks: DataFrame, terms: Terms) -> DataFrame:
+    """Add the first expected shares, the region's sound ``_weeks`` and a rough weekly ``_volume``.
 
+    The volume blames all scatter on sampling, so it errs on the low side. It weighs the evidence.
+    """
 
-def _expected(term: Term) -> str:
-    return f"_expected_{term.column}"
+    def sound_mean(value: str) -> Column:
+        return _in_region(F.expr(f"avg(IF(_sound, {value}, NULL))"))
 
+    means = {_expected(term): sound_mean(f"`{term.column}`") for term in terms}
+    mean_square = sound_mean(" + ".join(f"pow(`{column}`, 2)" for column in terms.columns))
+    sound_weeks = _in_region(F.count_if("_sound"))
+    mixed = weeks.withColumns({**means, "_mean_square": mean_square, "_weeks": sound_weeks})
 
-def _residual(term: Term) -> Column:
-    """What the parts learned so far leave unexplained; null in an unsound week."""
-    return F.expr(f"IF(_sound, `{term.column}` - {_expected(term)}, NULL)")
+    squared_means = " + ".join(f"pow({name}, 2)" for name in means)
+    scatter = f"(_mean_square - ({squared_means}) + {_ROUNDING_VARIANCE})"
+    of_one_search = f"(100 * 100 - ({squared_means}))"
+    # One imagined week of a single search keeps a short history from looking precise.
+    volume = f"(_weeks + 1) * {of_one_search} / (_weeks * {scatter} + abs({of_one_search}))"
+    return mixed.withColumn("_volume", F.expr(f"greatest({volume}, 0)")).drop("_mean_square")
 
 
-def _adjust(weeks: DataFrame, parts: dict[Term, Column]) -> DataFrame:
-    sums = {_expected(t): F.col(_expected(t)) + F.zeroifnull(part) for t, part in parts.items()}
-    return weeks.withColumns(sums)
+def _scale_by_world(weeks: DataFrame, terms: Terms) -> DataFrame:
+    """Scale by how far each term exceeded its expected searches that week, in all other regions."""
 
+    def searches(term: Term) -> dict[str, Column]:
+        return {
+            f"_seen_{term.column}": F.expr(f"IF(_sound, _volume * `{term.column}` / 100, 0)"),
+            f"_due_{term.column}": F.expr(f"IF(_sound, _volume * {_expected(term)} / 100, 0)"),
+        }
 
-def _long_run_mean(weeks: DataFrame, terms: Terms) -> DataFrame:
-    region = Window.partitionBy("country")
-    means = {_expected(t): F.expr(f"avg(IF(_sound, `{t.column}`, NULL))") for t in terms}
-    return weeks.withColumns({name: mean.over(region) for name, mean in means.items()})
+    def factor(term: Term) -> Column:
+        seen, due = (F.col(name) - own + _PRIOR_SEARCHES for name, own in searches(term).items())
+        return seen / due
 
-
-def _worldwide_shift(weeks: DataFrame, terms: Terms) -> DataFrame:
-    regions = F.count_if("_sound") + _PRIOR_REGIONS
-    shifts = record({term.column: F.sum(_residual(term)) / regions for term in terms})
+    totals = [F.sum(own).alias(name) for term in terms for name, own in searches(term).items()]
     # One short row per calendar week, whatever the number of regions.
-    world = F.broadcast(weeks.groupBy("start_date").agg(shifts.alias("_world")))
-    joined = weeks.join(world, "start_date", "left")
-    return _adjust(joined, {term: F.col(f"_world.{term.column}") for term in terms})
+    world = F.broadcast(weeks.groupBy("start_date").agg(*totals))
+    return _scale(weeks.join(world, "start_date"), terms, factor).select(*weeks.columns)
 
 
-def _yearly_wave(weeks: DataFrame, terms: Terms) -> DataFrame:
-    region = Window.partitionBy("country")
+def _scale_by_season(weeks: DataFrame, terms: Terms) -> DataFrame:
     angle = F.col("week_no") * (2 * math.pi / _WEEKS_PER_YEAR)
-    sine, cosine = F.sin(angle), F.cos(angle)
-    evidence = (F.count_if("_sound").over(region) + _PRIOR_WEEKS) / 2
-
-    def wave(term: Term) -> Column:
-        fits = [phase * F.sum(_residual(term) * phase).over(region) for phase in (sine, cosine)]
-        return (fits[0] + fits[1]) / evidence
-
-    return _adjust(weeks, {term: wave(term) for term in terms})
+    phases = {"_sine": F.sin(angle), "_cosine": F.cos(angle)}
 
+    def factor(term: Term) -> Column:
+        fits = [F.col(phase) * _in_region(F.sum(_excess(term) * F.col(phase))) for phase in phases]
+        return _factor(term, sum(fits), weeks=(F.col("_weeks") + _PRIOR_WEEKS) / 2)
 
-def _local_level(weeks: DataFrame, terms: Terms) -> DataFrame:
-    """The mean of the weeks around, without the two extremes, so an incident does not hide itself."""
-    around = weeks_between(-_LEVEL_WEEKS, _LEVEL_WEEKS)
-    inner_weeks = F.count_if("_sound").over(around) - 2
+    return _scale(weeks.withColumns(phases), terms, factor).drop(*phases)
 
-    def level(term: Term) -> Column:
-        total, high, low = (of(_residual(term)).over(around) for of in (F.sum, F.max, F.min))
-        return F.when(inner_weeks > 0, (total - high - low) / inner_weeks)
 
-    return _adjust(weeks, {term: level(term) for term in terms})
+def _scale_by_level(weeks: DataFrame, terms: Terms) -> DataFrame:
+    """Scale by the median of the weeks around. It ignores an incident, but follows a step."""
+    excesses = F.when(F.col("_sound"), record({term.column: _excess(term) for term in terms}))
+    around = F.collect_list(excesses).over(weeks_between(-_LEVEL_WEEKS, _LEVEL_WEEKS))
+    ordered = {f"_sorted_{column}": F.sort_array(f"_around.{column}") for column in terms.columns}
 
+    def factor(term: Term) -> Column:
+        middle = [f"get(_sorted_{term.column}, int((size(_around) - {n}) / 2))" for n in (0, 1)]
+        count = F.size("_around")
+        return _factor(term, F.expr(" + ".join(middle)) / 2 * count, weeks=count)
 
-def _spread(term: Term) -> Column:
-    """How a sampled share's variance depends on its size: most at 50, least near the ends."""
-    share = f"greatest(2, least(98, {_expected(term)}))"
-    return F.expr(f"{share} * (100 - {share})")
+    listed = weeks.withColumn("_around", around).withColumns(ordered)
+    return _scale(listed, terms, factor).select(*weeks.columns)
 
 
-def _with_noise(weeks: DataFrame, terms: Terms) -> DataFrame:
-    """Add ``_noise``, a region's variance per unit of spread. A median, so incidents barely count."""
-    squares = sum(F.pow(_residual(term), 2) / _spread(term) for term in terms) / len(terms)
-    # The median of a chi-squared variable as a part of its mean (Wilson and Hilferty, 1931).
-    median_to_mean = (1 - 2 / (9 * max(1, len(terms) - 1))) ** 3
-    typical = F.percentile(squares, 0.5).over(Window.partitionBy("country"))
-    return weeks.withColumn("_noise", typical / median_to_mean)
+def _noise(terms: Terms) -> Column:
+    """One over a region's weekly sample size. It rests on a median, so incidents barely count."""
+    deviance = sum(_surprise(f"`{term.column}`", _expected(term)) for term in terms)
+    freedom = max(1, len(terms) - 1)
+    # The median of a chi-squared variable (Wilson and Hilferty, 1931).
+    typical = freedom * (1 - 2 / (9 * freedom)) ** 3
+    return _in_region(F.percentile(F.when(F.col("_sound"), deviance), 0.5)) / typical
 
 
 def _deviation(term: Term) -> Column:
-    noise = F.greatest(F.sqrt(F.col("_noise") * _spread(term)), F.lit(_MIN_NOISE_POINTS))
+    """A term's deviance residual (McCullagh and Nelder, 1989), with what to report about it."""
+    share, expected = f"greatest(0, least(100, `{term.column}`))", _expected(term)
+    deviance = _surprise(share, expected) + _surprise(f"(100 - {share})", f"(100 - {expected})")
+    rounding = F.expr(f"{_ROUNDING_VARIANCE} / ({expected} * (100 - {expected}))")
     fields = {
-        "score": F.expr(f"abs(`{term.column}` - {_expected(term)})") / noise,
+        "score": F.sqrt(F.abs(deviance) / (F.col("_noise") + rounding)),
         "search_term": F.lit(term.label),
         "search_term_interest": term.column,
-        "expected_share": F.expr(f"greatest(0, least(100, {_expected(term)}))"),
+        "expected_share": expected,
     }
     return F.when(F.isnotnull(term.column), record(fields))
+
+
+def _surprise(share: str, expected: str) -> Column:
+    """What one percentage adds to the deviance of a single search; 0 if it is as expected."""
+    logarithmic = f"IF({share} > 0, {share} * ln({share} / {expected}), 0)"
+    return F.expr(f"({logarithmic} - {share} + {expected}) / 50")
+
+
+def _factor(term: Term, excess: Column, weeks: Column) -> Column:
+    """The factor that explains some weeks' excess of points, as far as the volume bears it out."""
+    due = F.col("_volume") * weeks * F.col(_expected(term)) / 100
+    return 1 + F.col("_volume") * excess / 100 / (due + _PRIOR_SEARCHES)
+
+
+def _scale(weeks: DataFrame, terms: Terms, factor: Callable[[Term], Column]) -> DataFrame:
+    """Multiply the expected shares and bring their total back to 100. None reaches 0 or 100."""
+    names = [_expected(term) for term in terms]
+    scaled = {_expected(t): F.greatest(F.col(_expected(t)) * factor(t), F.lit(0.1)) for t in terms}
+    shares = {name: F.expr(f"least(100 * {name} / _total, 99.9D)") for name in names}
+    totalled = weeks.withColumns(scaled).withColumn("_total", F.expr(" + ".join(names)))
+    return totalled.withColumns(shares).drop("_total")
+
+
+def _expected(term: Term) -> str:
+    return f"_expected_{term.column}"
+
+
+def _excess(term: Term) -> Column:
+    """The points that the factors learned so far leave unexplained; null in an unsound week."""
+    return F.expr(f"IF(_sound, `{term.column}` - {_expected(term)}, NULL)")
+
+
+def _in_region(aggregate: Column) -> Column:
+    return aggregate.over(Window.partitionBy("country"))

@@ -117,7 +117,10 @@ def _leader_cases(series: DataFrame, terms: Terms) -> DataFrame:
         F.sqrt(variance + len(terms)).alias("_noise"),
     )
     # The arc tangent keeps a runaway lead from outweighing everything else.
-    scaled = {c: F.expr(f"zeroifnull(atan({c} / _noise))") for c in ("_usual_lead", "_present_lead")}
+    scaled = {
+        lead: F.zeroifnull(F.atan(F.col(lead) / F.col("_noise")))
+        for lead in ("_usual_lead", "_present_lead")
+    }
     return cases.where("changed IS NOT NULL").withColumns(scaled).drop("_noise")
 
 

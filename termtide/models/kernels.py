@@ -18,7 +18,8 @@ def best_cuts(values: np.ndarray, lengths: np.ndarray, penalty: float) -> list[l
     bounds: list[list[int]] = [[] for _ in lengths]
     for length, members in _groups(lengths):
         series = values[offsets[members, None] + np.arange(length)]
-        sums = np.pad((series - series.mean(axis=1, keepdims=True)).cumsum(axis=1), ((0, 0), (1, 0)))
+        centred = series - series.mean(axis=1, keepdims=True)
+        sums = np.pad(centred.cumsum(axis=1), ((0, 0), (1, 0)))
         # The sum of squares is the same for every segmentation, so it is left out of the cost.
         cost = np.zeros_like(sums)
         last_cut = np.zeros(sums.shape, dtype=int)
@@ -80,7 +81,7 @@ class Cells:
         return self.reach(points, np.zeros(len(points)))[1]
 
     def reach(self, points: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Point indexes and cells: first each point's own cell, then all others within its radius."""
+        """Point indexes and cells: each point's own cell, then all others within its radius."""
         index, node = np.arange(len(points)), np.ones(len(points), dtype=np.int64)
         gaps = np.zeros_like(points)
         for _ in range(self.depth):
@@ -96,7 +97,7 @@ class Cells:
 
 
 def nearest(members: np.ndarray, queries: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distances and indexes of each query's ``count`` nearest members, padded with infinity and -1."""
+    """Distances and indexes of each query's ``count`` nearest members, padded with inf and -1."""
     cells = Cells(members, (len(members) // _LEAF_POINTS).bit_length())
     leaves = dict(_groups(cells.locate(members)))
     distances = np.full((len(queries), count), np.inf)

@@ -32,7 +32,7 @@ _SAMPLES_PER_CELL = 64
 def nearest_regions(
     profiles: DataFrame, terms: Terms = DEFAULT_TERMS, peers: int = 5, cell_size: int = 1_024
 ) -> DataFrame:
-    """Per ``country``, its nearest other countries: ``place``, ``peer`` and Euclidean ``distance``."""
+    """Per ``country``, the nearest others: ``place``, ``peer`` and Euclidean ``distance``."""
     columns = profile_columns(terms)
     points = materialize(
         profiles.select(

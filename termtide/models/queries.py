@@ -6,12 +6,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from termtide.model import SCHEDULE_START
 from termtide.models import anomalies, forecasts, peers, profiles, regimes, strength
 from termtide.operators.pulls import weekly_series
 from termtide.sources.datasets import read_dataset
 
-# The weekly schedule began on this day. Earlier weeks train the forecasts and later ones test them.
-TEST_FROM = date(2023, 2, 26)
+# The backfilled weeks train the forecasts, and the scheduled ones test them.
+TEST_FROM = SCHEDULE_START
 
 
 def similar_regions(spark: SparkSession, data_dir: str) -> DataFrame:

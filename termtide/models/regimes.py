@@ -28,7 +28,8 @@ def share_regimes(
     week = F.struct("start_date", F.col(term.column).cast("double").alias("share"))
     known = series.where(F.isnotnull(term.column))
     countries = known.groupBy("country").agg(F.sort_array(F.collect_list(week)).alias("_weeks"))
-    pieces = "transform(slice(_at, 2, size(_at)), (to, i) -> slice(_weeks, _at[i] + 1, to - _at[i]))"
+    ends = "slice(_at, 2, size(_at))"
+    pieces = f"transform({ends}, (to, i) -> slice(_weeks, _at[i] + 1, to - _at[i]))"
     segments = countries.withColumn("_at", bounds("_weeks.share")).selectExpr(
         "country", f"explode({pieces}) AS _segment"
     )

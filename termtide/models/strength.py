@@ -27,7 +27,7 @@ def term_strengths(series: DataFrame, terms: Terms = DEFAULT_TERMS) -> DataFrame
         return pa.array(list(bradley_terry(wins + 1 - np.eye(size))), pa.list_(pa.float64()))
 
     def wins_of(term: Term) -> Column:
-        beaten = [outranks(term, other, terms) if other != term else F.lit(False) for other in terms]
+        beaten = [outranks(term, other, terms) for other in terms]
         return F.array(*map(F.count_if, beaten))
 
     weeks = series.groupBy("start_date").agg(F.array(*map(wins_of, terms)).alias("_wins"))

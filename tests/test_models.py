@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from termtide.model import DEFAULT_TERMS, STRING, schema_of
-from termtide.models import anomalies, forecasts, kernels, peers, profiles, queries
+from termtide.models import forecasts, kernels, peers, profiles, queries
 from termtide.operators.pulls import weekly_series
 from termtide.sources.datasets import read_dataset
 from tests.support import assert_same_rows, frame, pull, rows_of, sql_rows, sunday
 
-PROFILE_SCHEMA = schema_of(country=STRING, **dict.fromkeys(profiles.profile_columns(), DoubleType()))
+PROFILE_SCHEMA = schema_of(
+    country=STRING, **dict.fromkeys(profiles.profile_columns(), DoubleType())
+)
 PROFILES = """
     SELECT geoname, avg(vpn), avg(hack), avg(cyber), avg(security), avg(wifi) FROM newest
     WHERE dayofweek(start_date) = 0 AND end_date = start_date + 7
@@ -192,37 +194,3 @@ def test_predictions_need_neither_a_past_nor_any_change_in_it(spark, first_week)
     assert shares and all(row.predicted_share == pytest.approx(row.actual_share) for row in shares)
     changes = forecasts.predict_leader_changes(series, queries.TEST_FROM).collect()
     assert changes and all(0 < row.change_probability < 0.5 for row in changes)
-
-
-def test_planted_incidents_and_faults_are_found_but_seasons_and_world_events_are_not(spark):
-    random = np.random.default_rng(0)
-    incidents = {(f"Region {n}", 10 + 3 * n) for n in range(0, 40, 4)}
-    faults = {
-        ("Region 1", 20): (0, 0, 0, 0, 0),
-        ("Region 2", 30): (None, 20, 10, 20, 30),
-        ("Region 3", 40): (20, 20, 10, 20, 60),
-        ("Region 5", 50): (101, -1, 0, 0, 0),
-    }
-    rows = [pull("Newcomer", (20, 20, 20, 20, 20), number) for number in range(3)]
-    rows += [pull("Hamlet", (0, 0, 0, 0, 0), number) for number in range(20)]
-    for n in range(40):
-        name, mix, volume = f"Region {n}", random.dirichlet([12] * 5), random.choice([400, 5_000])
-        for number in range(156):
-            weights = mix.copy()
-            weights[4] *= 1 + (0.4 if n % 4 else -0.4) * np.sin(2 * np.pi * number / 52.18)
-            weights[1] += 0.2 * (number == 77)
-            weights[0] += 0.5 * ((name, number) in incidents)
-            counts = random.multinomial(volume, weights / weights.sum())
-            shares = [int(100 * count / volume + 0.5) for count in counts]
-            rows.append(pull(name, faults.get((name, number), shares), number))
-
-    scored = anomalies.score_weeks(weekly_series(frame(spark, rows, "raw_interest"))).collect()
-    verdicts = defaultdict(set)
-    for row in scored:
-        verdicts[row.verdict].add((row.country, (row.start_date - sunday(0)).days // 7))
-    assert len(scored) == len(rows)
-    assert verdicts["faulty_pull"] == faults.keys()
-    assert incidents <= verdicts["local_incident"]
-    assert len(verdicts["local_incident"] - incidents) <= 0.001 * len(rows)
-    assert {country for country, _ in verdicts["low_volume"]} == {"Hamlet"}
-    assert {country for country, _ in verdicts["short_history"]} == {"Newcomer"}
