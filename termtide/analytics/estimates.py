@@ -1,4 +1,4 @@
-"""Worldwide figures from mergeable sketches and samples, where exact ones are not worth the cost."""
+"""Figures with a margin of error: from sketches, from samples, and from few searches."""
 
 from __future__ import annotations
 
@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termtide.functions.dates import week_number
-from termtide.functions.shares import row_total
+from termtide.functions.shares import leader, row_total, sorted_shares
 from termtide.functions.text import normalize_query
 from termtide.model import DEFAULT_TERMS, Term, Terms
 from termtide.operators.reshape import Fields, aggregate_per_term, per_term
-from termtide.operators.searches import count_terms, once_each, tag_searches
+from termtide.operators.searches import count_terms, once_each, tag_searches, weekly_counts
 
 _HASH_BUCKETS = 1 << 30
 
@@ -86,3 +86,26 @@ def sampled_shares(
         return {"sample_size": size, "estimated_share": F.col(term.column) * 100 / size}
 
     return per_term(counts, ["start_date"], terms, estimate)
+
+
+def lead_significance(
+    log: DataFrame, terms: Terms = DEFAULT_TERMS, min_score: float = 1.96
+) -> DataFrame:
+    """Per region and week, the most searched term and whether chance could explain its lead.
+
+    Most regions have few searches a week, and a ranking alone does not show that. ``lead_score`` is
+    the lead over the runner-up in standard errors, were both equally popular: a sign test. The
+    default ``min_score`` calls a lead ``decisive`` at about the 5% level.
+    """
+    counts = sorted_shares(terms)
+    leads = weekly_counts(log, terms, listed_only=True).select(
+        "geoname",
+        "start_date",
+        row_total(terms).alias("volume"),
+        leader(terms).alias("leader"),
+        F.get(counts, 0).alias("leader_searches"),
+        F.zeroifnull(F.get(counts, 1)).alias("runner_up_searches"),
+    )
+    first, second = F.col("leader_searches"), F.col("runner_up_searches")
+    score = (first - second) / F.sqrt(first + second)
+    return leads.withColumns({"lead_score": score, "decisive": score >= min_score})

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from termtide.functions.shares import rank_in_row
 from termtide.model import DEFAULT_TERMS, Term, Terms
-from termtide.operators.reshape import Fields, fan_out, per_term, record
+from termtide.operators.reshape import Fields, fan_out, per_term
 from termtide.operators.searches import rank_counts, weekly_counts
 from termtide.workspace import materialize
 

@@ -122,5 +122,10 @@ def sampled_weekly_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.sampled_shares(read_dataset(spark, data_dir, "search_log"))
 
 
+def leader_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's most searched term per week, and whether its lead is more than chance."""
+    return estimates.lead_significance(read_dataset(spark, data_dir, "search_log"))
+
+
 def _series(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly_series(read_dataset(spark, data_dir, "raw_interest"))

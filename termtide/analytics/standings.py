@@ -12,11 +12,9 @@ from pyspark.sql import functions as F
 
 from termtide.functions.series import ALL_EARLIER, week_before, weeks_between, with_week_number
 from termtide.functions.shares import is_tied, leader, rank_in_row, snap_to_zero, sorted_shares
-from termtide.model import DEFAULT_TERMS, Term, Terms
+from termtide.model import DEFAULT_TERMS, SERIES_KEY, Term, Terms
 from termtide.operators.reshape import Fields, aggregate_fan_out, per_term, record
 
-_WEEK = ("country", "start_date")
-
 
 def head_to_head(series: DataFrame, terms: Terms = DEFAULT_TERMS) -> DataFrame:
     """Per country, the demoted term against each other term. A tied week is one it lost by rule."""
@@ -46,7 +44,7 @@ def current_board(series: DataFrame, terms: Terms = DEFAULT_TERMS) -> DataFrame:
     ranked = latest.select("country", "_week.*").withColumn("_by_rank", by_rank)
     shares = sorted_shares(terms)
     return ranked.select(
-        *_WEEK,
+        *SERIES_KEY,
         *[F.expr(f"_by_rank[{rank}] AS term_{rank}") for rank in range(1, len(terms) + 1)],
         rank_in_row(terms.demoted, terms).alias(f"{terms.demoted.column}_rank"),
         (F.get(shares, 0) - F.get(shares, 1)).alias("lead_margin"),
@@ -74,7 +72,7 @@ def rank_distribution(series: DataFrame, terms: Terms = DEFAULT_TERMS) -> DataFr
 
 def leader_spells(series: DataFrame, terms: Terms = DEFAULT_TERMS) -> DataFrame:
     """The unbroken runs of weeks in which one term led a country. A missing week ends a run."""
-    led = with_week_number(series.select(*_WEEK, leader(terms).alias("search_term")))
+    led = with_week_number(series.select(*SERIES_KEY, leader(terms).alias("search_term")))
     led = led.withColumn("_before", week_before("search_term"))
     takeover = ~F.equal_null("_before", "search_term")
     start = F.max(F.when(takeover, F.col("start_date"))).over(weeks_between(ALL_EARLIER, 0))
@@ -106,20 +104,20 @@ def rank_transitions(series: DataFrame, terms: Terms = DEFAULT_TERMS) -> DataFra
 
 def top_regions(series: DataFrame, terms: Terms = DEFAULT_TERMS, places: int = 10) -> DataFrame:
     """Per week and term, the regions with the greatest share."""
-    shares = per_term(series, _WEEK, terms, lambda term: {"search_term_interest": term.column})
+    shares = per_term(series, SERIES_KEY, terms, lambda term: {"search_term_interest": term.column})
     known = shares.where("search_term_interest IS NOT NULL")
     return _top(known, ["start_date", "search_term"], F.col("search_term_interest"), places)
 
 
 def biggest_movers(series: DataFrame, terms: Terms = DEFAULT_TERMS, places: int = 5) -> DataFrame:
-    """Per week and term, the regions whose share went ``up`` most and those where it went ``down``."""
+    """Per week and term, the regions whose share went furthest ``up`` and furthest ``down``."""
     pairs = with_week_number(series).withColumn("_before", week_before(F.struct(*terms.columns)))
 
     def change(term: Term) -> Fields:
         delta = F.expr(f"`{term.column}` - _before.`{term.column}`")
         return {"search_term_interest": term.column, "interest_delta": delta}
 
-    moves = per_term(pairs, _WEEK, terms, change).where("interest_delta != 0")
+    moves = per_term(pairs, SERIES_KEY, terms, change).where("interest_delta != 0")
     moves = moves.withColumn("direction", F.expr("IF(interest_delta > 0, 'up', 'down')"))
     return _top(moves, ["start_date", "search_term", "direction"], F.abs("interest_delta"), places)
 

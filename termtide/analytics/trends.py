@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from termtide.functions.dates import month_number, sundays
 from termtide.functions.series import ALL_EARLIER, in_week_order, weeks_between, with_week_number
 from termtide.functions.shares import rank_in_row, snap_to_zero
-from termtide.model import DEFAULT_TERMS, FINAL_SCHEMA, RANK_GROUP, Term, Terms
+from termtide.model import DEFAULT_TERMS, FINAL_SCHEMA, RANK_GROUP, SERIES_KEY, Term, Terms
 from termtide.operators.reshape import (
     Fields,
     aggregate_fan_out,
@@ -24,7 +24,6 @@ from termtide.operators.reshape import (
     record,
 )
 
-_WEEK = ("country", "start_date")
 _TERM_WEEK = ("country", "search_term", "start_date")
 
 
@@ -35,7 +34,7 @@ def weekly_change(series: DataFrame, terms: Terms = DEFAULT_TERMS) -> DataFrame:
     """
     ranks = record({term.column: rank_in_row(term, terms) for term in terms})
     now = record({"day": "start_date", "shares": F.struct(*terms.columns), "ranks": ranks})
-    weeks = series.select(*_WEEK, F.date_add("start_date", 7).alias("end_date"), now.alias("_now"))
+    weeks = series.withColumns({"end_date": F.date_add("start_date", 7), "_now": now})
     chain = Window.partitionBy("country", F.dayofweek("start_date")).orderBy("start_date")
     weeks = weeks.withColumn("_before", F.lag("_now").over(chain))
 
@@ -67,7 +66,7 @@ def rolling_means(series: DataFrame, terms: Terms = DEFAULT_TERMS) -> DataFrame:
             "weeks_13w": F.count(term.column).over(quarter),
         }
 
-    return _term_first(per_term(with_week_number(series), _WEEK, terms, means))
+    return _term_first(per_term(with_week_number(series), SERIES_KEY, terms, means))
 
 
 def spikes(
@@ -90,7 +89,7 @@ def spikes(
     share, size = F.col("search_term_interest").cast("double"), F.size("_history")
     # The median lies between the extremes, so most weeks are ruled out without sorting anything.
     reach = F.greatest(share - F.array_min("_history"), F.array_max("_history") - share)
-    long = per_term(with_week_number(series), _WEEK, terms, history)
+    long = per_term(with_week_number(series), SERIES_KEY, terms, history)
     suspects = long.where((size >= min_history) & (reach >= min_deviation))
 
     middle = "double(_history[(size(_history) - 1) div 2]) + _history[size(_history) div 2]"
@@ -182,11 +181,14 @@ def fill_gaps(series: DataFrame, terms: Terms = DEFAULT_TERMS) -> DataFrame:
     so_far = in_week_order().rowsBetween(ALL_EARLIER, 0)
 
     def last_known(term: Term) -> Column:
-        known = F.when(F.isnotnull(term.column), record({"share": term.column, "day": "start_date"}))
+        dated = record({"share": term.column, "day": "start_date"})
+        known = F.when(F.isnotnull(term.column), dated)
         return F.last(known, ignorenulls=True).over(so_far).alias(term.column)
 
     until = F.coalesce(F.date_sub(F.lead("start_date").over(in_week_order()), 7), "start_date")
-    carried = with_week_number(series).select(*_WEEK, until.alias("_until"), *map(last_known, terms))
+    carried = with_week_number(series).select(
+        *SERIES_KEY, until.alias("_until"), *map(last_known, terms)
+    )
     weeks = carried.withColumn("start_date", F.explode(sundays("start_date", "_until")))
 
     def filled(term: Term) -> Fields:
@@ -195,7 +197,7 @@ def fill_gaps(series: DataFrame, terms: Terms = DEFAULT_TERMS) -> DataFrame:
             "age_weeks": F.expr(f"datediff(start_date, `{term.column}`.day) div 7"),
         }
 
-    return _term_first(per_term(weeks, _WEEK, terms, filled))
+    return _term_first(per_term(weeks, SERIES_KEY, terms, filled))
 
 
 def smooth(series: DataFrame, terms: Terms = DEFAULT_TERMS, alpha: float = 0.3) -> DataFrame:

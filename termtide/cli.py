@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from termtide.functions.dates import DateRange
-from termtide.model import DEFAULT_TERMS, Terms
+from termtide.model import DEFAULT_TERMS, Terms, raw_schema
 from termtide.plans import maintenance, runs, steps
 from termtide.quality.checks import ChecksFailed
 from termtide.registry import all_queries
@@ -18,8 +18,8 @@ from termtide.session import get_session
 from termtide.sources import exports
 from termtide.sources.datasets import SCHEMAS, waiting_snapshot_schema
 from termtide.sources.warehouse import Warehouse
+from termtide.streaming import pulls, searches, snapshots
 from termtide.streaming.files import read_landed
-from termtide.streaming.snapshots import run_available
 
 logger = logging.getLogger(__name__)
 
@@ -27,6 +27,15 @@ EXIT_CHECK_FAILED = 3
 
 Job = Callable[[Warehouse, Namespace], None]
 
+# The tables that `follow` can keep up to date: the job, and the schema of the files that it reads.
+_FOLLOWERS = {
+    "latest-ranking": (pulls.maintain_latest_ranking, raw_schema),
+    "lead-alerts": (pulls.maintain_lead_alerts, raw_schema),
+    "pull-monitor": (snapshots.monitor_pulls, waiting_snapshot_schema),
+    "weekly-ranking": (searches.maintain_weekly_ranking, lambda _terms: SCHEMAS["search_log"]),
+    "closed-weeks": (searches.publish_closed_weeks, lambda _terms: SCHEMAS["search_log"]),
+}
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status."""
@@ -37,36 +46,55 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if options.command == "list":
         for name, query in all_queries().items():
             print(f"{name:26s}{query.__doc__.splitlines()[0]}")
-    elif options.command == "query":
-        result = all_queries()[options.name](spark or get_session(), options.data_dir)
-        if options.output:
-            result.write.parquet(options.output)
-        else:
-            result.show(truncate=40)
-    else:
-        terms = Terms(options.term or DEFAULT_TERMS.labels, options.demote)
-        names = (options.raw, options.staging, options.final)
-        try:
-            options.job(Warehouse(spark or get_session(), *names, terms), options)
-        except ChecksFailed as failure:
-            logger.error("%s", failure)
-            return EXIT_CHECK_FAILED
+        return 0
+    try:
+        options.run(spark or get_session(), options)
+    except ChecksFailed as failure:
+        logger.error("%s", failure)
+        return EXIT_CHECK_FAILED
     return 0
 
 
+def _query(spark: SparkSession, options: Namespace) -> None:
+    """run a query on the tables of a data folder"""
+    result = all_queries()[options.name](spark, options.data_dir)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=40)
+
+
+def _follow(spark: SparkSession, options: Namespace) -> None:
+    """bring a table up to date with the files that have landed since the last time"""
+    (job, schema), terms = _FOLLOWERS[options.name], _terms(options)
+    landed = read_landed(spark, options.folder, schema(terms), options.files_per_batch)
+    job(landed, options.table, options.checkpoint, terms)
+
+
+def _on_warehouse(spark: SparkSession, options: Namespace) -> None:
+    names = (options.raw, options.staging, options.final)
+    options.job(Warehouse(spark, *names, _terms(options)), options)
+
+
 def _weekly(warehouse: Warehouse, options: Namespace) -> None:
     """load a Parquet folder of waiting snapshot rows"""
-    reader = warehouse.spark.read.schema(waiting_snapshot_schema(warehouse.terms))
-    # Opening the folder is part of the extract, so a missing one does not stop the promotion.
-    _load(
-        warehouse, options, lambda: steps.extract_snapshots(warehouse, reader.parquet(options.folder))
-    )
+
+    def extract() -> steps.Extracted:
+        # Opening the folder is part of the extract, so a missing one does not stop the promotion.
+        reader = warehouse.spark.read.schema(waiting_snapshot_schema(warehouse.terms))
+        waiting = reader.parquet(options.folder)
+        if options.new_only:
+            return steps.extract_new_snapshots(warehouse, waiting)[0]
+        return steps.extract_snapshots(warehouse, waiting)
+
+    _load(warehouse, options, extract)
 
 
 def _stream(warehouse: Warehouse, options: Namespace) -> None:
     """load the snapshot files that have landed in a folder since the last time"""
-    waiting = read_landed(warehouse.spark, options.folder, waiting_snapshot_schema(warehouse.terms))
-    run_available(warehouse, waiting, options.checkpoint, strict=options.strict)
+    schema = waiting_snapshot_schema(warehouse.terms)
+    waiting = read_landed(warehouse.spark, options.folder, schema, options.files_per_batch)
+    snapshots.run_available(warehouse, waiting, options.checkpoint, strict=options.strict)
 
 
 def _csv(warehouse: Warehouse, options: Namespace) -> None:
@@ -77,9 +105,13 @@ def _csv(warehouse: Warehouse, options: Namespace) -> None:
 
 def _import(warehouse: Warehouse, options: Namespace) -> None:
     """load an export of raw"""
-    spark, terms, window = warehouse.spark, warehouse.terms, _range(options.window)
-    pulls = exports.read_export(spark, options.folder, options.format, terms, window)
-    _load(warehouse, options, lambda: steps.extract_pulls(warehouse, pulls))
+
+    def extract() -> steps.Extracted:
+        spark, terms, window = warehouse.spark, warehouse.terms, _range(options.window)
+        rows = exports.read_export(spark, options.folder, options.format, terms, window)
+        return steps.extract_pulls(warehouse, rows)
+
+    _load(warehouse, options, extract)
 
 
 def _resume(warehouse: Warehouse, options: Namespace) -> None:
@@ -96,7 +128,7 @@ def _backfill(warehouse: Warehouse, options: Namespace) -> None:
 def _manual(warehouse: Warehouse, options: Namespace) -> None:
     """load date ranges, given as JSON, from a search log"""
     log = _search_log(warehouse, options)
-    runs.run_manual(warehouse, log, options.conf, strict=options.strict)
+    runs.run_manual(warehouse, log, options.requests, strict=options.strict)
 
 
 def _rebuild(warehouse: Warehouse, options: Namespace) -> None:
@@ -124,6 +156,12 @@ def _merge_revisions(warehouse: Warehouse, _options: Namespace) -> None:
     maintenance.merge_revisions(warehouse)
 
 
+def _merge_files(warehouse: Warehouse, _options: Namespace) -> None:
+    """merge the small files that late keys leave in the three tables"""
+    for table in warehouse.layers.values():
+        maintenance.merge_small_files(table)
+
+
 def _reload(warehouse: Warehouse, options: Namespace) -> None:
     """reload a range of start dates in staging from raw"""
     maintenance.reload_staging(warehouse, DateRange(options.start, options.end))
@@ -145,68 +183,88 @@ def _export(warehouse: Warehouse, options: Namespace) -> None:
 
 
 def _load(warehouse: Warehouse, options: Namespace, extract: Callable[[], steps.Extracted]) -> None:
-    runs.run_load(warehouse, extract, scope=_range(options.scope), strict=options.strict)
+    scope = _range(options.scope)
+    runs.run_load(warehouse, extract, scope=scope, full=options.full, strict=options.strict)
 
 
 def _search_log(warehouse: Warehouse, options: Namespace) -> DataFrame:
     return warehouse.spark.read.schema(SCHEMAS["search_log"]).parquet(options.folder)
 
 
+def _terms(options: Namespace) -> Terms:
+    return Terms(options.term or DEFAULT_TERMS.labels, options.demote)
+
+
 def _range(bounds: Sequence[date] | None) -> DateRange | None:
     return DateRange(*bounds) if bounds else None
 
 
 def _option(*flags: str, **settings) -> ArgumentParser:
-    """An option that several commands share."""
+    """One argument, in a form that several commands can share."""
     holder = ArgumentParser(add_help=False)
     holder.add_argument(*flags, **settings)
     return holder
 
 
+def _switch(flag: str, meaning: str) -> ArgumentParser:
+    return _option(flag, action="store_true", help=meaning)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="termtide", description="Rank search terms by region and week.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     day = {"type": date.fromisoformat}
     days = {**day, "nargs": 2, "metavar": ("START", "END")}
-    warehouse = [
-        *[_option(f"--{name}", required=True, metavar="TABLE") for name in ("raw", "staging", "final")],
+    table = {"required": True, "metavar": "TABLE"}
+    layers = [_option(f"--{layer}", **table) for layer in ("raw", "staging", "final")]
+    terms = [
         _option("--term", action="append", help="a term to compare; repeat it for each term"),
         _option("--demote", default=DEFAULT_TERMS.demoted.label, help="the term that loses ties"),
     ]
     folder = _option("folder")
-    strict = _option("--strict", action="store_true", help="fail if a duplicate check fails")
-    scope = _option("--scope", **days, help="promote and check only these start dates")
+    strict = _switch("--strict", "fail if a duplicate check fails")
+    scope = _option("--scope", **days, help="work only on these start dates")
+    promotion = [scope, _switch("--full", "also read the dates that have not changed"), strict]
     window = _option("--window", **days, help="load only this window")
     file_format = _option("--format", choices=exports.FORMATS, default="parquet")
+    progress = [
+        _option("--checkpoint", required=True, metavar="FOLDER"),
+        _option("--files-per-batch", type=int, metavar="N", help="by default all new files"),
+    ]
 
-    def add(name: str, job: Job, *shared: ArgumentParser) -> ArgumentParser:
-        parents = [*warehouse, *shared]
-        command = commands.add_parser(name, parents=parents, help=job.__doc__, description=job.__doc__)
-        command.set_defaults(job=job)
-        return command
-
-    add("weekly", _weekly, folder, scope, strict)
-    add("stream", _stream, folder, strict).add_argument("--checkpoint", required=True)
-    add("csv", _csv, folder, window, scope, strict)
-    add("import", _import, folder, file_format, window, scope, strict)
-    add("resume", _resume, scope, strict)
-    until = _option("--until", **day, default=date.today(), help="by default today")
-    add("backfill", _backfill, folder, strict, _option("--since", **day), until)
-    add("manual", _manual, folder, strict).add_argument("conf", nargs="+", metavar="JSON")
-    add("rebuild", _rebuild, strict)
-    add("check", _check, scope, strict)
-    add("compact-raw", _compact_raw)
-    add("repair-staging", _repair_staging)
-    add("merge-revisions", _merge_revisions)
-    add("reload", _reload, _option("start", **day), _option("end", **day))
-    add("replay", _replay)
-    add("history", _history)
-    add("export", _export, folder, file_format)
+    def add(name: str, run: Callable, *arguments: ArgumentParser, job: Job | None = None) -> None:
+        purpose = (job or run).__doc__
+        command = commands.add_parser(name, parents=arguments, help=purpose, description=purpose)
+        command.set_defaults(run=run, job=job)
 
+    def add_job(name: str, job: Job, *arguments: ArgumentParser) -> None:
+        add(name, _on_warehouse, *layers, *terms, *arguments, job=job)
+
+    new_only = _switch("--new-only", "skip the regions and windows that raw already holds")
+    until = _option("--until", **day, default=date.today(), help="by default today")
+    add_job("weekly", _weekly, folder, new_only, *promotion)
+    add_job("stream", _stream, folder, *progress, strict)
+    add_job("csv", _csv, folder, window, *promotion)
+    add_job("import", _import, folder, file_format, window, *promotion)
+    add_job("resume", _resume, *promotion)
+    add_job("backfill", _backfill, folder, _option("--since", **day), until, strict)
+    add_job("manual", _manual, folder, _option("requests", nargs="+", metavar="JSON"), strict)
+    add_job("rebuild", _rebuild, strict)
+    add_job("check", _check, scope, strict)
+    add_job("compact-raw", _compact_raw)
+    add_job("repair-staging", _repair_staging)
+    add_job("merge-revisions", _merge_revisions)
+    add_job("merge-files", _merge_files)
+    add_job("reload", _reload, _option("start", **day), _option("end", **day))
+    add_job("replay", _replay)
+    add_job("history", _history)
+    add_job("export", _export, folder, file_format)
+
+    followed = [_option("name", choices=_FOLLOWERS), folder, _option("--table", **table)]
+    add("follow", _follow, *followed, *progress, *terms)
+    name = _option("name", choices=all_queries(), metavar="NAME")
+    output = _option("--output", help="a new Parquet folder; by default some rows are shown")
+    add("query", _query, name, _option("data_dir"), output)
     commands.add_parser("list", help="list the queries")
-    query = commands.add_parser("query", help="run a query on the tables of a data folder")
-    query.add_argument("name", choices=all_queries(), metavar="NAME")
-    query.add_argument("data_dir")
-    query.add_argument("--output", help="a new Parquet folder; by default some rows are shown")
     return parser

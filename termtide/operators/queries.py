@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from termtide.model import STAGING_KEY
+from termtide.model import SCHEDULE_START, STAGING_KEY
 from termtide.operators import keys, matching, pulls, ranking, reshape, searches
 from termtide.sources.datasets import read_dataset
 
@@ -14,6 +17,12 @@ def latest_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.rank_pulls(latest_per_key(spark, data_dir))
 
 
+def ranking_as_of(spark: SparkSession, data_dir: str, day: date = SCHEDULE_START) -> DataFrame:
+    """The ranking as it stood at the end of a past day, to reproduce what was reported then."""
+    known = read_dataset(spark, data_dir, "raw_interest").where(F.col("batch_date") <= day)
+    return ranking.rank_pulls(pulls.newest_pulls(known))
+
+
 def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest pull of each region and window."""
     return pulls.newest_pulls(read_dataset(spark, data_dir, "raw_interest"))
@@ -41,7 +50,7 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def combined_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every share ever reported, by a pull or by a staged row, as one long table without repeats."""
+    """Every share ever reported, by a pull or a staged row, as one long table without repeats."""
     raw = read_dataset(spark, data_dir, "raw_interest")
     return reshape.reported_shares(raw, read_dataset(spark, data_dir, "staged_interest"))
 

@@ -6,6 +6,9 @@ through its journal, so a stop at any point loses no key and the job can simply
 
 from __future__ import annotations
 
+import logging
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +34,8 @@ from termtide.sources.tables import Table
 from termtide.sources.warehouse import Warehouse
 from termtide.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 
 def compact_raw(warehouse: Warehouse) -> DataFrame:
     """Keep only the newest pull of each key in raw; return these with their ``removed_rows``."""
@@ -118,6 +123,21 @@ def write_history(warehouse: Warehouse) -> int:
     return warehouse.history.ensure().overwrite(versions)
 
 
+def merge_small_files(table: Table, min_files: int = 4, small_bytes: int = 4 << 20) -> set[date]:
+    """Rewrite the partitions that hold ``min_files`` or more small files, and return their dates.
+
+    Every run that brings a late key for a date adds a file to it. No row changes here.
+    """
+    with partitioned_io(table.spark):
+        rows = table.ensure().read_with_file().where(F.col("_metadata.file_size") < small_bytes)
+        files = rows.groupBy("start_date").agg(F.count_distinct("file_path").alias("files"))
+        fragmented = table.partitions_of(files.where(F.col("files") >= min_files))
+    if fragmented:
+        table.rewrite(table.read(fragmented))
+    logger.info("merged the files of %d dates in %s", len(fragmented), table.name)
+    return fragmented
+
+
 def _pulled_rows(matched: DataFrame, terms: Terms) -> DataFrame:
     """Matched pulls as long rows, ranked among the listed terms, with what each does to staging."""
 

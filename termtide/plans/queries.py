@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtide.functions.dates import DateRange
-from termtide.model import STAGING_SCHEMA, Terms
+from termtide.model import SCHEDULE_START, STAGING_SCHEMA, Terms
 from termtide.plans import maintenance, runs, steps
 from termtide.sources import csv_snapshots, landing
 from termtide.sources.sandbox import Sandbox
 from termtide.workspace import materialize
 
 HISTORY = DateRange(date(2020, 1, 1), date(2023, 5, 31))
-RELOADED_DATES = DateRange(date(2023, 1, 1), date(2023, 2, 26))
+RELOADED_DATES = DateRange(date(2023, 1, 1), SCHEDULE_START)
 PRIVACY_TERMS = Terms(["vpn", "free vpn", "proxy", "écoute"], demoted="vpn")
 
 
@@ -33,6 +33,15 @@ def weekly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.final.read()
 
 
+def incremental_weekly_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final after a run over all of raw, and a next run that reads only its snapshots' dates."""
+    sandbox = Sandbox(spark, data_dir)
+    warehouse = sandbox.warehouse()
+    runs.run_load(warehouse, lambda: steps.extract_pulls(warehouse, sandbox.read("raw_interest")))
+    runs.run_weekly(warehouse, sandbox.read("snapshot_rows"))
+    return warehouse.final.read()
+
+
 def history_backfill(spark: SparkSession, data_dir: str, dates: DateRange = HISTORY) -> DataFrame:
     """Final after every whole week of a range has been loaded from the search log."""
     sandbox = Sandbox(spark, data_dir)
@@ -80,7 +89,8 @@ def ingest_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
     sandbox = Sandbox(spark, data_dir)
     warehouse = sandbox.warehouse()
     sandbox.copy("raw_interest", warehouse.raw)
-    return steps.extract_new_snapshots(warehouse, sandbox.read("snapshot_rows"))
+    _, appended = steps.extract_new_snapshots(warehouse, sandbox.read("snapshot_rows"))
+    return appended
 
 
 def prepare_staging(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,8 +44,8 @@ def extract_snapshots(warehouse: Warehouse, waiting: DataFrame) -> Extracted:
     return log_extract(warehouse, Extracted(appended, rejected))
 
 
-def extract_new_snapshots(warehouse: Warehouse, waiting: DataFrame) -> DataFrame:
-    """Append the newest acceptable row of each key that raw lacks, and return those rows.
+def extract_new_snapshots(warehouse: Warehouse, waiting: DataFrame) -> tuple[Extracted, DataFrame]:
+    """Append the newest acceptable row of each key that raw lacks; also return those rows.
 
     Unlike :func:`extract_snapshots`, a retry adds nothing, and neither does a revision.
     """
@@ -55,8 +55,7 @@ def extract_new_snapshots(warehouse: Warehouse, waiting: DataFrame) -> DataFrame
     with cached(newest), partitioned_io(warehouse.spark):
         # Saved first, as the same join would find nothing once the rows have been appended.
         new = materialize(absent_rows(newest, raw.read(raw.partitions_of(newest)), RAW_KEY))
-    log_extract(warehouse, Extracted(raw.append(new), rejected))
-    return new
+    return log_extract(warehouse, Extracted(raw.append(new), rejected)), new
 
 
 def extract_pulls(warehouse: Warehouse, pulls: DataFrame) -> Extracted:

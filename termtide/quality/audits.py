@@ -121,7 +121,7 @@ def revision_drift(raw: DataFrame, terms: Terms = DEFAULT_TERMS) -> DataFrame:
 
 
 def name_variants(raw: DataFrame) -> DataFrame:
-    """The region names that differ from another only in case or spacing, with the usual spelling."""
+    """The region names that differ from another only in case or spacing, with the usual one."""
     names = key_counts(raw, ["geoname"]).withColumn("_canonical", canonical_region("geoname"))
     most_rows_first = F.struct(F.negative("row_count"), "geoname")
     families = names.groupBy("_canonical").agg(

@@ -112,7 +112,7 @@ def results_table(spark: SparkSession, results: Mapping[str, CheckResult]) -> Da
 
 
 def repeated_pulls(raw: DataFrame, terms: Terms = DEFAULT_TERMS) -> DataFrame:
-    """The keys that fail the raw check. With one of ``distinct_values``, the rows are mere copies."""
+    """The keys that fail the raw check. If ``distinct_values`` is 1, their shares agree."""
     variants = raw.groupBy(*RAW_KEY, *terms.columns).agg(
         F.count("*").alias("row_count"),
         F.min("batch_date").alias("first_batch_date"),

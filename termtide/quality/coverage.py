@@ -8,11 +8,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termtide.functions.dates import is_week, sundays, week_start
-from termtide.functions.shares import row_total, same_order
-from termtide.model import DEFAULT_TERMS, RANK_GROUP, STAGING_SCHEMA, Term, Terms
+from termtide.functions.shares import is_sound, leader, row_total, same_order
+from termtide.model import DEFAULT_TERMS, RANK_GROUP, SERIES_KEY, STAGING_SCHEMA, Term, Terms
 from termtide.operators.pulls import newest_pulls, weekly_series
 from termtide.operators.reshape import Fields, aggregate_per_term, as_country, fan_out, record
-from termtide.operators.searches import located_searches, once_each, tag_searches
+from termtide.operators.searches import (
+    located_searches,
+    once_each,
+    tag_searches,
+    to_shares,
+    weekly_counts,
+)
 
 WAIT_DAYS = (0, 1, 3, 7)
 
@@ -144,3 +150,32 @@ def lateness_impact(
             F.count_if(~same_order(terms, "_all", "_on_time")).alias("reordered_regions"),
         )
     )
+
+
+def pulls_against_log(
+    raw: DataFrame, log: DataFrame, terms: Terms = DEFAULT_TERMS, min_volume: int = 3
+) -> DataFrame:
+    """Per country, how well its sound weekly pulls agree with the shares of its own searches.
+
+    Backfills come from the log and routine runs from pulls, so a gap between the two shows up as a
+    false step in the history. Weeks with fewer than ``min_volume`` searches are not compared, and
+    ``mean_gap``, in points per term, weighs the others by their searches.
+    """
+    shares = F.struct(*terms.columns)
+    pulled = weekly_series(raw, terms).where(is_sound(terms))
+    pulled = pulled.select(*SERIES_KEY, shares.alias("_pulled"), leader(terms).alias("_leader"))
+    counted = as_country(to_shares(weekly_counts(log, terms, listed_only=True), terms))
+    counted = counted.where(F.col("volume") >= min_volume).withColumn("_counted", shares)
+
+    gaps = " + ".join(f"abs(_pulled.`{column}` - `{column}`)" for column in terms.columns)
+    return (
+        pulled.join(counted, list(SERIES_KEY))
+        .groupBy("country")
+        .agg(
+            F.count("*").alias("weeks"),
+            F.sum("volume").alias("searches"),
+            F.expr(f"sum(({gaps}) * volume) / sum(volume) / {len(terms)} AS mean_gap"),
+            F.count_if(F.col("_leader") == leader(terms)).alias("same_leader_weeks"),
+            F.count_if(same_order(terms, "_pulled", "_counted")).alias("same_order_weeks"),
+        )
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termtide.quality import audits, checks, coverage
+from termtide.quality import audits, checks, corrections, coverage
 from termtide.sources.datasets import read_dataset
 
 
@@ -13,6 +13,13 @@ def raw_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.repeated_pulls(read_dataset(spark, data_dir, "raw_interest"))
 
 
+def duplicates_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw and staging checks per start date, which tells the partitions that need repair."""
+    raw = read_dataset(spark, data_dir, "raw_interest")
+    staging = read_dataset(spark, data_dir, "staged_interest")
+    return checks.duplicates_by_date(raw=raw, staging=staging)
+
+
 def share_total_check(spark: SparkSession, data_dir: str, tolerance: int = 0) -> DataFrame:
     """The staged countries and windows whose shares do not total 100."""
     return checks.wrong_totals(read_dataset(spark, data_dir, "staged_interest"), tolerance)
@@ -62,3 +69,19 @@ def manual_vs_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_search_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rankings late searches would still change after waiting 0, 1, 3 or 7 days."""
     return coverage.lateness_impact(read_dataset(spark, data_dir, "search_log"))
+
+
+def pull_log_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each region's pulled shares agree with those computed from the search log."""
+    raw = read_dataset(spark, data_dir, "raw_interest")
+    return coverage.pulls_against_log(raw, read_dataset(spark, data_dir, "search_log"))
+
+
+def trusted_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranking by the newest pulls that are sound, passing over faulty revisions."""
+    return corrections.rank_sound_pulls(read_dataset(spark, data_dir, "raw_interest"))
+
+
+def merged_spelling_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranking by the newest pulls, with the spellings of each region merged into one."""
+    return corrections.rank_merged_spellings(read_dataset(spark, data_dir, "raw_interest"))

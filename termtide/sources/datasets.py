@@ -1,4 +1,4 @@
-"""The input tables of a data folder. Each is read under a declared schema, never an inferred one."""
+"""The input tables of a data folder, read under declared schemas and never inferred ones."""
 
 from __future__ import annotations
 

@@ -19,6 +19,7 @@ from termtide.model import (
     DEFAULT_TERMS,
     FINAL_SCHEMA,
     RANK_GROUP,
+    SERIES_KEY,
     STRING,
     Terms,
     schema_of,
@@ -30,7 +31,6 @@ from termtide.sources.tables import Table
 from termtide.streaming.files import drain_upserts
 
 _RANKING_SCHEMA = schema_of(FINAL_SCHEMA, batch_date=DATE)
-_WEEK = ("country", "start_date")
 
 
 def maintain_latest_ranking(
@@ -58,13 +58,13 @@ def maintain_lead_alerts(
     ]
     pairs = (
         fan_out(as_country(pulls.where(is_week())), ["country"], roles)
-        .groupBy(*_WEEK)
+        .groupBy(*SERIES_KEY)
         .agg(F.max("_own").alias("_own"), F.max("_before").alias("_before"))
         .where("_own IS NOT NULL AND _before IS NOT NULL")
     )
     rank = f"{terms.demoted.column}_rank"
     judged = pairs.select(
-        *_WEEK,
+        *SERIES_KEY,
         rank_in_row(terms.demoted, terms, "_before").alias("previous_rank"),
         rank_in_row(terms.demoted, terms, "_own").alias(rank),
     ).withColumn("alert", F.expr(f"IF({rank} = 1, 'took_lead', 'lost_lead')"))
@@ -74,4 +74,4 @@ def maintain_lead_alerts(
     )
     stands = f"(previous_rank = 1) != ({rank} = 1)"
     table = Table(pulls.sparkSession, table_name, schema)
-    return drain_upserts(judged, table, _WEEK, checkpoint, lambda weeks: weeks.where(stands))
+    return drain_upserts(judged, table, SERIES_KEY, checkpoint, lambda weeks: weeks.where(stands))

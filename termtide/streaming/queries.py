@@ -56,4 +56,5 @@ def stream_closed_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshots published two days after each week's end, without its late searches."""
     sandbox = Sandbox(spark, data_dir)
     log = stream_dataset(spark, data_dir, "search_log")
-    return searches.WeekPublisher(sandbox.table_name("weeks")).run(log, sandbox.folder("checkpoint"))
+    table_name, checkpoint = sandbox.table_name("weeks"), sandbox.folder("checkpoint")
+    return searches.publish_closed_weeks(log, table_name, checkpoint)

@@ -55,6 +55,13 @@ def maintain_weekly_ranking(
     return drain_upserts(counts, table, RANK_GROUP, checkpoint, ranked)
 
 
+def publish_closed_weeks(
+    log: DataFrame, table_name: str, checkpoint: str, terms: Terms = DEFAULT_TERMS
+) -> DataFrame:
+    """Run a :class:`WeekPublisher` with the usual grace period, and return all published rows."""
+    return WeekPublisher(table_name, terms).run(log, checkpoint)
+
+
 @dataclass(frozen=True)
 class WeekPublisher:
     """Publishes each week's snapshot once, from a stream of searches in order of receipt.

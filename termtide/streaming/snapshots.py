@@ -47,15 +47,15 @@ def drain_into_raw(warehouse: Warehouse, waiting: DataFrame, checkpoint: str) ->
     Spark's own file sink would hide every row that it did not write itself. This way raw stays an
     ordinary table, which batch loads and compaction can work on between two drains.
     """
-    appended, rejected = [], []
+    terms, appended, rejected = warehouse.terms, [], []
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         def append(table: Table, rows: DataFrame, name: str) -> int:
             memo_folder = f"{checkpoint}/appends/{batch_id}-{name}"
             return table.in_session(batch.sparkSession).ensure().append_once(rows, memo_folder)
 
-        appended.append(append(warehouse.raw, accepted_rows(batch, warehouse.terms), "accepted"))
-        rejected.append(append(warehouse.rejected, rejected_rows(batch, warehouse.terms), "rejected"))
+        appended.append(append(warehouse.raw, accepted_rows(batch, terms), "accepted"))
+        rejected.append(append(warehouse.rejected, rejected_rows(batch, terms), "rejected"))
 
     drain(waiting, apply_batch, checkpoint)
     warehouse.rejected.ensure()

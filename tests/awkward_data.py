@@ -45,7 +45,8 @@ MANUAL_WINDOWS = [
 ADDED_TERMS = ["free vpn", "vpnx", "VPN", "écoute", "~tilde", "zero day", "😀", "～"]
 TEXTS = [
     *["vpn", "hack", "cyber", "security", "wifi"] * 3,
-    *[" VPN ", "Wifi", "vpn\t", "\N{NO-BREAK SPACE}vpn", "free vpn", "free  vpn", "ÉCOUTE", "écoute"],
+    *[" VPN ", "Wifi", "vpn\t", "\N{NO-BREAK SPACE}vpn"],
+    *["free vpn", "free  vpn", "ÉCOUTE", "écoute"],
     *["proxy", "", "  ", None, 'a "b"\nc', "y" * 3000],
 ]
 DATE_TEXTS = [
@@ -169,7 +170,8 @@ def _searches(random: Random) -> list[tuple]:
     rows = []
     for search_id in range(4000):
         opening = datetime.combine(sunday(random.choice([-157, -156, 0, 1, 2, 5, 20, 21])), time())
-        searched = opening + random.choice([timedelta(0), -tick, timedelta(days=random.random() * 7)])
+        any_time = timedelta(days=random.random() * 7)
+        searched = opening + random.choice([timedelta(0), -tick, any_time])
         edge = opening + timedelta(days=random.choice([-30, 7, 8, 9, 10, 14]))
         received = random.choice([searched, searched, edge, edge - tick])
         received = min(received, datetime(2023, 6, 1))

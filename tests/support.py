@@ -78,7 +78,7 @@ def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
 
 
 def assert_same_rows(actual, expected) -> None:
-    """The two hold the same rows equally often, in any order; floats may differ in the last digits."""
+    """Both hold the same rows equally often, in any order; floats may differ in the last digits."""
     found, wanted = Counter(rows_of(actual)), Counter(rows_of(expected))
     extra = sorted((found - wanted).elements(), key=_exact_fields_first)
     missing = sorted((wanted - found).elements(), key=_exact_fields_first)

@@ -5,11 +5,11 @@ from __future__ import annotations
 import pytest
 
 from termtide import cli
+from termtide.plans.runs import ExtractFailed
 from termtide.registry import all_queries
 from termtide.sources.csv_snapshots import csv_header
 from termtide.sources.datasets import dataset_path
 from termtide.sources.sandbox import Sandbox
-from termtide.plans.runs import ExtractFailed
 from tests.support import assert_same_rows, sunday
 
 
@@ -37,8 +37,9 @@ def test_maintenance_leaves_a_sound_warehouse_as_it_is(sandbox, warehouse, landi
     run(sandbox, "csv", landing)
     loaded = warehouse.final.read().collect()
     assert run(sandbox, "reload", sunday(0), sunday(1)) == 0
-    for command in ("resume", "rebuild", "repair-staging", "merge-revisions", "replay", "history"):
-        assert run(sandbox, command) == 0
+    loads = ("resume", "resume --full", "rebuild", "replay", "history")
+    for command in (*loads, "repair-staging", "merge-revisions", "merge-files"):
+        assert run(sandbox, *command.split()) == 0
         assert_same_rows(warehouse.final.read(), loaded)
     assert warehouse.history.read().count() == len(loaded) == 5
 
@@ -70,6 +71,20 @@ def test_batch_and_streamed_loads_can_share_raw(sandbox, warehouse, tmp_path):
         run(sandbox, "weekly", tmp_path / "missing")
 
 
+def test_a_retry_with_new_only_passes_the_raw_check(sandbox):
+    waiting = dataset_path(sandbox.data_dir, "snapshot_rows")
+    assert [run(sandbox, "weekly", waiting, "--new-only", "--strict") for _ in range(2)] == [0, 0]
+
+
+def test_a_table_can_follow_a_landing_folder(spark, sandbox, tmp_path):
+    folder, table = str(tmp_path / "pulls"), sandbox.table_name("ranking")
+    sandbox.read("raw_interest").write.parquet(folder)
+    target = ["--table", table, "--checkpoint", str(tmp_path / "checkpoint")]
+    assert cli.main(["follow", "latest-ranking", folder, *target], spark) == 0
+    expected = all_queries()["latest_ranking"](spark, sandbox.data_dir)
+    assert_same_rows(spark.table(table).select(*expected.columns), expected)
+
+
 def test_queries_can_be_listed_and_run(spark, awkward_folder, tmp_path, capsys):
     cli.main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(all_queries())

@@ -24,7 +24,8 @@ def test_searcher_reach(spark, data_folder):
         )
         SELECT search_term, week.start_date,
             count(*) FILTER (seen.start_date = week.start_date), count(DISTINCT searcher_id)
-        FROM (SELECT DISTINCT search_term, start_date FROM seen) AS week JOIN seen USING (search_term)
+        FROM (SELECT DISTINCT search_term, start_date FROM seen) AS week
+        JOIN seen USING (search_term)
         WHERE seen.start_date BETWEEN week.start_date - 21 AND week.start_date
         GROUP BY ALL
     """
@@ -56,7 +57,9 @@ def assert_quantiles(row: tuple, shares: list[int]) -> None:
 
 
 def test_share_quantiles(spark, data_folder):
-    exact = "SELECT start_date, search_term, list(share) FROM weekly WHERE share NOT NULL GROUP BY ALL"
+    exact = """
+        SELECT start_date, search_term, list(share) FROM weekly WHERE share NOT NULL GROUP BY ALL
+    """
     estimated = sorted(rows_of(queries.approx_share_quantiles(spark, data_folder)))
     for row, truth in zip(estimated, sorted(sql_rows(data_folder, exact)), strict=True):
         assert row[:2] == truth[:2]

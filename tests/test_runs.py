@@ -104,8 +104,8 @@ def test_a_term_added_later_may_repeat_a_stored_rank(spark, warehouse):
 
 def test_a_retry_of_the_idempotent_extract_appends_nothing(spark, warehouse):
     loads = [steps.extract_new_snapshots(warehouse, waiting(spark, PULLS)) for _ in range(2)]
-    assert [load.count() for load in loads] == [5, 0]
-    assert_same_rows(warehouse.raw.read(), loads[0])
+    assert [(report.appended, rows.count()) for report, rows in loads] == [(5, 5), (0, 0)]
+    assert_same_rows(warehouse.raw.read(), loads[0][1])
 
 
 def test_a_backfill_equals_loading_week_by_week_and_a_restart_fills_the_rest(spark, sandbox):
@@ -172,7 +172,9 @@ def test_the_replay_equals_a_load_after_every_pull_day(spark, warehouse):
         (maintenance.repair_staging, "staging", "staged_interest"),
     ],
 )
-def test_deduplication_stores_what_it_reports_and_then_has_nothing_to_do(sandbox, job, layer, dataset):
+def test_deduplication_stores_what_it_reports_and_then_has_nothing_to_do(
+    sandbox, job, layer, dataset
+):
     warehouse = sandbox.warehouse()
     table = getattr(warehouse, layer)
     sandbox.copy(dataset, table)
@@ -212,3 +214,15 @@ def test_a_reload_touches_only_its_range(sandbox):
     assert written == [in_range.count()] * 2
     assert in_range.where(F.col("start_date") == unpulled_day).isEmpty()
     assert files_outside() == before
+
+
+def test_merging_small_files_keeps_every_row_and_leaves_tidy_dates_alone(spark, warehouse):
+    raw, late = warehouse.raw.ensure(), pull("Late", (1, 2, 3, 4, 90))
+    for rows in (PULLS, [late], [late], [late]):
+        raw.append(frame(spark, rows, "raw_interest"))
+    tidy_files = raw.files_by_partition()[sunday(1)]
+
+    assert [maintenance.merge_small_files(raw) for _ in range(2)] == [{sunday(0)}, set()]
+    files = raw.files_by_partition()
+    assert (len(files[sunday(0)]), files[sunday(1)]) == (1, tidy_files)
+    assert_same_rows(raw.read(), [*PULLS, *[late] * 3])

@@ -104,7 +104,9 @@ def test_a_revision_withdraws_an_alert_and_an_older_pull_does_not_restore_it(san
     assert pulls.maintain_lead_alerts(revised, *target).isEmpty()
 
 
-def test_each_snapshot_row_enters_raw_once_despite_a_stop(sandbox, warehouse, tmp_path, monkeypatch):
+def test_each_snapshot_row_enters_raw_once_despite_a_stop(
+    sandbox, warehouse, tmp_path, monkeypatch
+):
     landing, checkpoint = Landing(sandbox, tmp_path, "snapshot_rows"), sandbox.folder("checkpoint")
     stream = landing.deliver(*thirds("snapshot_rows"))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
@@ -115,7 +117,8 @@ def test_each_snapshot_row_enters_raw_once_despite_a_stop(sandbox, warehouse, tm
 
     accepted = sql_rows(sandbox.data_dir, "FROM accepted")
     assert_same_rows(warehouse.raw.read(), accepted)
-    assert warehouse.rejected.read().count() == sandbox.read("snapshot_rows").count() - len(accepted)
+    delivered = sandbox.read("snapshot_rows").count()
+    assert warehouse.rejected.read().count() == delivered - len(accepted)
     expected = run_sql(sandbox.data_dir, definition(queries.stream_ingest_available))
     assert_same_rows(warehouse.final.read(), expected)
 
