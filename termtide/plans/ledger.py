@@ -28,11 +28,9 @@ class Ledger:
     """The ledger as one run sees it. With ``full``, no earlier entry is trusted."""
 
     def __init__(self, warehouse: Warehouse, *, full: bool = False):
-        self._warehouse = warehouse
-        for table in warehouse.layers.values():
-            table.ensure()
+        self._warehouse = warehouse.ensure()
         # Listed before anything is promoted, so a file that appears later is not taken as loaded.
-        self._raw_files = warehouse.raw.files_by_partition()
+        self._raw_files = self._warehouse.raw.files_by_partition()
         self._settled = [] if full or not warehouse.ledger.exists() else self._valid_entries()
 
     def is_due(self) -> Column:

@@ -71,6 +71,7 @@ def run_load(
         logger.exception("the extract failed; promoting what raw already holds")
         failure = error
 
+    warehouse = warehouse.ensure()
     ledger = Ledger(warehouse, full=full)
     due = ledger.is_due() & _in_scope(scope)
     staged = steps.load_staging(warehouse, due)

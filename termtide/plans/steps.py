@@ -108,7 +108,7 @@ def load_staging(warehouse: Warehouse, due: Column | None = None) -> int:
     All of raw is read, so what an earlier run left behind is picked up. With ``due``, a predicate
     on ``start_date``, only those partitions of both tables are read.
     """
-    staging = warehouse.staging
+    staging = warehouse.staging.ensure()
     raw, stored = _read(warehouse.raw, due), _read(staging, due)
     new = unstaged_rows(raw, stored, warehouse.terms, staging.arrange)
     inserted = staging.append(new, arranged=True)
@@ -127,7 +127,7 @@ def insert_ranks(warehouse: Warehouse, staged: DataFrame, due: Column | None = N
     Stored ranks never change, so a term that joins a loaded window may repeat one. Start dates that
     are new to final need no comparison of keys, and are ranked and written in a single shuffle.
     """
-    final, terms = warehouse.final, warehouse.terms
+    final, terms = warehouse.final.ensure(), warehouse.terms
     stored = _read(final, due)
     known_date = F.isnotnull("start_date") & final.in_partitions(final.partitions())
     with partitioned_io(warehouse.spark):

@@ -24,6 +24,11 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("termtide").config(map=merged).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few rows, such as a report, as a table. Passed as Arrow, they need no Python workers."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
@@ -68,14 +73,15 @@ def partitioned_io(spark: SparkSession) -> AbstractContextManager[None]:
     tables compress so well that Spark's usual limit would let it broadcast millions of rows.
     """
     cores = str(spark.sparkContext.defaultParallelism)
-    return preferring(
-        spark,
-        {
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
-            "spark.sql.autoBroadcastJoinThreshold": "1m",
-        },
-    )
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+        "spark.sql.autoBroadcastJoinThreshold": "1m",
+    }
+    if is_local(spark):
+        # Spark's default would have a stream open 200 state stores on the one machine.
+        settings["spark.sql.shuffle.partitions"] = cores
+    return preferring(spark, settings)
 
 
 def small_files_io(spark: SparkSession) -> AbstractContextManager[None]:

@@ -51,7 +51,7 @@ class _Description(NamedTuple):
 
     is_partitioned: bool
     is_parquet: bool
-    managed_location: str | None
+    managed_location: str | None = None
 
 
 @dataclass(frozen=True)
@@ -62,6 +62,7 @@ class Table:
     name: str
     schema: StructType
     partition_by: str | None = "start_date"
+    _ensured: _Description | None = None
 
     def sibling(self, suffix: str, schema: StructType, partition_by: str | None = None) -> Table:
         """A table in the same database, named after this one."""
@@ -71,7 +72,7 @@ class Table:
 
     def in_session(self, spark: SparkSession) -> Table:
         """The same table as another session sees it, such as that of a micro-batch."""
-        return replace(self, spark=spark)
+        return Table(spark, self.name, self.schema, self.partition_by)
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
@@ -80,14 +81,18 @@ class Table:
         """Create the table if it is missing; else bring it up to date with earlier runs.
 
         An existing table keeps its rows and layout. Its file list is read anew, and whatever a
-        stopped write left behind is put right.
+        stopped write left behind is put right. The table that is returned is for one job's use: it
+        does not do any of this again.
         """
-        if self.exists():
-            self._recover()
-        else:
+        if self._ensured:
+            return self
+        if not self.exists():
             layout = f" PARTITIONED BY ({self.partition_by})" if self.partition_by else ""
             self._run("CREATE TABLE IF NOT EXISTS", f"({self._columns_ddl}) USING parquet{layout}")
-        return self
+            return replace(self, _ensured=_Description(bool(self.partition_by), is_parquet=True))
+        ensured = replace(self, _ensured=self._describe())
+        ensured._recover()
+        return ensured
 
     def drop(self) -> None:
         """Drop the table. Dropping a missing one is no error."""
@@ -322,6 +327,8 @@ class Table:
         return [row.partition for row in self._run("SHOW PARTITIONS").collect()]
 
     def _describe(self) -> _Description:
+        if self._ensured:
+            return self._ensured
         lines = self._run("DESCRIBE TABLE EXTENDED").collect()
         facts = {line.col_name: line.data_type for line in lines}
         outline = "\n".join(line.col_name for line in lines)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import copy
+
 from pyspark.sql import SparkSession
 
 from termtide.model import (
@@ -42,9 +44,18 @@ class Warehouse:
         self.raw = Table(spark, raw, raw_schema(terms))
         self.staging = Table(spark, staging, STAGING_SCHEMA)
         self.final = Table(spark, final, FINAL_SCHEMA)
-        self.layers = {"raw": self.raw, "staging": self.staging, "final": self.final}
         self.rejected = self.raw.sibling("rejected", rejected_schema(terms))
         self.quarantine = self.raw.sibling("quarantine", QUARANTINE_SCHEMA)
         self.refused = self.raw.sibling("refused", REFUSED_SCHEMA)
         self.history = self.final.sibling("history", HISTORY_SCHEMA, "start_date")
         self.ledger = self.final.sibling("ledger", LEDGER_SCHEMA)
+
+    @property
+    def layers(self) -> dict[str, Table]:
+        return {"raw": self.raw, "staging": self.staging, "final": self.final}
+
+    def ensure(self) -> Warehouse:
+        """The warehouse for one job's use, after :meth:`Table.ensure` on its three layers."""
+        ensured = copy.copy(self)
+        ensured.raw, ensured.staging, ensured.final = map(Table.ensure, self.layers.values())
+        return ensured

@@ -13,13 +13,15 @@ from termtide.sources.datasets import SCHEMAS, dataset_path
 from termtide.sources.tables import Table
 
 # A search or pull counts however late it comes, so state is never dropped and must not be held on
-# the executors' heaps. With a change log, a batch uploads only what it changed.
+# the executors' heaps. With a change log, a batch uploads only what it changed. These jobs end
+# before Spark's background upkeep of the state would run, so each commit does that and closes up.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
 }
 
 
@@ -30,7 +32,8 @@ def read_landed(
 
     A batch takes all new files, or at most ``files_per_batch`` of them.
     """
-    reader = spark.readStream.schema(schema)
+    # By default Spark ignores a new file whose timestamp is a week older than one it has seen.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

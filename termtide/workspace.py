@@ -11,6 +11,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from termtide.session import is_local
+
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
@@ -19,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(_CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError(f"set {_CHECKPOINT_DIR} to a folder that all executors share")
     own_folder = tempfile.mkdtemp(prefix="termtide-")
     atexit.register(shutil.rmtree, own_folder, ignore_errors=True)

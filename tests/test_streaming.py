@@ -155,3 +155,12 @@ def test_a_search_delivered_after_its_week_was_published_is_set_aside(spark, san
     published = publisher.run(stream, sandbox.folder("checkpoint"))
     assert rows_of(published) == [("Alpha", 100, 0, 0, 0, 0, *week(0))]
     assert [row.search_id for row in publisher.late(spark).read().collect()] == [3]
+
+
+def test_a_file_that_lands_with_an_old_timestamp_is_still_loaded(sandbox, warehouse, tmp_path):
+    landing, checkpoint = Landing(sandbox, tmp_path, "snapshot_rows"), sandbox.folder("checkpoint")
+    row = (1, "Alpha", 20, 20, 20, 20, 20, "2023-01-01", "2023-01-08", datetime(2023, 1, 8))
+    snapshots.drain_into_raw(warehouse, landing.deliver([row]), checkpoint)
+    stream = landing.deliver([row])
+    os.utime(tmp_path / "1.parquet", (1_600_000_000,) * 2)
+    assert snapshots.drain_into_raw(warehouse, stream, checkpoint) == Extracted(1, 0)
