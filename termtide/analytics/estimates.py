@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from termtide.functions.dates import week_number
 from termtide.functions.shares import leader, row_total, sorted_shares
-from termtide.functions.text import normalize_query
+from termtide.functions.text import normalize_query, term_at
 from termtide.model import DEFAULT_TERMS, Term, Terms
 from termtide.operators.reshape import Fields, aggregate_per_term, per_term
 from termtide.operators.searches import count_terms, once_each, tag_searches, weekly_counts
@@ -26,9 +26,8 @@ def searcher_reach(log: DataFrame, terms: Terms = DEFAULT_TERMS, precision: int
     weeks = tag_searches(known, terms, listed_only=True).groupBy("term_position", "start_date")
     sketches = weeks.agg(F.hll_sketch_agg("searcher_id", precision).alias("_sketch"))
     four_weeks = Window.partitionBy("term_position").orderBy(week_number()).rangeBetween(-3, 0)
-    labels = F.array(*map(F.lit, terms.labels))
     return sketches.select(
-        F.element_at(labels, F.col("term_position").cast("int")).alias("search_term"),
+        term_at("term_position", terms).alias("search_term"),
         "start_date",
         F.hll_sketch_estimate("_sketch").alias("searchers"),
         F.hll_sketch_estimate(F.hll_union_agg("_sketch").over(four_weeks)).alias("searchers_4w"),

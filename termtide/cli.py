@@ -20,6 +20,7 @@ from termtide.sources.datasets import SCHEMAS, waiting_snapshot_schema
 from termtide.sources.warehouse import Warehouse
 from termtide.streaming import pulls, searches, snapshots
 from termtide.streaming.files import read_landed
+from termtide.workspace import cleaning_up
 
 logger = logging.getLogger(__name__)
 
@@ -47,11 +48,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         for name, query in all_queries().items():
             print(f"{name:26s}{query.__doc__.splitlines()[0]}")
         return 0
-    try:
-        options.run(spark or get_session(), options)
-    except ChecksFailed as failure:
-        logger.error("%s", failure)
-        return EXIT_CHECK_FAILED
+    with cleaning_up():
+        try:
+            options.run(spark or get_session(), options)
+        except ChecksFailed as failure:
+            logger.error("%s", failure)
+            return EXIT_CHECK_FAILED
     return 0
 
 

@@ -22,6 +22,11 @@ def term_position(text: Column | str, terms: Terms) -> Column:
     return F.coalesce(F.array_position(wanted, normalize_query(text)), F.lit(0))
 
 
+def term_at(position: str, terms: Terms) -> Column:
+    """The label of the term at a :func:`term_position`; null for any other search."""
+    return F.get(F.array(*map(F.lit, terms.labels)), F.col(position).cast("int") - 1)
+
+
 def canonical_region(name: Column | str) -> Column:
     """The form that spellings of a region share if they differ only in case or spacing."""
     return F.lower(F.regexp_replace(F.trim(name), " {2,}", " "))

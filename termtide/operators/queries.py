@@ -7,9 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termtide.model import SCHEDULE_START, STAGING_KEY
+from termtide.model import SCHEDULE_START, STAGING_KEY, snapshot_schema
 from termtide.operators import keys, matching, pulls, ranking, reshape, searches
 from termtide.sources.datasets import read_dataset
+from termtide.sources.run_requests import judge_configurations
 
 
 def latest_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +56,19 @@ def combined_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return reshape.reported_shares(raw, read_dataset(spark, data_dir, "staged_interest"))
 
 
+def assign_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned search log: each search once, with the week and the term that it counts for."""
+    return searches.weekly_searches(read_dataset(spark, data_dir, "search_log"))
+
+
+def assign_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The searches per term and region in each requested date range, to see if it has enough."""
+    requests = judge_configurations(read_dataset(spark, data_dir, "run_requests"))
+    log = read_dataset(spark, data_dir, "search_log")
+    counts = searches.window_counts(log, requests.where("status = 'manual'"))
+    return counts.select(*snapshot_schema().names)
+
+
 def interest_by_region(spark: SparkSession, data_dir: str, min_volume: int = 3) -> DataFrame:
     """Weekly snapshots computed from the search log; regions below ``min_volume`` get zeros."""
     log = read_dataset(spark, data_dir, "search_log")

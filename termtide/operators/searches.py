@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from termtide.functions.dates import month_number, week_start
 from termtide.functions.shares import rank_in_row, row_total, whole_percent
-from termtide.functions.text import term_position
+from termtide.functions.text import term_at, term_position
 from termtide.model import DEFAULT_TERMS, RAW_KEY, WINDOW, Terms
 from termtide.operators.keys import drop_copies
 from termtide.operators.reshape import per_term
@@ -43,6 +43,18 @@ def once_each(searches: DataFrame, *columns: Column | str) -> DataFrame:
     return drop_copies(searches.select("search_id", *columns), ["search_id"])
 
 
+def weekly_searches(log: DataFrame, terms: Terms = DEFAULT_TERMS) -> DataFrame:
+    """Each located search once, with its week and its ``search_term``, null for other texts."""
+    tagged = tag_searches(located_searches(log), terms)
+    return once_each(tagged, "geoname", "term_position", "start_date").select(
+        "search_id",
+        "geoname",
+        term_at("term_position", terms).alias("search_term"),
+        "start_date",
+        F.date_add("start_date", 7).alias("end_date"),
+    )
+
+
 def count_terms(searches: DataFrame, group: Sequence[str], terms: Terms) -> DataFrame:
     """Per group of tagged searches, each term's number of distinct searches in its column."""
     counts = [

@@ -16,6 +16,7 @@ from termtide.operators.numbering import ROWS_PER_TASK, number_rows
 from termtide.operators.pulls import first_pull, newest_pull, newest_pulls
 from termtide.operators.ranking import rank_order
 from termtide.operators.reshape import Fields, aggregate_per_term, as_country
+from termtide.workspace import materialize
 
 
 def audit_ranks(final: DataFrame, ranks_per_task: int = 100_000) -> DataFrame:
@@ -66,10 +67,18 @@ def tie_break_differences(
     """The distinct staged rows that the old tie-break by label ranks differently from the rule.
 
     Prefixing the demoted term also demotes terms that merely contain it, and fails against terms
-    that start beyond ASCII. The default terms alone never differ.
+    that start beyond ASCII. Only the windows that hold such a term can differ, so only these are
+    ranked.
     """
-    label = legacy_sort_label("search_term", terms.demoted.label)
-    labelled = staging.distinct().withColumn("sort_label", label)
+    demoted, term = terms.demoted.label, F.col("search_term")
+    label = legacy_sort_label(term, demoted)
+    sorts_late = term >= legacy_sort_label(F.lit(demoted), demoted)
+    exposed = staging.where((term != demoted) & ((label != term) | sorts_late))
+    window = F.struct(*RANK_GROUP)
+    # Once saved, the windows have a known size, and if that is small staging needs no shuffle.
+    windows = materialize(exposed.select(window.alias("_window")).distinct())
+    rows = staging.join(windows, window == F.col("_window"), "left_semi")
+    labelled = materialize(rows.distinct()).withColumn("sort_label", label)
     orders = {
         "label_rank": [F.desc_nulls_last("search_term_interest"), F.asc("sort_label")],
         "rule_rank": rank_order(terms),

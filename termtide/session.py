@@ -15,6 +15,8 @@ _SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One run generates more classes than the default cache holds, and would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

@@ -73,9 +73,10 @@ def parse_lines(lines: DataFrame, terms: Terms = DEFAULT_TERMS) -> DataFrame:
     return typed.withColumn("reason", reason).select(*columns)
 
 
-def good_records(parsed: DataFrame) -> DataFrame:
-    """The raw rows among parsed lines."""
-    return parsed.where("reason IS NULL").drop(*QUARANTINE_SCHEMA.names)
+def good_records(parsed: DataFrame, *, with_origin: bool = False) -> DataFrame:
+    """The raw rows among parsed lines, if asked for with their ``file_name`` and ``line_no``."""
+    records = parsed.where("reason IS NULL").drop("reason", "line_text")
+    return records if with_origin else records.drop("file_name", "line_no")
 
 
 def bad_lines(parsed: DataFrame) -> DataFrame:

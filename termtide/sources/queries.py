@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termtide.sources import exports, run_requests, snapshots
+from termtide.sources import csv_snapshots, exports, landing, run_requests, snapshots
 from termtide.sources.datasets import read_dataset
 from termtide.workspace import fresh_folder
 
@@ -22,6 +22,12 @@ def rejected_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.rejected_rows(read_dataset(spark, data_dir, "snapshot_rows"))
 
 
+def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the CSV load: the good records, each with the file and line it came from."""
+    lines = landing.split_lines(read_dataset(spark, data_dir, "snapshot_files"))
+    return csv_snapshots.good_records(csv_snapshots.parse_lines(lines), with_origin=True)
+
+
 def resolve_run_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validated window and timeframe text of every run request."""
     return run_requests.resolve_windows(read_dataset(spark, data_dir, "run_requests"))

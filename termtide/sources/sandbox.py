@@ -10,13 +10,14 @@ from termtide.model import DEFAULT_TERMS, Terms
 from termtide.sources.datasets import read_dataset
 from termtide.sources.tables import Table
 from termtide.sources.warehouse import Warehouse
-from termtide.workspace import fresh_folder
+from termtide.workspace import fresh_folder, on_cleanup
 
 
 class Sandbox:
     """A new, empty database in working storage, beside the tables of ``data_dir``.
 
-    Results read lazily from its tables, so it stays until :meth:`drop` is called.
+    Results read lazily from its tables, so it stays until :meth:`drop` is called or an enclosing
+    :func:`~termtide.workspace.cleaning_up` block ends.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
@@ -25,6 +26,7 @@ class Sandbox:
         self.database = f"termtide_{uuid.uuid4().hex}"
         self._folder = fresh_folder(spark, "sandbox")
         spark.sql(f"CREATE DATABASE {self.database} LOCATION :folder", {"folder": self._folder})
+        on_cleanup(self.drop)
 
     def read(self, dataset: str) -> DataFrame:
         """A table of the data folder."""

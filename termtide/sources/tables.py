@@ -28,12 +28,11 @@ from termtide.model import DATE
 from termtide.operators.keys import absent_rows
 from termtide.session import overriding, partitioned_io
 from termtide.workspace import (
-    cached,
+    cleaning_up,
     count_children,
     fresh_folder,
     materialize,
     path_exists,
-    scratch_folder,
     touch,
 )
 
@@ -227,7 +226,8 @@ class Table:
         is touched. If the run stops after that, the next :meth:`ensure` applies the journal again.
         """
         self._require_partitioned()
-        with scratch_folder(self.spark, "journal") as folder, partitioned_io(self.spark):
+        with cleaning_up(), partitioned_io(self.spark):
+            folder = fresh_folder(self.spark, "journal")
             saved = materialize(self._conform(rows, self.schema), folder)
             with self._journaled(folder):
                 return self.overwrite_partitions(saved, partitions)
@@ -260,7 +260,8 @@ class Table:
         if not self.partitions():
             self.append(to_rows(self.arrange(changes)), arranged=True)
             return
-        with cached(changes):
+        with cleaning_up():
+            changes = materialize(changes)
             if touched := self.partitions_of(changes):
                 untouched = absent_rows(self.read(touched), changes, key)
                 current = to_rows(changes).select(*self.schema.names)

@@ -6,8 +6,9 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,8 @@ from termtide.session import is_local
 
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_cleanups: ContextVar[list[Callable[[], None]]] = ContextVar("cleanups")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session may do without one being set."""
@@ -31,16 +34,31 @@ def shared_folder(spark: SparkSession) -> str:
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """The URI of a folder in working storage that nothing has used yet."""
-    return qualified(spark, f"{shared_folder(spark)}/termtide-{purpose}-{uuid.uuid4().hex}")
+    folder = qualified(spark, f"{shared_folder(spark)}/termtide-{purpose}-{uuid.uuid4().hex}")
+    filesystem, path = _open(spark, folder)
+    on_cleanup(lambda: filesystem.delete(path, True))
+    return folder
 
 
 @contextmanager
-def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """A fresh folder that is removed if the block succeeds, and kept for recovery if it fails."""
-    folder = fresh_folder(spark, purpose)
-    yield folder
-    filesystem, path = _open(spark, folder)
-    filesystem.delete(path, True)
+def cleaning_up() -> Iterator[None]:
+    """Give back the working storage taken inside the block, unless a failure may still need it.
+
+    Results that read lazily from that storage must be used up inside the block.
+    """
+    cleanups = []
+    token = _cleanups.set(cleanups)
+    try:
+        yield
+    finally:
+        _cleanups.reset(token)
+    for cleanup in reversed(cleanups):
+        cleanup()
+
+
+def on_cleanup(cleanup: Callable[[], None]) -> None:
+    """Have the innermost :func:`cleaning_up` block, if there is one, call this at its end."""
+    _cleanups.get([]).append(cleanup)
 
 
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from termtide import cli
@@ -91,3 +93,14 @@ def test_queries_can_be_listed_and_run(spark, awkward_folder, tmp_path, capsys):
     output = str(tmp_path / "board")
     cli.main(["query", "rank_board", awkward_folder, "--output", output], spark)
     assert_same_rows(spark.read.parquet(output), all_queries()["rank_board"](spark, awkward_folder))
+
+
+def test_a_command_leaves_neither_a_database_nor_working_files(spark, awkward_folder, tmp_path):
+    def leftovers() -> set:
+        working_storage = Path(spark.conf.get("spark.checkpoint.dir"))
+        return {*working_storage.iterdir(), *spark.sql("SHOW DATABASES").collect()}
+
+    before, output = leftovers(), str(tmp_path / "repaired")
+    assert cli.main(["query", "repair_staging", awkward_folder, "--output", output], spark) == 0
+    assert leftovers() == before
+    assert not spark.read.parquet(output).isEmpty()

@@ -19,6 +19,7 @@ from termtide.operators.ranking import rank_pulls, rank_terms
 from termtide.operators.reshape import unpivot_terms
 from termtide.operators.versions import rank_versions, ranking_as_of
 from termtide.quality.audits import audit_ranks, tie_break_differences
+from termtide.session import overriding
 from tests.support import assert_same_rows, frame, pull, rows_of, sunday, week
 
 
@@ -166,3 +167,14 @@ def test_the_rank_audit_does_not_depend_on_its_blocks(sandbox):
             expected.append((*group, len(rows), *faults))
     for ranks_per_task in (2, 1_000):
         assert_same_rows(audit_ranks(final, ranks_per_task), expected)
+
+
+def test_ranking_by_date_gives_each_task_few_dates_and_splits_a_crowded_one(spark):
+    ordinary = [(f"Region {n % 20}", "vpn", n, *week(n // 20)) for n in range(800)]
+    crowded = [(f"Region {n // 2}", f"term {n % 2}", n, *week(5)) for n in range(800)]
+    ranked = rank_terms(frame(spark, ordinary + crowded, STAGING_SCHEMA), by_date=True)
+    assert_same_rows(ranked, ranked_by_hand(ordinary + crowded))
+    with overriding(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        files = rows_of(ranked.select("start_date", F.spark_partition_id()).distinct())
+    assert len(files) < 40 + 8
+    assert sum(day == sunday(5) for day, _ in files) >= 4

@@ -17,6 +17,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from termtide.definitions import definition
+from termtide.operators.keys import drop_copies
 from termtide.plans.steps import Extracted
 from termtide.sources.datasets import SCHEMAS
 from termtide.sources.sandbox import Sandbox
@@ -164,3 +165,16 @@ def test_a_file_that_lands_with_an_old_timestamp_is_still_loaded(sandbox, wareho
     stream = landing.deliver([row])
     os.utime(tmp_path / "1.parquet", (1_600_000_000,) * 2)
     assert snapshots.drain_into_raw(warehouse, stream, checkpoint) == Extracted(1, 0)
+
+
+def test_copies_in_a_stream_collapse_before_they_reach_the_state(sandbox, tmp_path):
+    monday = datetime(2023, 1, 2)
+    copied, other = (1, monday, monday, "Alpha", None, "vpn"), (2, None, monday, None, 7, None)
+    stream = Landing(sandbox, tmp_path, "search_log").deliver([copied] * 30_000, [copied, other])
+    writer = drop_copies(stream, ["search_id"]).writeStream.trigger(availableNow=True)
+    query = writer.start(sandbox.folder("out"), checkpointLocation=sandbox.folder("checkpoint"))
+    query.awaitTermination()
+
+    assert_same_rows(sandbox.spark.read.parquet(sandbox.folder("out")), [copied, other])
+    (state,) = query.recentProgress[0].stateOperators
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10
