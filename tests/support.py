@@ -91,7 +91,10 @@ def assert_matches_definition(spark: SparkSession, query: Callable, data_dir: st
     actual, expected = query(spark, data_dir).toArrow(), run_sql(data_dir, definition(query))
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
-    assert_same_rows(actual, expected)
+    # Most results are identical, which Arrow can tell without making Python values of them.
+    order = [(name, "ascending") for name in expected.schema.names]
+    if actual.sort_by(order).columns != expected.sort_by(order).columns:
+        assert_same_rows(actual, expected)
 
 
 def _exact_fields_first(row: tuple) -> tuple:
