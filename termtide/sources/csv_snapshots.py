@@ -36,7 +36,7 @@ def csv_header(terms: Terms = DEFAULT_TERMS) -> str:
 
 
 def parse_lines(lines: DataFrame, terms: Terms = DEFAULT_TERMS) -> DataFrame:
-    """Judge numbered lines: the quarantine columns, with a null ``reason`` if good, and raw's.
+    """Parse numbered lines: the quarantine columns, with a null ``reason`` if good, and raw's.
 
     A file with a wrong first line gives only that line, with the reason ``header``. In the other
     files each further non-empty line is a record. The first of its faults is its reason: ``fields``
