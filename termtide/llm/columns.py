@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -34,6 +35,17 @@ def uniform(*values: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(2**53)
 
 
+def constant(value: object, data_type: str) -> Column:
+    """A nested literal, passed to the JVM in one piece."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def constant_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
+    """A few rows as a table that needs no Python on the executors."""
+    listed = constant(rows, f"array<struct<{schema}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(listed))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once, even if ``body`` uses it inside a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
@@ -57,6 +69,12 @@ def with_outputs(rows: DataFrame, value: Column, outputs: Outputs) -> DataFrame:
     return computed.withColumns(dict(outputs(F.col(name)))).drop(name)
 
 
+def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Select costly columns ahead of an explode, which would work them out for each of its rows."""
+    named = [column.alias(name) for name, column in columns.items()]
+    return rows.select(F.inline(F.array(F.struct(*named))))
+
+
 def fields(*names: str) -> Outputs:
     """Outputs that are fields of a struct, under their own names."""
     return lambda value: {name: value[name] for name in names}

@@ -1,12 +1,13 @@
 """Identifying licence families by paragraph, with a sparse logistic regression and templates.
 
-A paragraph's features are its distinct words and pairs of words. The model is a small table of
-those that it knows, so scoring is a join and a sum, and no text is shuffled.
+A paragraph's features are its distinct words and pairs of words, with all numbers read as 0. The
+model is a small table of those that it knows, so scoring is a join and a sum, and no text is
+shuffled.
 """
 
 from __future__ import annotations
 
-import json
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -15,7 +16,16 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termtide.llm.columns import fields, let, text_of, uniform, with_outputs
+from termtide.llm.columns import (
+    computed_once,
+    constant,
+    constant_table,
+    fields,
+    let,
+    text_of,
+    uniform,
+    with_outputs,
+)
 from termtide.llm.license_texts import LOOK_ALIKES, TEMPLATES
 from termtide.workspace import materialize
 
@@ -29,7 +39,7 @@ _PARAGRAPH_BREAK = r"\n(?<![\p{L}\p{N},]\r?\n)\s*"
 _TOKEN = r"[\p{L}\p{N}]+"
 
 # These say nothing alone or paired with each other, and would make every paragraph a candidate.
-_STOP_WORDS = "a an and any are as at be by for in is it of on or that the this to was with".split()
+_STOP_WORDS = "0 a an and any are as at be by for in is it of on or that the this to was with".split()
 
 _VARIANTS = 48
 _TEMPERATURES = [2 ** (step / 4) for step in range(-8, 9)]
@@ -39,16 +49,15 @@ _TEMPERATURES = [2 ** (step / 4) for step in range(-8, 9)]
 class LicenseModel:
     """A fitted classifier. Class 0 is :data:`UNKNOWN`.
 
-    For each of the ``grams``, ``weights`` has a weight per class and ``holders`` the numbers of the
-    templates that hold it. ``templates`` has the class and the number of n-grams of each template.
+    ``weights`` has a weight per class for each of the ``grams``. ``templates`` has each class's
+    templates, as the ``feature`` number and the ``share`` of each of their pairs of words.
     """
 
     classes: Sequence[str]
     grams: Sequence[str]
     weights: Sequence[Sequence[float]]
-    holders: Sequence[Sequence[int]]
     intercepts: Sequence[float]
-    templates: Sequence[tuple[int, int]]
+    templates: Sequence[Sequence[Sequence[dict]]]
     temperature: float = 1.0
     threshold: float = 0.5
 
@@ -68,18 +77,15 @@ def fit_license_model(
     classes = [UNKNOWN, *templates]
     texts = [(label, text) for label, own in enumerate(templates.values(), 1) for text in own]
     texts += [(0, text) for text in (*look_alikes, "")]
-    listed = _constant(
-        [{"number": n, "label": label, "text": text} for n, (label, text) in enumerate(texts)],
-        "array<struct<number int, label int, text string>>",
-    )
-    originals = _one_row(spark).select(F.inline(listed))
+    listed = [{"number": n, "label": label, "text": text} for n, (label, text) in enumerate(texts)]
+    originals = constant_table(spark, listed, "number int, label int, text string")
     originals = originals.select("number", "label", _tokens(F.col("text")).alias("tokens"))
 
     known = originals.select("label", _informative(_grams(F.col("tokens"))).alias("grams")).collect()
-    holders: dict[str, list[int]] = {}
-    for number, (label, grams) in enumerate(known):
+    holders = defaultdict(set)
+    for label, grams in known:
         for gram in grams:
-            holders.setdefault(gram, []).extend([number] if label else [])
+            holders[gram].add(label)
     if len(holders) > MAX_GRAMS:
         raise ValueError(f"the texts have {len(holders)} n-grams; at most {MAX_GRAMS} are allowed")
 
@@ -94,9 +100,8 @@ def fit_license_model(
         classes=classes,
         grams=list(holders),
         weights=regression.coefficientMatrix.toArray().T.tolist(),
-        holders=list(holders.values()),
         intercepts=regression.interceptVector.toArray().tolist(),
-        templates=[(label, len(grams)) for label, grams in known if label],
+        templates=_weighted_templates(known, holders, len(classes)),
     )
     return _calibrated(model, variants.where(held_out), false_alarms)
 
@@ -113,25 +118,25 @@ def classify_paragraphs(
 
     The columns are the id, ``paragraph`` (from 0), ``family``, its calibrated ``probability``,
     ``similarity``, the greatest share of one of the family's templates that the paragraph contains,
-    and ``confirmed``, which asks for ``min_similarity``. Of equally likely families the first wins.
+    and ``confirmed``, which asks for ``min_similarity``. Templates are compared by pairs of words,
+    each weighing the more the fewer classes use it. Of equally likely families the first wins.
     Null and empty texts have no paragraphs, repeated rows count once, and an id may be null.
     """
-    paragraphs = docs.select(
-        F.col(doc_id).alias("id"),
-        F.xxhash64(text).alias("content"),
-        F.split(text_of(text), _PARAGRAPH_BREAK).alias("paragraphs"),
+    paragraphs = computed_once(
+        docs,
+        id=F.col(doc_id),
+        content=F.xxhash64(text),
+        paragraphs=F.split(text_of(text), _PARAGRAPH_BREAK),
     ).select("id", "content", F.posexplode("paragraphs").alias("paragraph", "text"))
     described = paragraphs.withColumn("grams", _grams(_tokens(F.col("text")))).drop("text")
     named = _predicted(_scored(described, model), model).where(F.col("chance") > model.threshold)
 
-    own = F.filter(_template_table(model), lambda template: template["label"] == F.col("family"))
-    shares = F.transform(
-        own,
-        lambda template: F.try_divide(
-            F.size(F.filter("templates", lambda number: number == template["number"])),
-            template["size"],
-        ),
-    )
+    def contained(template: Column) -> Column:
+        found = F.filter(template, lambda pair: F.array_contains("features", pair["feature"]))
+        return F.round(F.aggregate(found, F.lit(0.0), lambda total, pair: total + pair["share"]), 9)
+
+    templates = constant(model.templates, "array<array<array<struct<feature int, share double>>>>")
+    shares = F.transform(templates[F.col("family")], contained)
     return named.withColumn("similarity", F.array_max(shares)).select(
         F.col("id").alias(doc_id),
         "paragraph",
@@ -172,9 +177,19 @@ def scan_licenses(
     )
 
 
+def _weighted_templates(known: list, holders: Mapping[str, set[int]], classes: int) -> list[list]:
+    numbers, templates = {gram: n for n, gram in enumerate(holders)}, [[] for _ in range(classes)]
+    for label, grams in known:
+        pairs = {numbers[gram]: 1 / len(holders[gram]) for gram in grams if " " in gram}
+        total = sum(pairs.values())
+        if label:
+            templates[label].append([{"feature": n, "share": w / total} for n, w in pairs.items()])
+    return templates
+
+
 def _tokens(text: Column) -> Column:
     spelled = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
-    return F.regexp_extract_all(spelled, F.lit(_TOKEN), 0)
+    return F.regexp_extract_all(F.regexp_replace(spelled, "[0-9]+", "0"), F.lit(_TOKEN), 0)
 
 
 def _grams(tokens: Column) -> Column:
@@ -206,26 +221,23 @@ def _variants(originals: DataFrame) -> DataFrame:
 
 
 def _scored(rows: DataFrame, model: LicenseModel) -> DataFrame:
-    """Replace ``grams`` by ``logits`` and by ``templates``, which has a number per shared n-gram.
+    """Replace ``grams`` by ``features``, the numbers of the known ones, and their ``logits``.
 
     The other columns must identify a row. Rows without any known n-gram drop out.
     """
     keys = [name for name in rows.columns if name != "grams"]
-    vocabulary = _one_row(rows.sparkSession).select(
-        F.posexplode(_constant(model.grams, "array<string>")).alias("feature", "gram")
-    )
+    listed = [{"feature": number, "gram": gram} for number, gram in enumerate(model.grams)]
+    vocabulary = constant_table(rows.sparkSession, listed, "feature int, gram string")
     hits = rows.select(*keys, F.explode("grams").alias("gram")).join(F.broadcast(vocabulary), "gram")
     sparse = hits.groupBy(*keys).agg(F.sort_array(F.collect_set("feature")).alias("features"))
 
-    weights = _constant(model.weights, "array<array<double>>")
-    holders = _constant(model.holders, "array<array<int>>")
+    weights = constant(model.weights, "array<array<double>>")
     logits = F.aggregate(
         "features",
-        _constant(model.intercepts, "array<double>"),
+        constant(model.intercepts, "array<double>"),
         lambda total, feature: F.zip_with(total, weights[feature], lambda sum_, term: sum_ + term),
     )
-    templates = F.flatten(F.transform("features", lambda feature: holders[feature]))
-    return sparse.select(*keys, logits.alias("logits"), templates.alias("templates"))
+    return sparse.withColumn("logits", logits)
 
 
 def _softmax(logits: Column, label: Column, temperature: Column | float) -> Column:
@@ -263,20 +275,3 @@ def _calibrated(model: LicenseModel, held_out: DataFrame, false_alarms: float) -
     alarms = _predicted(scored.where("label = 0"), model)
     passed_by_few = alarms.agg(F.percentile("chance", 1 - false_alarms)).first()[0]
     return replace(model, threshold=max(model.threshold, passed_by_few or 0))
-
-
-def _template_table(model: LicenseModel) -> Column:
-    rows = [
-        {"number": number, "label": label, "size": size}
-        for number, (label, size) in enumerate(model.templates)
-    ]
-    return _constant(rows, "array<struct<number int, label int, size int>>")
-
-
-def _constant(value: object, data_type: str) -> Column:
-    """A nested literal, passed to the JVM in one piece."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
-
-
-def _one_row(spark: SparkSession) -> DataFrame:
-    return spark.range(1, numPartitions=1)
