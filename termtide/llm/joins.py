@@ -51,14 +51,13 @@ def skew_join(
     return dealt.join(repeated, [key, salt], how).drop(salt)
 
 
-def attach(
-    rows: DataFrame, key: Column, table: DataFrame, outputs: Outputs, how: str = "left"
-) -> DataFrame:
+def attach(rows: DataFrame, key: Column, table: DataFrame, outputs: Outputs) -> DataFrame:
     """Add the columns that ``outputs`` makes of the row of ``table`` whose ``key`` column matches.
 
     That row is passed as a struct, null if there is none, so its names never meet the caller's.
     """
-    found = spare_name(rows, "found")
-    packed = table.select(F.struct("*").alias(found))
-    joined = rows.join(packed, key == F.col(found)["key"], how)
-    return joined.withColumns(dict(outputs(F.col(found)))).drop(found)
+    wanted, found = spare_name(rows, "wanted"), spare_name(rows, "found")
+    # The key becomes a column first, so that what it is made of need not go through the shuffle.
+    keyed, packed = rows.withColumn(wanted, key), table.select(F.struct("*").alias(found))
+    joined = keyed.join(packed, F.col(wanted) == F.col(found)["key"], "left")
+    return joined.withColumns(dict(outputs(F.col(found)))).drop(wanted, found)

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termtide.llm.columns import WORD, fingerprint, let, text_of
+from termtide.llm.columns import WORD, computed_once, fingerprint, let, text_of
 from termtide.llm.joins import attach, skew_join
 from termtide.llm.text_statistics import with_text_statistics
 from termtide.workspace import materialize
@@ -80,17 +80,17 @@ def remove_frequent_lines(
 
 
 def _hashed_lines(docs: DataFrame, document: Column, host: Column, text: Column) -> DataFrame:
-    split = docs.select(
-        document.alias("key"),
-        F.monotonically_increasing_id().alias("row"),
-        F.xxhash64(host).alias("host"),
-        F.split(text, "\n").alias("lines"),
-    ).select("key", "row", "host", F.posexplode("lines").alias("number", "text"))
+    split = computed_once(
+        docs,
+        key=document,
+        host=F.xxhash64(host),
+        lines=F.split(text, "\n"),
+    ).select("key", "host", F.posexplode("lines").alias("number", "text"))
     letters = F.lower(F.regexp_replace("text", r"[^\p{L}\p{M}]+", ""))
     normalised = let(letters, lambda found: F.when(found != "", found).otherwise(F.col("text")))
     return split.where(F.col("text").rlike(WORD)).select(
         "key",
-        "row",
+        F.monotonically_increasing_id().alias("row"),
         "host",
         "number",
         F.xxhash64("host", normalised).alias("line"),
