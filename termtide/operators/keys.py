@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_MAX_SLOTS = 36
+_COUNTERS_PER_ROW = 32
 
 
 def key_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -28,23 +28,24 @@ def count_duplicates(
     """For each value of the key column ``per``, the ``row_count`` and the ``duplicate_keys``.
 
     ``usual`` lists the values that some key columns mostly take. Keys that differ only in those
-    are counted side by side in one row, which shrinks the shuffle by the number of terms. Any other
-    key keeps a row of its own, so the counts are exact whatever the values are.
+    are counted side by side, 32 to a row, which shrinks the shuffle by up to the number of terms.
+    Any other key keeps a row of its own, so the counts are exact whatever the values are.
     """
     folded = [column for column in key if column in usual]
     slots = math.prod(len(usual[column]) for column in folded)
-    if slots > _MAX_SLOTS:
-        folded, slots = [], 1
 
     slot = F.lit(0)
     for column in folded:
         position = F.array_position(F.array(*map(F.lit, usual[column])), F.col(column))
         slot = slot * len(usual[column]) + F.nullif(position, F.lit(0)) - 1
     group = [F.when(F.isnull("_slot"), F.col(c)) if c in folded else c for c in key]
-    counters = {f"_{number}": f"count_if(_slot <=> {number})" for number in [*range(slots), "null"]}
+    counters = {
+        f"_{number}": f"count_if(_slot % {_COUNTERS_PER_ROW} <=> {number})"
+        for number in [*range(min(slots, _COUNTERS_PER_ROW)), "null"]
+    }
     side_by_side = (
         rows.withColumn("_slot", slot)
-        .groupBy(*group)
+        .groupBy(*group, F.expr(f"_slot div {_COUNTERS_PER_ROW}"))
         .agg(*[F.expr(f"{count} AS {name}") for name, count in counters.items()])
     )
     repeats = [f"int({name} > 1)" for name in counters]

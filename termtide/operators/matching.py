@@ -20,19 +20,25 @@ def match_staging(pulls: DataFrame, staging: DataFrame, terms: Terms = DEFAULT_T
     """Pulls, one per ``country`` and window, each with a summary of its staged rows.
 
     :func:`stored_rows` and :func:`stored_share_differs` read the summary of one term, and
-    ``unlisted_rows`` counts the window's staged rows of all other terms.
+    ``unlisted_rows`` counts the window's staged rows of all other terms. ``lacks_terms`` tells
+    whether any listed term has no staged row.
     """
     position = F.array_position(F.array(*map(F.lit, terms.labels)), F.col("search_term"))
     summaries = [part for n, term in enumerate(terms, start=1) for part in _summarize(term, n)]
+    # One column for all terms, from aggregates of its own. A condition that named a column per term
+    # would take exponentially long to plan, as the optimizer tries every combination of aliases.
+    present = ", ".join(f"bool_or(_position <=> {n})" for n in range(1, len(terms) + 1))
+    complete = F.expr(f"array_min(array({present})) AS _complete")
     stored = (
         staging.withColumn("_position", position)
         .groupBy(*RANK_GROUP)
-        .agg(F.expr("count_if(_position = 0) AS unlisted_rows"), *summaries)
+        .agg(F.expr("count_if(_position = 0) AS unlisted_rows"), *summaries, complete)
     )
     joined = as_country(pulls).join(stored, list(RANK_GROUP), "left")
     verdicts = [part for term in terms for part in _compare(term)]
     unlisted = F.zeroifnull("unlisted_rows").alias("unlisted_rows")
-    return joined.select(*RANK_GROUP, *terms.columns, unlisted, *verdicts)
+    lacks_terms = F.expr("_complete IS NOT TRUE AS lacks_terms")
+    return joined.select(*RANK_GROUP, *terms.columns, unlisted, lacks_terms, *verdicts)
 
 
 def stored_rows(term: Term) -> Column:
@@ -55,8 +61,7 @@ def unstaged_rows(
 
     ``arrange`` may shuffle the pulls concerned to their writers while they are still wide.
     """
-    matched = match_staging(newest_pulls(raw, terms), staging, terms)
-    incomplete = matched.where(F.array_contains(F.array(*map(stored_rows, terms)), 0))
+    incomplete = match_staging(newest_pulls(raw, terms), staging, terms).where("lacks_terms")
 
     def candidate(term: Term) -> Fields:
         return {"search_term_interest": term.column, "_absent": stored_rows(term) == 0}
