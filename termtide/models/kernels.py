@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
+import pyarrow as pa
 
 _LEAF_POINTS = 128
-_MAX_NEWTON_STEPS = 200
 
 
 def best_cuts(values: np.ndarray, lengths: np.ndarray, penalty: float) -> list[list[int]]:
@@ -35,7 +37,7 @@ def best_cuts(values: np.ndarray, lengths: np.ndarray, penalty: float) -> list[l
     return bounds
 
 
-def bradley_terry(wins: np.ndarray) -> np.ndarray:
+def bradley_terry(wins: np.ndarray, max_steps: int = 200) -> np.ndarray:
     """The likeliest strengths, summing to 1, for a stack of matrices of row-over-column wins.
 
     Newton's method on the log strengths needs a few dozen steps even for one-sided records, on
@@ -43,7 +45,7 @@ def bradley_terry(wins: np.ndarray) -> np.ndarray:
     """
     losses = wins.transpose(0, 2, 1)
     log_strength = np.zeros(wins.shape[:2])
-    for _ in range(_MAX_NEWTON_STEPS):
+    for _ in range(max_steps):
         beats = 1 / (1 + np.exp(log_strength[:, None, :] - log_strength[:, :, None]))
         beaten = beats.transpose(0, 2, 1)
         gradient = (wins * beaten - losses * beats).sum(axis=2)
@@ -54,27 +56,35 @@ def bradley_terry(wins: np.ndarray) -> np.ndarray:
         size = np.abs(step).max(axis=1, keepdims=True, initial=0)
         log_strength[:, 1:] += step / np.maximum(size, 1)
         if size.max(initial=0) < 1e-11:
-            break
-    strength = np.exp(log_strength - log_strength.max(axis=1, keepdims=True))
-    return strength / strength.sum(axis=1, keepdims=True)
+            strength = np.exp(log_strength - log_strength.max(axis=1, keepdims=True))
+            return strength / strength.sum(axis=1, keepdims=True)
+    raise RuntimeError(f"the strengths did not converge in {max_steps} steps")
+
+
+def matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    """A column of one or more equally long lists, as rows."""
+    return vectors.combine_chunks().flatten().to_numpy().reshape(len(vectors), -1)
+
 
+class Cells(NamedTuple):
+    """Space cut into boxes. Node 1 is the whole space, and node n splits into 2n and 2n + 1."""
 
-class Cells:
-    """Space cut into 2^``depth`` boxes that hold equal parts of a sample, by median splits."""
+    axis: np.ndarray
+    threshold: np.ndarray
 
-    def __init__(self, sample: np.ndarray, depth: int):
-        self.depth = depth
-        # Node 1 is the whole space, and node n splits into 2n and 2n + 1.
-        self._axis = np.zeros(2**depth, dtype=int)
-        self._threshold = np.zeros(2**depth)
+    @classmethod
+    def cut(cls, sample: np.ndarray, depth: int) -> Cells:
+        """2^``depth`` boxes that hold equal parts of a sample, by median splits."""
+        axis, threshold = np.zeros(2**depth, dtype=int), np.zeros(2**depth)
         parts = {1: sample}
         for node in range(1, 2**depth):
             part = parts.pop(node)
             if len(part):
-                self._axis[node] = part.var(axis=0).argmax()
-                self._threshold[node] = np.median(part[:, self._axis[node]])
-            above = part[:, self._axis[node]] > self._threshold[node]
+                axis[node] = part.var(axis=0).argmax()
+                threshold[node] = np.median(part[:, axis[node]])
+            above = part[:, axis[node]] > threshold[node]
             parts[2 * node], parts[2 * node + 1] = part[~above], part[above]
+        return cls(axis, threshold)
 
     def locate(self, points: np.ndarray) -> np.ndarray:
         """The cell of each point."""
@@ -84,21 +94,21 @@ class Cells:
         """Point indexes and cells: each point's own cell, then all others within its radius."""
         index, node = np.arange(len(points)), np.ones(len(points), dtype=np.int64)
         gaps = np.zeros_like(points)
-        for _ in range(self.depth):
-            offset = points[index, self._axis[node]] - self._threshold[node]
+        for _ in range(len(self.axis).bit_length() - 1):
+            offset = points[index, self.axis[node]] - self.threshold[node]
             far_gaps = gaps.copy()
-            far_gaps[np.arange(len(node)), self._axis[node]] = offset
+            far_gaps[np.arange(len(node)), self.axis[node]] = offset
             crosses = np.linalg.norm(far_gaps, axis=1) < radius[index]
             near = 2 * node + (offset > 0)
             index = np.concatenate([index, index[crosses]])
             node = np.concatenate([near, near[crosses] ^ 1])
             gaps = np.concatenate([gaps, far_gaps[crosses]])
-        return index, node - 2**self.depth
+        return index, node - len(self.axis)
 
 
 def nearest(members: np.ndarray, queries: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Distances and indexes of each query's ``count`` nearest members, padded with inf and -1."""
-    cells = Cells(members, (len(members) // _LEAF_POINTS).bit_length())
+    cells = Cells.cut(members, (len(members) // _LEAF_POINTS).bit_length())
     leaves = dict(_groups(cells.locate(members)))
     distances = np.full((len(queries), count), np.inf)
     indexes = np.full((len(queries), count), -1)

@@ -6,6 +6,8 @@ Profile space is cut into cells of about equal size, which are the keys of two s
    which its true peers must lie.
 2. It visits every cell that this radius reaches, and the best finds of all visits are its peers.
 
+The executors cut the cells level by level, each from a sample of its own, until they are small.
+
 No candidate is skipped. Cells see each profile moved by about a billionth, by a hash of the
 region's name, so that even a crowd of identical profiles is split evenly; peers are exact up to
 that amount, and the reported distances are those of the unmoved profiles.
@@ -13,68 +15,68 @@ that amount, and the reported distances are those of the unmoved profiles.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termtide.model import DEFAULT_TERMS, Terms
-from termtide.models.kernels import Cells, nearest
+from termtide.models.kernels import Cells, matrix, nearest
 from termtide.models.profiles import profile_columns
 from termtide.workspace import materialize
 
-# Together these bound the sample from which the cells are cut. Past the greatest depth cells grow,
-# which the search inside a task copes with by cutting its cell further.
-_MAX_DEPTH = 14
 _SAMPLES_PER_CELL = 64
+_POINTS_PER_GROUP = 100_000
 
 
 def nearest_regions(
-    profiles: DataFrame, terms: Terms = DEFAULT_TERMS, peers: int = 5, cell_size: int = 1_024
+    profiles: DataFrame,
+    terms: Terms = DEFAULT_TERMS,
+    peers: int = 5,
+    cell_size: int = 1_024,
+    level_depth: int = 10,
 ) -> DataFrame:
-    """Per ``country``, the nearest others: ``place``, ``peer`` and Euclidean ``distance``."""
+    """Per ``country``, the nearest others: ``place``, ``peer`` and Euclidean ``distance``.
+
+    A level cuts each cell into at most 2^``level_depth``, which bounds the sample in a task.
+    """
     columns = profile_columns(terms)
     points = materialize(
         profiles.select(
             "country",
             F.array(*columns).alias("profile"),
             F.array(*map(_nudged, columns)).alias("position"),
+            F.lit(0).cast("long").alias("cell"),
+            F.lit(0.0).alias("radius"),
         )
     )
+    regions, levels = points.count(), []
+    depth = (regions // cell_size).bit_length()
+    for done in range(0, depth, level_depth):
+        levels.append(_Level.cut(points, min(level_depth, depth - done), regions >> done))
+        points = materialize(levels[-1].descend(points))
 
-    def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-        flat = pa.chunked_array(vectors).combine_chunks().flatten()
-        return flat.to_numpy().reshape(-1, len(columns))
-
-    regions = points.count()
-    depth = min(_MAX_DEPTH, (regions // cell_size).bit_length())
-    fraction = min(1.0, (_SAMPLES_PER_CELL << depth) / max(regions, 1))
-    sample = points.select("position").sample(fraction, seed=0).toArrow()
-    cells = Cells(matrix(sample["position"]), depth)
-
-    @F.arrow_udf("long")
-    def home_cell(positions: pa.Array) -> pa.Array:
-        return pa.array(cells.locate(matrix(positions)))
-
-    def plan_visits(residents: pa.Table) -> pa.Table:
+    def measure_radius(residents: pa.Table) -> pa.Table:
         positions = matrix(residents["position"])
         radius = nearest(positions, positions, peers + 1)[0][:, -1]
-        visitors, visited = cells.reach(positions, radius)
-        visits = residents.drop_columns("cell").take(visitors).append_column("cell", [visited])
-        return visits.append_column("at_home", [np.arange(len(visitors)) < len(positions)])
+        return residents.drop_columns("radius").append_column("radius", [radius])
 
     def search_cell(visits: pa.Table) -> pa.Table:
-        residents = visits.filter(visits["at_home"])
-        found = nearest(matrix(residents["position"]), matrix(visits["position"]), peers + 1)[1]
-        askers, others = visits.take(np.nonzero(found >= 0)[0]), residents.take(found[found >= 0])
-        distance = np.linalg.norm(matrix(askers["profile"]) - matrix(others["profile"]), axis=1)
+        at_home = np.flatnonzero(visits["home"].to_numpy() == visits["cell"].to_numpy())
+        positions, exact = matrix(visits["position"]), matrix(visits["profile"])
+        found = nearest(positions[at_home], positions, peers + 1)[1]
+        askers, others = np.nonzero(found >= 0)[0], at_home[found[found >= 0]]
+        names, distance = visits["country"], np.linalg.norm(exact[askers] - exact[others], axis=1)
         return pa.table(
-            {"country": askers["country"], "peer": others["country"], "distance": distance}
+            {"country": names.take(askers), "peer": names.take(others), "distance": distance}
         )
 
-    located = points.withColumn("cell", home_cell("position"))
-    visit_schema = f"{located.schema.toDDL()}, at_home boolean"
-    visits = located.groupBy("cell").applyInArrow(plan_visits, visit_schema)
+    visits = points.groupBy("cell").applyInArrow(measure_radius, points.schema)
+    visits = visits.withColumn("home", F.col("cell"))
+    for level in levels:
+        visits = level.descend(visits)
     finds = visits.groupBy("cell").applyInArrow(
         search_cell, "country string, peer string, distance double"
     )
@@ -83,6 +85,45 @@ def nearest_regions(
     return best.select("country", F.col("place").cast("long"), "peer", "distance")
 
 
+@dataclass(frozen=True)
+class _Level:
+    """How each cell is cut into 2^``depth`` smaller ones, with a row of ``cuts`` per cell."""
+
+    cuts: DataFrame
+    depth: int
+    points_per_cell: int
+
+    @classmethod
+    def cut(cls, points: DataFrame, depth: int, points_per_cell: int) -> _Level:
+        def cut_cell(sample: pa.Table) -> pa.Table:
+            axis, threshold = Cells.cut(matrix(sample["position"]), depth)
+            return pa.table({"cell": sample["cell"][:1], "axis": [axis], "threshold": [threshold]})
+
+        fraction = min(1.0, (_SAMPLES_PER_CELL << depth) / points_per_cell)
+        cells = points.select("cell", "position").sample(fraction, seed=0).groupBy("cell")
+        cuts = cells.applyInArrow(cut_cell, "cell long, axis array<long>, threshold array<double>")
+        return cls(materialize(cuts), depth, points_per_cell)
+
+    def descend(self, points: DataFrame) -> DataFrame:
+        """A row for each smaller cell that holds a point or that its radius reaches."""
+        depth, parts = self.depth, 1 + self.points_per_cell // _POINTS_PER_GROUP
+
+        def route(group: pa.Table, cuts: pa.Table) -> pa.Table:
+            if not len(group):
+                return group.drop_columns("part")
+            index, inner = np.arange(len(group)), 0
+            if len(cuts):
+                cells = Cells(matrix(cuts["axis"])[0], matrix(cuts["threshold"])[0])
+                index, inner = cells.reach(matrix(group["position"]), group["radius"].to_numpy())
+            cell = (group["cell"].to_numpy()[index] << depth) + inner
+            return group.drop_columns(["cell", "part"]).take(index).append_column("cell", [cell])
+
+        dealt = points.withColumn("part", F.pmod(F.hash("country"), F.lit(parts)))
+        repeated = self.cuts.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+        groups = dealt.groupBy("cell", "part").cogroup(repeated.groupBy("cell", "part"))
+        return groups.applyInArrow(route, points.schema)
+
+
 def _nudged(column: str) -> Column:
     between_minus_one_and_one = F.xxhash64("country", F.lit(column)) / 2.0**63
     return F.col(column) + (1 + F.abs(column)) * 1e-9 * between_minus_one_and_one

@@ -26,11 +26,16 @@ def region_profiles(series: DataFrame, terms: Terms = DEFAULT_TERMS) -> DataFram
 
 
 def segment_regions(
-    profiles: DataFrame, terms: Terms = DEFAULT_TERMS, segments: int = 6, seed: int = 0
+    profiles: DataFrame,
+    terms: Terms = DEFAULT_TERMS,
+    segments: int = 6,
+    seed: int = 0,
+    max_steps: int = 1_000,
 ) -> DataFrame:
     """Add ``cluster_id``, from 0, by k-means on the unscaled profiles.
 
-    There are fewer clusters than ``segments`` only if there are fewer distinct profiles.
+    There are fewer clusters than ``segments`` only if there are fewer distinct profiles. If no
+    attempt converges within ``max_steps``, this raises.
     """
     profiles = materialize(profiles)
     columns = profile_columns(terms)
@@ -38,15 +43,15 @@ def segment_regions(
     if clusters < 2:
         return profiles.withColumn("cluster_id", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*columns)))
-    return _fit(points, clusters, seed).transform(points).drop("features")
+    return _fit(points, clusters, seed, max_steps).transform(points).drop("features")
 
 
-def _fit(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
-    """Run k-means to convergence, starting again in the rare case that a cluster ends up empty."""
+def _fit(points: DataFrame, clusters: int, seed: int, max_steps: int) -> KMeansModel:
+    """Run k-means, starting again in the rare case that it drags on or a cluster ends up empty."""
     # One seeding step per cluster finds enough seeds even if most regions share a single profile.
-    kmeans = KMeans(k=clusters, initSteps=clusters, maxIter=100, predictionCol="cluster_id")
+    kmeans = KMeans(k=clusters, initSteps=clusters, maxIter=max_steps, predictionCol="cluster_id")
     for attempt in range(_ATTEMPTS):
         model = kmeans.setSeed(seed + attempt).fit(points)
-        if all(model.summary.clusterSizes):
+        if model.summary.numIter < max_steps and all(model.summary.clusterSizes):
             return model
-    raise RuntimeError(f"k-means left a cluster empty in each of {_ATTEMPTS} attempts")
+    raise RuntimeError(f"k-means did not converge on {clusters} clusters in {_ATTEMPTS} attempts")

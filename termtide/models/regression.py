@@ -13,7 +13,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_MAX_STEPS = 25
 _TOLERANCE = 1e-3
 
 
@@ -30,22 +29,30 @@ def fit_linear(
 
 
 def fit_logistic(
-    cases: DataFrame, label: str, features: Sequence[str], offset: str, ridge: float
+    cases: DataFrame,
+    label: str,
+    features: Sequence[str],
+    offset: str,
+    ridge: float,
+    max_steps: int = 100,
 ) -> Column:
-    """The chance that ``label`` is true, with log odds of ``offset`` plus a learned correction."""
+    """The chance that ``label`` is true, with log odds of ``offset`` plus a learned correction.
+
+    A fit that has not converged after ``max_steps`` raises.
+    """
     weights = np.zeros(len(features) + 1)
 
     def chance() -> Column:
         return F.expr(f"1 / (1 + exp(-({_score(features, weights, offset)})))")
 
-    for _ in range(_MAX_STEPS):
+    for _ in range(max_steps):
         scored = cases.withColumn("_chance", chance())
         error, curvature = f"int({label}) - _chance", "_chance * (1 - _chance)"
         step = _newton_step(scored, features, weights, error, curvature, ridge)
         weights += step / max(1, np.abs(step).max() / 2)
         if np.abs(step).max() < _TOLERANCE:
-            break
-    return chance()
+            return chance()
+    raise RuntimeError(f"the logistic fit did not converge in {max_steps} steps")
 
 
 def _newton_step(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from termtide.model import DEFAULT_TERMS, STRING, schema_of
-from termtide.models import forecasts, kernels, peers, profiles, queries
+from termtide.models import forecasts, kernels, peers, profiles, queries, regression
 from termtide.operators.pulls import weekly_series
 from termtide.sources.datasets import read_dataset
 from tests.support import assert_same_rows, frame, pull, rows_of, sql_rows, sunday
@@ -55,16 +55,30 @@ def test_peers_are_the_truly_nearest(spark, folder):
     assert_true_peers(rows_of(queries.similar_regions(spark, folder)), sql_rows(folder, PROFILES))
 
 
-@pytest.mark.parametrize("count", [1, 3, 900])
-def test_peers_across_many_cells_with_a_third_of_the_profiles_equal(spark, count):
+@pytest.mark.parametrize(("count", "level_depth"), [(1, 10), (3, 10), (900, 10), (900, 2)])
+def test_peers_across_many_cells_with_a_third_of_the_profiles_equal(spark, count, level_depth):
     points = np.random.default_rng(0).dirichlet([2] * 5, count) * 100
     points[: count // 3] = 20
     points[-1] = 1e6
     regions = named(points)
-    found = peers.nearest_regions(frame(spark, regions, PROFILE_SCHEMA), cell_size=16)
+    table = frame(spark, regions, PROFILE_SCHEMA)
+    found = peers.nearest_regions(table, cell_size=16, level_depth=level_depth)
     assert_true_peers(rows_of(found), regions)
 
 
+def test_a_fit_that_does_not_converge_raises(spark):
+    cases = spark.range(100).selectExpr("id > 50 AS label", "id / 10 AS x", "0 AS base")
+    regions = frame(spark, named(np.random.default_rng(0).random((9, 5))), PROFILE_SCHEMA)
+    fits = [
+        lambda: regression.fit_logistic(cases, "label", ["x"], "base", ridge=0.1, max_steps=2),
+        lambda: kernels.bradley_terry(np.array([[[0, 90.0], [1, 0]]]), max_steps=2),
+        lambda: profiles.segment_regions(regions.coalesce(1), segments=2, max_steps=1),
+    ]
+    for fit in fits:
+        with pytest.raises(RuntimeError, match="did not converge"):
+            fit()
+
+
 def test_clusters_are_tight_and_each_region_is_in_its_nearest(spark, sample_folder):
     rows = rows_of(queries.cluster_regions(spark, sample_folder))
     assert_same_rows([row[:-1] for row in rows], sql_rows(sample_folder, PROFILES))
