@@ -13,6 +13,9 @@ from termtide.workspace import materialize
 
 _ZONE_WEEK = ("scope", "world_zone", "start_date")
 
+# Chains converge on a few ancestors, so those that wait for one are dealt out in so many parts.
+_SALTS = 1_024
+
 
 def zone_ranking(series: DataFrame, areas: DataFrame, terms: Terms = DEFAULT_TERMS) -> DataFrame:
     """The terms ranked by population-weighted share, per week, in each zone and in the world.
@@ -78,8 +81,11 @@ def area_lineage(areas: DataFrame) -> DataFrame:
         "geoname", F.array("geoname").alias("lineage_names"), F.col("parent_geoname").alias("_next")
     )
     while True:
-        onward = chains.toDF("_next", "_more", "_after")
-        extended = chains.where("_next IS NOT NULL").join(onward, "_next", "left")
+        salt = F.pmod(F.hash("geoname"), F.lit(_SALTS))
+        waiting = chains.where("_next IS NOT NULL").withColumn("_salt", salt)
+        asked = waiting.select("_next", "_salt").distinct()
+        onward = asked.join(chains.toDF("_next", "_more", "_after"), "_next")
+        extended = waiting.join(onward, ["_next", "_salt"], "left")
         extended = extended.select("geoname", _joined_lineage(), _next_link())
         progress = Observation()
         step = chains.where("_next IS NULL").union(extended)
