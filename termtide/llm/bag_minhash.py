@@ -1,4 +1,4 @@
-"""Bags of word shingles, their BagMinHash signatures (Ertl, 2018) and their exact similarity."""
+"""Bags of word shingles, and their BagMinHash signatures (Ertl, 2018)."""
 
 from __future__ import annotations
 
@@ -56,11 +56,6 @@ def as_set(bag: np.ndarray) -> np.ndarray:
     return np.sort((bag + earlier.astype(np.uint64) * _STRIDE).view(np.int64))
 
 
-def jaccard(one: np.ndarray, other: np.ndarray) -> float:
-    shared = len(np.intersect1d(one, other, assume_unique=True))
-    return shared / max(len(one) + len(other) - shared, 1)
-
-
 @dataclass
 class _Processes:
     """Poisson processes, each for ``width`` levels of one element, of which its weight reaches

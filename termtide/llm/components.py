@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,21 +14,39 @@ from termtide.llm.joins import skew_join
 from termtide.workspace import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = 1_000_000) -> DataFrame:
     """``node`` and ``root``, the least node of its component, for every node that is not a root.
 
     ``edges`` has two columns of node numbers. The rounds grow with the logarithm of a component's
     size, and each is stored, so a lost executor costs part of one. Neighbours are never gathered:
-    a round takes minima and joins them back, salted where a node has many edges.
+    a round takes minima and joins them back, salted where a node has many edges. Before each round,
+    every task turns its share of about ``edges_per_task`` edges into stars, which saves most rounds.
     """
-    ends = edges.toDF("one", "other").where("one != other")
-    ordered = ends.select(
-        F.greatest("one", "other").alias("node"), F.least("one", "other").alias("root")
-    )
-    edges = materialize(ordered.distinct())
-    while not _are_stars(edges):
+    edges = materialize(edges.toDF("node", "root"))
+    while True:
+        shares = edges.repartition(max(1, math.ceil(edges.count() / edges_per_task)))
+        edges = materialize(shares.mapInArrow(_local_stars, "node bigint, root bigint"))
+        if _are_stars(edges):
+            return edges
         edges = materialize(_small_star(materialize(_large_star(edges))))
-    return edges
+
+
+def with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add the ``root`` of each row's ``node``, which is its own if ``roots`` does not list it."""
+    return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
+def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Edges that connect the same nodes as the given ones, each pointing at a least node."""
+    ends = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
+    nodes, places = np.unique(np.hstack([np.empty((2, 0), np.int64), *ends]), return_inverse=True)
+    parent, pairs = np.arange(len(nodes)), places.reshape(2, -1)
+    while (pairs := parent[pairs][:, parent[pairs[0]] != parent[pairs[1]]]).size:
+        np.minimum.at(parent, pairs.max(axis=0), pairs.min(axis=0))
+        while (parent != parent[parent]).any():
+            parent = parent[parent]
+    moved = parent != np.arange(len(nodes))
+    yield pa.record_batch({"node": nodes[moved], "root": nodes[parent[moved]]})
 
 
 def _least_neighbours(edges: DataFrame, key: str) -> DataFrame:

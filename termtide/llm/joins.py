@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termtide.llm.columns import Outputs, spare_name
+from termtide.llm.columns import Outputs, constant_table, spare_name
 
 # A million rows of a few fixed-width columns make a hash table of some 100 MB.
 BROADCAST_ROWS = 1_000_000
 
 _SLICES_PER_TASK = 4
+_MIN_SLICE_ROWS = 32
 
 
 def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
@@ -27,24 +28,31 @@ def skew_join(
     spread_by: Column | str,
     sizes: DataFrame | None = None,
 ) -> DataFrame:
-    """Look up ``key`` in a table with a row per key, dealing each hot key over many tasks.
+    """Look up ``key`` in a table with few rows per key, dealing each hot key over many tasks.
 
     The rows are thought of as four slices per shuffle task. A key that fills several slices is
     salted that many ways by ``spread_by``, and its row of ``table`` is repeated to match. There
-    cannot be more such keys than slices, which bounds their broadcast at any size of the data.
+    cannot be more such keys than slices, which bounds their list at any size of the data.
 
     ``sizes`` has the columns ``key`` and ``count``. It saves counting ``rows`` by key.
     """
-    slices = _SLICES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = rows.sparkSession
+    slices = _SLICES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
     sizes = rows.groupBy(key).count() if sizes is None else sizes
-    salts, salt = spare_name(rows, "salts"), spare_name(rows, "salt")
+    hashed, salts, salt = (spare_name(rows, hint) for hint in ("hashed", "salts", "salt"))
 
     filled = F.ceil(F.col("count") * slices / sizes.agg(F.sum("count")).scalar())
-    hot = sizes.select(key, F.least(filled, "count").alias(salts)).where(F.col(salts) > 1)
+    worthwhile = F.least(filled, F.ceil(F.col("count") / _MIN_SLICE_ROWS))
+    counted = sizes.select(F.xxhash64(key).alias(hashed), worthwhile.alias(salts))
+    hot_keys = [row.asDict() for row in counted.where(F.col(salts) > 1).collect()]
+    if not hot_keys:
+        return rows.join(table, key, how)
+    hot = F.broadcast(constant_table(spark, hot_keys, f"{hashed} bigint, {salts} bigint"))
     ways = F.coalesce(salts, F.lit(1))
 
     def salted(side: DataFrame, value: Column) -> DataFrame:
-        return side.join(F.broadcast(hot), key, "left").withColumn(salt, value).drop(salts)
+        marked = side.join(hot, F.xxhash64(key) == F.col(hashed), "left")
+        return marked.withColumn(salt, value).drop(hashed, salts)
 
     dealt = salted(rows, F.pmod(F.xxhash64(spread_by), ways))
     repeated = salted(table, F.explode(F.sequence(F.lit(0), ways - 1)))

@@ -11,8 +11,8 @@ So no bucket is capped, and none is expanded into its pairs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from termtide.llm import bag_minhash
 from termtide.llm.batches import offsets_of, piecewise_udf
 from termtide.llm.columns import fingerprint, spare_name, text_of
-from termtide.llm.components import connected_components
-from termtide.llm.joins import attach, broadcast_if_small, skew_join
-from termtide.llm.prefix_filter import pairs_between_components
+from termtide.llm.components import connected_components, with_roots
+from termtide.llm.joins import broadcast_if_small, skew_join
+from termtide.llm.prefix_filter import ROUNDING, join_components
 from termtide.workspace import materialize
 
 
@@ -107,7 +107,7 @@ def _classes(docs: DataFrame, similarity: Similarity, doc_id: str, text: str) ->
     )
     roots = _components(texts, nodes, similarity)
 
-    rooted = nodes.join(roots, "node", "left").select("content", _root())
+    rooted = with_roots(nodes, roots).select("content", "root")
     documents = signed.groupBy("key", "id", "content").agg(F.count("*").alias("rows"))
     members = materialize(skew_join(documents, rooted, "content", spread_by="key", sizes=nodes))
     first = F.min(F.struct(F.isnull("id"), "id", "key"))
@@ -122,22 +122,18 @@ def _classes(docs: DataFrame, similarity: Similarity, doc_id: str, text: str) ->
     )
 
 
-def _root() -> Column:
-    return F.coalesce("root", "node").alias("root")
-
-
 def _components(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     members = materialize(_bucket_members(nodes))
     sets = materialize(_shingle_sets(texts, nodes, members, similarity))
     spokes = members.where("node != hub").select("node", "hub").distinct()
-    roots = connected_components(_links(spokes, sets, similarity.threshold))
+    verify = partial(_links, sets=sets, threshold=similarity.threshold)
+    roots = connected_components(verify(spokes))
 
     unsettled = materialize(_unsettled(members, roots))
     if unsettled.isEmpty():
         return roots
-    pairs = pairs_between_components(sets.join(unsettled, "node"), similarity.threshold)
-    further = materialize(_links(pairs, sets, similarity.threshold))
-    return roots if further.isEmpty() else connected_components(roots.union(further))
+    open_sets = sets.join(broadcast_if_small(unsettled), "node")
+    return join_components(open_sets, roots, similarity.threshold, verify)
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
@@ -161,33 +157,28 @@ def _shingle_sets(
 
 def _links(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The pairs of nodes whose exact similarity reaches the threshold."""
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            linked = [
-                bag_minhash.jaccard(one.values.to_numpy(), other.values.to_numpy()) >= threshold
-                for one, other in zip(batch["one_set"], batch["other_set"])
-            ]
-            yield batch.select(["one", "other"]).filter(pa.array(linked, pa.bool_()))
-
     both = pairs = materialize(pairs.toDF("one", "other"))
+    degrees = materialize(pairs.select(F.explode(F.array("one", "other"))).groupBy("col").count())
     for end, opposite in (("one", "other"), ("other", "one")):
-        sizes = pairs.groupBy(end).count()
-        both = skew_join(both, sets.toDF(end, f"{end}_set"), end, spread_by=opposite, sizes=sizes)
-    return both.mapInArrow(verify, "one bigint, other bigint")
+        lookup, sizes = sets.toDF(end, f"{end}_set"), degrees.toDF(end, "count")
+        both = skew_join(both, lookup, end, spread_by=opposite, sizes=sizes)
+    # With s shared elements, s / (total - s) reaches t where s * (1 + t) reaches t * total.
+    needed = (F.size("one_set") + F.size("other_set")) * threshold / (1 + threshold) - ROUNDING
+    linked = both.where(F.size(F.array_intersect("one_set", "other_set")) >= needed)
+    return linked.select("one", "other")
 
 
 def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """``node`` and ``root`` for the buckets in which two nodes are neither compared nor connected."""
+    """The nodes of the buckets in which two nodes are neither compared nor connected."""
     others = members.where((F.col("node") != F.col("hub")) & (F.col("count") > 2))
-    placed = materialize(others.join(roots, "node", "left").select("bucket", "node", _root()))
-    divided = (
+    placed = materialize(with_roots(others.select("bucket", "node"), roots))
+    divided = materialize(
         placed.groupBy("bucket")
         .agg((F.min("root") != F.max("root")).alias("divided"), F.count("*").alias("count"))
         .where("divided")
     )
     inside = skew_join(placed, divided, "bucket", spread_by="node", sizes=divided)
-    return inside.select("node", "root").distinct()
+    return inside.select("node").distinct()
 
 
 def _bands(texts: pa.Array, similarity: Similarity) -> pa.Array:

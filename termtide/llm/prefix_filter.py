@@ -1,43 +1,56 @@
-"""Candidates for links between components, by prefix and position (Xiao et al., 2008).
+"""Finding every link between components, by prefix and position (Xiao et al., 2008).
 
 Order all shingles from rare to common. Two sets can overlap only in what each has left from their
 first common shingle on, so that shingle must come early in both. A passage that many texts share
 comes late, and pairs only texts that consist of little else.
+
+A large family of variants shares even its early shingles. One link is enough to join a component,
+though, so partners are tried in waves: the most central first, then ever more. A set that has
+joined a shingle's largest component asks for no further partners there.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from termtide.llm.columns import uniform
+from termtide.llm.components import connected_components, with_roots
 from termtide.llm.joins import skew_join
 from termtide.workspace import materialize
 
-_ROUNDING = 1e-6
+# Keeps a count that is exactly at a bound from missing it by a floating-point error.
+ROUNDING = 1e-6
 
+_FIRST_WAVE = 4
+_GROWTH = 16
 
-def pairs_between_components(sets: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of nodes that include all whose roots differ and whose Jaccard similarity reaches the
-    threshold. ``sets`` has a row per ``node`` with its ``root`` and its distinct ``shingles``."""
-    prefixes = materialize(_prefixes(sets, threshold))
-    # The smaller set of a pair must be able to match a set of at least its own size.
-    smaller = prefixes.where("reach >= size").select(
-        *[F.col(name).alias(f"small_{name}") for name in prefixes.columns]
-    )
-    # Sets meet whole components first, so that the members of one are never paired with each other.
-    components = smaller.groupBy(F.col("small_shingle").alias("shingle"), "small_root").agg(
-        F.min("small_size").alias("least_size"), F.max("small_reach").alias("most_reach")
-    )
-    visits = (
-        skew_join(prefixes, components, "shingle", spread_by="node")
-        .where("root != small_root AND least_size <= least(size, reach) AND size <= most_reach")
-        .select("node", "size", "reach", F.xxhash64("shingle", "small_root").alias("posting"))
-    )
-    postings = smaller.withColumn("posting", F.xxhash64("small_shingle", "small_root"))
-    met = skew_join(materialize(visits), postings, "posting", spread_by="node")
-    possible = met.where("small_size <= reach AND size <= small_reach")
-    once = possible.where("small_size < size OR (small_size = size AND small_node < node)")
-    return once.select("node", "small_node").distinct()
+
+def join_components(
+    sets: DataFrame, roots: DataFrame, threshold: float, verify: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Merge the components, given as ``roots``, of all sets whose similarity reaches the threshold.
+
+    ``sets`` has a row per ``node`` with its distinct ``shingles``. ``verify`` takes candidate pairs
+    of nodes and returns those that are linked. The last wave leaves out no partner.
+    """
+    entries = materialize(_prefixes(sets, threshold))
+    # All the remaining partners are tried at once as soon as they come to a few for each set.
+    affordable, partners = _GROWTH * sets.count(), _FIRST_WAVE
+    while True:
+        entries = _contested(with_roots(entries.select("shingle", "node", "size", "reach"), roots))
+        asks = _asks(entries)
+        work, longest = asks.agg(F.sum("length"), F.max("length")).first()
+        if not work:
+            return roots
+        partners = longest if work <= affordable else partners
+        links = verify(_pairs(asks, entries, partners))
+        roots = connected_components(roots.union(links))
+        if partners >= longest:
+            return roots
+        partners *= _GROWTH
 
 
 def _prefixes(sets: DataFrame, threshold: float) -> DataFrame:
@@ -47,12 +60,68 @@ def _prefixes(sets: DataFrame, threshold: float) -> DataFrame:
     only one set has come first of all, and are left out.
     """
     entries = sets.select(
-        "node", "root", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
+        "node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
     )
     shared = materialize(entries.groupBy("shingle").count().where(F.col("count") > 1))
     from_common = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
     left = F.row_number().over(from_common)
-    reach = F.floor(left * (1 + 1 / threshold) - F.col("size") + _ROUNDING)
+    reach = F.floor(left * (1 + 1 / threshold) - F.col("size") + ROUNDING)
     counted = skew_join(entries, shared, "shingle", spread_by="node", sizes=shared)
-    reaching = counted.select("shingle", "node", "root", "size", reach.alias("reach"))
-    return reaching.where(F.col("reach") + _ROUNDING >= threshold * F.col("size"))
+    reaching = counted.select("shingle", "node", "size", reach.alias("reach"))
+    return reaching.where(F.col("reach") + ROUNDING >= threshold * F.col("size"))
+
+
+def _own_list() -> Column:
+    """A shingle's sets form two lists. Those of list 0 can still match a set of their own size, as
+    the smaller of a pair must; those of list 1 can only match smaller ones."""
+    return (F.col("reach") < F.col("size")).cast("int")
+
+
+def _contested(entries: DataFrame) -> DataFrame:
+    """The entries whose shingle lies in several components, with its ``largest`` and its ``lists``."""
+    cells = entries.groupBy("shingle", "root", _own_list().alias("list")).agg(
+        F.count("*").alias("count"),
+        F.min("size").alias("size"),
+        F.max(F.struct("reach", "node")).alias("central"),
+    )
+
+    def summary(number: int) -> Column:
+        count, size, central = (
+            F.when(F.col("list") == number, F.col(name)) for name in ("count", "size", "central")
+        )
+        return F.struct(
+            F.sum(count).alias("length"), F.min(size).alias("least"), F.max(central).alias("central")
+        )
+
+    shingles = cells.groupBy("shingle").agg(
+        (F.min("root") != F.max("root")).alias("contested"),
+        F.max_by("root", "count").alias("largest"),
+        F.array(summary(0), summary(1)).alias("lists"),
+        F.sum("count").alias("count"),
+    )
+    shingles = materialize(shingles.where("contested"))
+    return materialize(skew_join(entries, shingles, "shingle", spread_by="node", sizes=shingles))
+
+
+def _asks(entries: DataFrame) -> DataFrame:
+    """The lists in which a set could find a partner. Of any two components, one is not the largest."""
+    outsiders = entries.where("root != largest")
+    lists = outsiders.select("*", F.posexplode("lists").alias("list", "about"))
+    fitting = lists.where("about.least <= reach AND size <= about.central.reach")
+    return fitting.where(F.col("list") + _own_list() < 2).select(
+        F.xxhash64("shingle", "list").alias("list"), "node", "root", "size", "reach", "about.length"
+    )
+
+
+def _pairs(asks: DataFrame, entries: DataFrame, partners: int) -> DataFrame:
+    """Each asker with its list's central set, and with about ``partners`` others drawn by hash."""
+    own = F.col("lists")[_own_list()]
+    drawn = uniform(F.col("node")) * own["length"] < partners
+    offers = entries.where(drawn | (F.col("node") == own["central"]["node"])).select(
+        F.xxhash64("shingle", _own_list()).alias("list"),
+        F.struct("node", "root", "size", "reach").alias("partner"),
+    )
+    met = skew_join(asks, offers, "list", spread_by="node")
+    possible = met.where("root != partner.root AND partner.size <= reach AND size <= partner.reach")
+    ends = ("node", "partner.node")
+    return possible.select(F.greatest(*ends).alias("one"), F.least(*ends).alias("other")).distinct()
