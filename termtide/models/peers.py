@@ -74,7 +74,7 @@ def nearest_regions(
         )
 
     visits = points.groupBy("cell").applyInArrow(measure_radius, points.schema)
-    visits = visits.withColumn("home", F.col("cell"))
+    visits = visits.withColumns({"home": F.col("cell"), "cell": F.lit(0).cast("long")})
     for level in levels:
         visits = level.descend(visits)
     finds = visits.groupBy("cell").applyInArrow(
