@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from termtide.operators.keys import absent_rows
 from termtide.session import spread
 from termtide.workspace import materialize
 
 ROWS_PER_TASK = 500_000
 
-# This bounds the list of large groups. Any further group is numbered by the plain window, and
-# holds less than a ten-thousandth of the table.
-_MAX_LARGE_GROUPS = 10_000
-
 # A group of the critical size leaves this many rows in the sample that looks for large groups.
 _SAMPLED_ROWS_PER_TASK = 1_000
 
@@ -25,8 +22,8 @@ def number_rows(
     group: Sequence[str],
     orders: Mapping[str, Sequence[Column]],
     *,
-    keep: Callable[[DataFrame], DataFrame] = lambda numbered: numbered,
-    in_ranges: bool = False,
+    known_keys: DataFrame | None = None,
+    clustered: bool = False,
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Number each group's rows 1, 2, 3... once per entry of ``orders`` (column name: sort keys).
@@ -36,32 +33,60 @@ def number_rows(
     when this function is called, are cut into ranges that are numbered in parallel. Both ways
     give the same numbers.
 
-    ``keep`` may filter the numbered rows by their original columns. In a large group it sees all
-    copies of a row as one, so a join inside it meets no hot key. With ``in_ranges``, each task
-    numbers a range of neighbouring groups in order, at the price of one more pass over ``rows``.
+    Rows that match one of ``known_keys``, whose columns include the group's, are numbered but left
+    out. With ``clustered``, the groups that share their first column come out of one task, or of as
+    many as the same sample says that they fill.
     """
-    large = _large_groups(rows, group, rows_per_task)
-    in_large_group = F.xxhash64(*group).isin(large)
-    ordinary = rows.where(~in_large_group)
-    if in_ranges:
-        ordinary = ordinary.repartitionByRange(*group)
-    numbered = keep(_number_by_window(ordinary, group, orders))
-    if not large:
+    hashes = {"group": F.xxhash64(*group)}
+    if clustered:
+        hashes["cluster"] = F.xxhash64(group[0])
+    large = _large_parts(rows, hashes, rows_per_task)
+
+    def matched(side: DataFrame, part: str, how: str) -> DataFrame:
+        return side.join(large[part], hashes[part] == F.col("_hash"), how)
+
+    piece = ["_piece"] if "cluster" in large else []
+
+    def placed(side: DataFrame) -> DataFrame:
+        if piece:
+            number = F.pmod(hashes["group"], F.coalesce("_tasks", F.lit(1))).alias(*piece)
+            side = matched(side, "cluster", "left").select(*side.columns, number)
+        return side.repartition(group[0], *piece) if clustered else side
+
+    ordinary = matched(rows, "group", "left_anti") if "group" in large else rows
+    numbered = _number_by_window(placed(ordinary), [*group, *piece], orders)
+    if known_keys is not None:
+        key = [*known_keys.columns, *piece]
+        numbered = numbered.join(placed(known_keys.distinct()), key, "left_anti")
+    numbered = numbered.select(*dict.fromkeys([*rows.columns, *orders]))
+    if "group" not in large:
         return numbered
 
-    runs = rows.where(in_large_group).groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    # All copies of a row travel as one, so the join with the known keys meets no hot key.
+    runs = matched(rows, "group", "left_semi").groupBy(*rows.columns)
+    runs = runs.agg(F.count("*").alias("_copies"))
     for name, order in orders.items():
         runs = _number_runs(runs, group, order, name)
-    return numbered.unionByName(_expand_runs(keep(runs), group, list(orders), rows_per_task))
+    if known_keys is not None:
+        runs = absent_rows(runs, known_keys, known_keys.columns)
+    return numbered.unionByName(_expand_runs(runs, group, list(orders), rows_per_task))
+
 
+def _large_parts(
+    rows: DataFrame, hashes: Mapping[str, Column], rows_per_task: int
+) -> dict[str, DataFrame]:
+    """For each way of hashing that has any, the ``_hash`` values that fill several ``_tasks``.
 
-def _large_groups(rows: DataFrame, group: Sequence[str], rows_per_task: int) -> list[int]:
-    """The hashes of the large groups. A small group that shares one merely takes the other way."""
+    A small part that shares such a hash merely takes the other way. The values stay in working
+    storage, where Spark can tell whether they are few enough to broadcast.
+    """
     fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / rows_per_task)
-    sample = rows.select(*group).sample(fraction, seed=0)
-    sizes = sample.groupBy(F.xxhash64(*group).alias("group_hash")).count()
-    largest = sizes.where(F.col("count") > rows_per_task * fraction).orderBy(F.desc("count"))
-    return [row.group_hash for row in largest.take(_MAX_LARGE_GROUPS)]
+    each = F.posexplode(F.array(*hashes.values())).alias("_way", "_hash")
+    sizes = rows.sample(fraction, seed=0).select(each).groupBy("_way", "_hash")
+    sizes = sizes.agg(F.ceil(F.count("*") / (rows_per_task * fraction)).alias("_tasks"))
+    large = materialize(sizes.where("_tasks > 1"))
+    (ways,) = large.agg(F.collect_set("_way")).first()
+    return {list(hashes)[way]: large.where(F.col("_way") == way) for way in ways}
 
 
 def _number_by_window(

@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termtide.functions.shares import rank_in_row
-from termtide.model import DEFAULT_TERMS, FINAL_SCHEMA, RANK_GROUP, STAGING_KEY, Terms
-from termtide.operators.keys import absent_rows
+from termtide.model import DEFAULT_TERMS, FINAL_SCHEMA, RANK_GROUP, Terms
 from termtide.operators.numbering import ROWS_PER_TASK, number_rows
 from termtide.operators.reshape import as_country, per_term
 
@@ -50,15 +49,12 @@ def rank_terms(
     With ``absent_from``, all rows are ranked but only those whose key it lacks are returned. With
     ``by_date``, the ranking's own shuffle also arranges the rows for a table partitioned by date.
     """
-
-    def keep(ranked: DataFrame) -> DataFrame:
-        return ranked if absent_from is None else absent_rows(ranked, absent_from, STAGING_KEY)
-
+    group = ("start_date", "country", "end_date") if by_date else RANK_GROUP
     return number_rows(
         long,
-        ("start_date", "country", "end_date") if by_date else RANK_GROUP,
+        group,
         {"rank": rank_order(terms)},
-        keep=keep,
-        in_ranges=by_date,
+        known_keys=None if absent_from is None else absent_from.select(*group, "search_term"),
+        clustered=by_date,
         rows_per_task=rows_per_task,
     )

@@ -132,11 +132,13 @@ def test_large_groups_are_ranked_in_pieces_with_the_same_result(spark, lopsided)
     assert tasks.select("task").distinct().count() > 4
 
 
-def test_large_groups_are_ranked_in_full_before_stored_keys_are_left_out(spark, lopsided):
+@pytest.mark.parametrize("by_date", [False, True])
+def test_large_groups_are_ranked_in_full_before_stored_keys_are_left_out(spark, lopsided, by_date):
     stored = [lopsided[0], lopsided[-1]]
     ranked = rank_terms(
         frame(spark, lopsided, STAGING_SCHEMA),
         absent_from=frame(spark, stored, STAGING_SCHEMA),
+        by_date=by_date,
         rows_per_task=100,
     )
     known = {row[:2] for row in stored}
@@ -172,7 +174,8 @@ def test_the_rank_audit_does_not_depend_on_its_blocks(sandbox):
 def test_ranking_by_date_gives_each_task_few_dates_and_splits_a_crowded_one(spark):
     ordinary = [(f"Region {n % 20}", "vpn", n, *week(n // 20)) for n in range(800)]
     crowded = [(f"Region {n // 2}", f"term {n % 2}", n, *week(5)) for n in range(800)]
-    ranked = rank_terms(frame(spark, ordinary + crowded, STAGING_SCHEMA), by_date=True)
+    staged = frame(spark, ordinary + crowded, STAGING_SCHEMA)
+    ranked = rank_terms(staged, by_date=True, rows_per_task=100)
     assert_same_rows(ranked, ranked_by_hand(ordinary + crowded))
     with overriding(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         files = rows_of(ranked.select("start_date", F.spark_partition_id()).distinct())
