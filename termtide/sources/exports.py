@@ -1,14 +1,15 @@
 """Raw snapshots as CSV or Parquet folders that read back unchanged.
 
-A repeated export replaces the earlier one without a moment in which neither is readable: it is
-written to the next numbered subfolder and takes over when its marker file appears. Nothing in the
-caller's folder is ever deleted; superseded subfolders are left to the storage's retention rules.
+A folder's current exports are its subfolders ``csv`` and ``parquet``, which any reader can open. A
+repeated export is written beside the earlier one and takes its place only when it is complete.
+Nothing in the caller's folder is ever deleted: what stood in that place is kept under
+``_superseded``, which Spark's readers pass over.
 """
 
 from __future__ import annotations
 
-import re
 import uuid
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +17,7 @@ from termtide.functions.dates import DateRange
 from termtide.model import DEFAULT_TERMS, Terms, raw_schema
 from termtide.sources.csv_snapshots import REGION_HEADER
 from termtide.sources.snapshots import of_window
-from termtide.workspace import child_names, touch
+from termtide.workspace import literal_path, move, path_exists
 
 FORMATS = ("csv", "parquet")
 
@@ -30,7 +31,6 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_MARKER = ".complete"
 
 
 def export_snapshots(
@@ -38,23 +38,18 @@ def export_snapshots(
 ) -> str:
     """Make ``raw`` the folder's current export in a format; return where its files are."""
     spark = raw.sparkSession
-    number = max(_numbers(spark, folder, file_format, complete=False), default=0) + 1
-    target = _subfolder(folder, file_format, number)
+    current = _subfolder(folder, file_format)
+    name = f"{file_format}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    draft = f"{folder}/_writing-{name}"
     rows = raw.select(*raw_schema(terms).names)
     if file_format == "csv":
-        rows.withColumnRenamed("geoname", REGION_HEADER).write.options(**_CSV_DIALECT).csv(target)
+        rows.withColumnRenamed("geoname", REGION_HEADER).write.options(**_CSV_DIALECT).csv(draft)
     else:
-        rows.write.parquet(target)
-    touch(spark, target + _MARKER)
-    return target
-
-
-def current_export(spark: SparkSession, folder: str, file_format: str) -> str:
-    """Where the files of the folder's newest complete export in a format are."""
-    numbers = _numbers(spark, folder, file_format, complete=True)
-    if not numbers:
-        raise FileNotFoundError(f"{folder} holds no complete {file_format} export")
-    return _subfolder(folder, file_format, max(numbers))
+        rows.write.parquet(draft)
+    if path_exists(spark, current):
+        move(spark, current, f"{folder}/_superseded/{name}")
+    move(spark, draft, current)
+    return current
 
 
 def read_export(
@@ -68,21 +63,18 @@ def read_export(
 
     A CSV file with another header or a malformed record fails the read.
     """
+    current = _subfolder(folder, file_format)
+    if not path_exists(spark, current):
+        raise FileNotFoundError(f"{folder} holds no complete {file_format} export")
     reader = spark.read.schema(raw_schema(terms)).format(file_format)
     if file_format == "csv":
         # With a null marker that no name equals, only an unquoted empty field is null.
         strict = {"enforceSchema": False, "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
         reader = reader.options(**_CSV_DIALECT, **strict, multiLine=True, encoding="UTF-8")
-    return of_window(reader.load(current_export(spark, folder, file_format)), window)
-
-
-def _subfolder(folder: str, file_format: str, number: int) -> str:
-    return f"{folder.rstrip('/')}/{file_format}-{number:06d}"
+    return of_window(reader.load(literal_path(current)), window)
 
 
-def _numbers(spark: SparkSession, folder: str, file_format: str, *, complete: bool) -> list[int]:
+def _subfolder(folder: str, file_format: str) -> str:
     if file_format not in FORMATS:
         raise ValueError(f"the format must be one of {FORMATS}, not {file_format!r}")
-    pattern = re.compile(rf"{file_format}-([0-9]+){re.escape(_MARKER) if complete else ''}")
-    matches = map(pattern.match, child_names(spark, folder))
-    return [int(match[1]) for match in matches if match]
+    return f"{folder.rstrip('/')}/{file_format}"

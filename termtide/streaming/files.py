@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +10,7 @@ from pyspark.sql.types import StructType
 from termtide.session import overriding, partitioned_io, preferring
 from termtide.sources.datasets import SCHEMAS, dataset_path
 from termtide.sources.tables import Table
+from termtide.workspace import literal_path
 
 # A search or pull counts however late it comes, so state is never dropped and must not be held on
 # the executors' heaps. With a change log, a batch uploads only what it changed. These jobs end
@@ -42,7 +42,7 @@ def read_landed(
 def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of a data folder as a stream, read in place."""
     # The file source takes a single file only if it is named by a pattern.
-    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", dataset_path(data_dir, name))
+    literal = literal_path(dataset_path(data_dir, name))
     return read_landed(spark, f"{literal[:-1]}[{literal[-1]}]", SCHEMAS[name])
 
 

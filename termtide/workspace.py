@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import re
 import shutil
 import tempfile
 import uuid
@@ -90,12 +91,17 @@ def path_exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside a folder; none if it is missing."""
-    filesystem, path = _open(spark, folder)
-    if not filesystem.exists(path):
-        return []
-    return [status.getPath().getName() for status in filesystem.listStatus(path)]
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that is not taken, creating that path's parents."""
+    filesystem, path = _open(spark, target)
+    filesystem.mkdirs(path.getParent())
+    if filesystem.exists(path) or not filesystem.rename(_open(spark, source)[1], path):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def literal_path(location: str) -> str:
+    """A path escaped so that Spark's readers do not take any of it for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
 
 
 def count_children(spark: SparkSession, folder: str, pattern: str) -> int:
