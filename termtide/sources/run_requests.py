@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termtide.functions.dates import format_timeframe, parse_date, week_start
-from termtide.model import BIGINT, STRING, schema_of
+from termtide.model import BIGINT, STRING, WINDOW, schema_of
+from termtide.sources import strict_json
+
+# The reader travels with the tasks that use it, so executors need not have this package.
+cloudpickle.register_pickle_by_value(strict_json)
 
 REQUEST_SCHEMA = schema_of(run_id=BIGINT, conf=STRING)
 REFUSED_SCHEMA = schema_of(REQUEST_SCHEMA, status=STRING)
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "_malformed",
-}
-_DATE_FIELDS = "struct<start_date: string, end_date: string>"
 _NO_SETTINGS = r"\A(?:[ \t\r\n]*\{[ \t\r\n]*\}[ \t\r\n]*)?\z"
 
 
@@ -27,7 +27,7 @@ def judge_configurations(requests: DataFrame) -> DataFrame:
     JSON object, as ``missing_date`` or ``bad_date`` if ``start_date`` and ``end_date`` are not both
     there and real, and as ``bad_order`` if the start is not before the end.
     """
-    parsed = requests.withColumn("_asked", _parse_object(F.col("conf")))
+    parsed = requests.withColumn("_asked", F.explode(F.array(_parse_object(F.col("conf")))))
     start, end = F.col("_asked.start_date"), F.col("_asked.end_date")
     dated = parsed.withColumns({"_start": parse_date(start), "_end": parse_date(end)})
     status = (
@@ -53,28 +53,35 @@ def resolve_windows(requests: DataFrame) -> DataFrame:
     A scheduled run covers the last week that was complete when it was triggered.
     """
     scheduled = F.col("status") == "scheduled"
-    last_sunday = week_start("triggered_at")
+    start = scheduled_week()
     resolved = judge_configurations(requests).select(
         "run_id",
         "status",
-        F.coalesce("start_date", F.when(scheduled, F.date_sub(last_sunday, 7))).alias("start_date"),
-        F.coalesce("end_date", F.when(scheduled, last_sunday)).alias("end_date"),
+        F.coalesce("start_date", F.when(scheduled, start)).alias("start_date"),
+        F.coalesce("end_date", F.when(scheduled, F.date_add(start, 7))).alias("end_date"),
     )
     return resolved.withColumn("timeframe", format_timeframe("start_date", "end_date"))
 
 
+def scheduled_week() -> Column:
+    """The start of the last week that was complete at ``triggered_at``."""
+    return F.date_sub(week_start("triggered_at"), 7)
+
+
 def _parse_object(text: Column) -> Column:
     """The date fields of a text that is exactly one JSON object, else null.
 
-    ``from_json`` ignores whatever follows the first value. So the text is parsed once as the value
-    of a key and once as the only item of a list: no trailing text is valid in both places.
+    Spark's own parser ignores trailing text, and refuses long keys and deep nesting even where the
+    value is not asked for. A field that cannot be a date, such as a number, comes back empty.
     """
 
-    def embedded(before: str, after: str, kind: str) -> Column:
-        document = F.concat(F.lit(before), text, F.lit(after))
-        parsed = F.from_json(document, f"value {kind}, _malformed string", _STRICT_JSON)
-        return F.when(parsed["_malformed"].isNull(), parsed["value"])
+    @F.arrow_udf("struct<start_date: string, end_date: string>")
+    def date_fields(texts: pa.Array) -> pa.Array:
+        def as_text(value: object) -> str | None:
+            return value if value is None or isinstance(value, str) and value.isascii() else ""
+
+        objects = [strict_json.top_level_fields(text or "") for text in texts.to_pylist()]
+        dates = [o and {name: as_text(o.get(name)) for name in WINDOW} for o in objects]
+        return pa.array(dates, pa.struct(dict.fromkeys(WINDOW, pa.string())))
 
-    as_value = embedded('{"value":', "}", _DATE_FIELDS)
-    as_items = embedded('{"value":[', "]}", f"array<{_DATE_FIELDS}>")
-    return F.when(F.size(as_items) == 1, as_value)
+    return date_fields(text)
