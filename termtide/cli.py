@@ -9,10 +9,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termtide.functions.dates import DateRange
+from termtide.functions.dates import DateRange, in_scope
 from termtide.model import DEFAULT_TERMS, Terms, raw_schema
-from termtide.plans import maintenance, runs, steps
+from termtide.plans import csv_loads, maintenance, restatements, runs, steps
 from termtide.quality.checks import ChecksFailed
+from termtide.quality.inspection import inspect_layer
 from termtide.registry import all_queries
 from termtide.session import get_session
 from termtide.sources import exports
@@ -26,6 +27,8 @@ logger = logging.getLogger(__name__)
 
 EXIT_CHECK_FAILED = 3
 
+_LAYERS = ("raw", "staging", "final")
+
 Job = Callable[[Warehouse, Namespace], None]
 
 # The tables that `follow` can keep up to date: the job, and the schema of the files that it reads.
@@ -96,13 +99,18 @@ def _stream(warehouse: Warehouse, options: Namespace) -> None:
     """load the snapshot files that have landed in a folder since the last time"""
     schema = waiting_snapshot_schema(warehouse.terms)
     waiting = read_landed(warehouse.spark, options.folder, schema, options.files_per_batch)
-    snapshots.run_available(warehouse, waiting, options.checkpoint, strict=options.strict)
+    snapshots.run_available(warehouse, waiting, options.checkpoint, **_promotion(options))
 
 
 def _csv(warehouse: Warehouse, options: Namespace) -> None:
-    """load a folder of CSV snapshot files, and quarantine their bad lines"""
-    window = _range(options.window)
-    _load(warehouse, options, lambda: steps.extract_csv_folder(warehouse, options.folder, window))
+    """load the CSV files of a folder that were not taken before, and quarantine their bad lines"""
+
+    def extract() -> steps.Extracted:
+        if options.all or options.window:
+            return csv_loads.extract_folder(warehouse, options.folder, _range(options.window))
+        return csv_loads.extract_new_files(warehouse, options.folder)
+
+    _load(warehouse, options, extract)
 
 
 def _import(warehouse: Warehouse, options: Namespace) -> None:
@@ -124,13 +132,52 @@ def _resume(warehouse: Warehouse, options: Namespace) -> None:
 def _backfill(warehouse: Warehouse, options: Namespace) -> None:
     """load every whole week between two dates from a search log"""
     log = _search_log(warehouse, options)
-    runs.run_backfill(warehouse, log, options.since, options.until, strict=options.strict)
+    runs.run_backfill(warehouse, log, options.since, options.until, **_promotion(options))
 
 
 def _manual(warehouse: Warehouse, options: Namespace) -> None:
     """load date ranges, given as JSON, from a search log"""
     log = _search_log(warehouse, options)
-    runs.run_manual(warehouse, log, options.requests, strict=options.strict)
+    runs.run_manual(warehouse, log, options.requests, **_promotion(options))
+
+
+def _scheduled(warehouse: Warehouse, options: Namespace) -> None:
+    """load the week of each scheduled request, as a search log knew it at that moment"""
+    requests = warehouse.spark.read.schema(SCHEMAS["run_requests"]).parquet(options.requests)
+    runs.run_scheduled(warehouse, _search_log(warehouse, options), requests, **_promotion(options))
+
+
+def _repull(warehouse: Warehouse, options: Namespace) -> None:
+    """pull weeks, or date ranges given as JSON, again and correct their shares and ranks"""
+    windows = options.requests or DateRange(options.since or date.min, options.until)
+    restatements.repull(warehouse, _search_log(warehouse, options), windows, options.pull_date)
+
+
+def _add_terms(warehouse: Warehouse, options: Namespace) -> None:
+    """add terms to a loaded history, and restate its windows from a search log"""
+    log = _search_log(warehouse, options)
+    restatements.add_terms(warehouse, log, options.labels, strict=options.strict)
+
+
+def _prepare(warehouse: Warehouse, options: Namespace) -> None:
+    """insert the absent keys of raw's newest pulls into staging"""
+    steps.load_staging(warehouse, in_scope(_range(options.scope)))
+
+
+def _transform(warehouse: Warehouse, options: Namespace) -> None:
+    """rank staging, and insert the absent keys into final"""
+    steps.load_final(warehouse, in_scope(_range(options.scope)))
+
+
+def _inspect(warehouse: Warehouse, options: Namespace) -> None:
+    """check stored layers for repeated keys, wrong totals, zero shares and broken ranks"""
+    for layer in options.layer or _LAYERS:
+        inspect_layer(warehouse, layer, scope=_range(options.scope), strict=options.strict)
+
+
+def _stepwise(warehouse: Warehouse, options: Namespace) -> None:
+    """prepare and transform, inspecting each layer as soon as it is ready"""
+    runs.run_stepwise(warehouse, scope=_range(options.scope), strict=options.strict)
 
 
 def _rebuild(warehouse: Warehouse, options: Namespace) -> None:
@@ -153,9 +200,9 @@ def _repair_staging(warehouse: Warehouse, _options: Namespace) -> None:
     maintenance.repair_staging(warehouse)
 
 
-def _merge_revisions(warehouse: Warehouse, _options: Namespace) -> None:
+def _merge_revisions(warehouse: Warehouse, options: Namespace) -> None:
     """replace outdated shares in staging, and refresh the ranks"""
-    maintenance.merge_revisions(warehouse)
+    maintenance.merge_revisions(warehouse, _range(options.scope))
 
 
 def _merge_files(warehouse: Warehouse, _options: Namespace) -> None:
@@ -181,12 +228,17 @@ def _history(warehouse: Warehouse, _options: Namespace) -> None:
 
 def _export(warehouse: Warehouse, options: Namespace) -> None:
     """export raw as a CSV or Parquet folder"""
-    exports.export_snapshots(warehouse.raw.read(), options.folder, options.format, warehouse.terms)
+    raw = warehouse.raw.recovered().read()
+    exports.export_snapshots(raw, options.folder, options.format, warehouse.terms)
 
 
 def _load(warehouse: Warehouse, options: Namespace, extract: Callable[[], steps.Extracted]) -> None:
+    runs.run_load(warehouse, extract, **_promotion(options))
+
+
+def _promotion(options: Namespace) -> dict:
     scope = _range(options.scope)
-    runs.run_load(warehouse, extract, scope=scope, full=options.full, strict=options.strict)
+    return {"scope": scope, "incremental": options.incremental, "strict": options.strict}
 
 
 def _search_log(warehouse: Warehouse, options: Namespace) -> DataFrame:
@@ -219,15 +271,15 @@ def _parser() -> ArgumentParser:
     day = {"type": date.fromisoformat}
     days = {**day, "nargs": 2, "metavar": ("START", "END")}
     table = {"required": True, "metavar": "TABLE"}
-    layers = [_option(f"--{layer}", **table) for layer in ("raw", "staging", "final")]
+    layers = [_option(f"--{layer}", **table) for layer in _LAYERS]
     terms = [
         _option("--term", action="append", help="a term to compare; repeat it for each term"),
         _option("--demote", default=DEFAULT_TERMS.demoted.label, help="the term that loses ties"),
     ]
     folder = _option("folder")
-    strict = _switch("--strict", "fail if a duplicate check fails")
+    strict = _switch("--strict", "fail if a check fails")
     scope = _option("--scope", **days, help="work only on these start dates")
-    promotion = [scope, _switch("--full", "also read the dates that have not changed"), strict]
+    promotion = [scope, _switch("--incremental", "skip the dates that have not changed"), strict]
     window = _option("--window", **days, help="load only this window")
     file_format = _option("--format", choices=exports.FORMATS, default="parquet")
     progress = [
@@ -244,19 +296,31 @@ def _parser() -> ArgumentParser:
         add(name, _on_warehouse, *layers, *terms, *arguments, job=job)
 
     new_only = _switch("--new-only", "skip the regions and windows that raw already holds")
+    every_file = _switch("--all", "load every file, without regard to which were taken")
     until = _option("--until", **day, default=date.today(), help="by default today")
+    weeks = [_option("--since", **day), until]
+    ranges = _option("--request", action="append", dest="requests", metavar="JSON")
+    pull_date = _option("--pull-date", **day, help="by default today")
+    layer = _option("--layer", action="append", choices=_LAYERS, help="by default all three")
     add_job("weekly", _weekly, folder, new_only, *promotion)
-    add_job("stream", _stream, folder, *progress, strict)
-    add_job("csv", _csv, folder, window, *promotion)
+    add_job("stream", _stream, folder, *progress, *promotion)
+    add_job("csv", _csv, folder, every_file, window, *promotion)
     add_job("import", _import, folder, file_format, window, *promotion)
     add_job("resume", _resume, *promotion)
-    add_job("backfill", _backfill, folder, _option("--since", **day), until, strict)
-    add_job("manual", _manual, folder, _option("requests", nargs="+", metavar="JSON"), strict)
+    add_job("backfill", _backfill, folder, *weeks, *promotion)
+    add_job("manual", _manual, folder, _option("requests", nargs="+", metavar="JSON"), *promotion)
+    add_job("scheduled", _scheduled, folder, _option("requests", metavar="REQUESTS"), *promotion)
+    add_job("repull", _repull, folder, *weeks, ranges, pull_date)
+    add_job("add-terms", _add_terms, folder, _option("labels", nargs="+", metavar="TERM"), strict)
+    add_job("prepare", _prepare, scope)
+    add_job("transform", _transform, scope)
+    add_job("stepwise", _stepwise, scope, strict)
     add_job("rebuild", _rebuild, strict)
     add_job("check", _check, scope, strict)
+    add_job("inspect", _inspect, layer, scope, strict)
     add_job("compact-raw", _compact_raw)
     add_job("repair-staging", _repair_staging)
-    add_job("merge-revisions", _merge_revisions)
+    add_job("merge-revisions", _merge_revisions, scope)
     add_job("merge-files", _merge_files)
     add_job("reload", _reload, _option("start", **day), _option("end", **day))
     add_job("replay", _replay)

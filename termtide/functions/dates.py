@@ -40,6 +40,11 @@ class DateRange:
         return DateRange(start, max(start, sunday_on_or_before(self.end)))
 
 
+def in_scope(scope: DateRange | None) -> Column:
+    """Whether a row's ``start_date`` lies in a range; true for all rows if none is given."""
+    return F.lit(True) if scope is None else scope.holds("start_date")
+
+
 def sunday_on_or_after(day: date) -> date:
     return day + timedelta(days=-day.isoweekday() % 7)
 

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DataType,
     DateType,
@@ -136,3 +137,5 @@ HISTORY_SCHEMA = schema_of(FINAL_SCHEMA, valid_from=DATE, valid_to=DATE)
 LEDGER_SCHEMA = schema_of(
     layer=STRING, start_date=DATE, row_count=BIGINT, duplicate_keys=BIGINT, files_digest=STRING
 )
+TAKEN_FILES_SCHEMA = schema_of(file_name=STRING, size=BIGINT, load_no=BIGINT)
+FILE_LOADS_SCHEMA = schema_of(load_no=BIGINT, finished=BOOLEAN, earlier_writes=ArrayType(STRING))

@@ -47,6 +47,20 @@ def daily_pulls(raw: DataFrame, terms: Terms = DEFAULT_TERMS) -> DataFrame:
     return _unpack(days, terms)
 
 
+def changed_pulls(pulls: DataFrame, raw: DataFrame, terms: Terms = DEFAULT_TERMS) -> DataFrame:
+    """Of pulls with a row per key, those whose key is new to raw or whose shares have changed.
+
+    Each is to become its key's newest pull. Days are the only versions, so one that would lose to
+    the stored pull, as a second pull of the same day can, is dated the day after that one.
+    """
+    newest = raw.groupBy(*RAW_KEY).agg(newest_pull(terms).alias("_stored"))
+    stored = F.col("_stored")
+    differs = stored.isNull() | (stored.dropFields("batch_date") != F.struct(*terms.columns))
+    day = F.when(stored > pull_version(terms), F.date_add(stored["batch_date"], 1))
+    changed = pulls.join(newest, list(RAW_KEY), "left").where(differs)
+    return changed.withColumn("batch_date", F.coalesce(day, "batch_date")).select(*pulls.columns)
+
+
 def weekly_series(
     raw: DataFrame, terms: Terms = DEFAULT_TERMS, *, any_weekday: bool = False
 ) -> DataFrame:

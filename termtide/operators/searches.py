@@ -19,6 +19,9 @@ from termtide.model import DEFAULT_TERMS, RAW_KEY, WINDOW, Terms
 from termtide.operators.keys import drop_copies
 from termtide.operators.reshape import per_term
 
+# A join on a month or week deals each of them out in so many parts.
+_SALTS = 64
+
 
 def located_searches(log: DataFrame) -> DataFrame:
     """The deliveries that have both a region and a time."""
@@ -55,13 +58,17 @@ def weekly_searches(log: DataFrame, terms: Terms = DEFAULT_TERMS) -> DataFrame:
     )
 
 
-def count_terms(searches: DataFrame, group: Sequence[str], terms: Terms) -> DataFrame:
-    """Per group of tagged searches, each term's number of distinct searches in its column."""
-    counts = [
+def term_counts(terms: Terms) -> list[Column]:
+    """Aggregates of tagged searches: each term's number of rows, in its column."""
+    return [
         F.expr(f"count_if(term_position = {position}) AS `{term.column}`")
         for position, term in enumerate(terms, start=1)
     ]
-    return once_each(searches, *group, "term_position").groupBy(*group).agg(*counts)
+
+
+def count_terms(searches: DataFrame, group: Sequence[str], terms: Terms) -> DataFrame:
+    """Per group of tagged searches, each term's number of distinct searches in its column."""
+    return once_each(searches, *group, "term_position").groupBy(*group).agg(*term_counts(terms))
 
 
 def weekly_counts(
@@ -76,23 +83,45 @@ def weekly_counts(
     return counts.withColumn("end_date", F.date_add("start_date", 7))
 
 
-def window_counts(log: DataFrame, windows: DataFrame, terms: Terms = DEFAULT_TERMS) -> DataFrame:
+def window_counts(
+    log: DataFrame, windows: DataFrame, terms: Terms = DEFAULT_TERMS, *, listed_only: bool = False
+) -> DataFrame:
     """Term counts per ``geoname`` and distinct window. Windows may overlap and have any length.
 
-    The log is reduced to days once, however many windows there are. Days then meet windows in an
-    equi-join on the month, so a day is only compared with the windows near it.
+    If ``windows`` has a ``geoname``, each is counted for that region alone. The log is reduced to
+    days once, however many windows there are. Days then meet windows in an equi-join on the month,
+    so a day is only compared with the windows near it.
     """
-    tagged = tag_searches(located_searches(log), terms).withColumn("_day", F.to_date("searched_at"))
-    days = count_terms(tagged, ["geoname", "_day"], terms)
+    tagged = tag_searches(located_searches(log), terms, listed_only=listed_only)
+    dated = tagged.withColumn("_day", F.to_date("searched_at"))
+    days = count_terms(dated, ["geoname", "_day"], terms)
     days = days.withColumn("_month", month_number("_day"))
+
+    regional = "geoname" in windows.columns
     months = F.sequence(month_number("start_date"), month_number(F.date_sub("end_date", 1)))
-    spans = windows.select(*WINDOW).where("start_date < end_date").distinct()
-    return (
-        days.join(spans.withColumn("_month", F.explode(months)), "_month")
-        .where("start_date <= _day AND _day < end_date")
-        .groupBy(*RAW_KEY)
-        .agg(*[F.sum(column).alias(column) for column in terms.columns])
-    )
+    spans = windows.select(*(RAW_KEY if regional else WINDOW)).where("start_date < end_date")
+    spans = spans.distinct().withColumn("_month", F.explode(months))
+    if regional:
+        near = days.join(spans, ["geoname", "_month"])
+    else:
+        near = _salted_join(days, spans, "_month", salt_by="geoname")
+    inside = near.where("start_date <= _day AND _day < end_date")
+    return inside.groupBy(*RAW_KEY).agg(*[F.sum(column).alias(column) for column in terms.columns])
+
+
+def counts_when_triggered(
+    log: DataFrame, runs: DataFrame, terms: Terms = DEFAULT_TERMS
+) -> DataFrame:
+    """Term counts per run and ``geoname``, from the searches that had been received by then.
+
+    ``runs`` has a ``run_id``, its ``triggered_at`` and the ``start_date`` of its week.
+    """
+    tagged = tag_searches(located_searches(log), terms)
+    searches = once_each(tagged, "geoname", "start_date", "term_position", "received_at")
+    paired = _salted_join(searches, runs, "start_date", salt_by="search_id")
+    seen = paired.where("received_at <= triggered_at")
+    pulls = seen.groupBy("run_id", "triggered_at", "geoname", "start_date")
+    return pulls.agg(*term_counts(terms)).withColumn("end_date", F.date_add("start_date", 7))
 
 
 def to_shares(counts: DataFrame, terms: Terms = DEFAULT_TERMS, min_volume: int = 0) -> DataFrame:
@@ -124,3 +153,10 @@ def interest_by_region(
     """Weekly snapshots with their ``volume``: a row per region and week with any search."""
     shares = to_shares(weekly_counts(log, terms), terms, min_volume)
     return shares.select("geoname", *terms.columns, *WINDOW, "volume")
+
+
+def _salted_join(rows: DataFrame, few: DataFrame, period: str, salt_by: str) -> DataFrame:
+    """Join on a calendar period without leaving all its rows to one task."""
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(_SALTS)))
+    repeated = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    return dealt.join(repeated, [period, "_salt"]).drop("_salt")

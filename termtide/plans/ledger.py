@@ -1,18 +1,17 @@
-"""The ledger, which lets a run pass over the start dates that have not changed.
+"""The ledger, which lets an incremental run pass over the start dates that have not changed.
 
 Every key holds its start date, so no load or check of one date depends on another. After a complete
 run the ledger notes, per date, which files the three tables held and what the checks found. While
 those files stay the same, loading the date again would insert nothing and checking it would find
-the same. A routine run therefore reads its new weeks, not the whole history.
+the same. Such a run therefore reads its new weeks, not the whole history.
 
-Spark gives every file that it writes a new name. Any append, rewrite or drop, by any job, thus
-makes its dates due again, and so does a run that stops halfway. Losing the ledger costs one full
-run and nothing else.
+Files are told apart by path, size and modification time. Any append, rewrite, drop or edit in
+place, by any tool, thus makes its dates due again, and so does a run that stops halfway. Losing the
+ledger costs one full run and nothing else.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Sequence
 from datetime import date
 
@@ -20,18 +19,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from termtide.quality.checks import Finding
-from termtide.session import local_table
+from termtide.session import local_table, partitioned_io, small_files_io
+from termtide.sources.tables import Table
 from termtide.sources.warehouse import Warehouse
+from termtide.workspace import literal_path
 
 
 class Ledger:
-    """The ledger as one run sees it. With ``full``, no earlier entry is trusted."""
+    """The ledger as one run sees it."""
 
-    def __init__(self, warehouse: Warehouse, *, full: bool = False):
+    def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse.ensure()
         # Listed before anything is promoted, so a file that appears later is not taken as loaded.
-        self._raw_files = self._warehouse.raw.files_by_partition()
-        self._settled = [] if full or not warehouse.ledger.exists() else self._valid_entries()
+        self._raw_files = _file_digests(self._warehouse.raw)
+        self._settled = self._valid_entries() if warehouse.ledger.exists() else []
 
     def is_due(self) -> Column:
         """Whether a row's start date has to be loaded and checked; scans can prune on it."""
@@ -55,12 +56,25 @@ class Ledger:
         return [Finding(*e[:-1]) for e in entries if digests.get(e.start_date) == e.files_digest]
 
     def _digests(self) -> dict[date, str]:
-        """A digest of each date's file names; none if a table's files do not go by date."""
+        """A digest of each date's files in all layers; none if a table's do not go by date."""
         promoted = (self._warehouse.staging, self._warehouse.final)
-        listings = [self._raw_files, *[table.files_by_partition() for table in promoted]]
-        if None in listings:
+        layers = [self._raw_files, *map(_file_digests, promoted)]
+        if None in layers:
             return {}
-        return {
-            day: hashlib.sha256(repr([files.get(day) for files in listings]).encode()).hexdigest()
-            for day in set().union(*listings)
-        }
+        days = set().union(*layers)
+        return {day: " ".join(digests.get(day, "-") for digests in layers) for day in days}
+
+
+def _file_digests(table: Table) -> dict[date, str] | None:
+    """The executors sum up the listing without opening any file, and a row per date comes back."""
+    spark, location = table.spark, table.partitioned_location()
+    if location is None:
+        return None
+    day = F.regexp_extract("path", r"/start_date=([^/]+)/[^/]+$", 1).try_cast("date")
+    file = F.xxhash64("path", "length", "modificationTime").cast("decimal(20, 0)")
+    with partitioned_io(spark), small_files_io(spark):
+        files = spark.read.load(literal_path(location), "binaryFile", recursiveFileLookup=True)
+        digests = dict(files.groupBy(day.alias("day")).agg(F.sum(file).cast("string")).collect())
+    digests.pop(None, None)
+    # A partition without files here may keep them in a folder of its own choosing.
+    return digests if table.partitions() <= digests.keys() else None

@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termtide.functions.dates import DateRange
+from termtide.functions.dates import DateRange, in_scope
 from termtide.functions.shares import rank_in_row
 from termtide.model import (
     FINAL_SCHEMA,
@@ -66,30 +66,45 @@ def repair_staging(warehouse: Warehouse) -> DataFrame:
     return _deduplicate(staging, "staging", kept, repeated="stored_rows > 1")
 
 
-def merge_revisions(warehouse: Warehouse) -> DataFrame:
-    """Merge raw's newest pulls into staging and rank all of it anew into final.
+def merge_revisions(warehouse: Warehouse, scope: DateRange | None = None) -> DataFrame:
+    """Merge raw's newest pulls into staging and rank it anew into final, or a ``scope`` of dates.
 
     A pulled key replaces all its stored rows, and other stored rows stay. The merged rows are
-    returned with their rank and ``merge_action``: inserted, updated, unchanged or kept.
+    returned with their rank and ``merge_action``: inserted, updated, unchanged or kept. In either
+    table only the start dates whose rows change are written.
 
     Most pulled windows hold no other terms and are ranked within their wide row. Only the rest, and
     the windows without a pull, are shuffled as long rows.
     """
-    terms, staging = warehouse.terms, warehouse.staging.ensure()
+    warehouse = warehouse.ensure()
+    terms, staging, final = warehouse.terms, warehouse.staging, warehouse.final
+    raw, staged, ranked = (t.read().where(in_scope(scope)) for t in warehouse.layers.values())
     with partitioned_io(warehouse.spark):
-        pulls = newest_pulls(warehouse.raw.ensure().read(), terms)
-        matched = materialize(match_staging(pulls, staging.read(), terms))
+        matched = materialize(match_staging(newest_pulls(raw, terms), staged, terms))
         plain = _pulled_rows(staging.arrange(matched.where("unlisted_rows = 0")), terms)
         mixed = _pulled_rows(matched.where("unlisted_rows > 0"), terms).drop("rank")
-        rest = materialize(mixed.unionByName(_kept_rows(staging.read(), matched, terms)))
+        rest = materialize(mixed.unionByName(_kept_rows(staged, matched, terms)))
         merged = plain.unionByName(rank_terms(rest, terms, by_date=True))
 
-    merged = staging.revise(merged, changed="_changes_table", arranged=True)
-    # Final is refreshed in full: after a stop, staging no longer shows which ranks are stale.
-    warehouse.final.ensure().overwrite(merged, arranged=True)
+        if revised := staging.partitions_of(_pulled_rows(matched, terms).where("_changes_table")):
+            is_revised = staging.in_partitions(revised)
+            saved = staging.revise(merged.where(is_revised), changed="true", arranged=True)
+            merged = saved.unionByName(merged.where(~is_revised))
+        # Final is compared by itself: after a stop, staging no longer shows which ranks are stale.
+        if stale := differing_dates(final, merged, ranked):
+            fresh = merged.where(final.in_partitions(stale))
+            final.overwrite_partitions(fresh, stale, arranged=True)
     return merged.select(*FINAL_SCHEMA.names, "merge_action")
 
 
+def differing_dates(table: Table, wanted: DataFrame, stored: DataFrame) -> set[date]:
+    """The start dates on which two sets of a table's rows differ, by sums of their hashes."""
+    row = F.xxhash64(*table.schema.names).cast("decimal(20, 0)")
+    both = wanted.select("start_date", row.alias("hash")).union(stored.select("start_date", -row))
+    balances = both.groupBy("start_date").agg(F.sum("hash").alias("balance"))
+    return table.partitions_of(balances.where("balance != 0"))
+
+
 def reload_staging(warehouse: Warehouse, dates: DateRange) -> int:
     """Replace a range of start dates in staging by raw's newest pulls; return the rows written.
 

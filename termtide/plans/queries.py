@@ -1,22 +1,25 @@
 """The loads and maintenance jobs, run on the tables of a data folder.
 
 A job that writes gets a :class:`~termtide.sources.sandbox.Sandbox`. Where it needs stored tables
-to start from, raw starts as ``raw_interest`` and staging as ``staged_interest``.
+to start from, raw starts as ``raw_interest``, staging as ``staged_interest`` and final as
+``ranked_interest``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtide.functions.dates import DateRange
-from termtide.model import SCHEDULE_START, STAGING_SCHEMA, Terms
-from termtide.plans import maintenance, runs, steps
+from termtide.model import FINAL_SCHEMA, RANK_GROUP, SCHEDULE_START, Terms
+from termtide.operators.reshape import as_country
+from termtide.plans import csv_loads, maintenance, restatements, runs, steps
+from termtide.quality.inspection import inspections_table
 from termtide.sources import csv_snapshots, landing
 from termtide.sources.sandbox import Sandbox
-from termtide.workspace import materialize
 
 HISTORY = DateRange(date(2020, 1, 1), date(2023, 5, 31))
 RELOADED_DATES = DateRange(date(2023, 1, 1), SCHEDULE_START)
@@ -37,11 +40,18 @@ def incremental_weekly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final after a run over all of raw, and a next run that reads only its snapshots' dates."""
     sandbox = Sandbox(spark, data_dir)
     warehouse = sandbox.warehouse()
-    runs.run_load(warehouse, lambda: steps.extract_pulls(warehouse, sandbox.read("raw_interest")))
-    runs.run_weekly(warehouse, sandbox.read("snapshot_rows"))
+    steps.extract_pulls(warehouse, sandbox.read("raw_interest"))
+    runs.run_load(warehouse, incremental=True)
+    runs.run_weekly(warehouse, sandbox.read("snapshot_rows"), incremental=True)
     return warehouse.final.read()
 
 
+def stepwise_checked_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The faults of each layer by start date, found as prepare and transform make it ready."""
+    warehouse = Sandbox(spark, data_dir).loaded_warehouse()
+    return inspections_table(spark, runs.run_stepwise(warehouse))
+
+
 def history_backfill(spark: SparkSession, data_dir: str, dates: DateRange = HISTORY) -> DataFrame:
     """Final after every whole week of a range has been loaded from the search log."""
     sandbox = Sandbox(spark, data_dir)
@@ -58,6 +68,26 @@ def manual_window_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.final.read()
 
 
+def scheduled_request_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final after each scheduled request has loaded its week as the search log then knew it."""
+    sandbox = Sandbox(spark, data_dir)
+    warehouse = sandbox.warehouse()
+    runs.run_scheduled(warehouse, sandbox.read("search_log"), sandbox.read("run_requests"))
+    return warehouse.final.read()
+
+
+def add_term_migration(
+    spark: SparkSession, data_dir: str, labels: Sequence[str] = ("proxy",)
+) -> DataFrame:
+    """Final after terms were added to a loaded history; ``restated`` marks the new shares."""
+    sandbox = Sandbox(spark, data_dir)
+    done = restatements.add_terms(sandbox.loaded_warehouse(), sandbox.read("search_log"), labels)
+    windows = as_country(done.restated).select(*RANK_GROUP, F.lit(True).alias("_pulled"))
+    restated = F.isnotnull("_pulled") & F.col("search_term").isin(done.warehouse.terms.labels)
+    final = done.warehouse.final.read().join(windows, list(RANK_GROUP), "left")
+    return final.select(*FINAL_SCHEMA.names, restated.alias("restated"))
+
+
 def custom_terms_run(spark: SparkSession, data_dir: str, terms: Terms = PRIVACY_TERMS) -> DataFrame:
     """Final after all weeks of the search log have been loaded for another list of terms."""
     sandbox = Sandbox(spark, data_dir)
@@ -98,11 +128,11 @@ def prepare_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     sandbox = Sandbox(spark, data_dir)
     warehouse = sandbox.warehouse_over_raw()
     sandbox.copy("staged_interest", warehouse.staging)
-    old_files = warehouse.staging.read_with_file().select("file_path").distinct()
-    old_files = materialize(old_files).withColumn("_old", F.lit(True))
+    is_old = warehouse.staging.written_by(warehouse.staging.writes())
     steps.load_staging(warehouse)
-    loaded = warehouse.staging.read_with_file().join(old_files, "file_path", "left")
-    return loaded.select(*STAGING_SCHEMA.names, F.isnull("_old").alias("is_new"))
+    # A filter on file names chooses the files, so each of them is read once.
+    old, new = (warehouse.staging.read().where(part) for part in (is_old, ~is_old))
+    return old.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
 
 
 def ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +140,7 @@ def ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     sandbox = Sandbox(spark, data_dir)
     warehouse, folder = sandbox.warehouse(), sandbox.folder("landing")
     landing.land_files(sandbox.read("snapshot_files"), folder)
-    steps.extract_csv_folder(warehouse, folder)
+    csv_loads.extract_folder(warehouse, folder)
     return warehouse.raw.read_back()
 
 
@@ -119,7 +149,7 @@ def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     sandbox = Sandbox(spark, data_dir)
     warehouse = sandbox.warehouse()
     lines = landing.split_lines(sandbox.read("snapshot_files"))
-    steps.quarantine_lines(warehouse, csv_snapshots.parse_lines(lines))
+    csv_loads.quarantine_lines(warehouse, csv_snapshots.parse_lines(lines))
     return warehouse.quarantine.read()
 
 

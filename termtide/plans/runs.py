@@ -2,28 +2,36 @@
 
 The runs differ only in their extract. Promotion goes ahead even if the extract fails, and the
 checks come last and undo nothing. With ``strict``, a failed check raises after it is reported.
+Each run passes its further ``options`` on to :func:`run_load`.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termtide.functions.dates import DateRange
-from termtide.operators.searches import weekly_counts, window_counts
+from termtide.functions.dates import DateRange, in_scope
+from termtide.model import RAW_KEY
+from termtide.operators.searches import (
+    counts_when_triggered,
+    to_shares,
+    weekly_counts,
+    window_counts,
+)
 from termtide.plans import steps
 from termtide.plans.ledger import Ledger
 from termtide.plans.steps import Extracted
 from termtide.quality.checks import CheckResult, Finding, find_duplicates, report_checks
-from termtide.session import local_table
-from termtide.sources.run_requests import REQUEST_SCHEMA, judge_configurations
+from termtide.quality.inspection import Inspection, inspect_layer
+from termtide.session import local_table, partitioned_io
+from termtide.sources.run_requests import REQUEST_SCHEMA, judge_configurations, scheduled_week
 from termtide.sources.warehouse import Warehouse
-from termtide.workspace import cached
+from termtide.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -55,14 +63,14 @@ def run_load(
     extract: Callable[[], Extracted] = Extracted,
     *,
     scope: DateRange | None = None,
-    full: bool = False,
+    incremental: bool = False,
     strict: bool = False,
 ) -> RunReport:
     """Run ``extract``, promote and check. Without an extract, this finishes a stopped run.
 
-    The outcome is that of promoting all of raw and checking all three tables. Unless ``full`` is
-    set, the start dates that the ledger shows to be unchanged are not read to get there. A
-    ``scope`` leaves all other start dates to a later run, to take in a long history piece by piece.
+    All of raw is promoted and all three tables are checked. An ``incremental`` run has the same
+    outcome, but does not read the start dates that its ledger shows to be unchanged. A ``scope``
+    leaves all other start dates to a later run, to take in a long history piece by piece.
     """
     extracted, failure = Extracted(), None
     try:
@@ -72,11 +80,13 @@ def run_load(
         failure = error
 
     warehouse = warehouse.ensure()
-    ledger = Ledger(warehouse, full=full)
-    due = ledger.is_due() & _in_scope(scope)
+    ledger = Ledger(warehouse) if incremental else None
+    due = in_scope(scope) & ledger.is_due() if ledger else in_scope(scope)
     staged = steps.load_staging(warehouse, due)
     ranked = steps.load_final(warehouse, due)
-    findings = ledger.settle(_find_duplicates(warehouse, due))
+    findings = _find_duplicates(warehouse, due)
+    if ledger:
+        findings = ledger.settle(findings)
 
     findings = [found for found in findings if scope is None or found.start_date in scope]
     checks = report_checks(warehouse.layers, findings, strict=strict and failure is None)
@@ -90,21 +100,28 @@ def check_layers(
     warehouse: Warehouse, *, scope: DateRange | None = None, strict: bool = False
 ) -> dict[str, CheckResult]:
     """Run and log the duplicate checks of raw, staging and final, without regard to the ledger."""
-    findings = _find_duplicates(warehouse, _in_scope(scope))
+    findings = _find_duplicates(warehouse, in_scope(scope))
     return report_checks(warehouse.layers, findings, strict=strict)
 
 
-def run_weekly(
-    warehouse: Warehouse,
-    waiting: DataFrame,
-    *,
-    scope: DateRange | None = None,
-    strict: bool = False,
-) -> RunReport:
+def run_stepwise(
+    warehouse: Warehouse, *, scope: DateRange | None = None, strict: bool = False
+) -> list[Inspection]:
+    """Inspect raw, prepare and inspect staging, then transform and inspect final.
+
+    With ``strict``, a layer with any fault stops the run before the next step.
+    """
+    due = in_scope(scope)
+    found = inspect_layer(warehouse, "raw", scope=scope, strict=strict)
+    steps.load_staging(warehouse, due)
+    found += inspect_layer(warehouse, "staging", scope=scope, strict=strict)
+    steps.load_final(warehouse, due)
+    return found + inspect_layer(warehouse, "final", scope=scope, strict=strict)
+
+
+def run_weekly(warehouse: Warehouse, waiting: DataFrame, **options) -> RunReport:
     """The recurring run: load the snapshot rows that are waiting."""
-    return run_load(
-        warehouse, lambda: steps.extract_snapshots(warehouse, waiting), scope=scope, strict=strict
-    )
+    return run_load(warehouse, lambda: steps.extract_snapshots(warehouse, waiting), **options)
 
 
 def run_backfill(
@@ -114,7 +131,7 @@ def run_backfill(
     until: date | None = None,
     *,
     run_date: date | None = None,
-    strict: bool = False,
+    **options,
 ) -> RunReport:
     """Load every whole week between two dates from the search log, for the warehouse's terms.
 
@@ -124,7 +141,7 @@ def run_backfill(
     weeks = DateRange(since or date.min, until or date.max).whole_weeks()
     counts = weekly_counts(log.where(weeks.holds("searched_at")), warehouse.terms)
     return run_load(
-        warehouse, lambda: steps.extract_counts(warehouse, counts, weeks, run_date), strict=strict
+        warehouse, lambda: steps.extract_counts(warehouse, counts, weeks, run_date), **options
     )
 
 
@@ -134,35 +151,58 @@ def run_manual(
     requests: DataFrame | Sequence[str],
     *,
     run_date: date | None = None,
-    strict: bool = False,
+    **options,
 ) -> RunReport:
     """Load the date ranges that people asked for from the search log, each as its own window.
 
     ``requests`` holds JSON configurations: as texts, or in a table with ``run_id`` and ``conf``.
     They are validated before anything is loaded, and the refused ones go to a side table.
-    Requests without settings belong to the schedule and are passed over.
+    Requests without settings belong to the schedule and are passed over. A window that is asked for
+    again reaches raw only where its shares have changed.
     """
-    if not isinstance(requests, DataFrame):
-        requests = local_table(warehouse.spark, enumerate(requests, start=1), REQUEST_SCHEMA)
 
     def extract() -> Extracted:
-        with cached(judge_configurations(requests.select(*REQUEST_SCHEMA.names))) as judged:
-            refused = judged.where("status NOT IN ('scheduled', 'manual')")
-            rejected = warehouse.refused.ensure().append(refused)
-            windows = judged.where("status = 'manual'")
-            first, last = windows.agg(F.min("start_date"), F.max("end_date")).first()
-            if first is None:
-                return Extracted(0, rejected)
-            days = DateRange(first, last)
-            counts = window_counts(log.where(days.holds("searched_at")), windows, warehouse.terms)
-            loaded = steps.extract_counts(warehouse, counts, days, run_date)
-            return Extracted(loaded.appended, rejected)
-
-    report = run_load(warehouse, extract, strict=strict)
-    if report.extracted.rejected:
-        count = report.extracted.rejected
-        logger.warning("refused %d requests; see %s", count, warehouse.refused.name)
-    return report
+        windows, rejected = manual_windows(warehouse, requests)
+        days = span_of(windows)
+        counts = window_counts(log.where(days.holds("searched_at")), windows, warehouse.terms)
+        shares = to_shares(counts, warehouse.terms)
+        loaded = steps.extract_changed_shares(warehouse, shares, in_scope(days), run_date)
+        return Extracted(loaded.appended, rejected)
+
+    return run_load(warehouse, extract, **options)
+
+
+def run_scheduled(
+    warehouse: Warehouse, log: DataFrame, requests: DataFrame, **options
+) -> RunReport:
+    """Carry out the requests without settings: each pulls its week as the log knew it by then.
+
+    ``requests`` has ``run_id``, ``triggered_at`` and ``conf``; those with settings go to a side
+    table. Every pull is appended to raw under its trigger's day. As if the requests had run one
+    after the other, staging gets each region's week from the earliest pull that holds it.
+    """
+    terms, staged = warehouse.terms, []
+
+    def extract() -> Extracted:
+        asked = requests.select("run_id", "triggered_at", "conf")
+        judged = materialize(judge_configurations(asked))
+        others = warehouse.unscheduled.ensure().append_unseen(judged.where("status != 'scheduled'"))
+        due = judged.where("status = 'scheduled'").select(
+            "run_id", "triggered_at", scheduled_week().alias("start_date")
+        )
+        days = span_of(due.withColumn("end_date", F.date_add("start_date", 7)))
+        with partitioned_io(warehouse.spark):
+            counts = counts_when_triggered(log.where(days.holds("searched_at")), due, terms)
+            shares = to_shares(counts, terms).withColumn("batch_date", F.to_date("triggered_at"))
+            pulls = materialize(shares)
+        first = F.min(F.struct("triggered_at", "batch_date", *terms.columns)).alias("_first")
+        earliest = pulls.groupBy(*RAW_KEY).agg(first).select(*RAW_KEY, "_first.*")
+        # Staging comes first: after a stop in between, any run would promote raw's newest pulls.
+        staged.append(steps.insert_shares(warehouse, earliest, in_scope(days)))
+        return steps.log_extract(warehouse, Extracted(warehouse.raw.ensure().append(pulls), others))
+
+    report = run_load(warehouse, extract, **options)
+    return replace(report, staged=report.staged + sum(staged))
 
 
 def run_rebuild(warehouse: Warehouse, *, strict: bool = False) -> RunReport:
@@ -175,10 +215,26 @@ def run_rebuild(warehouse: Warehouse, *, strict: bool = False) -> RunReport:
     return run_load(warehouse, strict=strict)
 
 
-def _in_scope(scope: DateRange | None) -> Column:
-    return F.lit(True) if scope is None else scope.holds("start_date")
+def manual_windows(
+    warehouse: Warehouse, requests: DataFrame | Sequence[str]
+) -> tuple[DataFrame, int]:
+    """The valid manual requests with their windows, and how many others were newly refused."""
+    if not isinstance(requests, DataFrame):
+        requests = local_table(warehouse.spark, enumerate(requests, start=1), REQUEST_SCHEMA)
+    judged = materialize(judge_configurations(requests.select(*REQUEST_SCHEMA.names)))
+    refused = judged.where("status NOT IN ('scheduled', 'manual')")
+    if count := refused.count():
+        logger.warning("refused %d requests; see %s", count, warehouse.refused.name)
+    return judged.where("status = 'manual'"), warehouse.refused.ensure().append_unseen(refused)
+
+
+def span_of(windows: DataFrame) -> DateRange:
+    """The days from the first start to the last end; none if there are no windows."""
+    first, last = windows.agg(F.min("start_date"), F.max("end_date")).first()
+    return DateRange(first or date.min, last or date.min)
 
 
 def _find_duplicates(warehouse: Warehouse, dates: Column) -> list[Finding]:
-    layers = {layer: table.read().where(dates) for layer, table in warehouse.layers.items()}
+    tables = warehouse.layers.items()
+    layers = {layer: table.recovered().read().where(dates) for layer, table in tables}
     return find_duplicates(warehouse.terms, **layers)

@@ -11,17 +11,16 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from termtide.functions.dates import DateRange
 from termtide.model import RAW_KEY
 from termtide.operators.keys import absent_rows
 from termtide.operators.matching import unstaged_rows
-from termtide.operators.pulls import newest_pulls
+from termtide.operators.pulls import changed_pulls, newest_pulls
 from termtide.operators.ranking import rank_terms
 from termtide.operators.searches import to_shares
-from termtide.session import partitioned_io, small_files_io
-from termtide.sources import csv_snapshots, landing, snapshots
+from termtide.session import partitioned_io, preferring
+from termtide.sources import snapshots
 from termtide.sources.tables import Table
 from termtide.sources.warehouse import Warehouse
 from termtide.workspace import cached, materialize
@@ -31,7 +30,7 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Extracted:
-    """How many rows a step appended to raw, and how many inputs it refused."""
+    """How many rows a step appended to raw, and how many refused inputs it newly set aside."""
 
     appended: int = 0
     rejected: int = 0
@@ -63,24 +62,16 @@ def extract_pulls(warehouse: Warehouse, pulls: DataFrame) -> Extracted:
     return log_extract(warehouse, Extracted(warehouse.raw.ensure().append(pulls)))
 
 
-def extract_csv_folder(
-    warehouse: Warehouse, folder: str, window: DateRange | None = None
+def extract_changed_shares(
+    warehouse: Warehouse, shares: DataFrame, near: Column, run_date: date | None = None
 ) -> Extracted:
-    """Append the good records of a folder of CSV files to raw, or only those of one window.
+    """Append wide rows to raw as the run date's pull, where they differ from the newest one.
 
-    Refused files and records go to the warehouse's quarantine table.
+    ``near`` is a predicate on ``start_date`` that all the rows meet; it spares reading the rest.
     """
-    parsed = csv_snapshots.parse_lines(landing.read_lines(warehouse.spark, folder), warehouse.terms)
-    with small_files_io(warehouse.spark), cached(parsed):
-        rejected = quarantine_lines(warehouse, parsed)
-        records = snapshots.of_window(csv_snapshots.good_records(parsed), window)
-        return log_extract(warehouse, Extracted(warehouse.raw.ensure().append(records), rejected))
-
-
-def quarantine_lines(warehouse: Warehouse, parsed: DataFrame) -> int:
-    """Add the bad ones among parsed CSV lines to the quarantine table; return how many were new."""
-    quarantine = warehouse.quarantine.ensure()
-    return quarantine.append_absent(csv_snapshots.bad_lines(parsed), quarantine.schema.names)
+    raw, stamped = warehouse.raw.ensure(), snapshots.stamp_batch(shares, run_date)
+    changed = changed_pulls(stamped, raw.read().where(near), warehouse.terms)
+    return log_extract(warehouse, Extracted(raw.append(changed)))
 
 
 def extract_counts(
@@ -108,9 +99,13 @@ def load_staging(warehouse: Warehouse, due: Column | None = None) -> int:
     All of raw is read, so what an earlier run left behind is picked up. With ``due``, a predicate
     on ``start_date``, only those partitions of both tables are read.
     """
+    return insert_shares(warehouse, _read(warehouse.raw, due), due)
+
+
+def insert_shares(warehouse: Warehouse, pulls: DataFrame, due: Column | None = None) -> int:
+    """Insert the absent keys of the newest of the given pulls into staging; return their number."""
     staging = warehouse.staging.ensure()
-    raw, stored = _read(warehouse.raw, due), _read(staging, due)
-    new = unstaged_rows(raw, stored, warehouse.terms, staging.arrange)
+    new = unstaged_rows(pulls, _read(staging, due), warehouse.terms, staging.arrange)
     inserted = staging.append(new, arranged=True)
     logger.info("inserted %d rows into %s", inserted, staging.name)
     return inserted
@@ -124,16 +119,15 @@ def load_final(warehouse: Warehouse, due: Column | None = None) -> int:
 def insert_ranks(warehouse: Warehouse, staged: DataFrame, due: Column | None = None) -> int:
     """Rank all given rows and insert those whose key final lacks; return their number.
 
-    Stored ranks never change, so a term that joins a loaded window may repeat one. Start dates that
-    are new to final need no comparison of keys, and are ranked and written in a single shuffle.
+    Stored ranks never change, so a term that joins a loaded window may repeat one. The rows are
+    read twice, for a sample and for the ranking, whose shuffle also serves the join and the write.
     """
-    final, terms = warehouse.final.ensure(), warehouse.terms
-    stored = _read(final, due)
-    known_date = F.isnotnull("start_date") & final.in_partitions(final.partitions())
-    with partitioned_io(warehouse.spark):
-        new_dates = rank_terms(staged.where(~known_date), terms, by_date=True)
-        late_keys = rank_terms(staged.where(known_date), terms, absent_from=stored)
-        inserted = final.append(new_dates.union(final.arrange(late_keys)), arranged=True)
+    final = warehouse.final.ensure()
+    join_in_place = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+    with partitioned_io(warehouse.spark), preferring(warehouse.spark, join_in_place):
+        stored = _read(final, due) if final.partitions() else None
+        ranked = rank_terms(staged, warehouse.terms, absent_from=stored, by_date=True)
+        inserted = final.append(ranked, arranged=True)
     logger.info("inserted %d rows into %s", inserted, final.name)
     return inserted
 
@@ -144,4 +138,5 @@ def _read(table: Table, due: Column | None) -> DataFrame:
 
 
 def _set_aside_rejected(warehouse: Warehouse, waiting: DataFrame) -> int:
-    return warehouse.rejected.ensure().append(snapshots.rejected_rows(waiting, warehouse.terms))
+    rejected = snapshots.rejected_rows(waiting, warehouse.terms)
+    return warehouse.rejected.ensure().append_unseen(rejected)

@@ -55,12 +55,12 @@ class CheckResult:
 
 
 class ChecksFailed(RuntimeError):
-    """A strict run found repeated keys. What it loaded stays loaded."""
+    """A strict run found faults. What it loaded stays loaded."""
 
-    def __init__(self, results: Mapping[str, CheckResult]):
+    def __init__(self, results: Mapping[str, CheckResult], faults: str = "repeated keys"):
         self.results = results
         failed = [layer for layer, result in results.items() if not result.passed]
-        super().__init__(f"repeated keys in {', '.join(failed)}")
+        super().__init__(f"{faults} in {', '.join(failed)}")
 
 
 def duplicates_by_date(terms: Terms = DEFAULT_TERMS, **layers: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ def csv_header(terms: Terms = DEFAULT_TERMS) -> str:
 
 
 def parse_lines(lines: DataFrame, terms: Terms = DEFAULT_TERMS) -> DataFrame:
-    """Parse numbered lines: the quarantine columns, with a null ``reason`` if good, and raw's.
+    """Parse numbered lines into the quarantine's columns and raw's; good ones lack text and reason.
 
     A file with a wrong first line gives only that line, with the reason ``header``. In the other
     files each further non-empty line is a record. The first of its faults is its reason: ``fields``
@@ -62,15 +62,17 @@ def parse_lines(lines: DataFrame, terms: Terms = DEFAULT_TERMS) -> DataFrame:
         shares, dates = f"(?:,{share}){{{len(terms)}}}", f"(?:,{_FIELD}){{{len(_DATES)}}}"
         return line.rlike(rf"\A{_FIELD}{shares}{dates}\z")
 
+    unnamed = F.when(text["geoname"] == "", "region")
+    undated = F.expr(" OR ".join(f"{column} IS NULL" for column in _DATES))
     reason = (
         F.when(first, "header")
-        .when(~has_fields(_FIELD), "fields")
-        .when(text["geoname"] == "", "region")
-        .when(~has_fields(_SHARE), "share")
-        .when(F.expr(" OR ".join(f"{column} IS NULL" for column in _DATES)), "date")
+        .when(has_fields(_SHARE), unnamed.when(undated, "date"))
+        .when(has_fields(_FIELD), unnamed.otherwise("share"))
+        .otherwise("fields")
     )
-    columns = [*QUARANTINE_SCHEMA.names, *raw_schema(terms).names]
-    return typed.withColumn("reason", reason).select(*columns)
+    explained = typed.withColumn("reason", reason)
+    explained = explained.withColumn("line_text", F.when(F.isnotnull("reason"), line))
+    return explained.select(*QUARANTINE_SCHEMA.names, *raw_schema(terms).names)
 
 
 def good_records(parsed: DataFrame, *, with_origin: bool = False) -> DataFrame:

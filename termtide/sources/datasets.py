@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 from termtide.model import (
     BIGINT,
     DEFAULT_TERMS,
+    FINAL_SCHEMA,
     STAGING_SCHEMA,
     STRING,
     TIMESTAMP,
@@ -40,6 +41,7 @@ SCHEMAS = {
     ),
     "raw_interest": raw_schema(),
     "staged_interest": STAGING_SCHEMA,
+    "ranked_interest": FINAL_SCHEMA,
     "snapshot_rows": waiting_snapshot_schema(),
     "snapshot_files": schema_of(file_name=STRING, landed_at=TIMESTAMP, file_text=STRING),
     "geo_areas": schema_of(

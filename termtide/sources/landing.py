@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import io
+import re
 from collections.abc import Iterator
 from urllib.parse import quote
 
@@ -13,12 +15,15 @@ from pyspark.sql import functions as F
 from termtide.session import spread
 from termtide.workspace import qualified
 
-WHOLE_FILE_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
 LINES_PER_CHUNK = 2_000
 
 # Names that are safe on every file system and that Spark does not take for hidden files.
 _PLAIN_NAME = r"\A[A-Za-z0-9][A-Za-z0-9._-]{0,200}\.csv\z"
 
+# What Hadoop's writers leave beside their data.
+_MARKERS = re.compile(r"_SUCCESS|\..*\.crc", re.DOTALL)
+
 
 def land_files(files: DataFrame, folder: str) -> int:
     """Write each ``file_text`` as the file ``file_name`` in a folder; return the number of files.
@@ -56,35 +61,88 @@ def split_lines(files: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> Dat
     return _explode_lines(spread(_chunks(files, lines_per_chunk), "file_name", "_offset"))
 
 
-def read_lines(
-    spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """The lines of the files directly inside a folder, as :func:`split_lines` gives them.
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` and ``size`` of the files directly inside a folder, listed by an executor.
 
-    Files of up to ``whole_file_bytes`` are read whole and need no shuffle. Larger ones are read in
-    blocks by many tasks. Spark's scans skip empty files, so those come from the folder's listing.
+    Unlike Spark's scans, this includes empty files and names that start with ``_`` or ``.``. Only
+    success markers and checksum files are left out.
     """
     filesystem, root = _open(spark, folder)
-    listing = filesystem.get_file_info(fs.FileSelector(root))
-    visible = [info for info in listing if info.is_file and info.base_name[0] not in "._"]
 
-    small = spark.read.format("binaryFile").load(folder).where(F.col("length") <= whole_file_bytes)
-    files = small.select(_file_name(), F.col("content").cast("string").alias("file_text"))
-    empty = [info.base_name for info in visible if info.size == 0]
-    if empty:
-        names = spark.createDataFrame(pa.table({"file_name": empty}))
-        files = files.unionByName(names, allowMissingColumns=True)
+    def listing(_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entries = filesystem.get_file_info(fs.FileSelector(root))
+        files = [f for f in entries if f.is_file and not _MARKERS.fullmatch(f.base_name)]
+        columns = {"file_name": [f.base_name for f in files], "size": [f.size for f in files]}
+        yield from pa.table(columns).to_batches(10_000) if files else ()
+
+    return spark.range(1, numPartitions=1).mapInArrow(listing, "file_name string, size long")
+
+
+def read_lines(files: DataFrame, folder: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The lines of some of a folder's :func:`list_files`, as :func:`split_lines` gives them.
+
+    Every file is cut into blocks, which any task may read. A block holds the lines that follow its
+    line feeds, and the first block also the first line. The bytes are taken as they are, so neither
+    the size of a file nor that of the blocks changes its lines.
+    """
+    filesystem, root = _open(files.sparkSession, folder)
+
+    def opened(block: dict) -> io.BufferedReader:
+        return io.BufferedReader(filesystem.open_input_file(f"{root}/{block['file_name']}"))
+
+    def line_feeds(block: dict) -> int:
+        if block["start"] + block_bytes >= block["size"]:
+            return 0
+        with opened(block) as file:
+            file.seek(block["start"])
+            return file.read(block_bytes).count(b"\n")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = pa.array(map(line_feeds, batch.to_pylist()), pa.int64())
+            yield batch.append_column("line_feeds", counts)
+
+    def completed(begun: bytes, rest: bytes) -> bytes:
+        return (begun + rest)[:-1].removesuffix(b"\r") if rest.endswith(b"\n") else begun + rest
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (block for batch in batches for block in batch.to_pylist()):
+            with opened(block) as file:
+                file.seek(block["start"])
+                text = file.read(block_bytes)
+                if block["start"]:
+                    _, line_feed, text = text.partition(b"\n")
+                    if not line_feed:
+                        continue
+                text = completed(text, file.readline())
+                file.seek(0)
+                row = [block["file_name"], block["_offset"], completed(b"", file.readline()), text]
+            yield pa.record_batch([[value] for value in row], ["name", "offset", "first", "text"])
+
+    starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(block_bytes))
+    blocks = files.select("file_name", "size", F.explode(starts).alias("start"))
+    counted = spread(blocks, "file_name", "start").mapInArrow(
+        count, "file_name string, size long, start long, line_feeds long"
+    )
+    earlier = Window.partitionBy("file_name").orderBy("start")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    placed = counted.withColumn("_offset", F.zeroifnull(F.sum("line_feeds").over(earlier) + 1))
+    texts = spread(placed, "file_name", "start").mapInArrow(
+        read, "name string, offset long, first binary, text binary"
+    )
+    chunks = texts.select(
+        "name", F.col("first").cast("string"), "offset", _lines(F.col("text").cast("string"))
+    )
+    return _explode_lines(chunks.toDF("file_name", "first_line", "_offset", "_chunk"))
+
 
-    lines = _explode_lines(_chunks(files, LINES_PER_CHUNK))
-    if any(info.size > whole_file_bytes for info in visible):
-        lines = lines.unionByName(_read_in_blocks(spark, folder, whole_file_bytes))
-    return lines
+def _lines(text: Column) -> Column:
+    return F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
 
 
 def _chunks(files: DataFrame, lines_per_chunk: int) -> DataFrame:
     """Each text as lists of lines, with the number of lines before each as its ``_offset``."""
-    text = F.replace(F.coalesce("file_text", F.lit("")), F.lit("\r\n"), F.lit("\n"))
-    split = files.select("file_name", F.split(text, "\n").alias("_lines"))
+    split = files.select("file_name", _lines(F.coalesce("file_text", F.lit(""))).alias("_lines"))
 
     def chunk(offset: Column) -> Column:
         lines = F.slice("_lines", offset + 1, lines_per_chunk)
@@ -106,36 +164,6 @@ def _explode_lines(chunks: DataFrame) -> DataFrame:
     )
 
 
-def _read_in_blocks(spark: SparkSession, folder: str, above_bytes: int) -> DataFrame:
-    """Number the lines within each block, then add the line counts of the blocks before it."""
-    large = spark.read.text(folder, lineSep="\n").where(F.col("_metadata.file_size") > above_bytes)
-    lines = large.select(
-        _file_name(),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_order"),
-        F.regexp_replace("value", r"\r\z", "").alias("line_text"),
-    )
-    block = ["file_name", "_block"]
-    blocks = lines.groupBy(*block).agg(
-        F.count("*").alias("_lines"), F.min_by("line_text", "_order").alias("_opening")
-    )
-    in_file = Window.partitionBy("file_name").orderBy("_block")
-    offsets = blocks.select(
-        *block,
-        F.first("_opening").over(in_file).alias("first_line"),
-        (F.sum("_lines").over(in_file) - F.col("_lines")).alias("_offset"),
-    )
-    line_no = F.col("_offset") + F.row_number().over(Window.partitionBy(*block).orderBy("_order"))
-    joined = lines.join(offsets, block)
-    return joined.select("file_name", "first_line", line_no.alias("line_no"), "line_text")
-
-
-def _file_name() -> Column:
-    # Spark reports the name percent-encoded, and URL decoding alone would turn "+" into a space.
-    encoded = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
-    return F.url_decode(encoded).alias("file_name")
-
-
 def _open(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
     scheme, _, rest = qualified(spark, folder).partition(":")
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")

@@ -48,6 +48,14 @@ class Sandbox:
         self.read("raw_interest").createOrReplaceTempView(self._raw_view)
         return Warehouse(self.spark, self._raw_view, *map(self.table_name, ("staging", "final")))
 
+    def loaded_warehouse(self) -> Warehouse:
+        """A warehouse whose three tables start as copies of the data folder's."""
+        warehouse = self.warehouse()
+        datasets = ("raw_interest", "staged_interest", "ranked_interest")
+        for dataset, table in zip(datasets, warehouse.layers.values()):
+            self.copy(dataset, table)
+        return warehouse
+
     def copy(self, dataset: str, table: Table) -> None:
         """Start a stored table as a copy of one of the data folder's."""
         table.ensure().append(self.read(dataset))

@@ -13,7 +13,6 @@ from __future__ import annotations
 import logging
 import secrets
 import threading
-from collections import defaultdict
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, replace
@@ -44,12 +43,14 @@ PartitionValue = date | int
 _OVERWRITE_LOCK = threading.Lock()
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Spark puts the same UUID into the names of all the files of one write.
+_WRITE_ID = "[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}"
+
 
 class _Description(NamedTuple):
     """How the catalog says that a table is stored, which may differ from how it was declared."""
 
     is_partitioned: bool
-    is_parquet: bool
     managed_location: str | None = None
 
 
@@ -88,11 +89,24 @@ class Table:
         if not self.exists():
             layout = f" PARTITIONED BY ({self.partition_by})" if self.partition_by else ""
             self._run("CREATE TABLE IF NOT EXISTS", f"({self._columns_ddl}) USING parquet{layout}")
-            return replace(self, _ensured=_Description(bool(self.partition_by), is_parquet=True))
+            return replace(self, _ensured=_Description(bool(self.partition_by)))
         ensured = replace(self, _ensured=self._describe())
         ensured._recover()
         return ensured
 
+    def recovered(self) -> Table:
+        """Like :meth:`ensure`, for a job that only reads: a missing table is not created."""
+        return self.ensure() if self._ensured or self.exists() else self
+
+    def add_missing_columns(self) -> None:
+        """Give a stored table the declared columns that it lacks. Its rows are null in them."""
+        present = self.spark.table(self.name).columns if self.exists() else self.schema.names
+        missing = [field for field in self.schema if field.name not in map(str.lower, present)]
+        if missing:
+            replace(self, schema=StructType([f for f in self.schema if f not in missing])).ensure()
+            added = replace(self, schema=StructType(missing))
+            self._run("ALTER TABLE", f"ADD COLUMNS ({added._columns_ddl})")
+
     def drop(self) -> None:
         """Drop the table. Dropping a missing one is no error."""
         for table in (self._journal, self):
@@ -129,23 +143,22 @@ class Table:
             return self.partitions_of(self.read())
         return {self._partition_named(folder) for folder in self._known_folders()} - {None}
 
-    def files_by_partition(self) -> dict[PartitionValue, list[str]] | None:
-        """The sorted file names of each partition, from the listing that Spark's scans share.
+    def partitioned_location(self) -> str | None:
+        """The table's folder, if it is made of Parquet files in a subfolder per partition."""
+        facts = dict(self._facts())
+        is_parquet = facts.get("Provider", "").lower() == "parquet"
+        return facts.get("Location") if is_parquet and self._describe().is_partitioned else None
 
-        It is None unless the table is made of Parquet files in a folder per partition.
-        """
-        stored = self._describe()
-        if not (stored.is_partitioned and stored.is_parquet):
-            return None
+    def writes(self, partitions: Collection[PartitionValue] | None = None) -> list[str]:
+        """An id for each append or rewrite whose files the table holds, however many they are."""
         with partitioned_io(self.spark):
-            paths = self.read().inputFiles()
-        files = defaultdict(list)
-        for path in sorted(paths):
-            *_, folder, name = path.split("/")
-            if not folder.startswith(f"{self.partition_by}="):
-                return None
-            files[self._partition_named(folder)].append(name)
-        return {partition: names for partition, names in files.items() if partition is not None}
+            names = self.read(partitions).select("_metadata.file_name").distinct()
+            return names.agg(F.collect_set(F.regexp_extract("file_name", _WRITE_ID, 0))).first()[0]
+
+    @staticmethod
+    def written_by(writes: Collection[str]) -> Column:
+        """A predicate, on what :meth:`read` gives, for the rows of some of the :meth:`writes`."""
+        return F.regexp_extract("_metadata.file_name", _WRITE_ID, 0).isin(*writes)
 
     def partitions_of(self, rows: DataFrame) -> set[PartitionValue]:
         """The partitions into which rows fall. Only these values are collected."""
@@ -167,6 +180,10 @@ class Table:
         stored = self.read() if near is None else self.read().where(near)
         return self.append(absent_rows(rows, stored, key))
 
+    def append_unseen(self, rows: DataFrame) -> int:
+        """Append the rows that are not stored yet, as whole rows and counting their repeats."""
+        return self.append(self._conform(rows, self.schema).exceptAll(self.read()))
+
     def append_once(self, rows: DataFrame, memo_folder: str) -> int:
         """Append rows, repeats included, such that calling again with the same memo adds no more.
 
@@ -252,7 +269,7 @@ class Table:
         key: Sequence[str],
         to_rows: Callable[[DataFrame], DataFrame] = lambda changes: changes,
     ) -> None:
-        """Replace the stored rows of each changed key, rewriting only the partitions concerned.
+        """Append new keys, and rewrite only the partitions in which a stored key has changed.
 
         ``to_rows`` turns each change into its key's new rows, without a shuffle. Giving none
         deletes the key. A key must stay in one partition. Repeating an upsert changes nothing.
@@ -262,10 +279,15 @@ class Table:
             return
         with cleaning_up():
             changes = materialize(changes)
-            if touched := self.partitions_of(changes):
-                untouched = absent_rows(self.read(touched), changes, key)
-                current = to_rows(changes).select(*self.schema.names)
-                self.rewrite(untouched.unionByName(current), touched)
+            touched = self.partitions_of(changes)
+            outdated = self.partitions_of(self.read(touched).join(changes, list(key), "left_semi"))
+            if outdated:
+                untouched = absent_rows(self.read(outdated), changes, key)
+                current = to_rows(changes.where(self.in_partitions(outdated)))
+                self.rewrite(untouched.unionByName(current.select(*self.schema.names)), outdated)
+            if touched - outdated:
+                new = changes.where(self.in_partitions(touched - outdated))
+                self.append(to_rows(self.arrange(new)), arranged=True)
 
     @property
     def _journal(self) -> Table:
@@ -330,16 +352,17 @@ class Table:
     def _describe(self) -> _Description:
         if self._ensured:
             return self._ensured
-        lines = self._run("DESCRIBE TABLE EXTENDED").collect()
-        facts = {line.col_name: line.data_type for line in lines}
-        outline = "\n".join(line.col_name for line in lines)
+        lines = self._facts()
+        facts, outline = dict(lines), "\n".join(name for name, _ in lines)
         partitioning = f"# Partition Information\n# col_name\n{self.partition_by}\n\n"
         return _Description(
             is_partitioned=partitioning in outline,
-            is_parquet=facts.get("Provider", "").lower() == "parquet",
             managed_location=facts.get("Location") if facts.get("Type") == "MANAGED" else None,
         )
 
+    def _facts(self) -> list[tuple[str, str]]:
+        return [line[:2] for line in self._run("DESCRIBE TABLE EXTENDED").collect()]
+
     def _require_partitioned(self) -> None:
         if not self._describe().is_partitioned:
             raise ValueError(f"{self.name} is not partitioned by {self.partition_by}")

@@ -8,10 +8,12 @@ from pyspark.sql import SparkSession
 
 from termtide.model import (
     DEFAULT_TERMS,
+    FILE_LOADS_SCHEMA,
     FINAL_SCHEMA,
     HISTORY_SCHEMA,
     LEDGER_SCHEMA,
     STAGING_SCHEMA,
+    TAKEN_FILES_SCHEMA,
     Terms,
     raw_schema,
 )
@@ -29,7 +31,9 @@ class Warehouse:
 
     * ``<raw>_rejected``: snapshot rows without a region or with a bad date.
     * ``<raw>_quarantine``: CSV files and lines that could not be loaded.
+    * ``<raw>_files`` and ``<raw>_file_loads``: the CSV files taken so far, and their progress.
     * ``<raw>_refused``: manual requests with an unusable configuration.
+    * ``<raw>_unscheduled``: requests that a run of the scheduled ones passed over.
     * ``<final>_history``: every version of each share and rank.
     * ``<final>_ledger``: the start dates that are fully loaded, and what their checks found.
     """
@@ -46,7 +50,10 @@ class Warehouse:
         self.final = Table(spark, final, FINAL_SCHEMA)
         self.rejected = self.raw.sibling("rejected", rejected_schema(terms))
         self.quarantine = self.raw.sibling("quarantine", QUARANTINE_SCHEMA)
+        self.taken_files = self.raw.sibling("files", TAKEN_FILES_SCHEMA)
+        self.file_loads = self.raw.sibling("file_loads", FILE_LOADS_SCHEMA)
         self.refused = self.raw.sibling("refused", REFUSED_SCHEMA)
+        self.unscheduled = self.raw.sibling("unscheduled", REFUSED_SCHEMA)
         self.history = self.final.sibling("history", HISTORY_SCHEMA, "start_date")
         self.ledger = self.final.sibling("ledger", LEDGER_SCHEMA)
 
@@ -54,6 +61,10 @@ class Warehouse:
     def layers(self) -> dict[str, Table]:
         return {"raw": self.raw, "staging": self.staging, "final": self.final}
 
+    def with_terms(self, terms: Terms) -> Warehouse:
+        """The same tables, taken to hold other terms."""
+        return Warehouse(self.spark, *[table.name for table in self.layers.values()], terms)
+
     def ensure(self) -> Warehouse:
         """The warehouse for one job's use, after :meth:`Table.ensure` on its three layers."""
         ensured = copy.copy(self)

@@ -27,17 +27,19 @@ from termtide.operators.reshape import as_country
 from termtide.operators.searches import (
     count_terms,
     located_searches,
+    once_each,
     rank_counts,
     tag_searches,
+    term_counts,
     to_shares,
-    weekly_counts,
 )
 from termtide.sources.datasets import SCHEMAS
 from termtide.sources.tables import Table
-from termtide.streaming.files import drain, drain_upserts
+from termtide.streaming.files import drain
+from termtide.workspace import cleaning_up, materialize
 
 _RANKING_SCHEMA = schema_of(FINAL_SCHEMA, searches=BIGINT)
-_OPEN_SCHEMA = schema_of(search_id=BIGINT, geoname=STRING, term_position=BIGINT, start_date=DATE)
+_TAGGED_SCHEMA = schema_of(search_id=BIGINT, geoname=STRING, term_position=BIGINT, start_date=DATE)
 _LATE_SCHEMA = schema_of(SCHEMAS["search_log"], received_month=DATE)
 _CLOCK_SCHEMA = schema_of(batch_id=BIGINT, today=DATE)
 
@@ -47,12 +49,29 @@ def maintain_weekly_ranking(
 ) -> DataFrame:
     """Keep a stored table of each region's weekly searches, shares and ranks, and return it.
 
-    A search counts however late it comes, so there is no watermark: the state holds every id.
+    A search counts however late it comes, so no watermark could ever clear a state store. The
+    searches are kept in ``<table>_seen`` instead, by week, and a batch reads only the weeks that it
+    touches. It counts its regions anew from there, so taking it twice changes nothing.
     """
-    counts = as_country(weekly_counts(log, terms, listed_only=True))
     table = Table(log.sparkSession, table_name, _RANKING_SCHEMA)
-    ranked = partial(rank_counts, keep=RANK_GROUP, terms=terms)
-    return drain_upserts(counts, table, RANK_GROUP, checkpoint, ranked)
+    ranked, group = partial(rank_counts, keep=RANK_GROUP, terms=terms), ["geoname", "start_date"]
+
+    def apply_batch(batch: DataFrame, _batch_id: int) -> None:
+        ranking = table.in_session(batch.sparkSession)
+        seen = ranking.sibling("seen", _TAGGED_SCHEMA, "start_date").ensure()
+        tagged = tag_searches(located_searches(batch), terms, listed_only=True)
+        with cleaning_up():
+            arrived = materialize(once_each(tagged, *group, "term_position"))
+            weeks = seen.partitions_of(arrived)
+            seen.append_absent(arrived, ["search_id"], seen.in_partitions(weeks))
+            counts = seen.read(weeks).groupBy(*group).agg(*term_counts(terms))
+            touched = counts.join(arrived.select(*group).distinct(), group, "left_semi")
+            changes = as_country(touched).withColumn("end_date", F.date_add("start_date", 7))
+            ranking.upsert(changes, RANK_GROUP, ranked)
+
+    table.ensure()
+    drain(log, apply_batch, checkpoint)
+    return table.read_back()
 
 
 def publish_closed_weeks(
@@ -121,12 +140,12 @@ class WeekPublisher:
         """Publish the weeks that closed after ``since`` and by ``today``; hold back the rest."""
         spark = on_time.sparkSession
         published = self.published(spark)
-        held = self._table(spark).sibling("open", _OPEN_SCHEMA, "start_date").ensure()
+        held = self._table(spark).sibling("open", _TAGGED_SCHEMA, "start_date").ensure()
         lifetime = timedelta(days=7 + self.grace_days)
         is_closed = F.col("start_date") <= today - lifetime
         closing = [week for week in held.partitions() if week <= today - lifetime]
 
-        arrived = tag_searches(on_time, self.terms).select(*_OPEN_SCHEMA.names)
+        arrived = tag_searches(on_time, self.terms).select(*_TAGGED_SCHEMA.names)
         complete = arrived.where(is_closed).union(held.read(closing))
         counts = count_terms(complete, ["geoname", "start_date"], self.terms)
         rows = to_shares(counts, self.terms).withColumn("end_date", F.date_add("start_date", 7))

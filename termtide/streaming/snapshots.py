@@ -21,24 +21,26 @@ _REPORT_SCHEMA = schema_of(
     row_count=BIGINT,
     **dict.fromkeys(_FAULTS, BIGINT),
     passed=BOOLEAN,
-    pull_bucket=BIGINT,
+    pull_block=BIGINT,
 )
 
-# The report is partitioned by a hash of the pull, so a batch with few pulls rewrites little of it.
-_REPORT_BUCKETS = 32
+# The report is partitioned by blocks of consecutive pulls, so a batch of recent ones leaves the
+# rest alone. The blocks wrap around, which bounds their number however sparse the ids are.
+_PULLS_PER_BLOCK = 1_024
+_BLOCKS = 1_024
 
 
 def run_available(
-    warehouse: Warehouse, waiting: DataFrame, checkpoint: str, *, strict: bool = False
+    warehouse: Warehouse, waiting: DataFrame, checkpoint: str, **options
 ) -> RunReport:
     """The recurring run on a stream: drain new snapshot rows into raw, then promote and check.
 
     Promotion waits for the end of the stream, and does not happen if the stream fails. The first
     write to staging wins, so promoting earlier would make the result depend on where the batches
-    happened to end.
+    happened to end. The ``options`` are those of :func:`~termtide.plans.runs.run_load`.
     """
     extracted = drain_into_raw(warehouse, waiting, checkpoint)
-    return run_load(warehouse, lambda: extracted, strict=strict)
+    return run_load(warehouse, lambda: extracted, **options)
 
 
 def drain_into_raw(warehouse: Warehouse, waiting: DataFrame, checkpoint: str) -> Extracted:
@@ -88,7 +90,7 @@ def monitor_pulls(
     rows: DataFrame, table_name: str, checkpoint: str, terms: Terms = DEFAULT_TERMS
 ) -> DataFrame:
     """Keep :func:`pull_report` of a stream in a stored table, and return that table."""
-    table = Table(rows.sparkSession, table_name, _REPORT_SCHEMA, partition_by="pull_bucket")
-    bucket = F.pmod(F.xxhash64("pull_id"), F.lit(_REPORT_BUCKETS))
-    report = pull_report(rows, terms).withColumn("pull_bucket", bucket)
-    return drain_upserts(report, table, ["pull_id"], checkpoint).drop("pull_bucket")
+    table = Table(rows.sparkSession, table_name, _REPORT_SCHEMA, partition_by="pull_block")
+    block = F.expr(f"pmod(pull_id div {_PULLS_PER_BLOCK}, {_BLOCKS})")
+    report = pull_report(rows, terms).withColumn("pull_block", block)
+    return drain_upserts(report, table, ["pull_id"], checkpoint).drop("pull_block")

@@ -5,6 +5,7 @@ Everything here is made up for the tests, including the corrupted files and conf
 
 from __future__ import annotations
 
+from collections import defaultdict
 from datetime import date, datetime, time, timedelta
 from random import Random
 
@@ -123,10 +124,8 @@ def tables(seed: int = 7) -> dict[str, list[tuple]]:
         "snapshot_rows": _snapshot_rows(random),
         "snapshot_files": _files(),
         "geo_areas": _areas(),
-        "run_requests": [
-            (run_id, "weekly", datetime(2023, 1, 1) + timedelta(hours=23 * run_id), conf)
-            for run_id, conf in enumerate(CONFIGURATIONS)
-        ],
+        "run_requests": _requests(),
+        "ranked_interest": _ranked(random),
     }
 
 
@@ -165,6 +164,27 @@ def _staged(random: Random) -> list[tuple]:
     return [*rows, *[rows[0]] * 400]
 
 
+def _ranked(random: Random) -> list[tuple]:
+    """Mostly right ranks, with copies in either order and every tenth rank off."""
+    groups = defaultdict(list)
+    for row in _staged(random):
+        groups[row[0], *row[3:]].append(row)
+    rows = []
+    for group in groups.values():
+        group.sort(key=lambda row: (row[2] is None, -(row[2] or 0), row[1] == "vpn", row[1]))
+        rows += [(*row, rank + (random.random() < 0.1)) for rank, row in enumerate(group, start=1)]
+    return random.sample(rows, len(rows))
+
+
+def _requests() -> list[tuple]:
+    asked = [
+        (datetime(2023, 1, 1) + timedelta(hours=23 * n), c) for n, c in enumerate(CONFIGURATIONS)
+    ]
+    asked += [(datetime(2023, 1, day), None) for day in (8, 8, 9, 10, 15, 21, 22)]
+    asked += [(datetime(2023, 1, 8, 12), "{}"), (datetime(2030, 1, 1), "")]
+    return [(run_id, "weekly", *request) for run_id, request in enumerate(asked)]
+
+
 def _searches(random: Random) -> list[tuple]:
     tick = timedelta(microseconds=1)
     rows = []
@@ -214,7 +234,8 @@ def _files() -> list[tuple]:
     }
     for name in ["../escape.csv", "_hidden.csv", "a b+c%20:*.csv", "packed.csv.gz", "n" * 400]:
         texts[name] = f"{header}\n{good}\n{good}"
-    return [(name, datetime(2023, 1, 9), text) for name, text in texts.items()]
+    moments = [datetime(2023, 2, 25, 23, 59, 59), datetime(2023, 2, 26)]
+    return [(name, moments[n % 2], text) for n, (name, text) in enumerate(texts.items())]
 
 
 def _areas() -> list[tuple]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
@@ -50,6 +51,34 @@ def local_path(uri: str) -> Path:
     return Path(unquote(urlparse(uri).path))
 
 
+def files_of_table(table, partitions=None) -> set[str]:
+    """The files that hold a stored table's rows, or those of some partitions."""
+    return {row.file_path for row in table.read_with_file(partitions).select("file_path").collect()}
+
+
+def logged_events(spark: SparkSession, folder: Path, work: Callable[[], object]) -> list[dict]:
+    """Spark's event log of everything that ``work`` runs, eager jobs included."""
+    context, jvm = spark._jsc.sc(), spark._jvm
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "work",
+        jvm.scala.Option.empty(),
+        jvm.java.net.URI(folder.as_uri()),
+        settings.set("spark.eventLog.rolling.enabled", "false"),
+        context.hadoopConfiguration(),
+    )
+    context.listenerBus().waitUntilEmpty()
+    listener.start()
+    context.addSparkListener(listener)
+    try:
+        work()
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(listener)
+        listener.stop()
+    return [json.loads(line) for line in (folder / "work").read_text().splitlines()]
+
+
 def write_data_folder(folder: Path, **tables: Iterable[tuple]) -> str:
     """A data folder with the given tables; the others are empty."""
     for name, schema in SCHEMAS.items():

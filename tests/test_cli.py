@@ -12,6 +12,7 @@ from termtide.registry import all_queries
 from termtide.sources.csv_snapshots import csv_header
 from termtide.sources.datasets import dataset_path
 from termtide.sources.sandbox import Sandbox
+from termtide.sources.tables import Table
 from tests.support import assert_same_rows, sunday
 
 
@@ -39,13 +40,61 @@ def test_maintenance_leaves_a_sound_warehouse_as_it_is(sandbox, warehouse, landi
     run(sandbox, "csv", landing)
     loaded = warehouse.final.read().collect()
     assert run(sandbox, "reload", sunday(0), sunday(1)) == 0
-    loads = ("resume", "resume --full", "rebuild", "replay", "history")
+    loads = ("resume", "resume --incremental", "rebuild", "replay", "history")
     for command in (*loads, "repair-staging", "merge-revisions", "merge-files"):
         assert run(sandbox, *command.split()) == 0
         assert_same_rows(warehouse.final.read(), loaded)
     assert warehouse.history.read().count() == len(loaded) == 5
 
 
+def test_csv_files_are_taken_once_unless_all_are_asked_for(sandbox, warehouse, landing):
+    for options, rows in [((), 2), ((), 2), (("--all",), 4)]:
+        run(sandbox, "csv", landing, *options)
+        assert warehouse.raw.read().count() == rows
+
+
+def test_prepare_transform_and_inspect_are_commands_of_their_own(sandbox, warehouse):
+    warehouse.raw.ensure().append(sandbox.read("raw_interest").where("geoname = 'Steady'"))
+    assert run(sandbox, "prepare") == run(sandbox, "inspect", "--layer=staging", "--strict") == 0
+    assert not warehouse.final.exists()
+    assert run(sandbox, "transform") == run(sandbox, "inspect", "--strict") == 0
+
+    warehouse.raw.append(sandbox.read("raw_interest").where("vpn = 0").limit(1))
+    assert run(sandbox, "stepwise", "--strict") == cli.EXIT_CHECK_FAILED
+    assert warehouse.staging.read().count() == warehouse.final.read().count() == 25
+
+
+@pytest.mark.parametrize("command", ["export", "check"])
+def test_reading_commands_first_finish_an_interrupted_compaction(
+    spark, sandbox, warehouse, landing, tmp_path, monkeypatch, caplog, command
+):
+    def die_midway(table, *_arguments, **_options):
+        table.drop_partitions(table.partitions())
+        raise OSError("the cluster went away")
+
+    run(sandbox, "csv", landing)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Table, "overwrite_partitions", die_midway)
+        run(sandbox, "compact-raw")
+    if command == "export":
+        run(sandbox, "export", tmp_path / "export")
+        assert spark.read.parquet(str(tmp_path / "export" / "parquet")).count() == 1
+    else:
+        run(sandbox, "check")
+        assert "layer='raw', row_count=1," in caplog.text
+
+
+def test_scheduled_weeks_can_be_pulled_again_and_given_another_term(sandbox, warehouse):
+    log, requests = (
+        dataset_path(sandbox.data_dir, name) for name in ("search_log", "run_requests")
+    )
+    assert run(sandbox, "scheduled", log, requests) == 0
+    assert run(sandbox, "repull", log, "--since", sunday(5), "--until", sunday(6)) == 0
+    assert run(sandbox, "add-terms", log, "free vpn") == 0
+    added = warehouse.final.read().where("search_term = 'free vpn'")
+    assert warehouse.final.partitions_of(added) == {sunday(n) for n in (-1, 0, 1, 2, 5)}
+
+
 def test_an_export_can_be_imported_elsewhere(spark, sandbox, warehouse, landing, tmp_path):
     elsewhere = Sandbox(spark, sandbox.data_dir)
     run(sandbox, "csv", landing)

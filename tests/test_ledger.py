@@ -1,9 +1,12 @@
-"""Runs pass over unchanged start dates, and still end as if they had read everything."""
+"""Incremental runs pass over unchanged start dates, and end as if they had read everything."""
 
 from __future__ import annotations
 
+import os
 from datetime import date
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from termtide import Warehouse
@@ -12,7 +15,16 @@ from termtide.model import STAGING_SCHEMA
 from termtide.plans import maintenance, runs, steps
 from termtide.plans.ledger import Ledger
 from termtide.sources.tables import Table
-from tests.support import assert_same_rows, frame, local_path, pull, rows_of, sunday, week
+from tests.support import (
+    assert_same_rows,
+    files_of_table,
+    frame,
+    local_path,
+    pull,
+    rows_of,
+    sunday,
+    week,
+)
 
 SHARES = (40, 5, 10, 15, 30)
 HISTORY = [pull("Alpha", SHARES, number) for number in (0, 0, 1, 2)]
@@ -20,11 +32,12 @@ HISTORY = [pull("Alpha", SHARES, number) for number in (0, 0, 1, 2)]
 
 def load(warehouse: Warehouse, pulls: list[tuple], **options) -> runs.RunReport:
     rows = frame(warehouse.spark, pulls, "raw_interest")
-    return runs.run_load(warehouse, lambda: steps.extract_pulls(warehouse, rows), **options)
+    steps.extract_pulls(warehouse, rows)
+    return runs.run_load(warehouse, incremental=True, **options)
 
 
-def due_dates(warehouse: Warehouse, **options) -> set[date]:
-    is_due = Ledger(warehouse, **options).is_due()
+def due_dates(warehouse: Warehouse) -> set[date]:
+    is_due = Ledger(warehouse).is_due()
     return warehouse.raw.partitions_of(warehouse.raw.read().where(is_due))
 
 
@@ -37,7 +50,10 @@ def loaded(warehouse) -> Warehouse:
 def test_a_run_opens_no_file_of_a_settled_date_and_still_reports_on_all(loaded):
     for table in loaded.layers.values():
         for uri in table.read().inputFiles():
-            local_path(uri).write_bytes(b"made unreadable for the test")
+            # Made unreadable for the test, without a trace in the listing.
+            file, before = local_path(uri), local_path(uri).stat()
+            file.write_bytes(bytes(before.st_size))
+            os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
 
     report = load(loaded, [pull("Alpha", SHARES, 3)])
     assert (report.staged, report.ranked) == (5, 5)
@@ -45,9 +61,23 @@ def test_a_run_opens_no_file_of_a_settled_date_and_still_reports_on_all(loaded):
     assert found == [(5, 1), (20, 0), (20, 0)]
 
 
+def test_a_file_replaced_in_place_makes_its_date_due(loaded):
+    (file,) = map(local_path, files_of_table(loaded.raw, [sunday(1)]))
+    stored = pq.ParquetFile(file).read()
+    pq.write_table(pa.concat_tables([stored, stored]), file)
+    file.with_name(f".{file.name}.crc").unlink()
+    assert due_dates(loaded) == {sunday(1)}
+    assert runs.run_load(loaded, incremental=True).checks["raw"].duplicate_keys == 2
+
+
+def test_an_ordinary_run_does_not_go_by_the_ledger(spark, loaded):
+    forged = [(*entry[:2], 99, 99, entry[-1]) for entry in rows_of(loaded.ledger.read())]
+    loaded.ledger.overwrite(frame(spark, forged, loaded.ledger.schema))
+    assert runs.run_load(loaded).checks == runs.check_layers(loaded)
+
+
 def test_a_change_to_any_layer_makes_its_date_due_again(spark, loaded):
     assert due_dates(loaded) == set()
-    assert due_dates(loaded, full=True) == {sunday(0), sunday(1), sunday(2)}
 
     maintenance.compact_raw(loaded)
     assert due_dates(loaded) == {sunday(0)}
@@ -56,7 +86,7 @@ def test_a_change_to_any_layer_makes_its_date_due_again(spark, loaded):
     loaded.final.drop_partitions([sunday(2)])
     assert due_dates(loaded) == {sunday(0), sunday(1), sunday(2)}
 
-    report = runs.run_load(loaded)
+    report = runs.run_load(loaded, incremental=True)
     assert (report.ranked, report.passed) == (6, True)
     assert report.checks == runs.check_layers(loaded)
     assert due_dates(loaded) == set()
@@ -70,7 +100,7 @@ def test_a_run_that_stops_before_final_settles_nothing(loaded, monkeypatch):
         patch.setattr(steps, "load_final", stop)
         load(loaded, [pull("Beta", SHARES, 1)])
     assert due_dates(loaded) == {sunday(1)}
-    assert runs.run_load(loaded).ranked == 5
+    assert runs.run_load(loaded, incremental=True).ranked == 5
 
 
 def test_rows_that_reach_raw_during_a_run_are_left_to_the_next(spark, warehouse, monkeypatch):
@@ -96,7 +126,7 @@ def test_a_scoped_run_keeps_the_entries_of_other_dates(loaded):
 def test_losing_the_ledger_changes_no_table(loaded):
     before = rows_of(loaded.final.read())
     loaded.ledger.drop()
-    assert runs.run_load(loaded).checks == runs.check_layers(loaded)
+    assert runs.run_load(loaded, incremental=True).checks == runs.check_layers(loaded)
     assert_same_rows(loaded.final.read(), before)
 
 

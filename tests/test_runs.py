@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, datetime, time
+from time import monotonic
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,9 +16,19 @@ from termtide.operators.ranking import rank_pulls
 from termtide.plans import maintenance, runs, steps
 from termtide.plans.steps import Extracted
 from termtide.quality.checks import ChecksFailed, run_duplicate_checks
+from termtide.session import overriding
 from termtide.sources.sandbox import Sandbox
-from termtide.sources.tables import Table
-from tests.support import assert_same_rows, frame, pull, rows_of, sunday, week
+from termtide.workspace import materialize
+from tests.support import (
+    assert_same_rows,
+    files_of_table,
+    frame,
+    logged_events,
+    pull,
+    rows_of,
+    sunday,
+    week,
+)
 
 PULLS = [
     pull("Alpha", (10, 10, 10, 10, 60)),
@@ -103,7 +114,9 @@ def test_a_term_added_later_may_repeat_a_stored_rank(spark, warehouse):
 
 
 def test_a_retry_of_the_idempotent_extract_appends_nothing(spark, warehouse):
-    loads = [steps.extract_new_snapshots(warehouse, waiting(spark, PULLS)) for _ in range(2)]
+    rows = waiting(spark, [*PULLS, *[pull(None, (1, 2, 3, 4, None))] * 2])
+    loads = [steps.extract_new_snapshots(warehouse, rows) for _ in range(2)]
+    assert warehouse.rejected.read().count() == 2
     assert [(report.appended, rows.count()) for report, rows in loads] == [(5, 5), (0, 0)]
     assert_same_rows(warehouse.raw.read(), loads[0][1])
 
@@ -130,7 +143,7 @@ def test_manual_requests_are_validated_and_repeats_change_nothing(sandbox, wareh
     first = runs.run_manual(warehouse, log, [good, reversed_dates, good, "{}"])
     assert first.passed and first.ranked > 0
     assert rows_of(warehouse.refused.read()) == [(2, reversed_dates, "bad_order")]
-    again = runs.run_manual(warehouse, log, [good])
+    again = runs.run_manual(warehouse, log, [good, reversed_dates])
     assert (again.extracted, again.staged, again.ranked) == (Extracted(), 0, 0)
 
 
@@ -145,6 +158,40 @@ def test_terms_may_be_named_like_columns_or_keywords(spark, sandbox):
     assert_same_rows(warehouse.final.read(), expected)
 
 
+def test_forty_terms_load_in_reasonable_time(spark, sandbox):
+    labels, moment = [f"term{n:02d}" for n in range(40)], datetime(2023, 1, 2)
+    warehouse = sandbox.warehouse(Terms(labels, demoted=labels[0]))
+    log = [
+        (n, moment, moment, "Alpha", n, text) for n, text in enumerate(labels + labels[-1:] * 60)
+    ]
+    began = monotonic()
+    report = runs.run_backfill(warehouse, frame(spark, log, "search_log"))
+    assert monotonic() - began < 90
+
+    order = enumerate([labels[-1], *labels[1:-1], labels[0]], start=1)
+    expected = [("Alpha", label, 61 if rank == 1 else 1, *week(0), rank) for rank, label in order]
+    assert_same_rows(warehouse.final.read(), expected)
+    assert [
+        (c.row_count, c.duplicate_keys) for c in report.checks.values()
+    ] == [(1, 0), *[(40, 0)] * 2]
+    other_rank = (*expected[0][:-1], 33)
+    warehouse.final.append(frame(spark, [*expected[::13], other_rank], FINAL_SCHEMA))
+    assert runs.check_layers(warehouse)["final"].duplicate_keys == 4
+
+
+def test_ranking_into_a_loaded_final_reads_twice_and_shuffles_once(spark, warehouse, tmp_path):
+    rows = [(f"Region {n // 20}", f"term {n % 5}", n, *week(n // 5 % 4)) for n in range(20_000)]
+    steps.insert_ranks(warehouse, frame(spark, rows[:10], STAGING_SCHEMA))
+    staged = materialize(frame(spark, rows, STAGING_SCHEMA))
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        events = logged_events(spark, tmp_path, lambda: steps.insert_ranks(warehouse, staged))
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    read = sum(task["Input Metrics"]["Records Read"] for task in tasks)
+    shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+    assert (round(read / len(rows), 1), round(shuffled / len(rows), 1)) == (2, 1)
+    assert (warehouse.final.read().count(), len(files_of_table(warehouse.final))) == (len(rows), 6)
+
+
 def test_a_rebuild_without_raw_drops_nothing(warehouse):
     warehouse.staging.ensure()
     with pytest.raises(ValueError, match="nothing to rebuild"):
@@ -190,7 +237,7 @@ def test_a_merge_that_stops_before_final_is_completed_by_the_next(spark, warehou
     revision = pull("Beta", (96, 1, 1, 1, 1), days_late=30)
     steps.extract_snapshots(warehouse, waiting(spark, [revision]))
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Table, "overwrite", stop)
+        patch.setattr(maintenance, "differing_dates", stop)
         maintenance.merge_revisions(warehouse)
 
     merged = maintenance.merge_revisions(warehouse)
@@ -199,6 +246,22 @@ def test_a_merge_that_stops_before_final_is_completed_by_the_next(spark, warehou
     assert_same_rows(warehouse.staging.read(), warehouse.final.read().drop("rank"))
 
 
+def test_a_merge_writes_only_the_dates_that_change_within_its_scope(spark, warehouse):
+    def files(number: int) -> list[set]:
+        return [files_of_table(t, [sunday(number)]) for t in (warehouse.staging, warehouse.final)]
+
+    runs.run_weekly(warehouse, waiting(spark, PULLS))
+    before = [files(0), files(1)]
+    maintenance.merge_revisions(warehouse)
+    assert [files(0), files(1)] == before
+
+    revisions = [pull("Alpha", (96, 1, 1, 1, 1), number, days_late=30) for number in (0, 1)]
+    steps.extract_snapshots(warehouse, waiting(spark, revisions))
+    maintenance.merge_revisions(warehouse, DateRange(*week(1)))
+    assert files(0) == before[0]
+    assert_same_rows(warehouse.final.read(), ranking_of(spark, [*PULLS, revisions[1]]))
+
+
 def test_a_reload_touches_only_its_range(sandbox):
     warehouse = sandbox.warehouse_over_raw()
     sandbox.copy("staged_interest", warehouse.staging)
@@ -220,9 +283,9 @@ def test_merging_small_files_keeps_every_row_and_leaves_tidy_dates_alone(spark,
     raw, late = warehouse.raw.ensure(), pull("Late", (1, 2, 3, 4, 90))
     for rows in (PULLS, [late], [late], [late]):
         raw.append(frame(spark, rows, "raw_interest"))
-    tidy_files = raw.files_by_partition()[sunday(1)]
+    tidy_files = files_of_table(raw, [sunday(1)])
 
     assert [maintenance.merge_small_files(raw) for _ in range(2)] == [{sunday(0)}, set()]
-    files = raw.files_by_partition()
-    assert (len(files[sunday(0)]), files[sunday(1)]) == (1, tidy_files)
+    assert len(files_of_table(raw, [sunday(0)])) == 1
+    assert files_of_table(raw, [sunday(1)]) == tidy_files
     assert_same_rows(raw.read(), [*PULLS, *[late] * 3])

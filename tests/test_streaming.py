@@ -28,6 +28,7 @@ from tests import awkward_data
 from tests.support import (
     arrow_table,
     assert_same_rows,
+    local_path,
     pull,
     rows_of,
     run_sql,
@@ -92,6 +93,38 @@ def test_a_maintained_table_survives_a_stop(sandbox, tmp_path, monkeypatch, job,
     assert_same_rows(result, run_sql(sandbox.data_dir, definition(query)))
 
 
+def test_new_pulls_leave_the_reports_older_files_alone(sandbox, tmp_path):
+    def rows(ids: range) -> list[tuple]:
+        return [
+            (n, "Alpha", *[20] * 5, "2023-01-01", "2023-01-08", datetime(2023, 1, 8)) for n in ids
+        ]
+
+    landing = Landing(sandbox, tmp_path, "snapshot_rows")
+    target = (sandbox.table_name("report"), sandbox.folder("checkpoint"))
+    files = [
+        set(snapshots.monitor_pulls(landing.deliver(rows(ids)), *target).inputFiles())
+        for ids in (range(5_000), range(5_000, 5_150), range(5_149, 5_160))
+    ]
+    assert files[0] < files[1] and len(files[1] - files[2]) == 1
+    assert sandbox.spark.table(target[0]).count() == 5_160
+
+
+def test_the_weekly_ranking_holds_no_state_and_reads_only_the_weeks_it_touches(sandbox, tmp_path):
+    first, later = datetime(2023, 1, 2), datetime(2023, 1, 9)
+    landing = Landing(sandbox, tmp_path, "search_log")
+    target = (sandbox.table_name("ranking"), sandbox.folder("checkpoint"))
+    old, copied = (1, first, first, "Alpha", 1, "vpn"), (2, later, later, "Alpha", 1, "vpn")
+    searches.maintain_weekly_ranking(landing.deliver([old, copied]), *target)
+    for uri in sandbox.spark.table(f"{target[0]}_seen").inputFiles():
+        if str(sunday(0)) in uri:
+            local_path(uri).write_bytes(b"made unreadable for the test")
+
+    arrivals = landing.deliver([copied, (3, later, later, "Alpha", 1, "vpn")])
+    ranking = searches.maintain_weekly_ranking(arrivals, *target).where("rank = 1")
+    assert_same_rows(ranking.select("start_date", "searches"), [(sunday(0), 1), (sunday(1), 2)])
+    assert not (local_path(target[1]) / "state").exists()
+
+
 def test_a_revision_withdraws_an_alert_and_an_older_pull_does_not_restore_it(sandbox, tmp_path):
     landing = Landing(sandbox, tmp_path, "raw_interest")
     target = (sandbox.table_name("alerts"), sandbox.folder("checkpoint"))
