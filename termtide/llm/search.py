@@ -49,7 +49,7 @@ def top_k(
     vec_id: str = "vec_id",
     vector: str = "embedding",
     exclude_own: bool = True,
-    tile_components: int = 2**20,
+    tile_components: int = 2**22,
     fan_in: int = 64,
 ) -> DataFrame:
     """Each query's k highest inner products, as ``query_id``, ``rank``, ``vec_id`` and ``score``.
