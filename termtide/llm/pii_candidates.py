@@ -39,6 +39,7 @@ _LOOSE = [
     ("card", re.compile(r"[0-9](?<![0-9]{2})[0-9]{11,18}(?![0-9])")),
     ("card", re.compile(r"[0-9](?<![0-9]{2})[0-9]{3}([ .-])[0-9]{4,6}(?:\1[0-9]{4,5}){1,2}")),
     ("phone", re.compile(r"[+(0-9](?<![0-9]{2})(?:[ ()./-]{0,3}[0-9]){6,}+")),
+    ("phone", re.compile(r"(?:\+[0-9]{1,3}[ .-]?)?\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])")),
     ("iban", re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?(?!\w)")),
     ("ssn", re.compile(r"[0-9](?<![0-9]{2})[0-9]{2}([ -]?)[0-9]{2}\1[0-9]{4}(?![0-9])")),
 ]

@@ -106,6 +106,7 @@ def test_format_and_context_decide_beyond_the_strict_formats(spark, model):
     found = {
         "Write to jo.doe [at] example [dot] org today": "Write to [EMAIL] today",
         "Ring (415) 555-0132 after six": "Ring [PHONE] after six",
+        "Use +1 (415) 555-0132 4111111111111111 now": "Use [PHONE] [CARD] now",
         "My mobile is 4155550132, thanks": "My mobile is [PHONE], thanks",
         "Pay to DE89 3704 0044 0532 0130 00 by Monday": "Pay to [IBAN] by Monday",
         "Her SSN is 219-45-6789.": "Her SSN is [SSN].",
