@@ -42,6 +42,7 @@ _TOKEN = r"[\p{L}\p{N}]+"
 _STOP_WORDS = "0 a an and any are as at be by for in is it of on or that the this to was with".split()
 
 _VARIANTS = 48
+_MAX_STEPS = 500
 _TEMPERATURES = [2 ** (step / 4) for step in range(-8, 9)]
 
 
@@ -93,8 +94,10 @@ def fit_license_model(
     held_out = F.col("variant") % 4 == 3
     vectorizer = CountVectorizerModel.from_vocabulary(list(holders), "grams", "features")
     regression = LogisticRegression(
-        family="multinomial", regParam=1e-4, standardization=False, tol=1e-4, maxIter=500
+        family="multinomial", regParam=1e-4, standardization=False, tol=1e-4, maxIter=_MAX_STEPS
     ).fit(vectorizer.transform(variants.where(~held_out)))
+    if regression.summary.totalIterations >= _MAX_STEPS:
+        raise RuntimeError(f"the regression did not converge in {_MAX_STEPS} steps")
 
     model = LicenseModel(
         classes=classes,
