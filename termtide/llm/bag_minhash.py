@@ -90,7 +90,8 @@ def signatures(bags: list[np.ndarray], size: int) -> np.ndarray:
         numbers = np.arange(drawn + 1, drawn + count + 1, dtype=np.uint64)
         first = mix(running.seed[:, None] + numbers * _STRIDE)
         second = mix(first + _STRIDE)
-        gaps = -np.log(((first >> np.uint64(11)) + 0.5) / 2.0**53) * (_TICKS / running.width[:, None])
+        uniform = ((first >> np.uint64(11)) + 0.5) / 2.0**53
+        gaps = -np.log(uniform) * (_TICKS / running.width[:, None])
         times = running.time[:, None] + gaps.astype(np.int64).cumsum(axis=1)
 
         level = second.view(np.int64) & (running.width[:, None] - 1)

@@ -12,7 +12,9 @@ import regex
 from tokenizers import Tokenizer
 
 # The pattern by which byte-level tokenizers split a text unless their file names another.
-_BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_BYTE_LEVEL_WORDS = (
+    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+)
 
 # The one normaliser that is supported: compose accents, collapse white space, lower the case.
 _FOLDING = [
@@ -55,10 +57,11 @@ class Vocabulary:
         for token, number in ids.items():
             tokens[number] = token
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
+        merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
         suffix = model.get("end_of_word_suffix") or ""
         return cls(
             tokens=tokens,
-            merges=np.array([(ids[a], ids[b], ids[a + b]) for a, b in pairs], np.int32).reshape(-1, 3),
+            merges=np.array(merges, np.int32).reshape(-1, 3),
             inner_ids=np.array([ids[symbol] for symbol in byte_symbols()], np.int32),
             final_ids=np.array([ids[symbol + suffix] for symbol in byte_symbols()], np.int32),
             special_ids=special_ids,
@@ -84,7 +87,8 @@ class Vocabulary:
         if _has_recent_characters(text):
             # Releases of Unicode disagree on these, so the file's own, slower components decide.
             text = self.normalizer.normalize_str(text) if self.normalizer else text
-            return [text[start:end] for _, (start, end) in self.pre_tokenizer.pre_tokenize_str(text)]
+            found = self.pre_tokenizer.pre_tokenize_str(text)
+            return [text[start:end] for _, (start, end) in found]
         if self.normalizer:
             # Each character is lowered alone, so a sigma never takes its word-final form.
             lowered = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()

@@ -39,7 +39,7 @@ _PARAGRAPH_BREAK = r"\n(?<![\p{L}\p{N},]\r?\n)\s*"
 _TOKEN = r"[\p{L}\p{N}]+"
 
 # These say nothing alone or paired with each other, and would make every paragraph a candidate.
-_STOP_WORDS = "0 a an and any are as at be by for in is it of on or that the this to was with".split()
+_STOP_WORDS = "0 a an and any are as at be by for in is it of on or that the this to was with"
 
 _VARIANTS = 48
 _MAX_STEPS = 500
@@ -82,7 +82,7 @@ def fit_license_model(
     originals = constant_table(spark, listed, "number int, label int, text string")
     originals = originals.select("number", "label", _tokens(F.col("text")).alias("tokens"))
 
-    known = originals.select("label", _informative(_grams(F.col("tokens"))).alias("grams")).collect()
+    known = originals.select("label", _informative(_grams(F.col("tokens")))).collect()
     holders = defaultdict(set)
     for label, grams in known:
         for gram in grams:
@@ -206,7 +206,7 @@ def _grams(tokens: Column) -> Column:
 
 def _informative(grams: Column) -> Column:
     def telling(gram: Column) -> Column:
-        return F.exists(F.split(gram, " "), lambda word: ~word.isin(_STOP_WORDS))
+        return F.exists(F.split(gram, " "), lambda word: ~word.isin(_STOP_WORDS.split()))
 
     return F.filter(F.array_distinct(grams), telling)
 
@@ -231,7 +231,8 @@ def _scored(rows: DataFrame, model: LicenseModel) -> DataFrame:
     keys = [name for name in rows.columns if name != "grams"]
     listed = [{"feature": number, "gram": gram} for number, gram in enumerate(model.grams)]
     vocabulary = constant_table(rows.sparkSession, listed, "feature int, gram string")
-    hits = rows.select(*keys, F.explode("grams").alias("gram")).join(F.broadcast(vocabulary), "gram")
+    each = rows.select(*keys, F.explode("grams").alias("gram"))
+    hits = each.join(F.broadcast(vocabulary), "gram")
     sparse = hits.groupBy(*keys).agg(F.sort_array(F.collect_set("feature")).alias("features"))
 
     weights = constant(model.weights, "array<array<double>>")

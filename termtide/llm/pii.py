@@ -76,7 +76,9 @@ def fit_pii_model(
                         }
                     )
 
-    texts = labelled.select(text_of("text").alias("text"), "spans", F.xxhash64("text").alias("draw"))
+    texts = labelled.select(
+        text_of("text").alias("text"), "spans", F.xxhash64("text").alias("draw")
+    )
     schema = "draw bigint, kind string, label double, features array<double>"
     candidates = texts.mapInArrow(describe, schema)
     sample = candidates.orderBy("draw", "features", "label").limit(max_candidates).toArrow()

@@ -39,7 +39,10 @@ _LOOSE = [
     ("card", re.compile(r"[0-9](?<![0-9]{2})[0-9]{11,18}(?![0-9])")),
     ("card", re.compile(r"[0-9](?<![0-9]{2})[0-9]{3}([ .-])[0-9]{4,6}(?:\1[0-9]{4,5}){1,2}")),
     ("phone", re.compile(r"[+(0-9](?<![0-9]{2})(?:[ ()./-]{0,3}[0-9]){6,}+")),
-    ("phone", re.compile(r"(?:\+[0-9]{1,3}[ .-]?)?\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])")),
+    (
+        "phone",
+        re.compile(r"(?:\+[0-9]{1,3}[ .-]?)?\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])"),
+    ),
     ("iban", re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?(?!\w)")),
     ("ssn", re.compile(r"[0-9](?<![0-9]{2})[0-9]{2}([ -]?)[0-9]{2}\1[0-9]{4}(?![0-9])")),
 ]
@@ -52,11 +55,13 @@ CUES = {
     "email": "email mail contact write kontakt schreiben courriel écrivez correo contacto",
     "ip": "ip address host client login server adresse rechner connexion dirección servidor",
     "card": "card visa mastercard amex credit debit karte kreditkarte carte tarjeta",
-    "phone": "phone tel call mobile fax cell whatsapp telefon handy téléphone portable teléfono móvil",
+    "phone": "phone tel call mobile fax cell whatsapp telefon handy téléphone portable "
+    "teléfono móvil",
     "iban": "iban account bank transfer konto überweisung compte virement cuenta banco",
     "ssn": "ssn social security taxpayer",
     "harmless": "order invoice isbn version build release tracking serial sku ticket ref total "
-    "price date timestamp part model doi install bestellung rechnung commande facture pedido factura",
+    "price date timestamp part model doi install "
+    "bestellung rechnung commande facture pedido factura",
 }
 _CUE_SETS = [frozenset(words.split()) for words in CUES.values()]
 _CONTEXT_CHARS = 40

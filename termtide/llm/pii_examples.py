@@ -59,7 +59,8 @@ def labelled_examples(spark: SparkSession, count: int = 12_000, seed: int = 0) -
 def _example(random: Random) -> tuple[str, list[dict]]:
     case = random.choices(["personal", "announced", "ambiguous", "harmless"], [8, 2, 3, 7])[0]
     kind = random.choice(KINDS if case == "personal" else list(_AMBIGUOUS))
-    formats = {"personal": _PERSONAL.get(kind), "harmless": _HARMLESS}.get(case, _AMBIGUOUS.get(kind))
+    by_kind = _PERSONAL if case == "personal" else _AMBIGUOUS
+    formats = _HARMLESS if case == "harmless" else by_kind[kind]
     value = _filled(random.choice(formats.split("|")), random)
     if case == "personal":
         value = _with_checksum(kind, value)

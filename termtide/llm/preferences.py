@@ -42,7 +42,8 @@ class ChatTemplate:
         def advance(so_far: Column, turn: Column) -> Column:
             start = so_far["at"] + F.length(turn["role"]) + len(self.before_role + self.after_role)
             end = start + F.length(turn["text"]) + len(self.end_of_turn)
-            added = F.array_append(so_far["spans"], F.struct(start.alias("start"), end.alias("end")))
+            span = F.struct(start.alias("start"), end.alias("end"))
+            added = F.array_append(so_far["spans"], span)
             spans = F.when(turn["role"] == self.trained_role, added).otherwise(so_far["spans"])
             return F.struct((end + len(self.separator)).alias("at"), spans.alias("spans"))
 
@@ -67,7 +68,7 @@ def format_preferences(
     conversation, and a mask lists the completion's :meth:`ChatTemplate.loss_spans`.
 
     A pair is one row, part 0, unless its turn numbers reach ``turns_per_row``. It then continues in
-    further parts, whose texts concatenate in order, so that no task gathers an endless conversation.
+    further parts, whose texts concatenate in order, so no task gathers an endless conversation.
 
     Every pair is returned. Its ``status`` is ``identical`` if the sides never differ,
     ``no_answer`` if a completion has nothing to train on, as when a side is missing, ``no_prompt``

@@ -90,7 +90,7 @@ def _pending(addresses: DataFrame, ledger: DataFrame, rules: Sequence[SecretRule
 
 
 def _matches(blobs: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
-    """A row per match: its number, its length, the length of the gap before it, and if it counts."""
+    """A row per match: its number, its length, that of the gap before it, and if it counts."""
 
     def measured(rule: SecretRule) -> Column:
         def lengths(gaps: Column) -> Column:

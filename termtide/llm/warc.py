@@ -77,7 +77,8 @@ def write_archives(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         formatted = (_format(row, date) for row in _rows(batches))
         for first in formatted:
-            entry = _write_file(folder, chain([first], formatted), date, file_bytes, compression_level)
+            unwritten = chain([first], formatted)
+            entry = _write_file(folder, unwritten, date, file_bytes, compression_level)
             yield pa.RecordBatch.from_pylist([entry])
 
     rows.mapInArrow(write, MANIFEST_SCHEMA).write.parquet(f"{folder}/manifest")
@@ -119,7 +120,7 @@ def resolve_revisits(archived: DataFrame) -> DataFrame:
 
     A revisit gets its original's ``payload_bytes`` and ``payload``, and that page's id as
     ``refers_to``. The original is the response that it names. If there is no such record, as in
-    archives merged from several crawls, it is the one with the same digest and the smallest page id.
+    archives merged from several crawls, it is the one with its digest and the smallest page id.
     A revisit without either keeps its nulls.
     """
     archived = materialize(archived.select(*StructType.fromDDL(RECORD_SCHEMA).names))
@@ -243,9 +244,8 @@ def _read_file(uri: str) -> Iterator[dict]:
             }
             if kind == "response":
                 payload = records.http_payload(block)
-                row.update(
-                    payload=payload, payload_bytes=len(payload), payload_digest=records.digest(payload)
-                )
+                row.update(payload=payload, payload_bytes=len(payload))
+                row["payload_digest"] = records.digest(payload)
             yield row
 
 

@@ -45,9 +45,11 @@ def http_payload(block: bytes) -> bytes:
 
 def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
     """A whole record. Its length and block digest are worked out here; null fields are left out."""
-    measured = {**fields, "WARC-Block-Digest": f"sha1:{digest(block)}", "Content-Length": len(block)}
-    lines = [f"{name}: {value}" for name, value in measured.items() if value is not None]
-    return b"".join(["\r\n".join(["WARC/1.1", *lines]).encode(), _END_OF_HEADERS, block, b"\r\n\r\n"])
+    measured = {"WARC-Block-Digest": f"sha1:{digest(block)}", "Content-Length": len(block)}
+    every = {**fields, **measured}
+    lines = [f"{name}: {value}" for name, value in every.items() if value is not None]
+    head = "\r\n".join(["WARC/1.1", *lines]).encode()
+    return b"".join([head, _END_OF_HEADERS, block, b"\r\n\r\n"])
 
 
 def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
