@@ -11,6 +11,7 @@ from termtide.model import SCHEDULE_START, STAGING_KEY, snapshot_schema
 from termtide.operators import keys, matching, pulls, ranking, reshape, searches
 from termtide.sources.datasets import read_dataset
 from termtide.sources.run_requests import judge_configurations
+from termtide.workspace import materialize
 
 
 def latest_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +64,8 @@ def assign_week(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The searches per term and region in each requested date range, to see if it has enough."""
-    requests = judge_configurations(read_dataset(spark, data_dir, "run_requests"))
+    # Once saved, the few requests have a known size, and the job on the log needs no Python.
+    requests = materialize(judge_configurations(read_dataset(spark, data_dir, "run_requests")))
     log = read_dataset(spark, data_dir, "search_log")
     counts = searches.window_counts(log, requests.where("status = 'manual'"))
     return counts.select(*snapshot_schema().names)
