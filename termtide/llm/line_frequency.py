@@ -37,7 +37,8 @@ def apply_quality_rules(
     docs: DataFrame, limits: LineLimits = LineLimits(), *, text: str = "text", host: str = "source"
 ) -> DataFrame:
     """Add the text statistics, the outcome of line removal, and ``kept``: neither rejects it."""
-    judged = remove_frequent_lines(with_text_statistics(docs, text), limits, text=text, host=host)
+    losses = _losses(docs, limits, text, host)
+    judged = _with_outcome(with_text_statistics(docs, text), losses, limits, text, host)
     return judged.withColumn("kept", ~(F.col("base_failed") | F.col("depleted")))
 
 
@@ -54,17 +55,29 @@ def remove_frequent_lines(
 
     Only hashes are shuffled for counting. Texts move once, and only if the caller selects them.
     """
-    document = fingerprint(F.col(host), text_of(text))
-    lines = materialize(_hashed_lines(docs, document, F.col(host), text_of(text)))
+    return _with_outcome(docs, _losses(docs, limits, text, host), limits, text, host)
+
+
+def _document(text: str, host: str) -> Column:
+    return fingerprint(F.col(host), text_of(text))
+
+
+def _losses(docs: DataFrame, limits: LineLimits, text: str, host: str) -> DataFrame:
+    """For the ``key`` of each document that loses lines, their ``numbers`` and their ``chars``."""
+    lines = materialize(_hashed_lines(docs, text, host))
     frequent = materialize(_frequent_lines(lines, limits))
     hits = skew_join(lines, frequent.select("line"), "line", spread_by="row", sizes=frequent)
-    losses = (
+    return (
         hits.select("key", "number", "chars")
         .distinct()
         .groupBy("key")
         .agg(F.collect_list("number").alias("numbers"), F.sum("chars").alias("chars"))
     )
 
+
+def _with_outcome(
+    docs: DataFrame, losses: DataFrame, limits: LineLimits, text: str, host: str
+) -> DataFrame:
     def outcome(lost: Column) -> dict[str, Column]:
         remaining = _without_lines(F.col(text), lost["numbers"])
         return {
@@ -76,15 +89,12 @@ def remove_frequent_lines(
 
     # The allowance is worked out before the join, which then needs the text for nothing else.
     allowing = docs.withColumn("depleted", F.length(text) * limits.removed_share)
-    return attach(allowing, document, losses, outcome)
+    return attach(allowing, _document(text, host), losses, outcome)
 
 
-def _hashed_lines(docs: DataFrame, document: Column, host: Column, text: Column) -> DataFrame:
+def _hashed_lines(docs: DataFrame, text: str, host: str) -> DataFrame:
     split = computed_once(
-        docs,
-        key=document,
-        host=F.xxhash64(host),
-        lines=F.split(text, "\n"),
+        docs, key=_document(text, host), host=F.xxhash64(host), lines=F.split(text_of(text), "\n")
     ).select("key", "host", F.posexplode("lines").alias("number", "text"))
     letters = F.lower(F.regexp_replace("text", r"[^\p{L}\p{M}]+", ""))
     normalised = let(letters, lambda found: F.when(found != "", found).otherwise(F.col("text")))
