@@ -17,16 +17,17 @@ from termtide.workspace import materialize
 def connected_components(edges: DataFrame, edges_per_task: int = 1_000_000) -> DataFrame:
     """``node`` and ``root``, the least node of its component, for every node that is not a root.
 
-    ``edges`` has two columns of node numbers. The rounds grow with the logarithm of a component's
+    ``edges`` has two columns of node numbers. The passes grow with the logarithm of a component's
     size, and each is stored, so a lost executor costs part of one. Neighbours are never gathered:
-    a round takes minima and joins them back, salted where a node has many edges. Before each round,
-    every task turns its share of about ``edges_per_task`` edges into stars, which saves most rounds.
+    a pass takes minima and joins them back, salted where a node has many edges. Before each, every
+    task turns its share of about ``edges_per_task`` edges into stars, which saves most passes.
     """
     edges = materialize(edges.toDF("node", "root"))
     while True:
-        shares = edges.repartition(max(1, math.ceil(edges.count() / edges_per_task)))
-        edges = materialize(shares.mapInArrow(_local_stars, "node bigint, root bigint"))
-        if _are_stars(edges):
+        shares = max(1, math.ceil(edges.count() / edges_per_task))
+        stars = edges.repartition(shares).mapInArrow(_local_stars, "node bigint, root bigint")
+        edges = materialize(stars)
+        if shares == 1 or _are_stars(edges):
             return edges
         edges = materialize(_small_star(materialize(_large_star(edges))))
 

@@ -14,9 +14,9 @@ _SLICES_PER_TASK = 4
 _MIN_SLICE_ROWS = 32
 
 
-def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Count a stored table of fixed-width rows, and mark it for broadcast if it is within bounds."""
-    return F.broadcast(table) if table.count() <= max_rows else table
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Count a stored table of fixed-width rows, and have it broadcast if it is within bounds."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
 def skew_join(
@@ -59,6 +59,16 @@ def skew_join(
     return dealt.join(repeated, [key, salt], how).drop(salt)
 
 
+def join_counted(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Join rows to a stored, fixed-width summary of themselves that has each key's ``count``.
+
+    The summary is broadcast while it is within bounds, and beyond that its counts guide salting.
+    """
+    if table.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), key)
+    return skew_join(rows, table, key, spread_by=spread_by, sizes=table)
+
+
 def attach(rows: DataFrame, key: Column, table: DataFrame, outputs: Outputs) -> DataFrame:
     """Add the columns that ``outputs`` makes of the row of ``table`` whose ``key`` column matches.
 

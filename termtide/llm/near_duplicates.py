@@ -23,7 +23,7 @@ from termtide.llm import bag_minhash
 from termtide.llm.batches import offsets_of, piecewise_udf
 from termtide.llm.columns import fingerprint, spare_name, text_of
 from termtide.llm.components import connected_components, with_roots
-from termtide.llm.joins import broadcast_if_small, skew_join
+from termtide.llm.joins import broadcast_if_small, join_counted, skew_join
 from termtide.llm.prefix_filter import ROUNDING, join_components
 from termtide.workspace import materialize
 
@@ -100,11 +100,10 @@ def _classes(docs: DataFrame, similarity: Similarity, doc_id: str, text: str) ->
     signed = materialize(texts.withColumn("bands", banding(F.col("text"))).drop("text"))
 
     # Storing the nodes fixes their numbers, whatever happens to the executors afterwards.
-    nodes = materialize(
-        signed.groupBy("content")
-        .agg(F.min("key").alias("key"), F.first("bands").alias("bands"), F.count("*").alias("count"))
-        .withColumn("node", F.monotonically_increasing_id())
+    copies = signed.groupBy("content").agg(
+        F.min("key").alias("key"), F.first("bands").alias("bands"), F.count("*").alias("count")
     )
+    nodes = materialize(copies.withColumn("node", F.monotonically_increasing_id()))
     roots = _components(texts, nodes, similarity)
 
     rooted = with_roots(nodes, roots).select("content", "root")
@@ -132,24 +131,24 @@ def _components(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> D
     unsettled = materialize(_unsettled(members, roots))
     if unsettled.isEmpty():
         return roots
-    open_sets = sets.join(broadcast_if_small(unsettled), "node")
+    open_sets = sets.join(broadcast_if_small(unsettled), "node", "left_semi")
     return join_components(open_sets, roots, similarity.threshold, verify)
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """The nodes of each bucket that has several, with their ``count`` and the first, its ``hub``."""
+    """The nodes of each shared bucket, with their ``count`` and the first, its ``hub``."""
     entries = nodes.select("node", F.explode("bands").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("count"))
     shared = materialize(buckets.where(F.col("count") > 1))
-    return skew_join(entries, shared, "bucket", spread_by="node", sizes=shared)
+    return join_counted(entries, shared, "bucket", spread_by="node")
 
 
 def _shingle_sets(
     texts: DataFrame, nodes: DataFrame, members: DataFrame, similarity: Similarity
 ) -> DataFrame:
     """The shingles of the nodes that share a bucket, from one more pass over the texts."""
-    sharing = nodes.join(members.select("node").distinct(), "node").select("key", "node")
-    wanted = texts.join(broadcast_if_small(materialize(sharing)), "key")
+    sharing = nodes.join(broadcast_if_small(members.select("node")), "node", "left_semi")
+    wanted = texts.join(broadcast_if_small(materialize(sharing.select("key", "node"))), "key")
     shingling = piecewise_udf(lambda some: _sets(some, similarity), "array<bigint>")
     once = wanted.select("node", "text").dropDuplicates(["node"])
     return once.select("node", shingling(F.col("text")).alias("shingles"))
@@ -158,7 +157,9 @@ def _shingle_sets(
 def _links(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The pairs of nodes whose exact similarity reaches the threshold."""
     both = pairs = materialize(pairs.toDF("one", "other"))
-    degrees = materialize(pairs.select(F.explode(F.array("one", "other"))).groupBy("col").count())
+    ends = pairs.select(F.explode(F.array("one", "other")).alias("node"))
+    degrees = materialize(ends.groupBy("node").count())
+    sets = sets.join(broadcast_if_small(degrees), "node", "left_semi")
     for end, opposite in (("one", "other"), ("other", "one")):
         lookup, sizes = sets.toDF(end, f"{end}_set"), degrees.toDF(end, "count")
         both = skew_join(both, lookup, end, spread_by=opposite, sizes=sizes)
@@ -177,8 +178,7 @@ def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
         .agg((F.min("root") != F.max("root")).alias("divided"), F.count("*").alias("count"))
         .where("divided")
     )
-    inside = skew_join(placed, divided, "bucket", spread_by="node", sizes=divided)
-    return inside.select("node").distinct()
+    return join_counted(placed, divided, "bucket", spread_by="node").select("node")
 
 
 def _bands(texts: pa.Array, similarity: Similarity) -> pa.Array:

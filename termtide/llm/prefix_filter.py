@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from termtide.llm.columns import uniform
 from termtide.llm.components import connected_components, with_roots
-from termtide.llm.joins import skew_join
+from termtide.llm.joins import join_counted, skew_join
 from termtide.workspace import materialize
 
 # Keeps a count that is exactly at a bound from missing it by a floating-point error.
@@ -66,7 +66,7 @@ def _prefixes(sets: DataFrame, threshold: float) -> DataFrame:
     from_common = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
     left = F.row_number().over(from_common)
     reach = F.floor(left * (1 + 1 / threshold) - F.col("size") + ROUNDING)
-    counted = skew_join(entries, shared, "shingle", spread_by="node", sizes=shared)
+    counted = join_counted(entries, shared, "shingle", spread_by="node")
     reaching = counted.select("shingle", "node", "size", reach.alias("reach"))
     return reaching.where(F.col("reach") + ROUNDING >= threshold * F.col("size"))
 
@@ -78,7 +78,7 @@ def _own_list() -> Column:
 
 
 def _contested(entries: DataFrame) -> DataFrame:
-    """The entries whose shingle lies in several components, with its ``largest`` and its ``lists``."""
+    """The entries whose shingle is in several components, with its ``largest`` and ``lists``."""
     cells = entries.groupBy("shingle", "root", _own_list().alias("list")).agg(
         F.count("*").alias("count"),
         F.min("size").alias("size"),
@@ -90,7 +90,9 @@ def _contested(entries: DataFrame) -> DataFrame:
             F.when(F.col("list") == number, F.col(name)) for name in ("count", "size", "central")
         )
         return F.struct(
-            F.sum(count).alias("length"), F.min(size).alias("least"), F.max(central).alias("central")
+            F.sum(count).alias("length"),
+            F.min(size).alias("least"),
+            F.max(central).alias("central"),
         )
 
     shingles = cells.groupBy("shingle").agg(
@@ -100,11 +102,11 @@ def _contested(entries: DataFrame) -> DataFrame:
         F.sum("count").alias("count"),
     )
     shingles = materialize(shingles.where("contested"))
-    return materialize(skew_join(entries, shingles, "shingle", spread_by="node", sizes=shingles))
+    return materialize(join_counted(entries, shingles, "shingle", spread_by="node"))
 
 
 def _asks(entries: DataFrame) -> DataFrame:
-    """The lists in which a set could find a partner. Of any two components, one is not the largest."""
+    """The lists in which a set could find a partner. Of two components, one is not the largest."""
     outsiders = entries.where("root != largest")
     lists = outsiders.select("*", F.posexplode("lists").alias("list", "about"))
     fitting = lists.where("about.least <= reach AND size <= about.central.reach")

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from termtide.llm.joins import broadcast_if_small, skew_join
+from termtide.llm import joins
+from termtide.llm.joins import broadcast_if_small, join_counted, skew_join
 from termtide.session import overriding
 from tests.support import assert_same_rows
 
@@ -24,9 +25,18 @@ def test_a_hot_key_is_dealt_out_and_the_result_is_the_plain_joins(spark, how):
     assert max(sizes) < 0.35 * sum(sizes)
 
 
-def test_a_table_is_broadcast_only_within_the_bound(spark):
+def test_a_summary_is_joined_alike_within_the_bound_and_beyond(spark, monkeypatch):
+    rows = spark.range(9_000).withColumn("key", F.greatest(F.col("id") % 90, F.lit(30)))
+    summary = rows.groupBy("key").count().where("key != 50")
+    within = join_counted(rows, summary, "key", "id")
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    assert_same_rows(join_counted(rows, summary, "key", "id"), within)
+
+
+def test_a_table_is_broadcast_only_within_the_bound(spark, monkeypatch):
     def is_broadcast(max_rows: int) -> bool:
-        joined = spark.range(100).join(broadcast_if_small(spark.range(10), max_rows), "id")
+        monkeypatch.setattr(joins, "BROADCAST_ROWS", max_rows)
+        joined = spark.range(100).join(broadcast_if_small(spark.range(10)), "id")
         return "Broadcast" in joined._jdf.queryExecution().executedPlan().toString()
 
     with overriding(spark, WITHOUT_HELP):

@@ -131,6 +131,7 @@ def test_the_prefix_filter_loses_no_link_and_compares_few_pairs_of_a_large_famil
     assert sum(min(pair) >= original for pair in compared) < 20 * 800
 
 
+@pytest.mark.usefixtures("beyond_broadcast")
 @pytest.mark.parametrize("similarity", [Similarity(), Similarity(bands=12, band_rows=1)])
 def test_classes_match_brute_force_around_the_threshold(spark, similarity):
     random, texts = Random(10), []

@@ -62,6 +62,7 @@ def test_a_revisit_names_its_response_and_holds_no_payload(spark, tmp_path):
     assert revisit["WARC-Target-URI"] == "http://b/%20%C3%A9%0D%0AX:%20y"
 
 
+@pytest.mark.usefixtures("beyond_broadcast")
 def test_every_payload_comes_back_from_many_small_files(spark, tmp_path):
     bodies = [
         TRICKY if n % 3 == 0 else prose(20, n % 200) for n in range(900)
