@@ -8,11 +8,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PIECE_SIZE = 2_000_000
+PIECE_BYTES = 1_000_000
 
 
-def pieces(sizes: np.ndarray, limit: int = PIECE_SIZE) -> Iterator[slice]:
-    """Runs of consecutive rows whose sizes, but for that of the last, sum to less than ``limit``."""
+def pieces(sizes: np.ndarray, limit: int = PIECE_BYTES) -> Iterator[slice]:
+    """Runs of consecutive rows whose sizes, without the last, sum to less than ``limit``."""
     group = (np.cumsum(sizes, dtype=np.int64) - sizes) // limit
     starts = np.flatnonzero(np.diff(group, prepend=-1)).tolist()
     return map(slice, starts, [*starts[1:], len(sizes)])
@@ -23,19 +23,24 @@ def piecewise_udf(
 ) -> Callable[[Column], Column]:
     """A column function that applies ``routine`` to texts or lists, none of which may be null.
 
-    The routine sees whole values, a few megabytes at a time, which bounds its working memory
+    The routine sees whole values, about a megabyte at a time, which bounds its working memory
     whatever the size of the session's Arrow batches.
     """
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            measure = pc.list_value_length if pa.types.is_nested(batch.type) else pc.binary_length
-            for piece in pieces(measure(batch).to_numpy()):
+            for piece in pieces(_bytes_of(batch)):
                 yield routine(batch[piece])
 
     return F.arrow_udf(apply, result_type)
 
 
+def _bytes_of(values: pa.Array) -> np.ndarray:
+    if pa.types.is_nested(values.type):
+        return pc.list_value_length(values).to_numpy() * values.type.value_type.byte_width
+    return pc.binary_length(values).to_numpy()
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """The bounds of consecutive runs with these lengths."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
