@@ -112,7 +112,9 @@ def _gathered(
         F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("turn")))).alias(side)
         for side in _SIDES
     ]
-    return first.unionByName(second).dropna(subset="pair").groupBy("pair", "part").agg(*sides)
+    # With the filter that the later join implies, both of its sides can read the same shuffle.
+    both = first.unionByName(second).where("pair IS NOT NULL AND part IS NOT NULL")
+    return both.groupBy("pair", "part").agg(*sides)
 
 
 def _common_turns() -> Column:

@@ -7,6 +7,7 @@ from random import Random
 
 import pytest
 
+from termtide.llm.corpus import read_corpus
 from termtide.llm.preferences import ChatTemplate, format_preferences
 from tests.llm.support import assert_native, table, with_clashing_columns
 
@@ -94,5 +95,12 @@ def test_nulls_ties_repeats_and_extra_columns_have_a_defined_result(spark):
     assert (pair.status, masked(pair, "chosen")) == ("ok", [f"{long}$"])
 
 
+def test_the_turns_are_shuffled_once(spark, sample_folder):
+    turns = read_corpus(spark, sample_folder, "conversations")
+    pairs = format_preferences(turns, turns)
+    pairs.collect()
+    assert "ReusedExchange" in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_empty_tables_give_no_pairs(spark):
     assert format_preferences(turns_of(spark, {}), turns_of(spark, {})).collect() == []
