@@ -180,9 +180,10 @@ class Table:
         stored = self.read() if near is None else self.read().where(near)
         return self.append(absent_rows(rows, stored, key))
 
-    def append_unseen(self, rows: DataFrame) -> int:
-        """Append the rows that are not stored yet, as whole rows and counting their repeats."""
-        return self.append(self._conform(rows, self.schema).exceptAll(self.read()))
+    def append_unseen(self, rows: DataFrame, near: Column | None = None) -> int:
+        """Like :meth:`append_absent`, but comparing whole rows and counting their repeats."""
+        stored = self.read() if near is None else self.read().where(near)
+        return self.append(self._conform(rows, self.schema).exceptAll(stored))
 
     def append_once(self, rows: DataFrame, memo_folder: str) -> int:
         """Append rows, repeats included, such that calling again with the same memo adds no more.

@@ -68,6 +68,11 @@ def drain(
         query.stop()
 
 
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that a stream was given at its first start, and keeps with its checkpoint."""
+    return spark.read.schema("id string").json(literal_path(f"{checkpoint}/metadata")).first().id
+
+
 def drain_upserts(
     changes: DataFrame,
     table: Table,

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termtide.functions.shares import all_zero, share_total
-from termtide.model import BIGINT, BOOLEAN, DEFAULT_TERMS, Terms, schema_of
-from termtide.operators.keys import drop_copies
+from termtide.model import BIGINT, BOOLEAN, DEFAULT_TERMS, STRING, Terms, schema_of
 from termtide.plans.runs import RunReport, run_load
 from termtide.plans.steps import Extracted, log_extract
 from termtide.sources.snapshots import accepted_rows, rejected_rows
 from termtide.sources.tables import Table
 from termtide.sources.warehouse import Warehouse
-from termtide.streaming.files import drain, drain_upserts
+from termtide.streaming.files import drain, stream_id
+from termtide.workspace import cleaning_up, materialize
 
 _FAULTS = ("unnamed_rows", "duplicate_rows", "all_zero_rows", "bad_total_rows")
 _REPORT_SCHEMA = schema_of(
@@ -23,6 +23,14 @@ _REPORT_SCHEMA = schema_of(
     passed=BOOLEAN,
     pull_block=BIGINT,
 )
+_TALLY_SCHEMA = schema_of(
+    pull_id=BIGINT,
+    geoname=STRING,
+    **dict.fromkeys(("row_count", "all_zero_rows", "bad_total_rows"), BIGINT),
+    stream_id=STRING,
+    batch_id=BIGINT,
+    pull_block=BIGINT,
+)
 
 # The report is partitioned by blocks of consecutive pulls, so a batch of recent ones leaves the
 # rest alone. The blocks wrap around, which bounds their number however sparse the ids are.
@@ -65,32 +73,58 @@ def drain_into_raw(warehouse: Warehouse, waiting: DataFrame, checkpoint: str) ->
 
 
 def pull_report(rows: DataFrame, terms: Terms = DEFAULT_TERMS) -> DataFrame:
-    """Per pull, its unnamed, repeated, all-zero and wrongly totalled rows; on a batch or a stream.
-
-    A stream cannot count distinct values, so repeats are found by subtraction: every named row
-    adds one, and the first row of each pull and region takes one away again.
-    """
-    silent = all_zero(terms)
-    findings = {
-        "row_count": F.lit(True),
-        "unnamed_rows": F.isnull("geoname"),
-        "duplicate_rows": F.isnotnull("geoname"),
-        "all_zero_rows": silent,
-        "bad_total_rows": ~silent & (share_total(terms) != 100),
-    }
-    every = rows.select("pull_id", *[is_so.cast("int").alias(n) for n, is_so in findings.items()])
-    named = rows.select("pull_id", "geoname").where("geoname IS NOT NULL")
-    firsts = drop_copies(named, named.columns).select("pull_id", F.lit(-1).alias("duplicate_rows"))
-    pulls = every.unionByName(firsts, allowMissingColumns=True).groupBy("pull_id")
-    counted = pulls.agg(*[F.sum(name).alias(name) for name in findings])
-    return counted.withColumn("passed", F.greatest(*_FAULTS) == 0)
+    """Per pull of a batch of rows, its unnamed, repeated, all-zero and wrongly totalled ones."""
+    return _report(_tallies(rows, terms))
 
 
 def monitor_pulls(
     rows: DataFrame, table_name: str, checkpoint: str, terms: Terms = DEFAULT_TERMS
 ) -> DataFrame:
-    """Keep :func:`pull_report` of a stream in a stored table, and return that table."""
+    """Keep :func:`pull_report` of a stream in a stored table, and return that table.
+
+    A row counts however late it comes, so no watermark could ever clear a state store. Each batch
+    leaves its counts per pull and region in ``<table>_seen`` instead, once, and reports anew on its
+    pulls from the blocks that it touches. Counts made under another checkpoint are passed over.
+    """
     table = Table(rows.sparkSession, table_name, _REPORT_SCHEMA, partition_by="pull_block")
     block = F.expr(f"pmod(pull_id div {_PULLS_PER_BLOCK}, {_BLOCKS})")
-    report = pull_report(rows, terms).withColumn("pull_block", block)
-    return drain_upserts(report, table, ["pull_id"], checkpoint).drop("pull_block")
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        report, stream = table.in_session(spark), stream_id(spark, checkpoint)
+        seen = report.sibling("seen", _TALLY_SCHEMA, "pull_block").ensure()
+        origin = {"stream_id": F.lit(stream), "batch_id": F.lit(batch_id), "pull_block": block}
+        with cleaning_up():
+            arrived = materialize(_tallies(batch, terms).withColumns(origin))
+            blocks = seen.partitions_of(arrived)
+            of_stream, of_batch = F.col("stream_id") == stream, F.col("batch_id") == batch_id
+            seen.append_unseen(arrived, seen.in_partitions(blocks) & of_stream & of_batch)
+            pulls = _report(seen.read(blocks).where(of_stream))
+            touched = pulls.join(arrived.select("pull_id").distinct(), "pull_id", "left_semi")
+            report.upsert(touched.withColumn("pull_block", block), ["pull_id"])
+
+    table.ensure()
+    drain(rows, apply_batch, checkpoint)
+    return table.read_back().drop("pull_block")
+
+
+def _tallies(rows: DataFrame, terms: Terms) -> DataFrame:
+    silent = all_zero(terms)
+    return rows.groupBy("pull_id", "geoname").agg(
+        F.count("*").alias("row_count"),
+        F.count_if(silent).alias("all_zero_rows"),
+        F.count_if(~silent & (share_total(terms) != 100)).alias("bad_total_rows"),
+    )
+
+
+def _report(tallies: DataFrame) -> DataFrame:
+    """Sum up tallies, of which a pull and region may have several."""
+    unnamed = F.sum(F.when(F.isnull("geoname"), F.col("row_count")).otherwise(0))
+    counted = tallies.groupBy("pull_id").agg(
+        F.sum("row_count").alias("row_count"),
+        unnamed.alias("unnamed_rows"),
+        (F.sum("row_count") - unnamed - F.count_distinct("geoname")).alias("duplicate_rows"),
+        F.sum("all_zero_rows").alias("all_zero_rows"),
+        F.sum("bad_total_rows").alias("bad_total_rows"),
+    )
+    return counted.withColumn("passed", F.greatest(*_FAULTS) == 0)

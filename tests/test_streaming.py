@@ -109,6 +109,25 @@ def test_new_pulls_leave_the_reports_older_files_alone(sandbox, tmp_path):
     assert sandbox.spark.table(target[0]).count() == 5_160
 
 
+def test_the_monitor_holds_no_state_and_counts_each_row_once(sandbox, tmp_path, monkeypatch):
+    def row(geoname: str | None, share: int) -> tuple:
+        return (7, geoname, *[share] * 5, "2023-01-01", "2023-01-08", datetime(2023, 1, 8))
+
+    delivery = [row("Alpha", 20), row(None, 0), row("", 19)]
+    stream = Landing(sandbox, tmp_path, "snapshot_rows").deliver(delivery, delivery)
+    name, checkpoint = sandbox.table_name("report"), sandbox.folder("checkpoint")
+    expected = [(7, 6, 2, 2, 2, 2, False)]
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="went away"):
+        dying_after(patch, "append_unseen")
+        snapshots.monitor_pulls(stream, name, checkpoint)
+    assert_same_rows(snapshots.monitor_pulls(stream, name, checkpoint), expected)
+    assert not (local_path(checkpoint) / "state").exists()
+
+    at_once = read_landed(sandbox.spark, str(tmp_path), stream.schema)
+    assert_same_rows(snapshots.monitor_pulls(at_once, name, sandbox.folder("anew")), expected)
+    assert_same_rows(snapshots.pull_report(sandbox.spark.read.parquet(str(tmp_path))), expected)
+
+
 def test_the_weekly_ranking_holds_no_state_and_reads_only_the_weeks_it_touches(sandbox, tmp_path):
     first, later = datetime(2023, 1, 2), datetime(2023, 1, 9)
     landing = Landing(sandbox, tmp_path, "search_log")
