@@ -69,13 +69,23 @@ def join_counted(rows: DataFrame, table: DataFrame, key: str, spread_by: str) ->
     return skew_join(rows, table, key, spread_by=spread_by, sizes=table)
 
 
-def attach(rows: DataFrame, key: Column, table: DataFrame, outputs: Outputs) -> DataFrame:
+def attach(
+    rows: DataFrame,
+    key: Column,
+    table: DataFrame,
+    outputs: Outputs,
+    *,
+    spread_by: str,
+    sizes: DataFrame,
+) -> DataFrame:
     """Add the columns that ``outputs`` makes of the row of ``table`` whose ``key`` column matches.
 
     That row is passed as a struct, null if there is none, so its names never meet the caller's.
+    ``sizes`` has the ``count`` of rows for each ``key``, which guides a :func:`skew_join`.
     """
     wanted, found = spare_name(rows, "wanted"), spare_name(rows, "found")
     # The key becomes a column first, so that what it is made of need not go through the shuffle.
-    keyed, packed = rows.withColumn(wanted, key), table.select(F.struct("*").alias(found))
-    joined = keyed.join(packed, F.col(wanted) == F.col(found)["key"], "left")
+    keyed, sizes = rows.withColumn(wanted, key), sizes.withColumnRenamed("key", wanted)
+    packed = table.select(F.col("key").alias(wanted), F.struct("*").alias(found))
+    joined = skew_join(keyed, packed, wanted, "left", spread_by=spread_by, sizes=sizes)
     return joined.withColumns(dict(outputs(F.col(found)))).drop(wanted, found)

@@ -34,16 +34,26 @@ class LineLimits:
 
 
 def apply_quality_rules(
-    docs: DataFrame, limits: LineLimits = LineLimits(), *, text: str = "text", host: str = "source"
+    docs: DataFrame,
+    limits: LineLimits = LineLimits(),
+    *,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    host: str = "source",
 ) -> DataFrame:
     """Add the text statistics, the outcome of line removal, and ``kept``: neither rejects it."""
-    losses = _losses(docs, limits, text, host)
-    judged = _with_outcome(with_text_statistics(docs, text), losses, limits, text, host)
+    lines = materialize(_hashed_lines(docs, text, host))
+    judged = _with_outcome(with_text_statistics(docs, text), lines, limits, doc_id, text, host)
     return judged.withColumn("kept", ~(F.col("base_failed") | F.col("depleted")))
 
 
 def remove_frequent_lines(
-    docs: DataFrame, limits: LineLimits = LineLimits(), *, text: str = "text", host: str = "source"
+    docs: DataFrame,
+    limits: LineLimits = LineLimits(),
+    *,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    host: str = "source",
 ) -> DataFrame:
     """Add ``clean_text``, ``n_removed_lines``, ``removed_chars`` and ``depleted`` to every row.
 
@@ -53,18 +63,19 @@ def remove_frequent_lines(
     A line at exactly the limit stays, as do blank lines. Null hosts form one host. A null or empty
     text loses nothing, stays as it is and is not depleted.
 
-    Only hashes are shuffled for counting. Texts move once, and only if the caller selects them.
+    Only hashes are shuffled for counting. Texts move once, and only if the caller selects them. A
+    large group of copies is then dealt over many tasks by its ids.
     """
-    return _with_outcome(docs, _losses(docs, limits, text, host), limits, text, host)
+    lines = materialize(_hashed_lines(docs, text, host))
+    return _with_outcome(docs, lines, limits, doc_id, text, host)
 
 
 def _document(text: str, host: str) -> Column:
     return fingerprint(F.col(host), text_of(text))
 
 
-def _losses(docs: DataFrame, limits: LineLimits, text: str, host: str) -> DataFrame:
+def _losses(lines: DataFrame, limits: LineLimits) -> DataFrame:
     """For the ``key`` of each document that loses lines, their ``numbers`` and their ``chars``."""
-    lines = materialize(_hashed_lines(docs, text, host))
     frequent = materialize(_frequent_lines(lines, limits))
     hits = skew_join(lines, frequent.select("line"), "line", spread_by="row", sizes=frequent)
     return (
@@ -76,7 +87,7 @@ def _losses(docs: DataFrame, limits: LineLimits, text: str, host: str) -> DataFr
 
 
 def _with_outcome(
-    docs: DataFrame, losses: DataFrame, limits: LineLimits, text: str, host: str
+    docs: DataFrame, lines: DataFrame, limits: LineLimits, doc_id: str, text: str, host: str
 ) -> DataFrame:
     def outcome(lost: Column) -> dict[str, Column]:
         remaining = _without_lines(F.col(text), lost["numbers"])
@@ -87,23 +98,27 @@ def _with_outcome(
             "depleted": F.coalesce(lost["chars"] > F.col("depleted"), F.lit(False)),
         }
 
+    losses = _losses(lines.where(F.col("line").isNotNull()), limits)
+    copies = lines.where("number = 0").groupBy("key").count()
     # The allowance is worked out before the join, which then needs the text for nothing else.
     allowing = docs.withColumn("depleted", F.length(text) * limits.removed_share)
-    return attach(allowing, _document(text, host), losses, outcome)
+    return attach(allowing, _document(text, host), losses, outcome, spread_by=doc_id, sizes=copies)
 
 
 def _hashed_lines(docs: DataFrame, text: str, host: str) -> DataFrame:
+    """The lines with a word. Every row's first line is there too, without a hash if it is blank."""
     split = computed_once(
         docs, key=_document(text, host), host=F.xxhash64(host), lines=F.split(text_of(text), "\n")
     ).select("key", "host", F.posexplode("lines").alias("number", "text"))
     letters = F.lower(F.regexp_replace("text", r"[^\p{L}\p{M}]+", ""))
     normalised = let(letters, lambda found: F.when(found != "", found).otherwise(F.col("text")))
-    return split.where(F.col("text").rlike(WORD)).select(
+    has_word = F.col("text").rlike(WORD)
+    return split.where((F.col("number") == 0) | has_word).select(
         "key",
         F.monotonically_increasing_id().alias("row"),
         "host",
         "number",
-        F.xxhash64("host", normalised).alias("line"),
+        F.when(has_word, F.xxhash64("host", normalised)).alias("line"),
         F.length("text").alias("chars"),
     )
 

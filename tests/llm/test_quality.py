@@ -6,9 +6,13 @@ import re
 from collections import Counter
 from random import Random
 
+import pytest
+from pyspark.sql import functions as F
+
 from termtide.llm import queries
 from termtide.llm.line_frequency import LineLimits, apply_quality_rules, remove_frequent_lines
 from termtide.llm.text_statistics import STATISTICS, with_text_statistics
+from termtide.session import overriding
 from tests.llm.support import (
     assert_clashing_columns_survive,
     assert_native,
@@ -99,6 +103,19 @@ def test_copies_repeats_and_nulls_erase_nothing(spark):
     assert_same_rows(apply_quality_rules(judged, TWO_AT_MOST), judged)
 
 
+@pytest.mark.parametrize(
+    ("copied", "cleaned"), [("a copy\nfooter", "a copy"), ("a copy", "a copy"), (None, None)]
+)
+def test_a_large_group_of_copies_is_cleaned_by_many_tasks(spark, beyond_broadcast, copied, cleaned):
+    own = [prose(3, n) for n in range(1_000)]
+    docs = documents(spark, [copied] * 3_000 + [f"{text}\nfooter" for text in own])
+    with overriding(spark, {"spark.sql.adaptive.enabled": "false"}):
+        rows = remove_frequent_lines(docs).select("clean_text", F.spark_partition_id()).collect()
+    texts, tasks = map(Counter, zip(*rows))
+    assert texts == Counter([cleaned] * 3_000 + own)
+    assert max(tasks.values()) < 0.35 * len(rows)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert apply_quality_rules(documents(spark, [])).collect() == []
 
