@@ -122,28 +122,39 @@ def resolve_revisits(archived: DataFrame) -> DataFrame:
     ``refers_to``. The original is the response that it names. If there is no such record, as in
     archives merged from several crawls, it is the one with its digest and the smallest page id.
     A revisit without either keeps its nulls.
+
+    Originals are found by their headers alone. A payload is then shuffled once at most, and while
+    the originals are few enough to broadcast, only if a revisit needs it.
     """
-    archived = materialize(archived.select(*StructType.fromDDL(RECORD_SCHEMA).names))
+    # Storing the records fixes their numbers, whatever happens to the executors afterwards.
+    number = F.monotonically_increasing_id().alias("number")
+    archived = materialize(archived.select(*StructType.fromDDL(RECORD_SCHEMA).names, number))
     is_response = F.col("record_type") == "response"
-    responses, waiting = archived.where(is_response), archived.where(~is_response)
-    original = F.struct(F.isnull("page_id").alias("last"), "page_id", "payload_bytes", "payload")
+    responses = archived.where(is_response)
+    revisits = materialize(_with_originals(archived.where(~is_response).drop("payload"), responses))
+
+    wanted = materialize(revisits.groupBy("number").count())
+    payloads = responses.select("number", "payload").dropna()
+    payloads = payloads.join(broadcast_if_small(wanted), "number", "left_semi")
+    resolved = skew_join(revisits, payloads, "number", "left", spread_by="record_id", sizes=wanted)
+    return responses.unionByName(resolved, allowMissingColumns=True).drop("number")
+
 
-    def looked_up(revisits: DataFrame, own: str, theirs: str, name: str) -> DataFrame:
+def _with_originals(revisits: DataFrame, responses: DataFrame) -> DataFrame:
+    """The revisits with their original's ``number``, ``payload_bytes`` and id as ``refers_to``."""
+    original = F.struct(F.isnull("page_id").alias("last"), "page_id", "payload_bytes", "number")
+
+    def looked_up(rows: DataFrame, own: str, theirs: str, name: str) -> DataFrame:
         originals = responses.groupBy(F.col(theirs).alias(own)).agg(F.min(original).alias(name))
-        sizes = waiting.groupBy(own).count()
-        return skew_join(revisits, originals, own, "left", spread_by="record_id", sizes=sizes)
+        sizes = revisits.groupBy(own).count()
+        return skew_join(rows, originals, own, "left", spread_by="record_id", sizes=sizes)
 
-    found = looked_up(waiting, "refers_to_record", "record_id", "named")
+    found = looked_up(revisits, "refers_to_record", "record_id", "named")
     found = looked_up(found, "payload_digest", "payload_digest", "alike")
     chosen = F.coalesce("named", "alike")
-    resolved = found.withColumns(
-        {
-            "payload_bytes": chosen["payload_bytes"],
-            "payload": chosen["payload"],
-            "refers_to": chosen["page_id"],
-        }
-    )
-    return responses.unionByName(resolved.drop("named", "alike"), allowMissingColumns=True)
+    taken = {"number": "number", "payload_bytes": "payload_bytes", "refers_to": "page_id"}
+    resolved = found.withColumns({name: chosen[field] for name, field in taken.items()})
+    return resolved.drop("named", "alike")
 
 
 def _repeats(captures: DataFrame, min_revisit_bytes: int) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.errors import PythonException
 
 from termtide.llm import queries, warc
 from tests.llm.support import prose, stored, table, with_clashing_columns
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, logged_events
 
 TRICKY = "é🙂\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n\0"
 
@@ -75,6 +75,20 @@ def test_every_payload_comes_back_from_many_small_files(spark, tmp_path):
     assert len(list((tmp_path / "a folder").glob("*.warc.gz"))) > 16
 
 
+def test_a_payload_that_nothing_revisits_is_not_shuffled(spark, tmp_path):
+    bodies = [prose(100_000, 0), "again", "again"]
+    pages = table(spark, [(n, None, html) for n, html in enumerate(bodies)], "pages")
+    archived, found = warc.read_archives(warc.write_archives(pages, str(tmp_path / "warc"))), {}
+
+    def resolve() -> None:
+        found.update(warc.resolve_revisits(archived).select("page_id", "payload").collect())
+
+    tasks = [event.get("Task Metrics") for event in logged_events(spark, tmp_path, resolve)]
+    shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks if task)
+    assert found == {n: html.encode() for n, html in enumerate(bodies)}
+    assert 0 < shuffled < len(bodies[0]) / 10
+
+
 def test_small_payloads_can_be_exempt(spark, tmp_path):
     pages = table(
         spark, [(n, None, html) for n, html in enumerate(["ab", "ab", "éa", "éa"])], "pages"
