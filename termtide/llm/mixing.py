@@ -7,8 +7,9 @@ marginal is met. A weight, capped at one, is the probability with which a docume
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,9 @@ _CONTENT_WORD = r"\p{L}{6,}"
 _MAX_STEP = 16.0
 _MAX_WEIGHT = 1e9
 
+# Fitting a marginal reads the cells twice and so doubles the plan. It is cut after this many.
+_MARGINALS_PER_PLAN = 3
+
 
 @dataclass(frozen=True)
 class Tempered:
@@ -42,6 +46,22 @@ DEFAULT_TARGETS: Mapping[str, Target] = {
 }
 
 
+@dataclass(frozen=True)
+class _Marginal:
+    """A target column. ``levels`` is stored, and has each level's hash under the name ``key``, its
+    ``goal`` and the ``count`` of its cells."""
+
+    key: str
+    levels: DataFrame
+    is_small: bool
+
+    def joined(self, cells: DataFrame, values: DataFrame) -> DataFrame:
+        """The cells with their level's row of ``values``. One level may hold most of them."""
+        if self.is_small:
+            return cells.join(F.broadcast(values), self.key)
+        return skew_join(cells, values, self.key, spread_by="levels", sizes=self.levels)
+
+
 def with_tokens_and_topic(docs: DataFrame, text: str = "text", topics: int = 8) -> DataFrame:
     """Add ``n_tokens`` (words) and ``topic`` to a corpus that has neither counts nor labels.
 
@@ -71,7 +91,9 @@ def mix_to_targets(
     draws the same documents, and repeated rows are drawn together. Texts are never shuffled while
     the cells number at most ``max_broadcast_cells``; beyond that, hot cells are salted.
     """
-    cells = rake(docs, targets, token_fraction, tokens=tokens)
+    cells = rake(
+        docs, targets, token_fraction, tokens=tokens, max_broadcast_levels=max_broadcast_cells
+    )
     cell, chance = spare_name(docs, "cell"), spare_name(docs, "chance")
     levels = [F.col(name) for name in targets]
     keyed = docs.withColumn(cell, fingerprint(*levels))
@@ -96,6 +118,7 @@ def rake(
     tokens: str = "n_tokens",
     tolerance: float = 1e-3,
     max_sweeps: int = 200,
+    max_broadcast_levels: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """A row per cell: its ``levels`` as a struct, ``documents``, ``tokens`` and ``probability``.
 
@@ -107,34 +130,37 @@ def rake(
     No document is drawn twice, so a level that has fewer tokens than its target gives what it can.
     Where targets conflict, the last column wins. Raking ends when a sweep moves less than
     ``tolerance`` of the sample's tokens, and raises if that takes more than ``max_sweeps``.
+
+    The cells are not shuffled for a column with at most ``max_broadcast_levels`` levels. For one
+    with more, the levels that hold many cells are salted.
     """
     if not targets or not 0 < token_fraction <= 1:
         raise ValueError("mixing needs a target and a token fraction above 0 and up to 1")
-    levels = [f"level_{number}" for number in range(len(targets))]
+    keys = [f"level_{number}" for number in range(len(targets))]
     cells = materialize(
-        docs.select(*targets, F.greatest(F.col(tokens), F.lit(0)))
-        .toDF(*levels, "tokens")
-        .groupBy(*levels)
+        docs.select(F.struct(*targets), F.greatest(F.col(tokens), F.lit(0)))
+        .toDF("levels", "tokens")
+        .groupBy("levels")
         .agg(F.count("*").alias("documents"), F.sum("tokens").alias("tokens"))
+        .withColumns({key: F.xxhash64(F.col("levels")[name]) for key, name in zip(keys, targets)})
     )
-    budget = token_fraction * _total(cells, F.col("tokens"))
-    cells_with_goals = cells
-    for level, target in zip(levels, targets.values()):
-        goals = _goals(cells, level, target, budget)
-        cells_with_goals = _with_level_value(cells_with_goals, level, goals, f"goal_{level}")
-
-    start = F.when(F.col("tokens") > 0, token_fraction).otherwise(0.0)
-    raked = cells_with_goals.withColumn("weight", start)
+    n_cells, all_tokens = cells.agg(F.count("*"), F.sum("tokens")).first()
+    budget = token_fraction * (all_tokens or 0)
+
+    raked = cells.withColumn("weight", F.when(F.col("tokens") > 0, token_fraction).otherwise(0.0))
+    marginals = []
+    for key, (name, target) in zip(keys, targets.items()):
+        levels = _levels(cells, key, F.col("levels")[name], target, budget)
+        is_small = n_cells <= max_broadcast_levels or levels.count() <= max_broadcast_levels
+        marginals.append(marginal := _Marginal(key, levels, is_small))
+        raked = marginal.joined(raked, levels.select(key, F.col("goal").alias(f"goal_{key}")))
+
+    raked = materialize(raked)
     for _ in range(max_sweeps):
-        raked = materialize(raked).withColumn("before", _probability())
-        if "moved" in raked.columns and _total(raked, F.col("moved")) <= tolerance * budget:
-            named = F.struct(*[F.col(level).alias(name) for level, name in zip(levels, targets)])
-            return raked.select(
-                named.alias("levels"), "documents", "tokens", _probability().alias("probability")
-            )
-        for level in levels:
-            raked = _fit_marginal(raked, level)
-        raked = raked.withColumn("moved", F.col("tokens") * F.abs(_probability() - F.col("before")))
+        raked, moved = _sweep(raked, marginals)
+        if moved <= tolerance * budget:
+            probability = _probability().alias("probability")
+            return raked.select("levels", "documents", "tokens", probability)
     raise RuntimeError(f"raking did not settle within {max_sweeps} sweeps")
 
 
@@ -146,26 +172,35 @@ def _total(rows: DataFrame, value: Column) -> float:
     return rows.agg(F.sum(value)).first()[0] or 0
 
 
-def _goals(cells: DataFrame, level: str, target: Target, budget: float) -> DataFrame:
-    """The tokens that each level is to have in the sample."""
+def _levels(cells: DataFrame, key: str, level: Column, target: Target, budget: float) -> DataFrame:
+    """Each level's ``goal``, the tokens that it is to have in the sample, and ``count`` of cells."""
     if isinstance(target, Tempered):
-        weight = F.pow("tokens", F.lit(target.exponent))
+        weight = F.pow(F.sum("tokens"), F.lit(target.exponent))
     elif any(share < 0 for share in target.values()):
         raise ValueError("target weights cannot be negative")
     else:
-        named = [F.when(F.col(level).eqNullSafe(name), share) for name, share in target.items()]
-        weight = F.coalesce(*named, F.lit(0.0))
-    supply = cells.groupBy(level).agg(F.sum("tokens").alias("tokens"))
-    weighted = supply.select(level, F.when(F.col("tokens") > 0, weight).otherwise(0.0).alias("w"))
-    scale = budget / (_total(weighted, F.col("w")) or 1)
-    return weighted.select(level, F.col("w") * scale)
+        named = [F.when(level.eqNullSafe(name), share) for name, share in target.items()]
+        weight = F.max(F.coalesce(*named, F.lit(0.0)))
+    weight = F.when(F.sum("tokens") > 0, weight).otherwise(0.0).alias("weight")
+    levels = materialize(cells.groupBy(key).agg(weight, F.count("*").alias("count")))
+    scale = budget / (_total(levels, F.col("weight")) or 1)
+    return levels.select(key, (F.col("weight") * scale).alias("goal"), "count")
+
 
+def _sweep(cells: DataFrame, marginals: Sequence[_Marginal]) -> tuple[DataFrame, float]:
+    """Fit each marginal in turn. Returns the stored cells, and how many tokens that moved."""
+    cells = cells.withColumn("before", _probability())
+    for first in range(0, len(marginals), _MARGINALS_PER_PLAN):
+        some = marginals[first : first + _MARGINALS_PER_PLAN]
+        cells = materialize(reduce(_fit_marginal, some, cells))
+    return cells, _total(cells, F.col("tokens") * F.abs(_probability() - F.col("before")))
 
-def _fit_marginal(cells: DataFrame, level: str) -> DataFrame:
+
+def _fit_marginal(cells: DataFrame, marginal: _Marginal) -> DataFrame:
     """Scale each level's weights so that its cells below the cap make up what the rest lack."""
     expected, capped = F.col("tokens") * _probability(), F.col("weight") >= 1
-    sums = cells.groupBy(level).agg(
-        F.max(f"goal_{level}").alias("goal"),
+    sums = cells.groupBy(marginal.key).agg(
+        F.max(f"goal_{marginal.key}").alias("goal"),
         F.sum(expected).alias("expected"),
         F.sum(F.when(~capped, expected)).alias("free"),
         F.min(F.when(capped, F.col("weight"))).alias("lowest_capped"),
@@ -176,11 +211,6 @@ def _fit_marginal(cells: DataFrame, level: str) -> DataFrame:
     below_cap = F.try_divide(goal, total * F.coalesce("lowest_capped", F.lit(1.0)))
     step = F.when(within_free > 0, F.least(within_free, F.lit(_MAX_STEP)))
     step = step.when(goal < total, below_cap).otherwise(1.0)
-    stepped = _with_level_value(cells, level, sums.select(level, step), "step")
+    stepped = marginal.joined(cells, sums.select(marginal.key, step.alias("step")))
     weight = F.least(F.col("weight") * F.col("step"), F.lit(_MAX_WEIGHT))
     return stepped.withColumn("weight", weight).drop("step")
-
-
-def _with_level_value(cells: DataFrame, level: str, values: DataFrame, name: str) -> DataFrame:
-    joined = cells.join(values.toDF("of_level", name), F.col(level).eqNullSafe(F.col("of_level")))
-    return joined.drop("of_level")

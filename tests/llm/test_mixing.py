@@ -7,9 +7,11 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from termtide.llm import mixing, queries
 from termtide.llm.mixing import Tempered
+from termtide.session import overriding
 from tests.llm.support import (
     assert_clashing_columns_survive,
     assert_native,
@@ -78,6 +80,28 @@ def test_the_salted_join_draws_the_same_documents_as_the_broadcast(spark, rows):
     assert_same_rows(salted, mixing.mix_to_targets(docs, targets))
 
 
+def test_a_level_that_holds_most_cells_is_raked_by_many_tasks(spark, beyond_broadcast):
+    docs = spark.range(8_000).selectExpr(
+        "id AS source", "IF(id % 10 = 0, 'de', 'en') AS lang", "100L AS n_tokens"
+    )
+    targets = {"source": Tempered(1), "lang": {"en": 4, "de": 1}}
+    with overriding(spark, {"spark.sql.adaptive.enabled": "false"}):
+        cells = mixing.rake(docs, targets, 0.25, max_broadcast_levels=0)
+    chances = dict(cells.select("levels.lang", "probability").distinct().collect())
+    assert chances == pytest.approx({"en": 0.2 / 0.9, "de": 0.5})
+    assert max(size for _, size in cells.groupBy(F.input_file_name()).count().collect()) < 2_800
+
+
+def test_many_columns_are_raked_at_once(spark):
+    bits = {f"bit_{n}": F.bit_get("id", F.lit(n)) for n in range(12)}
+    docs = spark.range(2**12).withColumns({**bits, "n_tokens": F.lit(10)})
+    cells = mixing.rake(docs, dict.fromkeys(bits, {0: 0.45, 1: 0.55}), 0.1).collect()
+    assert len(cells) == 2**12
+    for cell in cells:
+        ones = sum(cell.levels)
+        assert cell.probability == pytest.approx(0.1 * 1.1**ones * 0.9 ** (12 - ones))
+
+
 def test_a_scarce_level_gives_all_it_has_and_an_unlisted_one_nothing(spark):
     rows = [(0, "a", None, 0, 900), (1, "b", None, 0, 10), (2, "c", None, 0, 90)]
     cells = mixing.rake(table(spark, rows, SCHEMA), {"source": {"a": 1, "b": 1, "absent": 5}})
