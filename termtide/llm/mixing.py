@@ -173,7 +173,7 @@ def _total(rows: DataFrame, value: Column) -> float:
 
 
 def _levels(cells: DataFrame, key: str, level: Column, target: Target, budget: float) -> DataFrame:
-    """Each level's ``goal``, the tokens that it is to have in the sample, and ``count`` of cells."""
+    """Each level's ``count`` of cells, and its ``goal``: the tokens that it is to give."""
     if isinstance(target, Tempered):
         weight = F.pow(F.sum("tokens"), F.lit(target.exponent))
     elif any(share < 0 for share in target.values()):
