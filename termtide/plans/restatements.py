@@ -89,7 +89,7 @@ def add_terms(
 
 def _restate(warehouse: Warehouse, counts: DataFrame, run_date: date | None) -> DataFrame:
     with partitioned_io(warehouse.spark):
-        shares = materialize(to_shares(counts, warehouse.terms))
+        shares = materialize(warehouse.staging.arrange(to_shares(counts, warehouse.terms)))
         dates = warehouse.raw.partitions_of(shares)
         near = warehouse.raw.in_partitions(dates)
         steps.extract_changed_shares(warehouse, shares, near, run_date)
@@ -99,28 +99,39 @@ def _restate(warehouse: Warehouse, counts: DataFrame, run_date: date | None) ->
 
 
 def _merge(table: Table, pulls: DataFrame, dates: set[date], terms: Terms) -> None:
-    """Replace the listed terms' rows in the pulled windows, ranking them with any others."""
+    """Replace the listed terms' rows in the pulled windows, ranking them with any others.
+
+    The pulls are already arranged for their writers, and meet the table as one key per window.
+    Long rows are shuffled only for the sake of other terms, and of windows that were not pulled.
+    """
     known = dates & table.partitions()
     if dates - known:
-        new = table.arrange(pulls.where(table.in_partitions(dates - known)))
+        new = pulls.where(table.in_partitions(dates - known))
         table.append(rank_pulls(new, terms), arranged=True)
     if not known:
         return
 
     group = list(RANK_GROUP)
     pulls, stored = pulls.where(table.in_partitions(known)), table.read(known)
-    replaced = stored.join(pulls.select(*group), group, "left_semi")
-    unlisted = replaced.where(~F.col("search_term").isin(terms.labels))
+    unpulled = materialize(stored.select(*group).distinct().join(pulls, group, "left_anti"))
+    unlisted = absent_rows(stored.where(~F.col("search_term").isin(terms.labels)), unpulled, group)
     unlisted = materialize(unlisted.select(*STAGING_SCHEMA.names))
-    if "rank" in table.schema.names:
+    if "rank" not in table.schema.names:
+        rows = unpivot_terms(pulls, terms).union(table.arrange(unlisted))
+    elif unlisted.isEmpty():
+        rows = rank_pulls(pulls, terms)
+    else:
         mixed = pulls.join(unlisted.select(*group).distinct(), group, "left_semi")
-        rows = rank_pulls(absent_rows(pulls, unlisted, group), terms).unionByName(
-            rank_terms(unpivot_terms(mixed, terms).union(unlisted), terms)
+        rows = rank_pulls(table.arrange(absent_rows(pulls, unlisted, group)), terms).unionByName(
+            rank_terms(unpivot_terms(mixed, terms).union(unlisted), terms, by_date=True)
         )
-    else:
-        rows = unpivot_terms(pulls, terms).union(unlisted)
 
-    if stale := differing_dates(table, rows, replaced):
-        untouched = stored.join(pulls.select(*group), group, "left_anti")
-        table.rewrite(rows.unionByName(untouched).where(table.in_partitions(stale)))
+    if partly_pulled := table.partitions_of(unpulled):
+        near = table.read(partly_pulled)
+        same_window = [near[column].eqNullSafe(unpulled[column]) for column in group]
+        untouched = near.join(unpulled, same_window, "left_semi")
+        rows = rows.unionByName(materialize(table.arrange(untouched)))
+
+    if stale := differing_dates(table, rows, stored):
+        table.rewrite(rows.where(table.in_partitions(stale)), stale, True)
     logger.info("restated %d dates of %s", len(stale), table.name)

@@ -237,7 +237,9 @@ class Table:
         if specs:
             self._run("ALTER TABLE", f"DROP IF EXISTS {', '.join(specs)}")
 
-    def rewrite(self, rows: DataFrame, partitions: Collection[PartitionValue] = ()) -> int:
+    def rewrite(
+        self, rows: DataFrame, partitions: Collection[PartitionValue] = (), arranged: bool = False
+    ) -> int:
         """Like :meth:`overwrite_partitions`, for rows that derive from this table itself.
 
         The new contents are saved in full and registered as a journal table before any partition
@@ -248,7 +250,7 @@ class Table:
             folder = fresh_folder(self.spark, "journal")
             saved = materialize(self._conform(rows, self.schema), folder)
             with self._journaled(folder):
-                return self.overwrite_partitions(saved, partitions)
+                return self.overwrite_partitions(saved, partitions, arranged=arranged)
 
     def revise(self, rows: DataFrame, changed: str, *, arranged: bool = False) -> DataFrame:
         """Like :meth:`rewrite`, but only for partitions with a row for which ``changed`` is true.
