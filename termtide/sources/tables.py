@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from termtide.model import DATE
 from termtide.operators.keys import absent_rows
-from termtide.session import overriding, partitioned_io
+from termtide.session import overriding, partitioned_io, preferring
 from termtide.workspace import (
     cleaning_up,
     count_children,
@@ -46,6 +46,13 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Spark puts the same UUID into the names of all the files of one write.
 _WRITE_ID = "[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}"
 
+# Arranged rows bring a task few partitions, so it keeps a file open for each in place of sorting
+# all its rows by partition. An open file buffers one row group. Past the limit, Spark does sort.
+_DIRECT_WRITE = {
+    "spark.sql.maxConcurrentOutputFileWriters": "48",
+    "parquet.block.size": str(16 << 20),
+}
+
 
 class _Description(NamedTuple):
     """How the catalog says that a table is stored, which may differ from how it was declared."""
@@ -333,7 +340,8 @@ class Table:
         # Hadoop commits all task output under a job's attempt number, which Spark leaves at 0. With
         # a number of its own, this write cannot publish what a killed one left there.
         attempt = {"mapreduce.job.application.attempt.id": str(1 + secrets.randbelow(1 << 30))}
-        with partitioned_io(rows.sparkSession), overriding(rows.sparkSession, attempt):
+        spark = rows.sparkSession
+        with partitioned_io(spark), preferring(spark, _DIRECT_WRITE), overriding(spark, attempt):
             observed.write.insertInto(self.name, overwrite=overwrite)
         return observation.get
 

@@ -4,10 +4,21 @@ from __future__ import annotations
 
 from collections import Counter
 from datetime import datetime
+from random import Random
 
 from termtide.model import FINAL_SCHEMA
-from termtide.plans import restatements
-from tests.support import assert_same_rows, frame, logged_events, rows_of, sunday, week
+from termtide.operators.ranking import rank_pulls
+from termtide.plans import maintenance, restatements
+from tests.support import (
+    assert_same_rows,
+    files_of_table,
+    frame,
+    logged_events,
+    pull,
+    rows_of,
+    sunday,
+    week,
+)
 
 
 def most_rows_shuffled(events: list[dict]) -> int:
@@ -39,3 +50,38 @@ def test_a_repull_shuffles_no_row_per_term_and_keeps_what_it_does_not_pull(
     revised = [("Region 1", *pair, *week(0), n) for n, pair in enumerate(shares.items(), start=1)]
     assert_same_rows(warehouse.final.read(), unchanged + revised)
     assert_same_rows(warehouse.staging.read(), warehouse.final.read().drop("rank"))
+
+
+def sorted_rows(events: list[dict]) -> list[list[int]]:
+    """For each sort in an event log, the number of rows that each of its tasks took in."""
+
+    def counters(node: dict, in_sort: bool) -> list[int]:
+        names = ("number of output rows", "records read")
+        own = [metric["accumulatorId"] for metric in node["metrics"] if metric["name"] in names]
+        below = node["nodeName"] == "Sort" or (in_sort and not own)
+        found = [number for child in node["children"] for number in counters(child, below)]
+        return own + found if in_sort else found
+
+    plans = [event["sparkPlanInfo"] for event in events if "sparkPlanInfo" in event]
+    sorts = {number: [] for plan in plans for number in counters(plan, False)}
+    for task in (event["Task Info"] for event in events if "Task Metrics" in event):
+        for counter in task["Accumulables"]:
+            if counter["ID"] in sorts:
+                sorts[counter["ID"]].append(int(counter["Update"]))
+    return [tasks for tasks in sorts.values() if tasks]
+
+
+def many_pulls(regions: int, weeks: int) -> list[tuple]:
+    """A pull per region and week. The shares are made up, with ties, nulls and odd values."""
+    random, shares = Random(1), [None, *range(-20, 130)]
+    keys = [(f"Region {n}", number) for n in range(regions) for number in range(weeks)]
+    return [pull(name, random.choices(shares, k=5), number) for name, number in keys]
+
+
+def test_a_replay_writes_its_long_rows_unsorted_and_to_a_file_per_date(spark, warehouse, tmp_path):
+    raw = frame(spark, many_pulls(100, 20), "raw_interest")
+    warehouse.raw.ensure().append(raw)
+    events = logged_events(spark, tmp_path, lambda: maintenance.replay_final(warehouse))
+    assert max(map(sum, sorted_rows(events))) == raw.count()
+    assert len(files_of_table(warehouse.final)) == 20
+    assert_same_rows(warehouse.final.read(), rank_pulls(raw))
