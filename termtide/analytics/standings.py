@@ -14,6 +14,10 @@ from termtide.functions.series import ALL_EARLIER, week_before, weeks_between, w
 from termtide.functions.shares import is_tied, leader, rank_in_row, snap_to_zero, sorted_shares
 from termtide.model import DEFAULT_TERMS, SERIES_KEY, Term, Terms
 from termtide.operators.reshape import Fields, aggregate_fan_out, per_term, record
+from termtide.workspace import materialize
+
+# A top list deals its regions into so many lots for each of its places.
+_LOTS_PER_PLACE = 4
 
 
 def head_to_head(series: DataFrame, terms: Terms = DEFAULT_TERMS) -> DataFrame:
@@ -112,6 +116,7 @@ def top_regions(series: DataFrame, terms: Terms = DEFAULT_TERMS, places: int = 1
 def biggest_movers(series: DataFrame, terms: Terms = DEFAULT_TERMS, places: int = 5) -> DataFrame:
     """Per week and term, the regions whose share went furthest ``up`` and furthest ``down``."""
     pairs = with_week_number(series).withColumn("_before", week_before(F.struct(*terms.columns)))
+    pairs = materialize(pairs.select(*SERIES_KEY, *terms.columns, "_before"))
 
     def change(term: Term) -> Fields:
         delta = F.expr(f"`{term.column}` - _before.`{term.column}`")
@@ -144,9 +149,28 @@ def _top(rows: DataFrame, group: Sequence[str], size: Column, places: int) -> Da
     """The first ``places`` rows of each group by ``size``, ties going to the first country.
 
     Spark applies a limit on ``row_number`` before the shuffle too. A group's task therefore gets
-    ``places`` rows from each map task, not a row from every region.
+    ``places`` rows from each map task, not a row from every region. That takes a sort, which is
+    why only the :func:`_contenders` get there. The rows are read twice.
     """
     place = F.row_number().over(Window.partitionBy(*group).orderBy(size.desc(), "country"))
-    best = rows.withColumn("place", place).where(F.col("place") <= places)
+    contenders = _contenders(rows, group, size, places)
+    best = contenders.withColumn("place", place).where(F.col("place") <= places)
     rest = [name for name in rows.columns if name not in group]
     return best.select(*group, F.col("place").cast("long"), *rest)
+
+
+def _contenders(rows: DataFrame, group: Sequence[str], size: Column, places: int) -> DataFrame:
+    """Leave out, without a sort, rows that are smaller than ``places`` others of their group.
+
+    The regions are dealt into a few lots. A row that is smaller than the greatest rows of
+    ``places`` different lots cannot be placed. Rows that tie with the last of these all stay.
+    """
+    lot = F.pmod(F.hash("country"), F.lit(max(1, _LOTS_PER_PLACE * places)))
+    dealt, key = rows.withColumn("_lot", lot), [*group, "_lot"]
+    lots = dealt.groupBy(*key).agg(F.max(size).alias("_greatest"))
+    greatest = F.collect_list("_greatest").over(Window.partitionBy(*group))
+    floor = F.get(F.sort_array(greatest, asc=False), places - 1)
+    # Saved, so that Spark can tell that they are few enough to broadcast.
+    floors = materialize(lots.select(*key, floor.alias("_floor")))
+    reaches_floor = F.isnull("_floor") | (size >= F.col("_floor"))
+    return dealt.join(floors, key, "left").where(reaches_floor).select(*rows.columns)

@@ -6,10 +6,12 @@ from collections import Counter
 from datetime import datetime
 from random import Random
 
+from termtide.analytics import queries as reports
 from termtide.model import FINAL_SCHEMA
 from termtide.operators.ranking import rank_pulls
 from termtide.plans import maintenance, restatements
 from tests.support import (
+    assert_matches_definition,
     assert_same_rows,
     files_of_table,
     frame,
@@ -18,6 +20,7 @@ from tests.support import (
     rows_of,
     sunday,
     week,
+    write_data_folder,
 )
 
 
@@ -85,3 +88,15 @@ def test_a_replay_writes_its_long_rows_unsorted_and_to_a_file_per_date(spark, wa
     assert max(map(sum, sorted_rows(events))) == raw.count()
     assert len(files_of_table(warehouse.final)) == 20
     assert_same_rows(warehouse.final.read(), rank_pulls(raw))
+
+
+def sorts_of_query(spark, query, folder, pulls: list[tuple]) -> list[list[int]]:
+    """The :func:`sorted_rows` of a query, whose result must match its definition."""
+    data = write_data_folder(folder, raw_interest=pulls)
+    events = logged_events(spark, folder, lambda: assert_matches_definition(spark, query, data))
+    return sorted_rows(events)
+
+
+def test_the_biggest_movers_are_found_without_sorting_all_moves(spark, tmp_path):
+    pulls = many_pulls(1_000, 3)
+    assert max(map(sum, sorts_of_query(spark, reports.biggest_movers, tmp_path, pulls))) == 3_000
