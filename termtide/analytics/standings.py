@@ -108,6 +108,7 @@ def rank_transitions(series: DataFrame, terms: Terms = DEFAULT_TERMS) -> DataFra
 
 def top_regions(series: DataFrame, terms: Terms = DEFAULT_TERMS, places: int = 10) -> DataFrame:
     """Per week and term, the regions with the greatest share."""
+    series = materialize(series.select(*SERIES_KEY, *terms.columns))
     shares = per_term(series, SERIES_KEY, terms, lambda term: {"search_term_interest": term.column})
     known = shares.where("search_term_interest IS NOT NULL")
     return _top(known, ["start_date", "search_term"], F.col("search_term_interest"), places)

@@ -100,3 +100,10 @@ def sorts_of_query(spark, query, folder, pulls: list[tuple]) -> list[list[int]]:
 def test_the_biggest_movers_are_found_without_sorting_all_moves(spark, tmp_path):
     pulls = many_pulls(1_000, 3)
     assert max(map(sum, sorts_of_query(spark, reports.biggest_movers, tmp_path, pulls))) == 3_000
+
+
+def test_the_top_regions_are_found_without_sorting_all_shares(spark, tmp_path):
+    all_tied = [pull(f"Region {n}", (20,) * 5, 3) for n in range(100)]
+    too_few = [pull(f"Region {n}", (n, None, 0, -n, 7), 4) for n in range(4)]
+    pulls = many_pulls(1_000, 3) + all_tied + too_few
+    assert max(map(sum, sorts_of_query(spark, reports.top_regions, tmp_path, pulls))) == len(pulls)
