@@ -79,3 +79,15 @@ def absent_rows(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataF
     Stored copies of a key collapse on the map side, in the shuffle that the join needs anyway.
     """
     return rows.join(stored.select(*key).distinct(), list(key), "left_anti").select(*rows.columns)
+
+
+def differing_parts(
+    left: DataFrame, right: DataFrame, columns: Sequence[str], per: str
+) -> DataFrame:
+    """The values of ``per`` at which two sets of rows differ in ``columns``, by sums of hashes."""
+    # Taken in halves, the hashes add up as integers, which is far quicker than as decimals.
+    row = F.xxhash64(*columns)
+    high, low = F.shiftright(row, 32), F.shiftright(F.shiftleft(row, 32), 32)
+    both = left.select(per, high, low).union(right.select(per, -high, -low)).toDF(per, "_hi", "_lo")
+    balances = both.groupBy(per).agg(F.sum("_hi").alias("_hi"), F.sum("_lo").alias("_lo"))
+    return balances.where("_hi != 0 OR _lo != 0").select(per)

@@ -53,10 +53,14 @@ def number_rows(
             side = matched(side, "cluster", "left").select(*side.columns, number)
         return side.repartition(group[0], *piece) if clustered else side
 
+    def sort_key(columns: Sequence[str]) -> list[str]:
+        # A sort is quick where its first column tells rows apart, which a task's cluster does not.
+        return [*sorted(columns, key=lambda column: clustered and column == group[0]), *piece]
+
     ordinary = matched(rows, "group", "left_anti") if "group" in large else rows
-    numbered = _number_by_window(placed(ordinary), [*group, *piece], orders)
+    numbered = _number_by_window(placed(ordinary), sort_key(group), orders)
     if known_keys is not None:
-        key = [*known_keys.columns, *piece]
+        key = sort_key(known_keys.columns)
         numbered = numbered.join(placed(known_keys.distinct()), key, "left_anti")
     numbered = numbered.select(*dict.fromkeys([*rows.columns, *orders]))
     if "group" not in large:

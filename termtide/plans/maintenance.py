@@ -23,6 +23,7 @@ from termtide.model import (
     Term,
     Terms,
 )
+from termtide.operators.keys import differing_parts
 from termtide.operators.matching import match_staging, stored_rows, stored_share_differs
 from termtide.operators.pulls import first_pulls, newest_pull, newest_pulls
 from termtide.operators.ranking import rank_pulls, rank_terms
@@ -99,10 +100,7 @@ def merge_revisions(warehouse: Warehouse, scope: DateRange | None = None) -> Dat
 
 def differing_dates(table: Table, wanted: DataFrame, stored: DataFrame) -> set[date]:
     """The start dates on which two sets of a table's rows differ, by sums of their hashes."""
-    row = F.xxhash64(*table.schema.names).cast("decimal(20, 0)")
-    both = wanted.select("start_date", row.alias("hash")).union(stored.select("start_date", -row))
-    balances = both.groupBy("start_date").agg(F.sum("hash").alias("balance"))
-    return table.partitions_of(balances.where("balance != 0"))
+    return table.partitions_of(differing_parts(wanted, stored, table.schema.names, "start_date"))
 
 
 def reload_staging(warehouse: Warehouse, dates: DateRange) -> int:

@@ -11,10 +11,11 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from termtide.functions.dates import DateRange
-from termtide.model import RAW_KEY
-from termtide.operators.keys import absent_rows
+from termtide.model import RAW_KEY, STAGING_KEY
+from termtide.operators.keys import absent_rows, differing_parts
 from termtide.operators.matching import unstaged_rows
 from termtide.operators.pulls import changed_pulls, newest_pulls
 from termtide.operators.ranking import rank_terms
@@ -112,8 +113,21 @@ def insert_shares(warehouse: Warehouse, pulls: DataFrame, due: Column | None = N
 
 
 def load_final(warehouse: Warehouse, due: Column | None = None) -> int:
-    """Rank staging, or its ``due`` start dates, and insert the absent keys into final."""
-    return insert_ranks(warehouse, _read(warehouse.staging, due), due)
+    """Rank staging, or its ``due`` start dates, and insert the absent keys into final.
+
+    A date on which both tables hold the same keys has nothing to insert. A scan of the keys finds
+    those dates, so that their rows are not shuffled and sorted again in every run.
+    """
+    staged, final = _read(warehouse.staging, due), warehouse.final.ensure()
+    if loaded := final.partitions():
+        # A stored key with a null in it matches nothing.
+        stored = _read(final, due).dropna(subset=list(STAGING_KEY))
+        known = staged.where(final.in_partitions(loaded))
+        with partitioned_io(warehouse.spark):
+            behind = final.partitions_of(differing_parts(known, stored, STAGING_KEY, "start_date"))
+        is_open = F.isnull("start_date") | ~final.in_partitions(loaded - behind)
+        staged, due = staged.where(is_open), is_open if due is None else due & is_open
+    return insert_ranks(warehouse, staged, due)
 
 
 def insert_ranks(warehouse: Warehouse, staged: DataFrame, due: Column | None = None) -> int:

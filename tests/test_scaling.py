@@ -9,7 +9,7 @@ from random import Random
 from termtide.analytics import queries as reports
 from termtide.model import FINAL_SCHEMA
 from termtide.operators.ranking import rank_pulls
-from termtide.plans import maintenance, restatements
+from termtide.plans import maintenance, restatements, steps
 from tests.support import (
     assert_matches_definition,
     assert_same_rows,
@@ -107,3 +107,16 @@ def test_the_top_regions_are_found_without_sorting_all_shares(spark, tmp_path):
     too_few = [pull(f"Region {n}", (n, None, 0, -n, 7), 4) for n in range(4)]
     pulls = many_pulls(1_000, 3) + all_tied + too_few
     assert max(map(sum, sorts_of_query(spark, reports.top_regions, tmp_path, pulls))) == len(pulls)
+
+
+def test_a_resumed_run_ranks_only_the_dates_on_which_final_lacks_keys(spark, warehouse, tmp_path):
+    raw = frame(spark, many_pulls(100, 10), "raw_interest")
+    steps.insert_shares(warehouse, raw)
+    assert steps.load_final(warehouse) == 5_000
+    late = frame(spark, [pull("Late", (1, 2, 3, 4, 90), n) for n in (3, 10)], "raw_interest")
+    steps.insert_shares(warehouse, late)
+
+    events = logged_events(spark, tmp_path, lambda: steps.load_final(warehouse))
+    assert most_rows_shuffled(events) == 510
+    assert_same_rows(warehouse.final.read(), rank_pulls(raw.union(late)))
+    assert steps.load_final(warehouse) == 0
