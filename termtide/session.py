@@ -19,6 +19,9 @@ _SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
+# A shuffle is cut into so many pieces per core. Adaptive execution puts small ones together again.
+_PIECES_PER_CORE = 16
+
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master and catalog come from ``spark-submit`` or ``settings``."""
@@ -72,11 +75,19 @@ def partitioned_io(spark: SparkSession) -> AbstractContextManager[None]:
 
     Listing takes a task per core in place of a task per folder, and a small load is still
     written by all cores in place of being coalesced into one task that opens every file. The
-    tables compress so well that Spark's usual limit would let it broadcast millions of rows.
+    tables compress so well that Spark's usual limits would let it broadcast millions of rows, and
+    give a task tens of millions. Scans and shuffles are therefore cut finer: a larger table then
+    takes more tasks, not larger ones.
     """
     cores = str(spark.sparkContext.defaultParallelism)
+    chosen = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
+    pieces = max(chosen, _PIECES_PER_CORE * int(cores), 0 if is_local(spark) else 200)
     settings = {
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        "spark.sql.files.maxPartitionBytes": "16m",
+        "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(pieces),
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
         "spark.sql.autoBroadcastJoinThreshold": "1m",
     }

@@ -10,6 +10,7 @@ from termtide.analytics import queries as reports
 from termtide.model import FINAL_SCHEMA
 from termtide.operators.ranking import rank_pulls
 from termtide.plans import maintenance, restatements, steps
+from termtide.session import overriding
 from tests.support import (
     assert_matches_definition,
     assert_same_rows,
@@ -120,3 +121,17 @@ def test_a_resumed_run_ranks_only_the_dates_on_which_final_lacks_keys(spark, war
     assert most_rows_shuffled(events) == 510
     assert_same_rows(warehouse.final.read(), rank_pulls(raw.union(late)))
     assert steps.load_final(warehouse) == 0
+
+
+def test_a_merge_takes_more_tasks_when_those_of_the_session_are_full(spark, warehouse, tmp_path):
+    raw = frame(spark, many_pulls(500, 16), "raw_interest")
+    warehouse.raw.ensure().append(raw)
+    cramped = {
+        "spark.sql.shuffle.partitions": "2",
+        "spark.sql.files.minPartitionNum": "16",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+    }
+    with overriding(spark, cramped):
+        events = logged_events(spark, tmp_path, lambda: maintenance.merge_revisions(warehouse))
+    assert max(map(max, sorted_rows(events))) < raw.count() / 4
+    assert_same_rows(warehouse.final.read(), rank_pulls(raw))
