@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.stateStore.unloadOnCommit": "true",
 }
+_STORES = "spark.sql.shuffle.partitions"
+_KEYS_PER_STORE = 500_000
 
 
 def read_landed(
@@ -47,9 +50,16 @@ def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def drain(
-    stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], checkpoint: str
+    stream: DataFrame,
+    apply_batch: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    expected_keys: int = 0,
 ) -> None:
-    """Hand each micro-batch of new or changed rows to ``apply_batch``, until none is left."""
+    """Hand each micro-batch of new or changed rows to ``apply_batch``, until none is left.
+
+    A stream's first start fixes for good how many tasks share its state. It takes more than the
+    session's number if the ``expected_keys`` would overfill them. No result depends on that.
+    """
 
     def adaptively(batch: DataFrame, batch_id: int) -> None:
         # A stream turns adaptive execution off for the sake of its state. The batch's own plan is
@@ -61,7 +71,9 @@ def drain(
     writer = stream.writeStream.outputMode("update").foreachBatch(adaptively)
     # The query keeps a copy of the settings that were in force when it started.
     with preferring(spark, _STATE_SETTINGS), partitioned_io(spark):
-        query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint)
+        stores = max(int(spark.conf.get(_STORES)), math.ceil(expected_keys / _KEYS_PER_STORE))
+        with overriding(spark, {_STORES: str(stores)}):
+            query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
     finally:
@@ -79,6 +91,7 @@ def drain_upserts(
     key: Sequence[str],
     checkpoint: str,
     to_rows: Callable[[DataFrame], DataFrame] = lambda changes: changes,
+    expected_keys: int = 0,
 ) -> DataFrame:
     """Keep a table equal to a streaming aggregate, and return it once the stream is drained.
 
@@ -90,5 +103,5 @@ def drain_upserts(
         table.in_session(batch.sparkSession).upsert(batch, key, to_rows)
 
     table.ensure()
-    drain(changes, apply_batch, checkpoint)
+    drain(changes, apply_batch, checkpoint, expected_keys)
     return table.read_back()

@@ -1,7 +1,8 @@
 """Streams of raw pulls: the current ranking, and alerts on who leads.
 
 The state is the newest pull of each key. It is a maximum, so neither the order of arrival nor
-repeated rows matter, and an older pull that comes late replaces nothing.
+repeated rows matter, and an older pull that comes late replaces nothing. The state is shared among
+enough tasks for the number of ``expected_pulls``, such as those that wait at the first start.
 """
 
 from __future__ import annotations
@@ -34,17 +35,25 @@ _RANKING_SCHEMA = schema_of(FINAL_SCHEMA, batch_date=DATE)
 
 
 def maintain_latest_ranking(
-    pulls: DataFrame, table_name: str, checkpoint: str, terms: Terms = DEFAULT_TERMS
+    pulls: DataFrame,
+    table_name: str,
+    checkpoint: str,
+    terms: Terms = DEFAULT_TERMS,
+    expected_pulls: int = 0,
 ) -> DataFrame:
     """Keep a stored ranking of the newest pulls, and return it. A window's rows change together."""
     table = Table(pulls.sparkSession, table_name, _RANKING_SCHEMA)
     newest = as_country(newest_pulls(pulls, terms))
     ranked = partial(rank_pulls, terms=terms, keep=["batch_date"])
-    return drain_upserts(newest, table, RANK_GROUP, checkpoint, ranked)
+    return drain_upserts(newest, table, RANK_GROUP, checkpoint, ranked, expected_pulls)
 
 
 def maintain_lead_alerts(
-    pulls: DataFrame, table_name: str, checkpoint: str, terms: Terms = DEFAULT_TERMS
+    pulls: DataFrame,
+    table_name: str,
+    checkpoint: str,
+    terms: Terms = DEFAULT_TERMS,
+    expected_pulls: int = 0,
 ) -> DataFrame:
     """Keep a stored table of the weeks in which the demoted term took or lost first place.
 
@@ -74,4 +83,7 @@ def maintain_lead_alerts(
     )
     stands = f"(previous_rank = 1) != ({rank} = 1)"
     table = Table(pulls.sparkSession, table_name, schema)
-    return drain_upserts(judged, table, SERIES_KEY, checkpoint, lambda weeks: weeks.where(stands))
+    keys = len(roles) * expected_pulls
+    return drain_upserts(
+        judged, table, SERIES_KEY, checkpoint, lambda weeks: weeks.where(stands), keys
+    )

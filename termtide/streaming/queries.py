@@ -33,7 +33,8 @@ def stream_latest_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     sandbox = Sandbox(spark, data_dir)
     raw = stream_dataset(spark, data_dir, "raw_interest")
     table_name, checkpoint = sandbox.table_name("ranking"), sandbox.folder("checkpoint")
-    return pulls.maintain_latest_ranking(raw, table_name, checkpoint)
+    waiting = sandbox.read("raw_interest").count()
+    return pulls.maintain_latest_ranking(raw, table_name, checkpoint, expected_pulls=waiting)
 
 
 def stream_vpn_rank_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +42,8 @@ def stream_vpn_rank_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     sandbox = Sandbox(spark, data_dir)
     raw = stream_dataset(spark, data_dir, "raw_interest")
     table_name, checkpoint = sandbox.table_name("alerts"), sandbox.folder("checkpoint")
-    return pulls.maintain_lead_alerts(raw, table_name, checkpoint)
+    waiting = sandbox.read("raw_interest").count()
+    return pulls.maintain_lead_alerts(raw, table_name, checkpoint, expected_pulls=waiting)
 
 
 def stream_weekly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,11 +11,14 @@ from termtide.model import FINAL_SCHEMA
 from termtide.operators.ranking import rank_pulls
 from termtide.plans import maintenance, restatements, steps
 from termtide.session import overriding
+from termtide.streaming.files import read_landed
+from termtide.streaming.pulls import maintain_latest_ranking
 from tests.support import (
     assert_matches_definition,
     assert_same_rows,
     files_of_table,
     frame,
+    local_path,
     logged_events,
     pull,
     rows_of,
@@ -135,3 +138,16 @@ def test_a_merge_takes_more_tasks_when_those_of_the_session_are_full(spark, ware
         events = logged_events(spark, tmp_path, lambda: maintenance.merge_revisions(warehouse))
     assert max(map(max, sorted_rows(events))) < raw.count() / 4
     assert_same_rows(warehouse.final.read(), rank_pulls(raw))
+
+
+def test_a_stream_shares_its_state_among_enough_tasks_and_keeps_their_number(spark, sandbox):
+    table, checkpoint = sandbox.table_name("ranking"), sandbox.folder("checkpoint")
+    folder = sandbox.folder("landing")
+    for days_late, expected in [(0, 6_000_000), (1, 0)]:
+        pulls = [pull(f"Region {n}", (n, days_late, 3, 4, 5), 0, days_late) for n in range(50)]
+        raw = frame(spark, pulls, "raw_interest")
+        raw.write.mode("append").parquet(folder)
+        landed = read_landed(spark, folder, raw.schema)
+        ranking = maintain_latest_ranking(landed, table, checkpoint, expected_pulls=expected)
+        assert_same_rows(ranking, rank_pulls(raw, keep=["batch_date"]))
+        assert len(list(local_path(checkpoint).glob("state/0/[0-9]*"))) == 12
