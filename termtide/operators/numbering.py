@@ -35,12 +35,14 @@ def number_rows(
 
     Rows that match one of ``known_keys``, whose columns include the group's, are numbered but left
     out. With ``clustered``, the groups that share their first column come out of one task, or of as
-    many as the same sample says that they fill.
+    many as the same sample says that they fill, and the number of tasks grows with the rows.
     """
     hashes = {"group": F.xxhash64(*group)}
     if clustered:
         hashes["cluster"] = F.xxhash64(group[0])
-    large = _large_parts(rows, hashes, rows_per_task)
+    large, tasks = _large_parts(rows, hashes, rows_per_task)
+    # Adaptive execution goes by compressed bytes, and would give a task millions of rows to sort.
+    fixed = [tasks] if tasks > rows.sparkSession.sparkContext.defaultParallelism else []
 
     def matched(side: DataFrame, part: str, how: str) -> DataFrame:
         return side.join(large[part], hashes[part] == F.col("_hash"), how)
@@ -51,7 +53,7 @@ def number_rows(
         if piece:
             number = F.pmod(hashes["group"], F.coalesce("_tasks", F.lit(1))).alias(*piece)
             side = matched(side, "cluster", "left").select(*side.columns, number)
-        return side.repartition(group[0], *piece) if clustered else side
+        return side.repartition(*fixed, group[0], *piece) if clustered else side
 
     def sort_key(columns: Sequence[str]) -> list[str]:
         # A sort is quick where its first column tells rows apart, which a task's cluster does not.
@@ -78,19 +80,22 @@ def number_rows(
 
 def _large_parts(
     rows: DataFrame, hashes: Mapping[str, Column], rows_per_task: int
-) -> dict[str, DataFrame]:
+) -> tuple[dict[str, DataFrame], int]:
     """For each way of hashing that has any, the ``_hash`` values that fill several ``_tasks``.
 
     A small part that shares such a hash merely takes the other way. The values stay in working
-    storage, where Spark can tell whether they are few enough to broadcast.
+    storage, where Spark can tell whether they are few enough to broadcast. The number of tasks
+    that all rows together fill is returned with them.
     """
     fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / rows_per_task)
-    each = F.posexplode(F.array(*hashes.values())).alias("_way", "_hash")
+    # In a last way of hashing, all rows are alike.
+    each = F.posexplode(F.array(*hashes.values(), F.lit(0))).alias("_way", "_hash")
     sizes = rows.sample(fraction, seed=0).select(each).groupBy("_way", "_hash")
     sizes = sizes.agg(F.ceil(F.count("*") / (rows_per_task * fraction)).alias("_tasks"))
     large = materialize(sizes.where("_tasks > 1"))
-    (ways,) = large.agg(F.collect_set("_way")).first()
-    return {list(hashes)[way]: large.where(F.col("_way") == way) for way in ways}
+    ways = dict(large.groupBy("_way").agg(F.max("_tasks")).collect())
+    tasks = ways.pop(len(hashes), 1)
+    return {list(hashes)[way]: large.where(F.col("_way") == way) for way in ways}, tasks
 
 
 def _number_by_window(

@@ -6,9 +6,12 @@ from collections import Counter
 from datetime import datetime
 from random import Random
 
+from pyspark.sql import functions as F
+
 from termtide.analytics import queries as reports
 from termtide.model import FINAL_SCHEMA
-from termtide.operators.ranking import rank_pulls
+from termtide.operators.ranking import rank_pulls, rank_terms
+from termtide.operators.reshape import unpivot_terms
 from termtide.plans import maintenance, restatements, steps
 from termtide.session import overriding
 from termtide.streaming.files import read_landed
@@ -151,3 +154,12 @@ def test_a_stream_shares_its_state_among_enough_tasks_and_keeps_their_number(spa
         ranking = maintain_latest_ranking(landed, table, checkpoint, expected_pulls=expected)
         assert_same_rows(ranking, rank_pulls(raw, keep=["batch_date"]))
         assert len(list(local_path(checkpoint).glob("state/0/[0-9]*"))) == 12
+
+
+def test_ranking_by_date_takes_as_many_tasks_as_its_rows_fill(spark):
+    weeks = 10 * spark.sparkContext.defaultParallelism
+    raw = frame(spark, many_pulls(10, weeks), "raw_interest")
+    ranked = rank_terms(unpivot_terms(raw), by_date=True, rows_per_task=100)
+    rows = rows_of(ranked.withColumn("task", F.spark_partition_id()))
+    assert max(Counter(row[-1] for row in rows).values()) < 500
+    assert_same_rows([row[:-1] for row in rows], rank_pulls(raw))
