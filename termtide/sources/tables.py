@@ -257,7 +257,9 @@ class Table:
             folder = fresh_folder(self.spark, "journal")
             saved = materialize(self._conform(rows, self.schema), folder)
             with self._journaled(folder):
-                return self.overwrite_partitions(saved, partitions, arranged=arranged)
+                if arranged:
+                    return self.overwrite_partitions(saved, partitions, arranged=True)
+                return self.overwrite_partitions(saved, partitions)
 
     def revise(self, rows: DataFrame, changed: str, *, arranged: bool = False) -> DataFrame:
         """Like :meth:`rewrite`, but only for partitions with a row for which ``changed`` is true.
