@@ -16,6 +16,9 @@ ROWS_PER_TASK = 500_000
 # A group of the critical size leaves this many rows in the sample that looks for large groups.
 _SAMPLED_ROWS_PER_TASK = 1_000
 
+# A task that leaves out known keys sorts its rows for the window, and both sides for the join.
+_SORTS_WITH_KNOWN_KEYS = 3
+
 
 def number_rows(
     rows: DataFrame,
@@ -41,6 +44,8 @@ def number_rows(
     if clustered:
         hashes["cluster"] = F.xxhash64(group[0])
     large, tasks = _large_parts(rows, hashes, rows_per_task)
+    if known_keys is not None and tasks > 1:
+        tasks *= _SORTS_WITH_KNOWN_KEYS
     # Adaptive execution goes by compressed bytes, and would give a task millions of rows to sort.
     fixed = [tasks] if tasks > rows.sparkSession.sparkContext.defaultParallelism else []
 

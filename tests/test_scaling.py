@@ -12,7 +12,7 @@ from termtide.analytics import queries as reports
 from termtide.model import FINAL_SCHEMA
 from termtide.operators.ranking import rank_pulls, rank_terms
 from termtide.operators.reshape import unpivot_terms
-from termtide.plans import maintenance, restatements, steps
+from termtide.plans import maintenance, restatements, runs, steps
 from termtide.session import overriding
 from termtide.streaming.files import read_landed
 from termtide.streaming.pulls import maintain_latest_ranking
@@ -163,3 +163,27 @@ def test_ranking_by_date_takes_as_many_tasks_as_its_rows_fill(spark):
     rows = rows_of(ranked.withColumn("task", F.spark_partition_id()))
     assert max(Counter(row[-1] for row in rows).values()) < 500
     assert_same_rows([row[:-1] for row in rows], rank_pulls(raw))
+
+
+def test_an_incremental_run_sorts_long_rows_only_to_rank_them(spark, warehouse, tmp_path):
+    raw = frame(spark, many_pulls(100, 10), "raw_interest")
+    steps.extract_pulls(warehouse, raw)
+    events = logged_events(spark, tmp_path, lambda: runs.run_load(warehouse, incremental=True))
+    assert [sum(tasks) for tasks in sorted_rows(events) if sum(tasks) > 1_000] == [5_000]
+    assert_same_rows(warehouse.final.read(), rank_pulls(raw))
+
+
+def test_ranking_beside_stored_keys_takes_more_tasks_for_its_further_sorts(spark):
+    raw = frame(spark, many_pulls(4, 10 * spark.sparkContext.defaultParallelism), "raw_interest")
+    staged, is_stored = unpivot_terms(raw), F.col("search_term") == "vpn"
+    ranked = rank_terms(
+        staged, absent_from=staged.where(is_stored), by_date=True, rows_per_task=100
+    )
+    in_place = {
+        "spark.sql.requireAllClusterKeysForCoPartition": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with overriding(spark, in_place):
+        rows = rows_of(ranked.withColumn("task", F.spark_partition_id()))
+    assert len({row[-1] for row in rows}) > 1.5 * staged.count() / 100
+    assert_same_rows([row[:-1] for row in rows], rank_pulls(raw).where(~is_stored))
